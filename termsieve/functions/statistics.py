@@ -7,75 +7,70 @@ hold a term, and ``a`` those of the category that hold the term.
 from __future__ import annotations
 
 import math
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LARGEST_SAFE_FACTOR = math.isqrt(2**63 - 1)
-_SPLITTER = float(2**27 + 1)
+_SPLITTER = f"{2**27 + 1}D"
 _SERIES_BELOW = 8.0
 _EXPANSION_STEPS = 60
 
 
-def excess(a: str, nc: str, nt: str, n: str) -> Column:
-    """``a*n - nc*nt`` of the named columns: positive where a term is used more than expected.
+def excess(a: str, nc: str, nt: str, n: str) -> str:
+    """SQL for ``a*n - nc*nt``, which is positive where a term is used more than expected.
 
     The two products are close, so the difference is taken exactly before it becomes a double.
     Counts whose products leave 64 bits take the slower decimal route.
     """
     wide = "{} * {} - {} * {}".format(*(f"CAST({x} AS DECIMAL(19))" for x in (a, n, nc, nt)))
-    return F.expr(
-        f"""if(greatest({a}, {nc}, {nt}, {n}) <= {_LARGEST_SAFE_FACTOR},
-               double({a} * {n} - {nc} * {nt}),
-               double({wide}))"""
-    )
+    return f"""if(greatest({a}, {nc}, {nt}, {n}) <= {_LARGEST_SAFE_FACTOR},
+                  double({a} * {n} - {nc} * {nt}),
+                  double({wide}))"""
 
 
-def margin_product(count: str, n: str) -> Column:
-    """``count * (n - count)`` as a double: the product of both row, or both column, totals."""
-    return F.expr(f"double({count}) * double({n} - {count})")
+def margin_product(count: str, n: str) -> str:
+    """SQL for ``count * (n - count)``: the product of both row, or both column, totals."""
+    return f"(double({count}) * double({n} - {count}))"
 
 
-@cache
-def chi_squared(n: str, difference: str, row_product: str, column_product: str) -> Column:
-    """Pearson's ``n * difference**2 / (row_product * column_product)``; null if that divides by 0.
+def chi_squared(a: str, nc: str, nt: str, n: str) -> list[str]:
+    """Select-list steps that build on each other, from ``excess`` first to ``chi2`` last.
 
-    The arguments name columns of doubles. What the products lose to rounding is added back, so
-    up to 190 million documents the result is the double nearest to the exact fraction, and beyond
-    that it is off in the last bits only. Equal fractions thus give equal scores, and ties are
-    settled by the term instead of by rounding noise.
+    ``chi2`` is Pearson's ``n * excess**2 / (nc * (n - nc) * nt * (n - nt))``, or null where that
+    divides by zero. What the products lose to rounding is added back, so up to 190 million
+    documents it is the double nearest to the exact fraction; beyond that, it is off in the last
+    bits only. Equal fractions thus give equal scores, and the term settles a tie, not the noise.
     """
-    size, x, p, q = (F.col(name) for name in (n, difference, row_product, column_product))
-    square = x * x
-    numerator, denominator = square * size, p * q
-    estimate = numerator / denominator
-    remainder = (
-        (numerator - estimate * denominator)
-        - _product_error(estimate, denominator)
-        + _product_error(square, size)
-        + _product_error(x, x) * size
-        - _product_error(p, q) * estimate
-    )
-    return F.when(denominator != 0, estimate + remainder / denominator)
-
-
-def _product_error(left: Column, right: Column) -> Column:
+    return [
+        f"{excess(a, nc, nt, n)} AS excess",
+        f"double({n}) AS _n",
+        f"{margin_product(nc, n)} AS _rows",
+        f"{margin_product(nt, n)} AS _columns",
+        "excess * excess AS _square",
+        "_rows * _columns AS _divisor",
+        "try_divide(excess * excess * _n, _rows * _columns) AS _estimate",
+        *map(_high_half, ("excess", "_n", "_rows", "_columns", "_square", "_divisor", "_estimate")),
+        f"""_estimate + try_divide(
+                _square * _n - _estimate * _divisor
+                - {_product_error("_estimate", "_divisor")}
+                + {_product_error("_square", "_n")}
+                + {_product_error("excess", "excess")} * _n
+                - {_product_error("_rows", "_columns")} * _estimate,
+                _divisor) AS chi2""",
+    ]
+
+
+def _high_half(x: str) -> str:
+    """The leading 26 bits of a double. Products of such halves are exact."""
+    return f"{x} * {_SPLITTER} - ({x} * {_SPLITTER} - {x}) AS {x}_high"
+
+
+def _product_error(x: str, y: str) -> str:
     """The exact product of two doubles minus the rounded one (Dekker, 1971)."""
-    left_high, left_low = _halves(left)
-    right_high, right_low = _halves(right)
-    return (
-        (left_high * right_high - left * right)
-        + left_high * right_low
-        + left_low * right_high
-        + left_low * right_low
-    )
-
-
-def _halves(value: Column) -> tuple[Column, Column]:
-    scaled = value * _SPLITTER
-    high = scaled - (scaled - value)
-    return high, value - high
+    x_low, y_low = f"({x} - {x}_high)", f"({y} - {y}_high)"
+    return f"""({x}_high * {y}_high - {x} * {y}
+                + {x}_high * {y_low} + {x_low} * {y}_high + {x_low} * {y_low})"""
 
 
 def g_score(a: Column, nc: Column, nt: Column, n: Column, difference: Column) -> Column:

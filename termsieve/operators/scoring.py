@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termsieve.functions.statistics import chi_squared, excess, margin_product
+from termsieve.functions.statistics import chi_squared
 from termsieve.operators.counts import (
     category_counts,
     category_sizes,
@@ -106,15 +106,8 @@ def contingency(pairs: DataFrame) -> DataFrame:
 
 def with_chi_squared(pairs: DataFrame) -> DataFrame:
     """Add ``excess``, whose sign tells overuse from underuse, and ``chi2``, null if degenerate."""
-    factors = pairs.withColumns(
-        {
-            "excess": excess("a", "nc", "nt", "n"),
-            "row_product": margin_product("nc", "n"),
-            "column_product": margin_product("nt", "n"),
-        }
-    )
-    chi2 = chi_squared("n", "excess", "row_product", "column_product")
-    return factors.select(*pairs.columns, "excess", chi2.alias("chi2"))
+    steps = chi_squared("a", "nc", "nt", "n")
+    return pairs.selectExpr("*", *steps).selectExpr(*pairs.columns, "excess", "chi2")
 
 
 def score(pairs: DataFrame) -> DataFrame:

@@ -56,11 +56,11 @@ def overall_term_scores(corpus: DataFrame, rule: TermRule) -> DataFrame:
     """
     pairs = term_margins(corpus.where("category IS NOT NULL"), rule).where("nt < n")
     nt, n = F.col("nt"), F.col("n")
-    present = F.sum(F.pow(excess("a", "nc", "nt", "n"), 2) / F.col("nc"))
+    present = F.sum(F.pow(F.expr(excess("a", "nc", "nt", "n")), 2) / F.col("nc"))
     absent = (n - F.sum("nc")) * F.pow(nt, 2)
     terms = pairs.groupBy("term", "nt", "n").agg(
         F.count("*").alias("categories"),
-        ((present + absent) / margin_product("nt", "n")).alias("chi2"),
+        ((present + absent) / F.expr(margin_product("nt", "n"))).alias("chi2"),
     )
     effect = F.least(F.sqrt(F.col("chi2") / n), F.lit(1.0))
     return terms.select("term", nt.alias("docs"), "categories", "chi2", effect.alias("effect"))

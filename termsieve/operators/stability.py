@@ -32,6 +32,7 @@ def leave_one_out(corpus: DataFrame, rule: TermRule, k: int = LIST_LENGTH) -> Da
         join_totals(pairs, sizes, ["category"])
         .withColumn("left_out", F.explode(F.array_append(F.map_keys("n.parts"), F.lit(None))))
         .withColumns({name: _without_period(name) for name in ("a", "nc", "nt", "n")})
+        .where("a > 0")
     )
     is_trial = F.col("left_out").isNotNull()
     return (

@@ -57,9 +57,11 @@ FROM (SELECT *, {json_integer("j", "$.helpful[0]")} AS one,
 """
 
 _CHANGES = f"""
-SELECT {json_string("j", "$.reviewerID")} AS reviewer_id,
-       {json_string("j", "$.asin")} AS product_id, category, text, line_id
-FROM ({FEED}) WHERE reviewer_id IS NOT NULL AND product_id IS NOT NULL
+SELECT reviewer_id, product_id, category, text, line_id
+FROM (SELECT *, {json_string("j", "$.reviewerID")} AS reviewer_id,
+             {json_string("j", "$.asin")} AS product_id
+      FROM ({FEED}))
+WHERE reviewer_id IS NOT NULL AND product_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY reviewer_id, product_id
                            ORDER BY delivered_at DESC, line_id DESC) = 1
 """
