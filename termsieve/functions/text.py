@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters that make up a word, as the inside of a regular-expression class.
-WORD_CHARACTERS = "a-zA-Z<>^|"
+# The characters that make up a word, as the inside of a regular-expression class. Java turns a
+# spelled-out class into one table lookup, which splits text several times faster than ranges do.
+WORD_CHARACTERS = string.ascii_letters + "<>^|"
 ANY_LETTER = r"\p{L}"
 
 # The only non-ASCII characters whose lower case contains an ASCII letter.

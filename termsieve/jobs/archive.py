@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termsieve.jobs.inputs import parsed_runs
 from termsieve.operators.saved_counts import add_up_runs, merge_counts, runs_without_total
-from termsieve.runtime import broadcast_if_small, checkpoint
+from termsieve.runtime import broadcast_if_small
 from termsieve.sources.files import child
-from termsieve.sources.keyed import COUNT_LINES, LAYOUTS, WORD_COUNT_LINES, write_keyed
+from termsieve.sources.keyed import COUNT_LINES, LAYOUTS, WORD_COUNT_LINES, save_keyed
 from termsieve.sources.lines import Paths
 from termsieve.sources.quarantine import accepted
 from termsieve.sources.stages import materialize
@@ -21,7 +21,7 @@ def run_import(spark: SparkSession, files: Paths, layout: str, output: str) -> D
     """
     with parsed_runs(spark, files, LAYOUTS[layout], output) as parsed:
         table = materialize(accepted(parsed), child(output, f"tables/{layout}"))
-    write_keyed(table, child(output, f"export/{layout}"), LAYOUTS[layout])
+    save_keyed(table, child(output, f"export/{layout}"), LAYOUTS[layout])
     return table
 
 
@@ -32,14 +32,12 @@ def run_merge_counts(spark: SparkSession, counts: Paths, output: str) -> DataFra
     """
     with parsed_runs(spark, counts, COUNT_LINES, output) as parsed:
         left_out = materialize(runs_without_total(parsed), child(output, "runs_without_total"))
-        merged = checkpoint(merge_counts(accepted(parsed), broadcast_if_small(left_out)))
-    write_keyed(merged, child(output, "merged_counts"), COUNT_LINES)
-    return merged
+        merged = merge_counts(accepted(parsed), broadcast_if_small(left_out))
+        return save_keyed(merged, child(output, "merged_counts"), COUNT_LINES)
 
 
 def run_merge_word_counts(spark: SparkSession, word_counts: Paths, output: str) -> DataFrame:
     """Write the sum of all runs' word counts to ``merged_word_counts``."""
     with parsed_runs(spark, word_counts, WORD_COUNT_LINES, output) as parsed:
-        merged = checkpoint(add_up_runs(accepted(parsed), ["word"], "occurrences"))
-    write_keyed(merged, child(output, "merged_word_counts"), WORD_COUNT_LINES)
-    return merged
+        merged = add_up_runs(accepted(parsed), ["word"], "occurrences")
+        return save_keyed(merged, child(output, "merged_word_counts"), WORD_COUNT_LINES)

@@ -23,8 +23,7 @@ from termsieve.sources.keyed import (
     SCORE_LINES,
     TOPLIST_LINES,
     parse_keyed,
-    read_keyed,
-    write_keyed,
+    save_keyed,
 )
 from termsieve.sources.lines import Paths, read_runs
 from termsieve.sources.quarantine import accepted
@@ -37,10 +36,8 @@ def run_corpus_counts(
     spark: SparkSession, reviews: Paths, stopwords: str, output: str, strict: bool = False
 ) -> DataFrame:
     """Write the four document counts of review files to ``counts``."""
-    path = child(output, "counts")
     with counted_reviews(spark, reviews, stopwords, output, strict) as counts:
-        write_keyed(counts, path, COUNT_LINES)
-    return read_keyed(spark, path, COUNT_LINES)
+        return save_keyed(counts, child(output, "counts"), COUNT_LINES)
 
 
 def run_corpus_totals(spark: SparkSession, counts: Paths, output: str) -> DataFrame:
@@ -63,23 +60,21 @@ def run_corpus_totals(spark: SparkSession, counts: Paths, output: str) -> DataFr
 
 def run_chi_squared(spark: SparkSession, counts: Paths, totals: str, output: str) -> DataFrame:
     """Write the score of every category and term pair of each run to ``scores``."""
-    path = child(output, "scores")
     with parsed_runs(spark, counts, COUNT_LINES, output) as parsed:
         latest = last_per_key(accepted(parsed), COUNT_KEY, "docs")
         scores = score(saved_margins(latest, read_totals(spark, totals), ["run_id"]))
-        write_keyed(scores, path, SCORE_LINES)
-    return read_keyed(spark, path, SCORE_LINES, by_run=True)
+        records = scores.select("run_id", *SCORE_LINES.columns)
+        return save_keyed(records, child(output, "scores"), SCORE_LINES)
 
 
 def run_top_terms(
     spark: SparkSession, scores: Paths, output: str, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Write the ``k`` best terms of each run and category, as ordered lists, to ``top_lists``."""
-    path = child(output, "top_lists")
     with parsed_runs(spark, scores, SCORE_LINES, output) as parsed:
         ranking = top_terms(accepted(parsed), k, ["run_id", "category"])
-        write_keyed(ranked_lists(ranking, ["run_id"]), path, TOPLIST_LINES)
-    return read_keyed(spark, path, TOPLIST_LINES, by_run=True)
+        lists = ranked_lists(ranking, ["run_id"])
+        return save_keyed(lists, child(output, "top_lists"), TOPLIST_LINES)
 
 
 def run_format_report(spark: SparkSession, top_lists: Paths, output: str) -> DataFrame:

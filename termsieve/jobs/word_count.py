@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termsieve.operators.counts import word_count
 from termsieve.sources.files import child
-from termsieve.sources.keyed import WORD_COUNT_LINES, read_keyed, write_keyed
+from termsieve.sources.keyed import WORD_COUNT_LINES, save_keyed
 from termsieve.sources.lines import Paths, read_lines
 
 
 def run_word_count(spark: SparkSession, texts: Paths, output: str) -> DataFrame:
     """Write how often each word occurs, the empty token included, to ``word_counts``."""
-    path = child(output, "word_counts")
-    write_keyed(word_count(read_lines(spark, texts)), path, WORD_COUNT_LINES)
-    return read_keyed(spark, path, WORD_COUNT_LINES)
+    counts = word_count(read_lines(spark, texts))
+    return save_keyed(counts, child(output, "word_counts"), WORD_COUNT_LINES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,24 +13,26 @@ from termsieve.models.features import Vectorizer
 from termsieve.operators.ordering import with_position
 from termsieve.operators.selection import LIST_LENGTH, is_sampled, select_terms
 from termsieve.operators.terms import TermRule
-from termsieve.runtime import broadcast_if_small, checkpoint
+from termsieve.runtime import broadcast_if_small, cached
 from termsieve.sources.files import child
 from termsieve.sources.stages import load_stage, materialize
 
-PENALTIES = (1e-4, 1e-3)
+SMOOTHINGS = (0.3, 0.03, 1.0)
 
 _VALIDATION_SHARE = 0.2
-_ITERATIONS = 20
 
 
 class CategoryClassifier:
-    """A saved multinomial logistic regression with its dictionary and its numbered categories."""
+    """A saved multinomial naive Bayes model with its dictionary and its numbered categories.
+
+    Each fit is a single pass over the vectors, which keeps tuning affordable on a large corpus.
+    """
 
     def __init__(self, spark: SparkSession, path: str, rule: TermRule) -> None:
         self._vectorizer = Vectorizer(load_stage(spark, child(path, "dictionary")), rule)
         self._labels = broadcast_if_small(load_stage(spark, child(path, "labels")))
         is_trained = not self._labels.isEmpty()
-        self.model = LogisticRegressionModel.load(child(path, "model")) if is_trained else None
+        self.model = NaiveBayesModel.load(child(path, "model")) if is_trained else None
 
     @classmethod
     def train(
@@ -39,22 +41,28 @@ class CategoryClassifier:
         rule: TermRule,
         path: str,
         k: int = LIST_LENGTH,
-        penalties: Sequence[float] = PENALTIES,
+        smoothings: Sequence[float] = SMOOTHINGS,
     ) -> CategoryClassifier:
-        """Learn from the labelled documents, with the penalty that suits a held-back fifth best."""
+        """Learn from the labelled documents, with the smoothing that suits a held-back fifth best.
+
+        A category's first document is never held back, so every fit knows every category.
+        """
         labelled = corpus.where("category IS NOT NULL")
         terms = select_terms(labelled, rule, k).select("term").distinct()
         dictionary = materialize(terms, child(path, "dictionary"))
-        numbered = with_position(labelled.select("category").distinct(), ["category"], "label", 0)
+        categories = labelled.groupBy("category").agg(F.min("doc_id").alias("first_doc_id"))
+        numbered = with_position(categories, ["category"], "label", start=0)
         labels = materialize(numbered, child(path, "labels"))
         if not labels.isEmpty():
-            vectors = Vectorizer(dictionary, rule).vectors(labelled)
-            examples = checkpoint(
-                vectors.join(broadcast_if_small(labels), "category").select(
-                    "label", "features", is_sampled(_VALIDATION_SHARE).alias("held_back")
-                )
+            held_back = is_sampled(_VALIDATION_SHARE) & (F.col("doc_id") != F.col("first_doc_id"))
+            examples = (
+                Vectorizer(dictionary, rule)
+                .vectors(labelled)
+                .join(broadcast_if_small(labels), "category")
+                .select("label", "features", held_back.alias("held_back"))
             )
-            model = _fit(examples, _best_penalty(examples, penalties))
+            with cached(examples):
+                model = NaiveBayes(smoothing=_best_smoothing(examples, smoothings)).fit(examples)
             model.write().overwrite().save(child(path, "model"))
         return cls(corpus.sparkSession, path, rule)
 
@@ -94,19 +102,9 @@ def precision_and_recall(confusion: DataFrame) -> DataFrame:
     )
 
 
-def _fit(examples: DataFrame, penalty: float) -> LogisticRegressionModel:
-    estimator = LogisticRegression(
-        family="multinomial", regParam=penalty, maxIter=_ITERATIONS, standardization=False
-    )
-    return estimator.fit(examples)
-
-
-def _best_penalty(examples: DataFrame, penalties: Sequence[float]) -> float:
-    fitting, validation = examples.where("NOT held_back"), examples.where("held_back")
-    if len(penalties) == 1 or fitting.isEmpty():
-        return penalties[0]
-
-    def errors(penalty: float) -> int:
-        return _fit(fitting, penalty).transform(validation).where("prediction <> label").count()
+def _best_smoothing(examples: DataFrame, smoothings: Sequence[float]) -> float:
+    def errors(smoothing: float) -> int:
+        model = NaiveBayes(smoothing=smoothing).fit(examples.where("NOT held_back"))
+        return model.transform(examples.where("held_back")).where("prediction <> label").count()
 
-    return min(penalties, key=errors)
+    return min(smoothings, key=errors)

@@ -6,16 +6,18 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.operators.counts import document_frequency
+from termsieve.operators.counts import category_term_counts
 from termsieve.operators.ordering import top_overall
 from termsieve.operators.terms import TermRule, dictionary_terms
 from termsieve.operators.word_lists import WordList
 from termsieve.runtime import checkpoint
 
+_SMALLEST_BATCH = 1_000
+
 
 @dataclass(frozen=True)
 class Topics:
@@ -31,45 +33,51 @@ def learn_topics(
     topics: int = 20,
     leading_terms: int = 10,
     vocabulary_size: int = 4_096,
-    passes: float = 2.0,
-    updates: int = 20,
+    updates: int = 16,
     seed: int = 0,
 ) -> Topics:
-    """Learn topics over the most widely used terms, and each category's average mix of them.
+    """Learn topics over the most widely used terms, and each category's mix of them.
 
-    Online variational Bayes (Hoffman, Blei and Bach, 2010) makes ``passes`` over the documents in
-    ``updates`` mini-batches. The model holds ``topics * vocabulary_size`` numbers, however large
-    the corpus. A term's weight is its probability in the topic; a category's weights add up to 1.
+    Online variational Bayes (Hoffman, Blei and Bach, 2010) works through the corpus in ``updates``
+    mini-batches, and through a small corpus several times. The model holds ``topics *
+    vocabulary_size`` numbers, however large the corpus. A term's weight is its probability in the
+    topic. A category's mix is inferred from all its documents pooled, and adds up to 1.
     """
     spark = corpus.sparkSession
-    frequencies = document_frequency(corpus.select("text"), rule)
+    pairs = checkpoint(category_term_counts(corpus, rule))
+    frequencies = pairs.groupBy("term").agg(F.sum("a").alias("nt"))
     common = top_overall(frequencies, [F.desc("nt"), "term"], vocabulary_size)
-    vocabulary = sorted(row.term for row in common.select("term").collect())
-    if not vocabulary:
+    vocabulary = checkpoint(common.selectExpr("term", "int(rank - 1) AS feature"))
+    words = [row.term for row in sorted(vocabulary.collect(), key=lambda row: row.feature)]
+    if not words:
         return Topics(
             spark.createDataFrame([], "topic int, rank bigint, term string, weight double"),
             spark.createDataFrame([], "topic int, category string, weight double"),
         )
 
-    terms = dictionary_terms(corpus.select("category", "text"), rule, WordList(vocabulary))
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    vectors = encoder.transform(checkpoint(terms).where("size(terms) > 0"))
-    model = LDA(
-        k=topics,
-        maxIter=updates,
-        subsamplingRate=min(passes / updates, 1.0),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(vectors)
+    held = dictionary_terms(corpus.select("text"), rule, WordList(words))
+    documents = checkpoint(held).where("size(terms) > 0")
+    batch_share = min(max(1 / updates, _SMALLEST_BATCH / documents.count()), 1.0)
+    lda = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
+    encoder = CountVectorizerModel.from_vocabulary(words, "terms", "features")
+    model = lda.fit(encoder.transform(documents))
 
-    leaders = [
-        (row.topic, rank, vocabulary[index], weight)
-        for row in model.describeTopics(leading_terms).collect()
-        for rank, (index, weight) in enumerate(zip(row.termIndices, row.termWeights), start=1)
-    ]
+    leaders = model.describeTopics(leading_terms).selectExpr(
+        "topic", "termWeights", "posexplode(termIndices) AS (place, feature)"
+    )
     shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
-    mixes = model.transform(vectors).select("category", shares)
+    mixes = model.transform(_pooled(pairs, vocabulary, len(words))).select("category", shares)
     return Topics(
-        spark.createDataFrame(leaders, "topic int, rank bigint, term string, weight double"),
-        mixes.groupBy("topic", "category").agg(F.avg("weight").alias("weight")),
+        leaders.join(vocabulary, "feature").selectExpr(
+            "topic", "place + 1L AS rank", "term", "termWeights[place] AS weight"
+        ),
+        mixes.select("topic", "category", "weight"),
     )
+
+
+def _pooled(pairs: DataFrame, vocabulary: DataFrame, width: int) -> DataFrame:
+    """Each category's counts over the vocabulary, as one dense vector of ``features``."""
+    counts = F.map_from_entries(F.collect_list(F.struct("feature", "a"))).alias("counts")
+    dense = F.expr(f"transform(sequence(0, {width - 1}), i -> zeroifnull(counts[i]))")
+    categories = pairs.join(vocabulary, "term").groupBy("category").agg(counts)
+    return categories.select("category", array_to_vector(dense).alias("features"))

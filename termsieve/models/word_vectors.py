@@ -29,14 +29,16 @@ def learn_word_vectors(
     corpus: DataFrame,
     rule: TermRule,
     dimensions: int = 48,
-    window: int = 3,
+    window: int = 2,
     contexts: int = 1_024,
+    min_support: int = 20,
 ) -> DataFrame:
-    """A ``vector`` of length 1 for each ``term``, and its ``support``: the contexts it was seen in.
+    """A ``vector`` of length 1 for each ``term`` seen beside at least ``min_support`` contexts.
 
     The contexts are the most frequent terms, counted up to ``window`` terms away.
     """
-    entries = checkpoint(_context_weights(corpus, rule, window, contexts))
+    weights = _context_weights(corpus, rule, window, contexts)
+    entries = checkpoint(weights.where(F.col("support") >= min_support).drop("support"))
     values, axes = np.linalg.eigh(collect_symmetric(gram(entries, ["term"]), contexts))
     kept = [i for i in np.argsort(-values)[:dimensions] if values[i] > 1e-9]
     basis = axes[:, kept] / values[kept] ** 0.25
@@ -53,10 +55,8 @@ def learn_word_vectors(
             column = pa.ListArray.from_arrays(offsets, vectors.ravel())
             yield batch.drop_columns("cells").append_column("vector", column)
 
-    terms = entries.groupBy("term", "support").agg(
-        F.collect_list(F.struct("feature", "weight")).alias("cells")
-    )
-    return terms.mapInArrow(project, "term string, support bigint, vector array<double>")
+    cells = F.collect_list(F.struct("feature", "weight")).alias("cells")
+    return entries.groupBy("term").agg(cells).mapInArrow(project, "term string, vector array<double>")
 
 
 def nearest_terms(
@@ -77,17 +77,16 @@ def nearest_terms(
 
 
 def widen_selection(
-    selection: DataFrame, vectors: DataFrame, k: int, neighbours: int = 10, min_support: int = 20
+    selection: DataFrame, vectors: DataFrame, k: int, neighbours: int = 10
 ) -> DataFrame:
     """Per category, the ``k`` unselected terms that its overused terms point to most strongly.
 
     Each such term votes for its nearest ``neighbours`` with their similarity; ``affinity`` is the
-    sum of these votes, and ``closest_to`` the most similar voter. Terms seen in fewer than
-    ``min_support`` contexts have no reliable vector and take no part.
+    sum of these votes, and ``closest_to`` the most similar voter.
     """
-    reliable = checkpoint(vectors.where(F.col("support") >= min_support))
+    stored = checkpoint(vectors)
     voters = selection.where("excess > 0").select("category", "term")
-    nearest = nearest_terms(reliable.join(voters, "term", "semi"), reliable, neighbours)
+    nearest = nearest_terms(stored.join(voters, "term", "semi"), stored, neighbours)
     votes = nearest.join(voters, "term").selectExpr(
         "category", "neighbour AS term", "struct(similarity, term AS closest_to) AS vote"
     )

@@ -31,7 +31,7 @@ def overused_terms(
 ) -> DataFrame:
     """The ``k`` terms that each label uses most clearly above the rate of its own corpus."""
     scores = score(term_margins(corpus, rule, label, within, many_labels))
-    return top_terms(scores.where("excess > 0"), k, [*within, label])
+    return top_terms(scores.where("excess > 0"), k, [label, *within])
 
 
 def selection_per_period(corpus: DataFrame, rule: TermRule, k: int = LIST_LENGTH) -> DataFrame:

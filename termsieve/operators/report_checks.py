@@ -55,7 +55,7 @@ def audit_report(
     """
     readable = F.col("category").rlike(r"(?U)\A\S++\z")
     unreadable = corpus.where(~readable).select("category").distinct()
-    written_name = F.regexp_extract("line", r"(?s)\A(.*?) [^\s:]++:[0-9]", 1)
+    written_name = F.get(F.regexp_extract_all("line", F.lit(r"(?s)\A(.*?) [^\s:]++:[0-9]")), 0)
     kept = join_totals(lines.withColumn("category", written_name), unreadable, ["category"], "anti")
     saved = parse_reports(kept.drop("category"))
     expected = select_terms(corpus, rule, k).where(readable)

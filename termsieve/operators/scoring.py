@@ -1,7 +1,8 @@
 """From counts to chi-squared scores.
 
 ``within`` names columns that cut the data into independent corpora, such as years or runs, and
-``label`` names the column whose values are contrasted inside each of them.
+``label`` names the column whose values are contrasted inside each of them. Keys are listed with
+the most varied column first, because Spark sorts fastest when the first key tells rows apart.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def with_term_totals(
     Without ``term_counts`` the pairs must be complete and are summed per term instead. That takes
     a single shuffle, and a term's group has at most one row per category.
     """
-    keys = [*within, "term"]
+    keys = ["term", *within]
     if term_counts is None:
         return pairs.withColumn("nt", F.sum("a").over(Window.partitionBy(*keys)))
     return join_totals(pairs, term_counts, keys)
@@ -41,7 +42,7 @@ def with_category_totals(
     pairs: DataFrame, sizes: DataFrame, label: str = "category", within: Sequence[str] = ()
 ) -> DataFrame:
     """Add the columns of ``sizes``, dropping pairs whose category is null or unknown."""
-    return join_totals(pairs, sizes, [*within, label])
+    return join_totals(pairs, sizes, [label, *within])
 
 
 def with_corpus_total(df: DataFrame, total: DataFrame, within: Sequence[str] = ()) -> DataFrame:

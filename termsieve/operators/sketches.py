@@ -57,7 +57,8 @@ def frequent_words(lines: DataFrame, one_in: int) -> DataFrame:
             F.count("*").alias("words"),
         )
     )
-    merged = partial.agg(
+    # Without a grouping key, Spark fails on the empty sketch of a task that received no rows.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("words").alias("words"),
     )

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.operators.counts import tally
 from termsieve.operators.scoring import score
 from termsieve.operators.selection import LIST_LENGTH, top_terms
 from termsieve.operators.terms import TermRule
-from termsieve.runtime import checkpoint, join_totals
+from termsieve.runtime import checkpoint, lookup_table
+
+# Leaves room for rounding when a roughly computed score is held against an exact one.
+_SLACK = 1 - 1e-6
 
 
 def leave_one_out(corpus: DataFrame, rule: TermRule, k: int = LIST_LENGTH) -> DataFrame:
@@ -19,45 +22,64 @@ def leave_one_out(corpus: DataFrame, rule: TermRule, k: int = LIST_LENGTH) -> Da
 
     For each pair selected on the whole corpus, ``kept`` counts the ``trials`` that select it too
     and ``worst_rank`` is its lowest place in those. Documents without a period stay in all
-    trials. The text is read once: a trial's counts are the whole counts minus the period's.
+    trials. The text is read once: a trial's counts are the whole counts minus the period's. A
+    trial ranks only the pairs that reach the lowest score of a selected one, as no other pair
+    can push a selected one down.
     """
     tallies = checkpoint(tally(corpus, rule, ["period", "category"]))
-    documents, uses = tallies.where("term IS NULL"), tallies.where("term IS NOT NULL")
-    whole = checkpoint(_by_period(documents, [], "n"))
-    sizes = _by_period(documents, ["category"], "nc").withColumn("n", whole.scalar())
-    pairs = _by_period(uses, ["category", "term"], "a").join(
-        _by_period(uses, ["term"], "nt"), "term"
+    sizes = lookup_table(_sizes_by_period(tallies.where("term IS NULL")))
+    pairs = checkpoint(_pairs_by_period(tallies.where("term IS NOT NULL"))).join(sizes, "category")
+    selection = checkpoint(top_terms(score(pairs), k))
+
+    trial = ["category", "left_out"]
+    floors = score(_trials(selection.select(*pairs.columns))).groupBy(*trial).agg(
+        (F.min("chi2") * _SLACK).alias("floor")
     )
-    trial_counts = (
-        join_totals(pairs, sizes, ["category"])
-        .withColumn("left_out", F.explode(F.array_append(F.map_keys("n.parts"), F.lit(None))))
-        .withColumns({name: _without_period(name) for name in ("a", "nc", "nt", "n")})
-        .where("a > 0")
+    rivals = (
+        _trials(pairs)
+        .join(lookup_table(floors), trial)
+        .where("n * pow(double(a) * n - double(nc) * nt, 2) >= floor * nc * (n - nc) * nt * (n - nt)")
     )
-    is_trial = F.col("left_out").isNotNull()
-    return (
-        top_terms(score(trial_counts), k, ["left_out", "category"])
-        .groupBy("category", "term")
-        .agg(
-            F.max(F.when(~is_trial, F.col("rank"))).alias("rank"),
-            F.count("left_out").alias("kept"),
-            F.max(F.when(is_trial, F.col("rank"))).alias("worst_rank"),
-        )
-        .where("rank IS NOT NULL")
-        .withColumn("trials", whole.select(F.size("n.parts").cast("bigint")).scalar())
-        .select("category", "term", "rank", "trials", "kept", "worst_rank")
+    outcomes = top_terms(score(rivals), k, trial).groupBy("category", "term").agg(
+        F.count("*").alias("kept"), F.max("rank").alias("worst_rank")
     )
+    return selection.join(outcomes, ["category", "term"], "left").selectExpr(
+        "category",
+        "term",
+        "rank",
+        "bigint(size(n_parts)) AS trials",
+        "zeroifnull(kept) AS kept",
+        "worst_rank",
+    )
+
+
+def _trials(pairs: DataFrame) -> DataFrame:
+    """The counts of each pair without each period, where the pair still occurs."""
+    remaining = [
+        f"{count} - zeroifnull(try_element_at({count}_parts, left_out)) AS {count}"
+        for count in ("a", "nc", "nt", "n")
+    ]
+    each = pairs.withColumn("left_out", F.explode(F.map_keys("n_parts")))
+    return each.selectExpr("category", "term", "left_out", *remaining).where("a > 0")
+
+
+def _sizes_by_period(documents: DataFrame) -> DataFrame:
+    whole = _by_period(documents, [], "n").select(F.struct("*"))
+    sizes = _by_period(documents, ["category"], "nc")
+    return sizes.withColumn("whole", whole.scalar()).select(*sizes.columns, "whole.*")
+
+
+def _pairs_by_period(uses: DataFrame) -> DataFrame:
+    """One shuffle by term serves both aggregates and their join."""
+    by_term = uses.repartition("term")
+    pairs = _by_period(by_term, ["term", "category"], "a")
+    return pairs.join(_by_period(by_term, ["term"], "nt"), "term")
 
 
 def _by_period(tallies: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Per key, the struct ``name`` of the ``total`` documents and their ``parts`` by period."""
+    """Per key, the documents in total as ``name`` and as a map by period in ``<name>_parts``."""
     part = F.when(F.col("period").isNotNull(), F.struct("period", "docs"))
-    counts = F.struct(
-        F.sum("docs").alias("total"), F.map_from_entries(F.collect_list(part)).alias("parts")
-    )
     periods = tallies.groupBy(*keys, "period").agg(F.sum("docs").alias("docs"))
-    return periods.groupBy(*keys).agg(counts.alias(name))
-
-
-def _without_period(name: str) -> Column:
-    return F.col(f"{name}.total") - F.zeroifnull(F.try_element_at(f"{name}.parts", "left_out"))
+    return periods.groupBy(*keys).agg(
+        F.sum("docs").alias(name), F.map_from_entries(F.collect_list(part)).alias(f"{name}_parts")
+    )

@@ -24,13 +24,13 @@ def term_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the four document counts of the feed as keyed text, and read them back."""
+    """Write the four document counts of the feed as keyed text; one row per line."""
     output = scratch_folder(spark, "counts")
     return run_corpus_counts(spark, _feed(data_dir), stopword_path(data_dir), output)
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the word counts of the plain text as keyed text, and read them back."""
+    """Write the word counts of the plain text as keyed text; one row per line."""
     output = scratch_folder(spark, "word-count")
     return run_word_count(spark, table_path(data_dir, "text_lines"), output)
 

@@ -38,7 +38,7 @@ def corpus_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chi_squared_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every pair of every saved run, write the scores as keyed text and read them back."""
+    """Score every pair of every saved run and write the scores as keyed text."""
     counts, output = table_path(data_dir, "count_lines"), scratch_folder(spark, "scores")
     run_corpus_totals(spark, counts, output)
     return run_chi_squared(spark, counts, child(output, "totals"), output)

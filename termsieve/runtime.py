@@ -10,9 +10,12 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termsieve.sources.files import row_groups
+
 BROADCAST_LIMIT_BYTES = 32 << 20
 
-_LARGEST_ROW_GROUP_BYTES = 128 << 20
+_LARGEST_SPLIT_BYTES = 128 << 20
+_SMALLEST_SPLIT_BYTES = 4 << 20
 _SMALLEST_TASK_BYTES = 64 << 10
 
 _SESSION_DEFAULTS = {
@@ -104,17 +107,22 @@ def join_totals(
 def spread(df: DataFrame) -> DataFrame:
     """Share a few small files among the idle cores before costly per-row work.
 
-    Input with enough files or bytes to keep half the cores busy is never shuffled.
+    Input that can be read by more than half the cores is never shuffled.
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-    if 2 * size >= cores * _LARGEST_ROW_GROUP_BYTES:
-        return df
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    return df.repartition(tasks) if tasks >= 2 * max(len(df.inputFiles()), 1) else df
+    readers = max(size // _LARGEST_SPLIT_BYTES, 1)
+    if 2 * readers <= tasks:
+        files = df.inputFiles()
+        readers = max(readers, len(files))
+        if len(files) == 1 and 2 * size > tasks * _SMALLEST_SPLIT_BYTES:
+            readers = max(readers, row_groups(spark, files[0]))
+    return df.repartition(tasks) if 2 * readers <= tasks else df
 
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:

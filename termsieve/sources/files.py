@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -23,21 +26,15 @@ def read_note(spark: SparkSession, file: str) -> str | None:
     file_system, path = _locate(spark, file)
     if not file_system.exists(path):
         return None
-    stream = file_system.open(path)
-    try:
+    with closing(file_system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_note(spark: SparkSession, file: str, text: str) -> None:
     """Create or replace a small text file."""
     file_system, path = _locate(spark, file)
-    stream = file_system.create(path, True)
-    try:
+    with closing(file_system.create(path, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -47,6 +44,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}.")
 
 
+def row_groups(spark: SparkSession, file_uri: str) -> int:
+    """How many tasks can share a Parquet file; any other file counts as one."""
+    if not file_uri.endswith(".parquet"):
+        return 1
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    path = _locate(spark, unquote(file_uri))[1]
+    source = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from termsieve.functions import json_values as js
 from termsieve.functions.text import is_blank
-from termsieve.runtime import evaluate_once, spread
+from termsieve.runtime import checkpoint, evaluate_once, spread
 from termsieve.sources.quarantine import BLANK, accepted
 from termsieve.sources.stages import replacing
 
@@ -183,6 +183,13 @@ def write_keyed(records: DataFrame, path: str, layout: Layout) -> None:
     replacing(placed.select("run_id", "value")).partitionBy("run_id").text(path)
 
 
+def save_keyed(records: DataFrame, path: str, layout: Layout) -> DataFrame:
+    """Write keyed text and return the records, which need not be computed or parsed again."""
+    stored = checkpoint(records)
+    write_keyed(stored, path, layout)
+    return stored
+
+
 def read_keyed(
     spark: SparkSession, path: str, layout: Layout, by_run: bool = False, strict: bool = True
 ) -> DataFrame:
