@@ -48,7 +48,7 @@ def run_stream(
     """Keep a table current from the files that arrive in a folder.
 
     All streams but word-counts need --stopwords; ranking, new-terms and routing also need the
-    --stored reviews. Without an --interval, such as "1 minute", the stream ends when it is caught up.
+    --stored reviews. Without an --interval, such as "1 minute", a stream ends once caught up.
     """
     needs = inspect.signature(STREAMS[stream]).parameters
     if ("rule" in needs and not stopwords) or ("stored" in needs and not stored):
@@ -93,8 +93,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
     return parser

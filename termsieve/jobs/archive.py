@@ -15,7 +15,7 @@ from termsieve.sources.stages import materialize
 
 
 def run_import(spark: SparkSession, files: Paths, layout: str, output: str) -> DataFrame:
-    """Convert keyed text into the typed table ``tables/<layout>``, and that into ``export/<layout>``.
+    """Convert keyed text to the typed table ``tables/<layout>``, and back to ``export/<layout>``.
 
     The export holds only the valid lines, in their order, so a repeated key keeps its winner.
     """

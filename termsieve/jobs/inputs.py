@@ -31,17 +31,16 @@ def load_rule(spark: SparkSession, stopwords: str, list_name: str = DEFAULT_LIST
     return TermRule(WordList(read_stopwords(spark, stopwords, list_name)))
 
 
-@contextmanager
-def counted_reviews(
+def count_reviews(
     spark: SparkSession, reviews: Paths, stopwords: str, output: str, strict: bool
-) -> Iterator[DataFrame]:
-    """Yield the four counts of review files, after setting bad lines aside or failing on them."""
+) -> DataFrame:
+    """The four counts of review files, after setting bad lines aside or failing on them."""
     parsed = parse_reviews(read_lines(spark, reviews), ["category"])
     if strict:
         parsed = fail_on_rejected(parsed)
-    with tally_feed(parsed, load_rule(spark, stopwords)) as (tallies, bad_lines):
-        materialize(bad_lines, quarantine_path(output, "reviews"))
-        yield roll_up(tallies)
+    tallies, bad_lines = tally_feed(parsed, load_rule(spark, stopwords))
+    materialize(bad_lines, quarantine_path(output, "reviews"))
+    return roll_up(tallies)
 
 
 @contextmanager

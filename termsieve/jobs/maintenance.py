@@ -105,10 +105,10 @@ def _effect_of(version: int, log: DataFrame, stored: DataFrame) -> tuple[DataFra
     A change displaces the previous change of its review, or else all stored rows of it.
     """
     added = log.where(F.col("version") == version)
-    touched = lookup_table(added.select(*REVIEW_KEY))
-    earlier = log.where(F.col("version") < version).join(touched, REVIEW_KEY, "semi")
-    originals = stored.join(touched, REVIEW_KEY, "semi").join(earlier, REVIEW_KEY, "anti")
-    return added, originals.unionByName(newest_versions(earlier), allowMissingColumns=True)
+    earlier = newest_versions(log.where(F.col("version") < version)).join(added, REVIEW_KEY, "semi")
+    first_changed = lookup_table(added.select(*REVIEW_KEY).join(earlier, REVIEW_KEY, "anti"))
+    originals = stored.join(first_changed, REVIEW_KEY, "semi")
+    return added, originals.unionByName(earlier, allowMissingColumns=True)
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsieve.jobs.inputs import counted_reviews, parsed_runs
+from termsieve.jobs.inputs import count_reviews, parsed_runs
 from termsieve.operators.counts import COUNT_KEY, corpus_totals
 from termsieve.operators.report import best_first, build_report, ranked_lists
 from termsieve.operators.saved_counts import last_per_key
@@ -36,8 +36,8 @@ def run_corpus_counts(
     spark: SparkSession, reviews: Paths, stopwords: str, output: str, strict: bool = False
 ) -> DataFrame:
     """Write the four document counts of review files to ``counts``."""
-    with counted_reviews(spark, reviews, stopwords, output, strict) as counts:
-        return save_keyed(counts, child(output, "counts"), COUNT_LINES)
+    counts = count_reviews(spark, reviews, stopwords, output, strict)
+    return save_keyed(counts, child(output, "counts"), COUNT_LINES)
 
 
 def run_corpus_totals(spark: SparkSession, counts: Paths, output: str) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termsieve.jobs.inputs import counted_reviews
+from termsieve.jobs.inputs import count_reviews
 from termsieve.operators.counts import corpus_totals
 from termsieve.operators.report import build_report, ranked_lists
 from termsieve.operators.scoring import saved_margins, score
 from termsieve.operators.selection import LIST_LENGTH, top_terms
+from termsieve.runtime import checkpoint
 from termsieve.sources.files import child
 from termsieve.sources.lines import Paths
 from termsieve.sources.reports import write_report
@@ -33,8 +34,7 @@ def run_term_report(
     settings = {"reviews": reviews, "stopwords": stopwords, "k": k, "strict": strict}
     run = StagedRun(spark, output, settings, resume)
     if not run.has("counts"):
-        with counted_reviews(spark, reviews, stopwords, output, strict) as counts:
-            run.save("counts", counts)
+        run.save("counts", count_reviews(spark, reviews, stopwords, output, strict))
     if not run.has("totals"):
         run.save("totals", corpus_totals(run.load("counts")))
     if not run.has("scores"):
@@ -42,6 +42,6 @@ def run_term_report(
         run.save("scores", scores.select("category", "term", "chi2"))
     if not run.has("top_lists"):
         run.save("top_lists", ranked_lists(top_terms(run.load("scores"), k)))
-    report = build_report(run.load("top_lists"))
+    report = checkpoint(build_report(run.load("top_lists")))
     write_report(report, child(output, "report"))
     return report

@@ -32,7 +32,8 @@ def cluster_documents(
     documents = checkpoint(vectorizer.terms(corpus)).where("size(terms) > 0")
     if documents.isEmpty():
         return documents.withColumn("cluster", F.lit(0))
-    vectors = Normalizer(inputCol="features", outputCol="unit").transform(vectorizer.encode(documents))
+    normalizer = Normalizer(inputCol="features", outputCol="unit")
+    vectors = normalizer.transform(vectorizer.encode(documents))
     k_means = KMeans(
         k=clusters, maxIter=iterations, seed=seed, featuresCol="unit", predictionCol="cluster"
     )
@@ -40,7 +41,7 @@ def cluster_documents(
 
 
 def cluster_term_counts(clustered: DataFrame) -> DataFrame:
-    """Per cluster and term: the documents ``a``, and the term's weight in the cluster's ``mean``."""
+    """Per cluster and term: the documents ``a`` and the weight in the cluster's ``mean``."""
     entries = clustered.selectExpr("cluster", "explode(terms) AS term", "size(terms) AS held")
     sums = entries.groupBy("cluster", "term").agg(
         F.count("*").alias("a"), F.sum(1 / F.sqrt("held")).alias("weight")

@@ -12,7 +12,7 @@ from termsieve.operators.scoring import label_sizes, margins, score
 from termsieve.operators.selection import LIST_LENGTH, top_terms
 from termsieve.operators.terms import TermRule, dictionary_terms
 from termsieve.operators.word_lists import WordList
-from termsieve.runtime import checkpoint, join_totals, lookup_table
+from termsieve.runtime import broadcast_if_small, checkpoint, join_totals
 from termsieve.sources.files import child
 from termsieve.sources.stages import load_stage, materialize
 
@@ -46,12 +46,13 @@ class NaiveBayes:
         labelled = corpus.where("category IS NOT NULL")
         pairs = checkpoint(category_term_counts(labelled, rule))
         sizes = checkpoint(label_sizes(labelled))
-        each_length = F.explode(F.lit(list(list_lengths)))
+        each_length = _each(list_lengths)
 
         ranking = top_terms(score(margins(pairs, sizes)), max(list_lengths))
         listed = ranking.withColumn("k", each_length).where("rank <= k").select("k", "term")
         dictionary = materialize(listed.distinct(), child(path, "dictionary"))
-        term_counts = materialize(pairs.join(dictionary, "term"), child(path, "term_counts"))
+        gains = pairs.join(dictionary, "term").withColumn("gain", F.log1p("a"))
+        term_counts = materialize(gains, child(path, "term_counts"))
 
         widths = dictionary.groupBy("k").agg(F.count("*").alias("width"))
         uses = term_counts.groupBy("k", "category").agg(F.sum("a").alias("uses"))
@@ -76,26 +77,29 @@ class NaiveBayes:
         A document meets only the categories that have seen one of its terms. Among the others
         the best depends just on its number of terms, and is looked up by that number.
         """
-        key = [*(name for name in corpus.columns if name != "text"), "k"]
+        key = ["doc_id", "k", *corpus.drop("doc_id", "text").columns]
+        dictionary = broadcast_if_small(self.dictionary).withColumn("listed", F.lit(1))
         matched = (
             dictionary_terms(corpus, self._rule, WordList(self.dictionary))
             .repartition("doc_id")
-            .withColumn("k", F.explode(F.lit(list(list_lengths))))
+            .withColumn("k", _each(list_lengths))
             .select(*key, F.explode_outer("terms").alias("term"))
-            .join(lookup_table(self.dictionary.withColumn("listed", F.lit(1))), ["k", "term"], "left")
+            .join(dictionary, ["k", "term"], "left")
             .withColumn("held", F.count("listed").over(Window.partitionBy("doc_id", "k")))
         )
-        evidence = self.term_counts.join(self.categories, ["k", "category"]).selectExpr(
-            "k", "term", "category AS predicted", "log_prior", "log_total", "ln(a + 1) AS gain"
+        term_counts, categories = (
+            broadcast_if_small(table).withColumnRenamed("category", "predicted")
+            for table in (self.term_counts, self.categories)
         )
         best_seen = (
-            matched.join(lookup_table(evidence), ["k", "term"], "left")
-            .groupBy(*key, "held", "predicted", "log_prior", "log_total")
+            matched.join(term_counts, ["k", "term"], "left")
+            .groupBy(*key, "held", "predicted")
             .agg(F.sum("gain").alias("gain"))
+            .join(categories, ["k", "predicted"], "left")
             .groupBy(*key, "held")
             .agg(F.min(_standing(F.col("gain"))).alias("seen"))
         )
-        best = best_seen.join(lookup_table(self._best_unseen()), ["k", "held"], "left")
+        best = join_totals(best_seen, self._best_unseen(), ["k", "held"], "left")
         return best.withColumn("best", F.least("seen", "unseen")).select(
             *key, "best.predicted", "best.log_score"
         )
@@ -103,11 +107,12 @@ class NaiveBayes:
     def accuracy(self, corpus: DataFrame, list_lengths: Sequence[int]) -> DataFrame:
         """Per ``k``, the dictionary size and how many labelled documents are predicted right."""
         predictions = self.predict(corpus.where("category IS NOT NULL"), list_lengths)
-        lengths = corpus.sparkSession.range(1).select(F.explode(F.lit(list(list_lengths))).alias("k"))
+        terms = self.dictionary.selectExpr("k", "1 AS dictionary_size")
+        lengths = corpus.sparkSession.range(1).select(_each(list_lengths).alias("k"))
         marks = (
             predictions.selectExpr("k", "1 AS tested", "int(predicted = category) AS correct")
-            .unionByName(self.dictionary.selectExpr("k", "1 AS dictionary_size"), True)
-            .unionByName(lengths, True)
+            .unionByName(terms, allowMissingColumns=True)
+            .unionByName(lengths, allowMissingColumns=True)
         )
         sums = ("dictionary_size", "tested", "correct")
         return marks.groupBy("k").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in sums])
@@ -120,8 +125,12 @@ class NaiveBayes:
         return options.groupBy("k", "held").agg(F.min(_standing(F.lit(0.0))).alias("unseen"))
 
 
+def _each(list_lengths: Sequence[int]) -> Column:
+    return F.explode(F.lit(list(list_lengths)))
+
+
 def _standing(gain: Column) -> Column:
-    """A category's score in a struct that is least for the best category, then the first by name."""
+    """A category's score, in a struct that sorts the best first and ties by name."""
     log_score = F.col("log_prior") - F.col("held") * F.col("log_total") + gain
     cost = F.rint(log_score * -_SCORE_RESOLUTION).alias("cost")
     return F.when(gain.isNotNull(), F.struct(cost, "predicted", log_score.alias("log_score")))

@@ -55,8 +55,8 @@ def learn_word_vectors(
             column = pa.ListArray.from_arrays(offsets, vectors.ravel())
             yield batch.drop_columns("cells").append_column("vector", column)
 
-    cells = F.collect_list(F.struct("feature", "weight")).alias("cells")
-    return entries.groupBy("term").agg(cells).mapInArrow(project, "term string, vector array<double>")
+    terms = entries.groupBy("term").agg(F.expr("collect_list(struct(feature, weight)) AS cells"))
+    return terms.mapInArrow(project, "term string, vector array<double>")
 
 
 def nearest_terms(
@@ -132,22 +132,33 @@ def _search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     def best_per_query(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms, vectors = (column.combine_chunks() for column in block.value.columns)
-        for batch in batches:
+        for unsorted in batches:
+            batch = unsorted.sort_by("term")
             options = _matrix(batch["vector"])
-            keep = min(k + 1, len(options))
             step = max(_SIMILARITIES_AT_ONCE // len(options), 1)
             for start in range(0, len(terms), step):
                 similarity = _matrix(vectors.slice(start, step)) @ options.T
-                floor = np.partition(similarity, -keep, axis=1)[:, [-keep]]
-                query, option = np.nonzero(similarity >= floor)
+                query, option = _largest_per_row(similarity, k + 1)
                 yield pa.record_batch(
-                    [terms.take(query + start), batch["term"].take(option), similarity[query, option]],
-                    names=["term", "neighbour", "similarity"],
+                    {
+                        "term": terms.take(query + start),
+                        "neighbour": batch["term"].take(option),
+                        "similarity": similarity[query, option],
+                    }
                 )
 
     schema = "term string, neighbour string, similarity double"
     return candidates.select("term", "vector").mapInArrow(best_per_query, schema)
 
 
+def _largest_per_row(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each row's ``count`` largest values; the leftmost win a tie."""
+    count = min(count, values.shape[1])
+    floor = np.partition(values, -count, axis=1)[:, [-count]]
+    above, tied = values > floor, values == floor
+    room = count - above.sum(axis=1, keepdims=True)
+    return np.nonzero(above | (tied & (tied.cumsum(axis=1) <= room)))
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)

@@ -31,9 +31,9 @@ def dictionary_coverage(corpus: DataFrame, selection: DataFrame, rule: TermRule)
         .groupBy("category", "selector")
         .agg(F.count("*").alias("docs"), F.count_if(F.col("index") == 0).alias("once"))
     )
-    credits = reached.selectExpr(
+    credits = reached.selectExpr("*", "if(selector <=> category, docs, 0) AS own").selectExpr(
         """stack(2,
-                 selector, if(selector <=> category, docs, 0), 0L, if(selector <=> category, 0, docs),
+                 selector, own, 0L, docs - own,
                  category, 0L, once, 0L) AS (category, own_docs, dictionary_docs, foreign_docs)"""
     )
     sizes = category_counts(corpus).withColumnRenamed("nc", "docs")

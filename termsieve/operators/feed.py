@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.operators.counts import tally
 from termsieve.operators.terms import TermRule
-from termsieve.runtime import cached
+from termsieve.runtime import checkpoint
 from termsieve.sources.quarantine import BLANK, also_reject, is_rejected, quarantine_columns
 from termsieve.sources.reviews import BAD_JSON, NO_TEXT
 
 
-@contextmanager
 def tally_feed(
     parsed: DataFrame, rule: TermRule, by: Sequence[str] = ("category",)
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yield the tallies of the usable reviews and the rejected lines, from one pass over both.
+) -> tuple[DataFrame, DataFrame]:
+    """The tallies of the usable reviews, and the rejected lines, from one pass over both.
 
-    A rejected line travels through the aggregation as a group of its own. So only the counts are
-    cached, and the input is neither kept nor parsed a second time.
+    A rejected line travels through the aggregation as a group of its own, which also counts its
+    ``copies``. So only counts are stored, and the input is neither kept nor parsed a second time.
     """
     usable = F.col("reason").isNull()
     corpus = parsed.where(usable | is_rejected()).select(
@@ -30,10 +28,9 @@ def tally_feed(
         F.when(usable, F.col("review_text")).alias("text"),
         F.when(~usable, F.struct(*quarantine_columns(parsed))).alias("rejected"),
     )
-    with cached(tally(corpus, rule, [*by, "rejected"])) as tallies:
-        copies = F.explode(F.sequence(F.lit(1), "docs")).alias("copy")
-        rejected = tallies.where("rejected IS NOT NULL").select("rejected.*", copies).drop("copy")
-        yield tallies.where("rejected IS NULL").drop("rejected"), rejected.hint("rebalance")
+    tallies = checkpoint(tally(corpus, rule, [*by, "rejected"]))
+    rejected = tallies.where("rejected IS NOT NULL").selectExpr("rejected.*", "docs AS copies")
+    return tallies.where("rejected IS NULL").drop("rejected"), rejected.hint("rebalance")
 
 
 def file_faults(parsed: DataFrame) -> DataFrame:

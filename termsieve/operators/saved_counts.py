@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.operators.counts import COUNT_KEY, corpus_totals
-from termsieve.operators.scoring import saved_margins, score
+from termsieve.operators.counts import COUNT_KEY, select_counts
+from termsieve.operators.scoring import margins, score, with_corpus_total
 from termsieve.operators.selection import LIST_LENGTH, top_terms
 from termsieve.operators.word_lists import WordList
 
@@ -80,5 +80,6 @@ def rank_counts(
     Further ``stopwords`` and pairs in fewer than ``min_docs`` documents are left out. That changes
     no other pair's score, so the result equals that of a fresh run with these settings.
     """
-    pairs = saved_margins(counts, corpus_totals(counts)).where(F.col("a") >= min_docs)
+    sizes = with_corpus_total(select_counts(counts, "category"), select_counts(counts, "corpus"))
+    pairs = margins(select_counts(counts, "pair"), sizes).where(F.col("a") >= min_docs)
     return top_terms(score(stopwords.exclude(pairs) if stopwords else pairs), k)

@@ -35,7 +35,7 @@ def with_term_totals(
     keys = ["term", *within]
     if term_counts is None:
         return pairs.withColumn("nt", F.sum("a").over(Window.partitionBy(*keys)))
-    return join_totals(pairs, term_counts, keys)
+    return pairs.join(term_counts, keys)
 
 
 def with_category_totals(
@@ -72,8 +72,12 @@ def margins(
     Set ``many_labels`` if the labels grow with the corpus, as products do: term totals are then
     aggregated and joined, so that a common term's pairs never have to meet in one task.
     """
-    totals = pairs.groupBy(*within, "term").agg(F.sum("a").alias("nt")) if many_labels else None
-    return with_category_totals(with_term_totals(pairs, totals, within), sizes, label, within)
+    if many_labels:
+        keys = ["term", *within]
+        totalled = join_totals(pairs, pairs.groupBy(*keys).agg(F.sum("a").alias("nt")), keys)
+    else:
+        totalled = with_term_totals(pairs, within=within)
+    return with_category_totals(totalled, sizes, label, within)
 
 
 def term_margins(

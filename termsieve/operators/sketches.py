@@ -32,7 +32,7 @@ def vocabulary_sketches(corpus: DataFrame, rule: TermRule) -> DataFrame:
 
 
 def vocabulary_sizes(sketches: DataFrame) -> DataFrame:
-    """Estimate the vocabulary of each category and of the corpus from the sketches of any batches."""
+    """Estimate each category's and the corpus's vocabulary from the sketches of any batches."""
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vocabulary")
     categories = sketches.groupBy("category").agg(F.lit("category").alias("scope"), estimate)
     corpus = sketches.agg(F.lit("corpus").alias("scope"), estimate)

@@ -15,6 +15,9 @@ from termsieve.runtime import checkpoint, lookup_table
 
 # Leaves room for rounding when a roughly computed score is held against an exact one.
 _SLACK = 1 - 1e-6
+_REACHES_FLOOR = """
+    n * pow(double(a) * n - double(nc) * nt, 2) >= floor * nc * (n - nc) * nt * (n - nt)
+"""
 
 
 def leave_one_out(corpus: DataFrame, rule: TermRule, k: int = LIST_LENGTH) -> DataFrame:
@@ -35,11 +38,7 @@ def leave_one_out(corpus: DataFrame, rule: TermRule, k: int = LIST_LENGTH) -> Da
     floors = score(_trials(selection.select(*pairs.columns))).groupBy(*trial).agg(
         (F.min("chi2") * _SLACK).alias("floor")
     )
-    rivals = (
-        _trials(pairs)
-        .join(lookup_table(floors), trial)
-        .where("n * pow(double(a) * n - double(nc) * nt, 2) >= floor * nc * (n - nc) * nt * (n - nt)")
-    )
+    rivals = _trials(pairs).join(lookup_table(floors), trial).where(_REACHES_FLOOR)
     outcomes = top_terms(score(rivals), k, trial).groupBy("category", "term").agg(
         F.count("*").alias("kept"), F.max("rank").alias("worst_rank")
     )

@@ -72,9 +72,10 @@ def vocabulary_growth(corpus: DataFrame, rule: TermRule) -> DataFrame:
     row per period.
     """
     dated = corpus.where("period IS NOT NULL")
-    pairs = explode_terms(dated, rule).groupBy("category", "term").agg(F.min("period").alias("period"))
+    earliest = F.min("period").alias("period")
+    pairs = explode_terms(dated, rule).groupBy("category", "term").agg(earliest)
     first_uses = pairs.groupingSets([["category", "term"], ["term"]], "category", "term").agg(
-        F.min("period").alias("period"), F.grouping("category").alias("is_term")
+        earliest, F.grouping("category").alias("is_term")
     )
     events = first_uses.selectExpr(
         "period", "0 AS docs", "is_term AS terms", "1 - is_term AS pairs"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.functions.text import membership_sql
-from termsieve.runtime import lookup_table
+from termsieve.runtime import checkpoint, lookup_table
 
 INLINE_WORDS = 20_000
 _INLINE_WORD_BYTES = 4_096
@@ -41,7 +41,9 @@ class WordList:
 
     def exclude(self, df: DataFrame) -> DataFrame:
         """Drop the rows whose ``term`` is in the list."""
-        return self.flag(df, "listed").where("NOT listed").drop("listed")
+        if self.words is not None:
+            return df.where(f"{membership_sql('term', self.words)} IS NOT TRUE")
+        return df.join(self._table, "term", "anti").select(*df.columns)
 
     def blank_listed(self, df: DataFrame, array: str) -> DataFrame:
         """Replace the listed words in the column ``array`` with nulls."""
@@ -58,9 +60,8 @@ class WordList:
             return df.withColumn(array, F.expr(blanked))
 
         others = [name for name in df.columns if name != array]
-        words = df.withColumn("row_key", F.monotonically_increasing_id()).select(
-            "row_key", *others, F.posexplode_outer(array).alias("place", "term")
-        )
+        keyed = checkpoint(df.withColumn("row_key", F.monotonically_increasing_id()))
+        words = keyed.select("row_key", *others, F.posexplode_outer(array).alias("place", "term"))
         kept = F.when(F.col("listed") == keep_listed, F.col("term")).alias("word")
         slot = F.when(F.col("place").isNotNull(), F.struct("place", kept))
         return (

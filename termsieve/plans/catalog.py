@@ -19,7 +19,17 @@ from termsieve.plans import (
     stopwords,
 )
 
-_MODULES = (counts, selection, contrasts, stopwords, dictionary, estimates, models, feed, saved_runs)
+_MODULES = (
+    counts,
+    selection,
+    contrasts,
+    stopwords,
+    dictionary,
+    estimates,
+    models,
+    feed,
+    saved_runs,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

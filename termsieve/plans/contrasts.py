@@ -57,7 +57,8 @@ def ranking_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinctive_terms_one_vote_per_reviewer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selection with each author counted once per category, so that none can dominate it."""
-    ranking = contrasts.one_vote_per_author(*reviews_and_rule(spark, data_dir, author="reviewer_id"))
+    corpus, rule = reviews_and_rule(spark, data_dir, author="reviewer_id")
+    ranking = contrasts.one_vote_per_author(corpus, rule)
     return ranking.selectExpr("category", "rank", "term", "a AS reviewers", "chi2")
 
 

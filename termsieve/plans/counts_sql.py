@@ -4,9 +4,8 @@ from termsieve.plans.inputs_sql import REVIEW_DATE, REVIEWS, four_counts_of, ter
 
 TOKENIZE_REVIEWS = """
 SELECT review_id, generate_subscripts(tokens, 1) AS position, unnest(tokens) AS token
-FROM (SELECT review_id,
-             string_split(regexp_replace(coalesce(review_text, ''), '[^A-Za-z<>^|]+', ' ', 'g'), ' ')
-               AS tokens
+FROM (SELECT review_id, coalesce(review_text, '') AS text,
+             string_split(regexp_replace(text, '[^A-Za-z<>^|]+', ' ', 'g'), ' ') AS tokens
       FROM reviews)
 """
 

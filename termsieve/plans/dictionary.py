@@ -44,7 +44,7 @@ def selected_term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Families of dictionary terms, linked by sharing three reviews and a tenth of their reviews."""
+    """Families of dictionary terms; a link takes a tenth of two terms' reviews, and three."""
     inputs = reviews_and_selection(spark, data_dir)
     return cooccurrence.term_groups(*inputs, min_docs=3, min_percent=10)
 

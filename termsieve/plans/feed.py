@@ -20,7 +20,8 @@ def term_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the term report of the feed; one row per term on each of its lines."""
     output = scratch_folder(spark, "term-report")
     report = run_term_report(spark, _feed(data_dir), stopword_path(data_dir), output)
-    return unnest_lists(report, "position").select("line_no", "position", "category", "term", "chi2")
+    terms = unnest_lists(report, "position")
+    return terms.select("line_no", "position", "category", "term", "chi2")
 
 
 def corpus_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

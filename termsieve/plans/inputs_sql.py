@@ -5,7 +5,7 @@ They favour plainness over speed and share no logic with the Spark code.
 
 REVIEWS = "SELECT *, review_id AS doc_id, review_text AS text FROM reviews"
 
-WORDS = "list_transform(regexp_extract_all(coalesce(text, ''), '[A-Za-z<>^|]+'), lambda w: lower(w))"
+WORDS = "[lower(w) FOR w IN regexp_extract_all(coalesce(text, ''), '[A-Za-z<>^|]+')]"
 
 REVIEW_DATE = """CASE WHEN unix_review_time BETWEEN 0 AND 253402300799
                       THEN DATE '1970-01-01' + (unix_review_time // 86400)::INT END"""

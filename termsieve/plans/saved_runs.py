@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from termsieve.operators.counts import category_sizes
 from termsieve.operators.report import compare_rankings, unnest_lists
 from termsieve.operators.report_checks import check_reports
 from termsieve.operators.saved_counts import check_counts
-from termsieve.runtime import scratch_folder
+from termsieve.runtime import scratch_folder, side_by_side
 from termsieve.sources.files import child
 from termsieve.sources.keyed import COUNT_LINES, LAYOUTS, parse_keyed
 from termsieve.sources.reports import parse_reports
@@ -61,9 +61,10 @@ def format_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert keyed text of all four layouts to tables and back; their records in one relation."""
     output = scratch_folder(spark, "import")
+    imports = [partial(run_import, spark, table_path(data_dir, n), n, output) for n in LAYOUTS]
     counts, scores, lists, words = (
-        run_import(spark, table_path(data_dir, name), name, output).withColumn("layout", F.lit(name))
-        for name in LAYOUTS
+        table.withColumn("layout", F.lit(name))
+        for name, table in zip(LAYOUTS, side_by_side(spark, imports))
     )
     parts = [
         counts.withColumnRenamed("docs", "amount"),

@@ -52,7 +52,7 @@ def review_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerank_saved_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the counts, then rank from them alone: extended stopwords, 5 reviews at least, top 25."""
+    """Save the counts, then rank from them alone: top 25, extended stopwords, 5+ reviews."""
     output, stopwords = scratch_folder(spark, "rerank"), stopword_path(data_dir)
     run_save_counts(spark, table_path(data_dir, "reviews"), stopwords, output)
     counts = child(output, "saved_counts")
@@ -93,7 +93,7 @@ def distinctive_terms_custom_tokens(spark: SparkSession, data_dir: str) -> DataF
 
 
 def distinctive_terms_by_joined_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 75 words that mark each quality label, which a separate table holds for some documents."""
+    """The 75 words that mark each quality label, which some documents have in another table."""
     labels = load_table(spark, data_dir, "labels")
     labelled = load_table(spark, data_dir, "documents").join(labels, "doc_id")
     return selection.distinctive_terms(labelled, "quality", "text", FUNCTION_WORDS)

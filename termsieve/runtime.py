@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -76,15 +80,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Measure a checkpointed or saved table against the broadcast limit."""
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= BROADCAST_LIMIT_BYTES
-
-
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a checkpointed or saved table for broadcast if it fits; otherwise joins shuffle it."""
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
+    """Measure a checkpointed or saved table and mark it for broadcast if it is within the limit.
+
+    A larger table is returned unmarked, and joins with it shuffle.
+    """
+    size = stored.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
+    return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored
 
 
 def lookup_table(df: DataFrame) -> DataFrame:
@@ -107,24 +109,30 @@ def join_totals(
 def spread(df: DataFrame) -> DataFrame:
     """Share a few small files among the idle cores before costly per-row work.
 
-    Input that can be read by more than half the cores is never shuffled.
+    Input that more than half the cores can read, or that is repartitioned already, is left as is.
     """
-    if df.isStreaming:
+    plan = df._jdf.queryExecution().analyzed()
+    if df.isStreaming or "Repartition " in plan.toString():
         return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = plan.collectLeaves()
     size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
+    tasks = min(df.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
     readers = max(size // _LARGEST_SPLIT_BYTES, 1)
     if 2 * readers <= tasks:
         files = df.inputFiles()
         readers = max(readers, len(files))
-        if len(files) == 1 and 2 * size > tasks * _SMALLEST_SPLIT_BYTES:
-            readers = max(readers, row_groups(spark, files[0]))
+        if len(files) == 1 and size >= tasks * _SMALLEST_SPLIT_BYTES:
+            readers = max(readers, row_groups(df.sparkSession, files[0]))
     return df.repartition(tasks) if 2 * readers <= tasks else df
 
 
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], DataFrame]]) -> list[DataFrame]:
+    """Run independent jobs at the same time, so that one fills the cores another leaves idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [each.result() for each in running]
+
+
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read them instead of computing them again.
 

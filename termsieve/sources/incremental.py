@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +20,7 @@ class IncrementalTable:
     records. Without it, rows are only appended. A merge writes just its own batch, so its cost
     does not grow with the table, until every ``compact_after``-th merge folds the deltas into a
     new full copy. Finished folders are never changed, so earlier versions stay readable during a
-    write and after a failed one.
+    write and after a failed one. Nor are they removed: that is left to a retention policy.
     """
 
     def __init__(
@@ -37,7 +37,7 @@ class IncrementalTable:
 
     def next_version(self) -> int:
         """The number after the highest finished version; 0 if nothing was saved yet."""
-        return max(self._live_folders(), default=-1) + 1
+        return next((version + 1 for version, _ in self._live_folders()), 0)
 
     def holds(self, version: int) -> bool:
         """Whether ``version`` has been applied already."""
@@ -45,13 +45,13 @@ class IncrementalTable:
 
     def merge(self, version: int, rows: DataFrame) -> None:
         """Fold in ``rows``, which hold each key once, unless ``version`` was applied before."""
-        folders = self._live_folders()
-        if folders and max(folders) >= version:
+        if self.holds(version):
             return
-        if self._combine is None or len(folders) < self._compact_after:
-            materialize(rows, self._folder(version, "delta" if folders else "full"))
+        folders = [folder for _, folder in self._live_folders()] if self._combine else []
+        if len(folders) < self._compact_after:
+            materialize(rows, self._folder(version, "delta"))
         else:
-            stacked = load_stage(self._spark, *folders.values()).unionByName(rows)
+            stacked = load_stage(self._spark, *folders).unionByName(rows)
             materialize(self._combine(stacked), self._folder(version, "full"))
 
     def replace(self, version: int, rows: DataFrame) -> None:
@@ -61,24 +61,21 @@ class IncrementalTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version``, by default the latest."""
-        folders = self._live_folders(version)
+        folders = [folder for _, folder in self._live_folders(version)]
         if not folders:
             raise UnfinishedStageError(f"{self._path} holds no finished version.")
-        stacked = load_stage(self._spark, *folders.values())
+        stacked = load_stage(self._spark, *folders)
         return stacked if self._combine is None or len(folders) == 1 else self._combine(stacked)
 
     def _folder(self, version: int, kind: str) -> str:
         return child(self._path, f"{version:012d}-{kind}")
 
-    def _live_folders(self, up_to: int | None = None) -> dict[int, str]:
-        """Finished folders from the newest back to the last full copy, by version."""
-        live = {}
+    def _live_folders(self, up_to: int | None = None) -> Iterator[tuple[int, str]]:
+        """The finished versions and their folders, from the newest back to the last full copy."""
         for name in reversed(list_names(self._spark, self._path)):
-            match = _FOLDER_NAME.fullmatch(name)
-            if not match or (up_to is not None and int(match[1]) > up_to):
-                continue
-            if is_finished(self._spark, child(self._path, name)):
-                live[int(match[1])] = child(self._path, name)
+            match, folder = _FOLDER_NAME.fullmatch(name), child(self._path, name)
+            is_wanted = match and (up_to is None or int(match[1]) <= up_to)
+            if is_wanted and is_finished(self._spark, folder):
+                yield int(match[1]), folder
                 if match[2] == "full":
-                    break
-        return live
+                    return

@@ -173,14 +173,14 @@ def write_keyed(records: DataFrame, path: str, layout: Layout) -> None:
     """
     line = F.concat_ws("\t", *layout.encode()).alias("value")
     if "run_id" not in records.columns:
-        replacing(records.select(line)).text(path)
+        replacing(records.select(line), path).text(path)
         return
     lines = records.withColumn("value", line)
     if "line_no" in records.columns:
         placed = lines.orderBy("run_id", "line_no")
     else:
         placed = lines.hint("rebalance", "run_id")
-    replacing(placed.select("run_id", "value")).partitionBy("run_id").text(path)
+    replacing(placed.select("run_id", "value"), path).partitionBy("run_id").text(path)
 
 
 def save_keyed(records: DataFrame, path: str, layout: Layout) -> DataFrame:

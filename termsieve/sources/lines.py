@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termsieve.runtime import lookup_table
+from termsieve.runtime import checkpoint, lookup_table
 from termsieve.sources.tables import FEED_SCHEMA, RUN_SCHEMA
 
 Paths = str | Sequence[str]
@@ -50,7 +50,7 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
 def with_line_ids(lines: DataFrame) -> DataFrame:
     """Add ``line_id``, the number of a line in its file. An archive keeps its own ids.
 
-    Numbering takes an extra pass over the text, so only jobs that need the ids ask for them.
+    Numbering takes a copy of the text, so only jobs that need the ids ask for them.
     """
     return lines if "line_id" in lines.columns else _numbered(lines, "file_id", "line_id")
 
@@ -86,12 +86,13 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 
 def _numbered(lines: DataFrame, unit: str, name: str) -> DataFrame:
-    """Number the lines of each ``unit`` without moving them.
+    """Number the lines of each ``unit`` without shuffling them.
 
     A task reads its split of a file in order, so a line's number is its place in the split plus
-    the lines of all earlier splits. Only one row per split is sorted.
+    the lines of all earlier splits. Only one row per split is sorted. The checkpoint pins the
+    splits, which a second scan could draw differently once executors have come or gone.
     """
-    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    placed = checkpoint(lines.withColumn("place", F.monotonically_increasing_id()))
     split = list(dict.fromkeys([unit, "file_id", "split_start"]))
     so_far = Window.partitionBy(unit).orderBy("file_id", "split_start")
     shifts = (

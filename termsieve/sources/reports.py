@@ -11,9 +11,7 @@ from termsieve.functions.json_values import NUMBER_PATTERN, is_finite
 from termsieve.runtime import evaluate_once, join_totals
 from termsieve.sources.files import child, list_names, rename
 from termsieve.sources.lines import read_runs
-from termsieve.sources.stages import replacing
-
-REPORT_FILE = "report.txt"
+from termsieve.sources.stages import REPORT_FILE, replacing
 
 
 def write_report(report: DataFrame, folder: str) -> str:
@@ -22,7 +20,8 @@ def write_report(report: DataFrame, folder: str) -> str:
     One task writes it, as it has just one line per category.
     """
     spark = report.sparkSession
-    replacing(report.repartition(1).sortWithinPartitions("line_no").select("line")).text(folder)
+    ordered = report.repartition(1).sortWithinPartitions("line_no")
+    replacing(ordered.select("line"), folder).text(folder)
     (part,) = (name for name in list_names(spark, folder) if name.startswith("part-"))
     rename(spark, child(folder, part), child(folder, REPORT_FILE))
     return child(folder, REPORT_FILE)
@@ -31,7 +30,7 @@ def write_report(report: DataFrame, folder: str) -> str:
 def write_run_reports(reports: DataFrame, folder: str) -> None:
     """Write each run's report as a single ordered file in its ``run_id=<number>`` folder."""
     ordered = reports.repartition("run_id").sortWithinPartitions("run_id", "line_no")
-    replacing(ordered.select("run_id", "line")).partitionBy("run_id").text(folder)
+    replacing(ordered.select("run_id", "line"), folder).partitionBy("run_id").text(folder)
 
 
 def line_fields(line: Column | str) -> Column:

@@ -9,18 +9,26 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from termsieve.sources.files import child, read_note, write_note
+from termsieve.sources.files import child, list_names, read_note, write_note
+
+REPORT_FILE = "report.txt"
 
 _MARKER = "_FINISHED"
 _RUN_NOTE = "_RUN"
 
+# How the names inside a folder of job output begin.
+_OUTPUT = ("part-", "run_id=", "_", ".", REPORT_FILE)
+
 
 class UnfinishedStageError(RuntimeError):
     """A stage is missing, or the job that wrote it stopped before the end."""
 
 
-def replacing(df: DataFrame) -> DataFrameWriter:
-    """A writer that replaces all earlier output, also in a session set to dynamic overwrite."""
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces all earlier output at ``path``, but never files of another origin."""
+    foreign = [name for name in list_names(df.sparkSession, path) if not name.startswith(_OUTPUT)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not the output of a job.")
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
@@ -32,7 +40,7 @@ def materialize(df: DataFrame, path: str, run: str = "") -> DataFrame:
     spark = df.sparkSession
     if is_finished(spark, path):
         write_note(spark, child(path, _MARKER), "")
-    replacing(df).parquet(path)
+    replacing(df, path).parquet(path)
     note = {"run": run, "schema": df.schema.jsonValue()}
     write_note(spark, child(path, _MARKER), json.dumps(note))
     return spark.read.schema(df.schema).parquet(path)

@@ -12,7 +12,7 @@ TOTALS_SCHEMA = "run_id bigint, n bigint, cat_counts map<string, bigint>"
 
 def write_totals(totals: DataFrame, path: str) -> None:
     """Write one object per line and run, in place of earlier output."""
-    replacing(totals).option("writeNonAsciiCharacterAsCodePoint", "true").json(path)
+    replacing(totals, path).option("writeNonAsciiCharacterAsCodePoint", "true").json(path)
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:

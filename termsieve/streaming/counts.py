@@ -37,9 +37,9 @@ class CorpusCountStream(StreamJob):
         self.quarantine = self._table("quarantine")
 
     def apply(self, lines: DataFrame, version: int) -> None:
-        with tally_feed(parse_reviews(lines, ["category"]), self._rule) as (tallies, bad_lines):
-            self.quarantine.merge(version, bad_lines)
-            self.counts.merge(version, roll_up(tallies))
+        tallies, bad_lines = tally_feed(parse_reviews(lines, ["category"]), self._rule)
+        self.quarantine.merge(version, bad_lines)
+        self.counts.merge(version, roll_up(tallies))
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -67,9 +67,9 @@ class WeeklyTermCountStream(StreamJob):
         dated = reject_untimely(parsed, self._max_delay_seconds).withColumn(
             "week_start", utc_week(F.col("unix_review_time"))
         )
-        with tally_feed(dated, self._rule, ["week_start", "category"]) as (tallies, left_out):
-            self.set_aside.merge(version, left_out)
-            self.weekly_counts.merge(version, tallies.where("term IS NOT NULL"))
+        tallies, left_out = tally_feed(dated, self._rule, ["week_start", "category"])
+        self.set_aside.merge(version, left_out)
+        self.weekly_counts.merge(version, tallies.where("term IS NOT NULL"))
 
     def result(self) -> DataFrame:
         return self.weekly_counts.read()

@@ -18,7 +18,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             # Far from UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Pago_Pago",
         },

@@ -38,7 +38,7 @@ _TEXTS = [
     "null NULL Plot plot",
     "zebra " + "q" * 3000,
 ]
-_TIMES = [None, -1, 0, 1_640_995_199, 1_640_995_200, 1_704_067_199, 1_704_067_200, 1_700_000_000_000]
+_TIMES = [None, -1, 0, 1_640_995_199, 1_640_995_200, 1_704_067_199, 1_704_067_200, 17 * 10**11]
 _DELIVERY = datetime(2025, 3, 3, 0, 0, 0, 500_000, tzinfo=UTC)
 _BIG = 2**62
 
@@ -173,7 +173,7 @@ def build() -> dict[str, list[tuple]]:
     feed = [_feed_line(chance) for _ in range(90)] + _BAD_FEED
     feed += feed[-20:]
     stopwords = {
-        "default": ["the", " the", "\tda\N{NO-BREAK SPACE}", "", "  ", "Plot", "don't", "x", "${y}"],
+        "default": ["the", " the", "\tda\xa0", "", "  ", "Plot", "don't", "x", "${y}"],
         "minimal": ["the"],
         "extended": ["the", "ba", "fel", "two words"],
     }
@@ -251,4 +251,4 @@ def _feed_line(chance: random.Random) -> str:
 
 
 def _numbered(runs: dict) -> list[tuple]:
-    return [(run, no, line) for run, lines in runs.items() for no, line in enumerate(lines, start=1)]
+    return [(run, no, line) for run, lines in runs.items() for no, line in enumerate(lines, 1)]

@@ -22,7 +22,7 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
 def in_order(records: Iterable[Sequence]) -> list[tuple]:
     """Sort by the exact fields first, so that the last bits of a double cannot reorder rows."""
     records = [tuple(record) for record in records]
-    inexact = {i for record in records for i, value in enumerate(record) if isinstance(value, float)}
+    inexact = {i for row in records for i, value in enumerate(row) if isinstance(value, float)}
 
     def key(record: tuple) -> list:
         places = sorted(range(len(record)), key=lambda i: i in inexact)
@@ -31,7 +31,9 @@ def in_order(records: Iterable[Sequence]) -> list[tuple]:
     return sorted(records, key=key)
 
 
-def assert_same(actual: Iterable[Sequence], expected: Iterable[Sequence], rel: float = 1e-9) -> None:
+def assert_same(
+    actual: Iterable[Sequence], expected: Iterable[Sequence], rel: float = 1e-9
+) -> None:
     """Require equal rows in any order, with doubles equal to within ``rel``."""
     actual, expected = in_order(actual), in_order(expected)
     for found, wanted in zip(actual, expected):

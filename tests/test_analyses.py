@@ -129,7 +129,7 @@ def test_gram_equals_the_matrix_product_also_when_its_buffer_fills(
     for row in matrix:
         row[chance.choice(width, filled)] = chance.choice([-1.0, 1.0, 2.5], filled)
     entries = [(int(r), int(c), float(matrix[r, c])) for r, c in zip(*matrix.nonzero())]
-    cells = gram.gram(spark.createDataFrame(entries, "row int, feature int, weight double"), ["row"])
+    cells = gram.gram(spark.createDataFrame(entries, ["row", "feature", "weight"]), ["row"])
     present = (matrix != 0).astype(int)
     shared, products = np.triu(present.T @ present), matrix.T @ matrix
     assert rows(cells) == [(i, j, shared[i, j], products[i, j]) for i, j in zip(*shared.nonzero())]

@@ -68,7 +68,8 @@ def test_sketches_of_two_batches_merge_into_those_of_both(spark, make_corpus, ru
     assert sizes == [(None, 8), ("books", 4), ("tools", 4), ("toys", 3)]
     one, two = (sketches.frequency_sketch(half, rule) for half in halves)
     asked = spark.createDataFrame([("great",), ("unseen",)], "term string")
-    assert rows(sketches.estimate_frequencies(asked, one.union(two))) == [("great", 3), ("unseen", 0)]
+    estimated = sketches.estimate_frequencies(asked, one.union(two))
+    assert rows(estimated) == [("great", 3), ("unseen", 0)]
 
 
 def test_score_quantiles(spark, data_dir):

@@ -58,8 +58,8 @@ def test_membership_needs_no_escaping_from_the_caller(spark):
 
 
 def test_calendar_periods_are_utc(spark):
-    value = F.col("value")
-    periods = F.struct(calendar.utc_year(value), calendar.utc_month(value), calendar.utc_week(value))
+    time = F.col("value")
+    periods = F.struct(calendar.utc_year(time), calendar.utc_month(time), calendar.utc_week(time))
     times = [1_704_067_199, 1_704_067_200, 253_402_300_799, 253_402_300_800, -1, None]
     assert evaluate(spark, times, "bigint", periods) == [
         (2023, date(2023, 12, 1), date(2023, 12, 25)),
@@ -96,7 +96,8 @@ def test_chi_squared_stays_right_up_to_the_largest_counts(spark):
 
 
 def test_chi_squared_has_no_sign_and_no_value_for_an_empty_margin(spark):
-    expected = {(1, 10, 10, 20): 12.8, (9, 10, 10, 20): 12.8, (2, 2, 6, 6): None, (2, 6, 2, 6): None}
+    expected = {(1, 10, 10, 20): 12.8, (9, 10, 10, 20): 12.8}
+    expected |= {(2, 2, 6, 6): None, (2, 6, 2, 6): None}
     assert scores_of(spark, list(expected)) == expected
 
 

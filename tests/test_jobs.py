@@ -53,8 +53,8 @@ def test_the_report_job_sets_bad_lines_aside_and_passes_its_audit(
     bystander = write_lines(output / "notes.txt", ["mine"])
     assert command("term-report", reviews, stopword_file, output) == 0
     assert report.read_text() == REPORT and os.path.exists(bystander)
-    set_aside = rows(load_stage(spark, f"{output}/rejected_reviews"), "line", "reason")
-    assert set_aside == [("{oops", "bad_json"), ("{oops", "bad_json"), ("{}", "no_text")]
+    set_aside = rows(load_stage(spark, f"{output}/rejected_reviews"), "line", "reason", "copies")
+    assert set_aside == [("{oops", "bad_json", 2), ("{}", "no_text", 1)]
 
     assert command("audit", report, reviews, stopword_file, output) == 0
     forged = write_lines(tmp_path / "forged.txt", REPORT.replace("3.0", "3.1").splitlines()[::3])
@@ -76,7 +76,7 @@ def test_resuming_reuses_this_runs_stages_and_none_of_an_older_run(
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(term_report, "score", stop)
         term_report.run_term_report(*arguments)
-    monkeypatch.setattr(term_report, "counted_reviews", stop)
+    monkeypatch.setattr(term_report, "count_reviews", stop)
     term_report.run_term_report(*arguments, resume=True)
     assert (tmp_path / "out" / "report" / "report.txt").read_text() == REPORT
 
@@ -213,7 +213,8 @@ def test_refreshed_counts_equal_a_recount_despite_stops_and_repeats(
     refresh(delivery(tmp_path, 2, ann="the final"))
     refresh(older)
 
-    current = [("books", "final"), ("books", "new draft"), ("toys", "kept"), ("toys", "kept anonymous")]
+    current = [("books", "final"), ("books", "new draft")]
+    current += [("toys", "kept"), ("toys", "kept anonymous")]
     recount = category_term_counts(make_corpus(current), TermRule())
     counts = IncrementalTable(spark, f"{tmp_path}/out/pair_counts", maintenance.sum_pair_counts)
     assert rows(counts.read()) == rows(recount)

@@ -28,7 +28,8 @@ def themed(make_corpus):
 
 
 def older(data_dir: str) -> list[dict]:
-    dated = [row for row in brute_force.table(data_dir, "reviews") if row["unix_review_time"] is not None]
+    reviews = brute_force.table(data_dir, "reviews")
+    dated = [row for row in reviews if row["unix_review_time"] is not None]
     return [row for row in dated if row["unix_review_time"] < models.START_OF_2024]
 
 
@@ -76,7 +77,9 @@ def test_the_classifier_job_writes_its_evaluation(spark, tmp_path, themed, make_
     assert rows(load_stage(spark, f"{tmp_path}/precision_recall")) == quality
 
 
-@pytest.mark.parametrize(("training", "category", "stars"), [([], None, 3.0), ([("4", "ok")], "4", 4.0)])
+@pytest.mark.parametrize(
+    ("training", "category", "stars"), [([], None, 3.0), ([("4", "ok")], "4", 4.0)]
+)
 def test_models_cope_with_nothing_to_learn(tmp_path, make_corpus, rule, training, category, stars):
     others = make_corpus([(None, "anything")])
     predictions = run_classifier(make_corpus(training), others, rule, str(tmp_path))

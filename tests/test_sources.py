@@ -147,6 +147,13 @@ def test_an_interrupted_save_is_not_taken_for_a_finished_one(spark, tmp_path):
         load_stage(spark, path)
 
 
+def test_a_save_never_replaces_other_peoples_files(spark, tmp_path):
+    write_lines(tmp_path / "notes.txt", ["mine"])
+    with pytest.raises(FileExistsError):
+        materialize(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_an_incremental_table_applies_each_version_once_and_compacts(spark, tmp_path):
     def add_up(df):
         return df.agg(F.sum("id").alias("id"))

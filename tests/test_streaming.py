@@ -68,7 +68,9 @@ def test_the_ranking_is_published_after_each_batch(spark, run_with_a_stop, rule,
     # The restart is handed no stored reviews: it must rely on the saved counts.
     stored = iter([make_corpus(SIX_DOCUMENTS[:2]), make_corpus([])])
     files = [feed(SIX_DOCUMENTS[2:4]), feed(SIX_DOCUMENTS[4:])]
-    job = run_with_a_stop(lambda out: RankingStream(spark, out, rule, next(stored)), files, "counts")
+    job = run_with_a_stop(
+        lambda out: RankingStream(spark, out, rule, next(stored)), files, "counts"
+    )
     assert rows(job.result()) == RANKING
     assert [job.ranking.read(version).count() for version in range(3)] == [0, 6, 8]
 
