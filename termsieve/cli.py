@@ -91,6 +91,9 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job: required parameters are positional, the others are options."""
     parser = argparse.ArgumentParser(prog="termsieve")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
         about = inspect.getdoc(job).replace("``", "")
@@ -103,7 +106,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if an audit finds mismatches."""
     arguments = vars(build_parser().parse_args(argv))
-    spark = build_session(arguments.pop("master"))
+    settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
+    spark = build_session(arguments.pop("master"), settings)
     result = COMMANDS[arguments.pop("command")](spark, **arguments)
     if isinstance(result, audit.Audit):
         print(result.verdict)

@@ -12,7 +12,7 @@ from termsieve.operators.scoring import label_sizes, margins, score
 from termsieve.operators.selection import LIST_LENGTH, top_terms
 from termsieve.operators.terms import TermRule, dictionary_terms
 from termsieve.operators.word_lists import WordList
-from termsieve.runtime import broadcast_if_small, checkpoint, join_totals
+from termsieve.runtime import broadcast_if_small, checkpoint, join_totals, partition_by
 from termsieve.sources.files import child
 from termsieve.sources.stages import load_stage, materialize
 
@@ -80,8 +80,7 @@ class NaiveBayes:
         key = ["doc_id", "k", *corpus.drop("doc_id", "text").columns]
         dictionary = broadcast_if_small(self.dictionary).withColumn("listed", F.lit(1))
         matched = (
-            dictionary_terms(corpus, self._rule, WordList(self.dictionary))
-            .repartition("doc_id")
+            partition_by(dictionary_terms(corpus, self._rule, WordList(self.dictionary)), "doc_id")
             .withColumn("k", _each(list_lengths))
             .select(*key, F.explode_outer("terms").alias("term"))
             .join(dictionary, ["k", "term"], "left")

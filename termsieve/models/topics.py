@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.operators.counts import category_term_counts
-from termsieve.operators.ordering import top_overall
+from termsieve.operators.ordering import top_per_group
 from termsieve.operators.terms import TermRule, dictionary_terms
 from termsieve.operators.word_lists import WordList
-from termsieve.runtime import checkpoint
+from termsieve.runtime import broadcast_if_small, checkpoint
 
 _SMALLEST_BATCH = 1_000
 
@@ -41,43 +42,45 @@ def learn_topics(
     Online variational Bayes (Hoffman, Blei and Bach, 2010) works through the corpus in ``updates``
     mini-batches, and through a small corpus several times. The model holds ``topics *
     vocabulary_size`` numbers, however large the corpus. A term's weight is its probability in the
-    topic. A category's mix is inferred from all its documents pooled, and adds up to 1.
+    topic. A category's mix divides each use of a term among the topics as the model divides the
+    term, and adds up to 1.
     """
-    spark = corpus.sparkSession
     pairs = checkpoint(category_term_counts(corpus, rule))
     frequencies = pairs.groupBy("term").agg(F.sum("a").alias("nt"))
-    common = top_overall(frequencies, [F.desc("nt"), "term"], vocabulary_size)
-    vocabulary = checkpoint(common.selectExpr("term", "int(rank - 1) AS feature"))
-    words = [row.term for row in sorted(vocabulary.collect(), key=lambda row: row.feature)]
-    if not words:
-        return Topics(
-            spark.createDataFrame([], "topic int, rank bigint, term string, weight double"),
-            spark.createDataFrame([], "topic int, category string, weight double"),
-        )
-
-    held = dictionary_terms(corpus.select("text"), rule, WordList(words))
-    documents = checkpoint(held).where("size(terms) > 0")
-    batch_share = min(max(1 / updates, _SMALLEST_BATCH / documents.count()), 1.0)
-    lda = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
-    encoder = CountVectorizerModel.from_vocabulary(words, "terms", "features")
-    model = lda.fit(encoder.transform(documents))
+    common = frequencies.orderBy(F.desc("nt"), "term").take(vocabulary_size)
+    vocabulary = [row.term for row in common]
 
-    leaders = model.describeTopics(leading_terms).selectExpr(
-        "topic", "termWeights", "posexplode(termIndices) AS (place, feature)"
+    uses = _fit(corpus, rule, vocabulary, topics, updates, seed)
+    term, topic = np.indices(uses.shape, np.int32).reshape(2, -1)
+    model = corpus.sparkSession.createDataFrame(
+        pa.table(
+            {
+                "topic": topic,
+                "term": pa.array(vocabulary, pa.string()).take(term),
+                "weight": (uses / uses.sum(axis=0)).ravel(),
+                "share": (uses / uses.sum(axis=1, keepdims=True)).ravel(),
+            }
+        )
     )
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
-    mixes = model.transform(_pooled(pairs, vocabulary, len(words))).select("category", shares)
-    return Topics(
-        leaders.join(vocabulary, "feature").selectExpr(
-            "topic", "place + 1L AS rank", "term", "termWeights[place] AS weight"
-        ),
-        mixes.select("topic", "category", "weight"),
+    leaders = top_per_group(model, ["topic"], [F.desc("weight"), "term"], leading_terms)
+    mixes = (
+        pairs.join(broadcast_if_small(model), "term")
+        .groupBy("topic", "category")
+        .agg(F.expr("sum(a * share) AS uses"))
+        .selectExpr("topic", "category", "uses / sum(uses) OVER (PARTITION BY category) AS weight")
     )
+    return Topics(leaders.select("topic", "rank", "term", "weight"), mixes)
 
 
-def _pooled(pairs: DataFrame, vocabulary: DataFrame, width: int) -> DataFrame:
-    """Each category's counts over the vocabulary, as one dense vector of ``features``."""
-    counts = F.map_from_entries(F.collect_list(F.struct("feature", "a"))).alias("counts")
-    dense = F.expr(f"transform(sequence(0, {width - 1}), i -> zeroifnull(counts[i]))")
-    categories = pairs.join(vocabulary, "term").groupBy("category").agg(counts)
-    return categories.select("category", array_to_vector(dense).alias("features"))
+def _fit(
+    corpus: DataFrame, rule: TermRule, vocabulary: list[str], topics: int, updates: int, seed: int
+) -> np.ndarray:
+    """How often each term, by row, is expected to be drawn from each topic, by column."""
+    if not vocabulary:
+        return np.empty((0, topics))
+    held = dictionary_terms(corpus.select("text"), rule, WordList(vocabulary))
+    documents = checkpoint(held).where("size(terms) > 0")
+    batch_share = min(max(1 / updates, _SMALLEST_BATCH / documents.count()), 1.0)
+    lda = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    return lda.fit(encoder.transform(documents)).topicsMatrix().toArray()

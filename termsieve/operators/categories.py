@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.operators.counts import category_term_counts
-from termsieve.operators.gram import collect_symmetric, gram
+from termsieve.operators.eigen import LOCAL_FEATURES, leading_eigenvectors
+from termsieve.operators.gram import gram
 from termsieve.operators.ordering import with_position
 from termsieve.operators.scoring import label_sizes, margins, score, with_term_totals
 from termsieve.operators.selection import LIST_LENGTH, top_terms
 from termsieve.operators.terms import TermRule
 from termsieve.runtime import checkpoint, lookup_table
 
-MAP_CATEGORIES = 4_096
-
 _SMALLEST_SINGULAR_VALUE = 1e-6
 
 
@@ -48,37 +45,31 @@ def category_similarity(corpus: DataFrame, rule: TermRule, k: int = LIST_LENGTH)
     )
 
 
-def correspondence_map(corpus: DataFrame, rule: TermRule, axes: int = 2) -> DataFrame:
+def correspondence_map(
+    corpus: DataFrame, rule: TermRule, axes: int = 2, local_categories: int = LOCAL_FEATURES
+) -> DataFrame:
     """Each category's ``coordinate`` on the leading axes of a correspondence analysis.
 
-    Spark sums the category-by-term table into a category-by-category matrix, whose size does not
-    depend on the corpus or its vocabulary. Only that matrix is decomposed locally.
+    The category-by-term table is summed into a category-by-category matrix, whose size does not
+    depend on the corpus or its vocabulary. Its eigenvalues are the ``inertia`` of the axes, apart
+    from a trivial one that belongs to the square roots of the masses.
     """
     pairs = checkpoint(category_term_counts(corpus.where("category IS NOT NULL"), rule))
     categories = _number(pairs.groupBy("category").agg(F.sum("a").alias("total")))
-    totals = dict(categories.select("feature", "total").take(MAP_CATEGORIES + 1))
-    if len(totals) > MAP_CATEGORIES:
-        raise ValueError(f"A map holds at most {MAP_CATEGORIES} categories.")
-    mass = np.array([totals[feature] for feature in range(len(totals))]) / sum(totals.values())
-
     scaled = with_term_totals(pairs).join(categories, "category")
-    scaled = scaled.withColumn("weight", F.expr("a / sqrt(double(total) * nt)"))
-    products = collect_symmetric(gram(scaled, ["term"]), len(mass))
-    values, vectors = np.linalg.eigh(products - np.sqrt(np.outer(mass, mass)))
-    leading = [i for i in np.argsort(-values)[:axes] if values[i] >= _SMALLEST_SINGULAR_VALUE**2]
-    coordinates = vectors[:, leading] * np.sqrt(values[leading] / mass[:, None])
-    feature, axis = np.indices(coordinates.shape).reshape(2, -1)
-    places = pa.table(
-        {
-            "feature": feature,
-            "axis": (axis + 1).astype(np.int32),
-            "mass": mass[feature],
-            "inertia": values[leading][axis],
-            "coordinate": coordinates.ravel(),
-        }
+    cells = gram(scaled.withColumn("weight", F.expr("a / sqrt(double(total) * nt)")), ["term"])
+
+    masses = categories.withColumn("mass", F.col("total") / categories.agg(F.sum("total")).scalar())
+    trivial = masses.selectExpr("feature", "sqrt(mass) AS known")
+    found = leading_eigenvectors(cells, trivial, axes, local_categories)
+    kept = found.where(F.col("eigenvalue") >= _SMALLEST_SINGULAR_VALUE**2)
+    return kept.join(masses, "feature").selectExpr(
+        "category",
+        "axis",
+        "mass",
+        "eigenvalue AS inertia",
+        "loading * sqrt(eigenvalue / mass) AS coordinate",
     )
-    located = corpus.sparkSession.createDataFrame(places).join(categories, "feature")
-    return located.select("category", "axis", "mass", "inertia", "coordinate")
 
 
 def _number(categories: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termsieve.functions.text import successors
 from termsieve.operators.terms import TermRule, term_sequences
-from termsieve.runtime import cached, checkpoint, lookup_table
+from termsieve.runtime import cached, checkpoint, lookup_table, partition_by
 
 DAMPING = 0.85
 TOLERANCE = 1e-9
@@ -119,12 +119,13 @@ def _solve_by_joins(links: DataFrame, tolerance: float) -> DataFrame:
     )
     targets = nodes.selectExpr("category", "term AS other", "node AS target")
     share = (F.col("weight") / F.col("strength")).alias("share")
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    adjacency = (
+    numbered = (
         arcs.join(nodes, ["category", "term"])
         .join(targets, ["category", "other"])
         .select("node", F.pmod(F.xxhash64("target"), "parts").alias("part"), "target", share)
-        .repartition(partitions, "node", "part")
+    )
+    adjacency = (
+        partition_by(numbered, "node", "part")
         .groupBy("node", "part")
         .agg(F.collect_list(F.struct("target", "share")).alias("neighbours"))
     )

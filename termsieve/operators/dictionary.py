@@ -6,13 +6,15 @@ matching it against the corpus moves no text.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsieve.operators.counts import category_counts
 from termsieve.operators.ordering import top_per_group, with_position
 from termsieve.operators.terms import TermRule, explode_terms
-from termsieve.runtime import checkpoint, lookup_table, spread
+from termsieve.runtime import checkpoint, fits_broadcast, partition_by, spread
 
 
 def dictionary_coverage(corpus: DataFrame, selection: DataFrame, rule: TermRule) -> DataFrame:
@@ -84,11 +86,9 @@ def suggest_categories(corpus: DataFrame, selection: DataFrame, rule: TermRule)
     """
     key = [name for name in corpus.columns if name != "text"]
     selectors = selection.select("term", F.col("category").alias("suggested"))
+    matches = explode_terms(corpus, rule, mark_documents=True).join(selectors, "term", "left")
     votes = (
-        explode_terms(corpus, rule, mark_documents=True)
-        .join(selectors, "term", "left")
-        .where("term IS NULL OR suggested IS NOT NULL")
-        .repartition(*key)
+        partition_by(matches.where("term IS NULL OR suggested IS NOT NULL"), *key)
         .groupBy(*key, "suggested")
         .agg(F.count("suggested").alias("hits"))
     )
@@ -99,7 +99,8 @@ def covering_terms(corpus: DataFrame, selection: DataFrame, rule: TermRule, k: i
     """Greedily pick up to ``k`` of each category's terms to reach most of its documents.
 
     The text is read once and documents with the same selected terms are counted together. Each
-    step is then one aggregation over those, for all categories at once.
+    step is then one aggregation over those, for all categories at once. The picks are a part of
+    the selection, so they may be broadcast whenever that may.
     """
     lists = selection.groupBy("category").agg(F.collect_list("term").alias("selected"))
     held = F.sort_array(F.array_intersect(rule.candidates(repeats=True), "selected"))
@@ -110,14 +111,15 @@ def covering_terms(corpus: DataFrame, selection: DataFrame, rule: TermRule, k: i
         .agg(F.count("*").alias("docs"))
     )
     uncovered = profiles.selectExpr("*", "array_repeat('', 0) AS picked", "0L AS covered_docs")
-    picks = None
+    is_small, steps = fits_broadcast(selection), []
     for _ in range(k):
-        step = lookup_table(_best_next_term(uncovered))
-        picks = step if picks is None else picks.unionByName(step)
-        uncovered = profiles.join(step.select("category", "picked", "covered_docs"), "category")
-        uncovered = uncovered.where(~F.arrays_overlap("terms", "picked"))
-    pick = F.size("picked").cast("bigint").alias("pick")
-    return picks.select("category", pick, "term", "new_docs", "covered_docs")
+        steps.append(checkpoint(_best_next_term(uncovered)))
+        so_far = steps[-1].select("category", "picked", "covered_docs")
+        joined = profiles.join(F.broadcast(so_far) if is_small else so_far, "category")
+        uncovered = joined.where("NOT arrays_overlap(terms, picked)")
+    return reduce(DataFrame.unionByName, steps).selectExpr(
+        "category", "bigint(size(picked)) AS pick", "term", "new_docs", "covered_docs"
+    )
 
 
 def _best_next_term(uncovered: DataFrame) -> DataFrame:

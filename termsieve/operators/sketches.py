@@ -74,9 +74,8 @@ def frequency_sketch(corpus: DataFrame, rule: TermRule) -> DataFrame:
     It never has more than about three million rows. Stacking the tables of two corpora gives a
     sketch of both.
     """
-    frequencies = explode_terms(corpus, rule).groupBy("term").count()
-    hits = frequencies.select(F.explode(_counters_of("term")).alias("counter"), "count")
-    return hits.groupBy("counter").agg(F.sum("count").alias("docs"))
+    hits = explode_terms(corpus, rule).select(F.explode(_counters_of("term")).alias("counter"))
+    return hits.groupBy("counter").agg(F.count("*").alias("docs"))
 
 
 def estimate_frequencies(terms: DataFrame, sketch: DataFrame) -> DataFrame:

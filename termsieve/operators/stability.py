@@ -8,73 +8,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.operators.counts import tally
-from termsieve.operators.scoring import score
+from termsieve.operators.scoring import score, with_term_totals
 from termsieve.operators.selection import LIST_LENGTH, top_terms
 from termsieve.operators.terms import TermRule
-from termsieve.runtime import checkpoint, lookup_table
-
-# Leaves room for rounding when a roughly computed score is held against an exact one.
-_SLACK = 1 - 1e-6
-_REACHES_FLOOR = """
-    n * pow(double(a) * n - double(nc) * nt, 2) >= floor * nc * (n - nc) * nt * (n - nt)
-"""
+from termsieve.runtime import checkpoint, evaluate_once, lookup_table, partition_by
 
 
 def leave_one_out(corpus: DataFrame, rule: TermRule, k: int = LIST_LENGTH) -> DataFrame:
     """Select again without each ``period`` in turn and see which selected terms survive.
 
     For each pair selected on the whole corpus, ``kept`` counts the ``trials`` that select it too
-    and ``worst_rank`` is its lowest place in those. Documents without a period stay in all
-    trials. The text is read once: a trial's counts are the whole counts minus the period's. A
-    trial ranks only the pairs that reach the lowest score of a selected one, as no other pair
-    can push a selected one down.
+    and ``worst_rank`` is its lowest place in those. Documents without a period stay in all trials.
+
+    The text is read once: a trial's counts are the whole counts minus the period's. The trials
+    are first run on the leading terms alone. That shows the least score it takes to be selected,
+    and so rules out the many terms that are too rare to ever reach it.
     """
     tallies = checkpoint(tally(corpus, rule, ["period", "category"]))
+    uses = tallies.where("term IS NOT NULL")
     sizes = lookup_table(_sizes_by_period(tallies.where("term IS NULL")))
-    pairs = checkpoint(_pairs_by_period(tallies.where("term IS NOT NULL"))).join(sizes, "category")
-    selection = checkpoint(top_terms(score(pairs), k))
+    counts = uses.groupBy("category", "term").agg(F.sum("docs").alias("a"))
+    pairs = checkpoint(with_term_totals(counts))
+    leaders = checkpoint(top_terms(score(pairs.join(sizes, "category")), 2 * k))
+
+    def trials_among(terms: DataFrame) -> DataFrame:
+        chosen = uses.join(lookup_table(terms.select("term").distinct()), "term", "semi")
+        return top_terms(score(_trial_counts(chosen, sizes)), k, ["left_out", "category"])
 
-    trial = ["category", "left_out"]
-    floors = score(_trials(selection.select(*pairs.columns))).groupBy(*trial).agg(
-        (F.min("chi2") * _SLACK).alias("floor")
+    needed = _counts_needed(trials_among(leaders).where(F.col("rank") == k))
+    contenders = pairs.join(lookup_table(needed), "category", "left").where(
+        "least_a IS NULL OR a >= least_a OR nt >= least_nt"
     )
-    rivals = _trials(pairs).join(lookup_table(floors), trial).where(_REACHES_FLOOR)
-    outcomes = top_terms(score(rivals), k, trial).groupBy("category", "term").agg(
-        F.count("*").alias("kept"), F.max("rank").alias("worst_rank")
+    outcomes = (
+        trials_among(contenders.where("category IS NOT NULL"))
+        .groupBy("category", "term")
+        .agg(F.count("*").alias("kept"), F.max("rank").alias("worst_rank"))
     )
-    return selection.join(outcomes, ["category", "term"], "left").selectExpr(
-        "category",
-        "term",
-        "rank",
-        "bigint(size(n_parts)) AS trials",
-        "zeroifnull(kept) AS kept",
-        "worst_rank",
+    selection = leaders.where(F.col("rank") <= k).join(outcomes, ["category", "term"], "left")
+    return selection.selectExpr(
+        "category", "term", "rank", "trials", "zeroifnull(kept) AS kept", "worst_rank"
     )
 
 
-def _trials(pairs: DataFrame) -> DataFrame:
-    """The counts of each pair without each period, where the pair still occurs."""
+def _counts_needed(cuts: DataFrame) -> DataFrame:
+    """Per category whose list filled in every trial, the counts below which no cut is reached.
+
+    An overused term scores highest if no other category has it, which bounds its score by ``a``.
+    An underused one scores highest if the category lacks it, which bounds its score by ``nt``.
+    """
+    return (
+        cuts.groupBy("category", "trials")
+        .agg(
+            F.expr("floor(min(chi2 * nc * n / (double(n) * (n - nc) + chi2 * nc))) AS least_a"),
+            F.expr("floor(min(chi2 * n / (double(n) * nc / (n - nc) + chi2))) AS least_nt"),
+            F.count("*").alias("filled"),
+        )
+        .where("filled = trials")
+        .select("category", "least_a", "least_nt")
+    )
+
+
+def _trial_counts(uses: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The four counts of each pair with each period ``left_out``, where the pair still occurs."""
+    by_term = partition_by(uses, "term")
+    each = (
+        _by_period(by_term, ["term", "category"], "a")
+        .join(_by_period(by_term, ["term"], "nt"), "term")
+        .join(sizes, "category")
+        .withColumn("left_out", F.explode(F.map_keys("n_parts")))
+    )
     remaining = [
-        f"{count} - zeroifnull(try_element_at({count}_parts, left_out)) AS {count}"
+        F.expr(f"{count} - zeroifnull(try_element_at({count}_parts, left_out))").alias(count)
         for count in ("a", "nc", "nt", "n")
     ]
-    each = pairs.withColumn("left_out", F.explode(F.map_keys("n_parts")))
-    return each.selectExpr("category", "term", "left_out", *remaining).where("a > 0")
+    trials = evaluate_once(each, remaining=F.struct(*remaining))
+    return trials.select("category", "term", "trials", "left_out", "remaining.*").where("a > 0")
 
 
 def _sizes_by_period(documents: DataFrame) -> DataFrame:
-    whole = _by_period(documents, [], "n").select(F.struct("*"))
+    whole = _by_period(documents, [], "n").selectExpr("struct(*, bigint(size(n_parts)) AS trials)")
     sizes = _by_period(documents, ["category"], "nc")
     return sizes.withColumn("whole", whole.scalar()).select(*sizes.columns, "whole.*")
 
 
-def _pairs_by_period(uses: DataFrame) -> DataFrame:
-    """One shuffle by term serves both aggregates and their join."""
-    by_term = uses.repartition("term")
-    pairs = _by_period(by_term, ["term", "category"], "a")
-    return pairs.join(_by_period(by_term, ["term"], "nt"), "term")
-
-
 def _by_period(tallies: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Per key, the documents in total as ``name`` and as a map by period in ``<name>_parts``."""
     part = F.when(F.col("period").isNotNull(), F.struct("period", "docs"))

@@ -80,13 +80,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure a checkpointed or saved table and mark it for broadcast if it is within the limit.
-
-    A larger table is returned unmarked, and joins with it shuffle.
-    """
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure a checkpointed or saved table against the broadcast limit."""
     size = stored.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
-    return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored
+    return size <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a checkpointed or saved table for broadcast if it fits; otherwise joins shuffle it."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def lookup_table(df: DataFrame) -> DataFrame:
@@ -106,6 +108,14 @@ def join_totals(
     return details.join(totals.hint("rebalance"), list(keys), how)
 
 
+def partition_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle once for several steps on ``keys``.
+
+    The partitions are not merged when they are small, as the steps after may multiply the rows.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Share a few small files among the idle cores before costly per-row work.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from termsieve import TermRule, WordList, build_session
@@ -59,8 +60,12 @@ def rule() -> TermRule:
 @pytest.fixture
 def make_corpus(spark):
     def make(documents=SIX_DOCUMENTS):
-        numbered = [(number, *document) for number, document in enumerate(documents)]
-        return spark.createDataFrame(numbered, "doc_id bigint, category string, text string")
+        columns = {
+            "doc_id": pa.array(range(len(documents)), pa.int64()),
+            "category": pa.array([category for category, _ in documents], pa.string()),
+            "text": pa.array([text for _, text in documents], pa.string()),
+        }
+        return spark.createDataFrame(pa.table(columns))
 
     return make
 

@@ -7,9 +7,12 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termsieve.operators import centrality, gram
+from termsieve.operators.categories import correspondence_map
 from termsieve.operators.components import connected_components
+from termsieve.operators.stability import leave_one_out
 from termsieve.plans import contrasts, dictionary
 from termsieve.plans.inputs import reviews_and_rule
 from tests import brute_force
@@ -39,6 +42,23 @@ def test_covering_terms(spark, data_dir):
     assert_same(dictionary.covering_terms(spark, data_dir).collect(), expected)
 
 
+@pytest.mark.parametrize("k", [1, 4])
+def test_stability_rules_out_no_term_that_a_trial_selects(spark, small_dir, k):
+    documents = brute_force.reviews(small_dir)
+
+    def ranks(kept):
+        lists = brute_force.selection(kept, k).values()
+        return {score[:2]: rank for ranked in lists for rank, score in enumerate(ranked, 1)}
+
+    trials = [ranks([each for each in documents if each.doc_id % 3 != part]) for part in range(3)]
+    expected = []
+    for pair, rank in ranks(documents).items():
+        places = [trial[pair] for trial in trials if pair in trial]
+        expected.append((*pair, rank, 3, len(places), max(places, default=None)))
+    inputs = reviews_and_rule(spark, small_dir, period=F.col("review_id") % 3)
+    assert_same(leave_one_out(*inputs, k).collect(), expected)
+
+
 def groups_of(nodes, links) -> dict:
     groups = {node: frozenset([node]) for node in nodes}
     for one, two in links:
@@ -101,7 +121,7 @@ def test_centrality_of_large_categories_is_solved_by_joins(spark, odd_dir, monke
     assert_same(found, solved_centralities(odd_dir), rel=1e-7)
 
 
-def test_category_map(spark, data_dir):
+def assert_is_correspondence_map(found: list[tuple], data_dir: str) -> None:
     documents = [each for each in brute_force.reviews(data_dir) if each.category is not None]
     counts = Counter((each.category, term) for each in documents for term in set(each.terms))
     categories, terms = (sorted(set(side)) for side in zip(*counts))
@@ -110,13 +130,28 @@ def test_category_map(spark, data_dir):
     independent = np.outer(mass, shares.sum(axis=0))
     left, values, _ = np.linalg.svd((shares - independent) / np.sqrt(independent), False)
 
-    found = rows(dictionary.category_map(spark, data_dir))
     for axis in (0, 1):
         names, _, masses, inertias, coordinates = zip(*found[axis::2])
         expected = left[:, axis] * values[axis] / np.sqrt(mass)
         assert list(names) == categories and masses == pytest.approx(mass)
         assert inertias == pytest.approx([values[axis] ** 2] * len(categories))
-        assert coordinates == pytest.approx(expected * np.sign(expected @ coordinates), abs=1e-7)
+        sign = np.sign(expected @ coordinates)
+        assert coordinates == pytest.approx(sign * expected, abs=1e-7)
+
+
+def test_category_map(spark, data_dir):
+    assert_is_correspondence_map(rows(dictionary.category_map(spark, data_dir)), data_dir)
+
+
+def test_a_map_of_many_categories_is_found_by_joins(spark, odd_dir):
+    found = correspondence_map(*reviews_and_rule(spark, odd_dir), local_categories=2)
+    assert_is_correspondence_map(rows(found), odd_dir)
+
+
+@pytest.mark.parametrize("local_categories", [0, 10])
+def test_categories_that_talk_alike_span_no_axis(make_corpus, rule, local_categories):
+    corpus = make_corpus([("x", "aa bb"), ("y", "aa bb"), ("y", "bb aa")])
+    assert correspondence_map(corpus, rule, local_categories=local_categories).isEmpty()
 
 
 @pytest.mark.parametrize(("width", "filled"), [(6, 4), (300, 3)], ids=["crowded", "sparse"])

@@ -42,7 +42,7 @@ def command(*arguments) -> int:
 
 @pytest.fixture(autouse=True)
 def commands_share_the_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
 
 def test_the_report_job_sets_bad_lines_aside_and_passes_its_audit(
