@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,20 +22,22 @@ STATEMENTS = {name: sql for name in QUERIES if (sql := _statement(name))}
 STATEMENTS["word_count_job"] = counts_sql.WORD_COUNT
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, odd_dir, empty_dir):
+    """Starts the selected comparisons side by side, as each leaves most cores idle."""
+    folders = {"small": small_dir, "odd": odd_dir, "empty": empty_dir}
+
+    def compare(name: str, tables: str) -> None:
+        data_dir = folders[tables]
+        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    pool = ThreadPoolExecutor(6)
+    selected = [item for item in request.session.items if item.module is request.module]
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "term_report_job",
-        "corpus_counts_job",
-        "chi_squared_job",
-        "merged_dictionary",
-        "dictionary_size_tuning",
-    ],
-)
-def test_query_matches_sql_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+def test_query_matches_sql(request, comparisons, tables, name):
+    comparisons[request.node.name].result()
