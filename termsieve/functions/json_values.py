@@ -11,20 +11,38 @@ from pyspark.sql import functions as F
 
 NUMBER_PATTERN = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
+# Options that hold Spark's JSON parser to the standard, for strings of any length.
+STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "corrupt",
+}
+
 
 def member(value: Column, path: str) -> Column:
     """The JSON value at ``path``, such as ``$[0]`` or ``$.name``; null if there is none."""
     return F.try_variant_get(value, path, "variant")
 
 
-def as_string(value: Column) -> Column:
-    """A JSON string, decoded."""
-    return _exactly(value, "STRING")
+def decode_beyond_ascii(text: Column, schema: str) -> Column:
+    """JSON text parsed into plain strings if it can hold non-ASCII characters; otherwise null.
+
+    Spark takes a string out of a variant in the JVM's default character set, which on many
+    clusters is not UTF-8. Such text is therefore decoded again, by a route that avoids variants.
+    """
+    is_affected = (F.octet_length(text) != F.length(text)) | text.contains("\\u")
+    return F.from_json(F.when(is_affected, text), schema, STANDARD_JSON)
+
+
+def as_string(value: Column, decoded: Column) -> Column:
+    """A JSON string. ``decoded`` is the same place in :func:`decode_beyond_ascii`."""
+    return _exactly(value, "STRING", decoded)
 
 
-def as_strings(value: Column) -> Column:
-    """A JSON array of at least one string and otherwise only nulls."""
-    return _exactly(value, "ARRAY<STRING>")
+def as_strings(value: Column, decoded: Column) -> Column:
+    """Like :func:`as_string`, for an array of at least one string and otherwise only nulls."""
+    return _exactly(value, "ARRAY<STRING>", decoded)
 
 
 def as_integer(value: Column) -> Column:
@@ -71,5 +89,6 @@ def quoted(text: Column | str) -> Column:
     return F.btrim(listed, F.lit("[]"))
 
 
-def _exactly(value: Column, sql_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == sql_type, F.try_variant_get(value, "$", sql_type))
+def _exactly(value: Column, sql_type: str, *preferred: Column) -> Column:
+    content = F.coalesce(*preferred, F.try_variant_get(value, "$", sql_type))
+    return F.when(F.schema_of_variant(value) == sql_type, content)

@@ -20,6 +20,9 @@ _LARGEST_SPLIT_BYTES = 128 << 20
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _SMALLEST_TASK_BYTES = 64 << 10
 
+# With fewer row groups than this for each task, some tasks get twice the work of others.
+_ROW_GROUPS_PER_READER = 4
+
 _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -132,7 +135,7 @@ def spread(df: DataFrame) -> DataFrame:
         files = df.inputFiles()
         readers = max(readers, len(files))
         if len(files) == 1 and size >= tasks * _SMALLEST_SPLIT_BYTES:
-            readers = max(readers, row_groups(df.sparkSession, files[0]))
+            readers = max(readers, row_groups(df.sparkSession, files[0]) // _ROW_GROUPS_PER_READER)
     return df.repartition(tasks) if 2 * readers <= tasks else df
 
 

@@ -47,9 +47,7 @@ class _CountLines(Layout):
     columns = ("kind", "category", "term", "docs")
 
     def decode(self, parts: DataFrame) -> tuple[DataFrame, Column]:
-        typed = evaluate_once(
-            parts, names=js.as_strings(F.col("key")), docs=js.as_integer(F.col("value"))
-        )
+        typed = evaluate_once(parts, names=_key_strings(), docs=js.as_integer(F.col("value")))
         tag, second, third = (F.get("names", i) for i in range(3))
         is_a = {kind: tag == text for kind, text in COUNT_TAGS.items()}
         has_category, has_term = is_a["category"] | is_a["pair"], is_a["term"] | is_a["pair"]
@@ -83,9 +81,7 @@ class _ScoreLines(Layout):
 
     def decode(self, parts: DataFrame) -> tuple[DataFrame, Column]:
         records = evaluate_once(
-            parts,
-            names=js.as_strings(F.col("key")),
-            chi2=js.as_number(js.member(F.col("value"), "$.chi2")),
+            parts, names=_key_strings(), chi2=js.as_number(js.member(F.col("value"), "$.chi2"))
         ).withColumns({"category": F.get("names", 0), "term": F.get("names", 1)})
         return records, (
             (F.size("names") == 2)
@@ -104,16 +100,14 @@ class _ToplistLines(Layout):
     columns = ("category", "entries")
 
     def decode(self, parts: DataFrame) -> tuple[DataFrame, Column]:
-        def entry(pair: Column) -> Column:
-            term = js.as_string(js.member(pair, "$[1]")).alias("term")
+        def entry(pair: Column, decoded: Column) -> Column:
+            term = js.as_string(js.member(pair, "$[1]"), F.get(decoded, 1)).alias("term")
             chi2 = js.as_number(js.member(pair, "$[0]")).alias("chi2")
             return F.when(js.has_at_most_two(pair), F.struct(term, chi2))
 
-        records = evaluate_once(
-            parts,
-            category=js.as_string(F.col("key")),
-            entries=F.transform(js.as_array(F.col("value")), entry),
-        )
+        decoded_pairs = js.decode_beyond_ascii(_value_text(), "array<array<string>>")
+        entries = F.zip_with(js.as_array(F.col("value")), F.nvl(decoded_pairs, F.array()), entry)
+        records = evaluate_once(parts, category=_key_string(), entries=entries)
         complete = F.forall("entries", lambda e: e["term"].isNotNull() & js.is_finite(e["chi2"]))
         return records, F.col("category").isNotNull() & complete
 
@@ -130,7 +124,7 @@ class _WordCountLines(Layout):
 
     def decode(self, parts: DataFrame) -> tuple[DataFrame, Column]:
         records = evaluate_once(
-            parts, word=js.as_string(F.col("key")), occurrences=js.as_integer(F.col("value"))
+            parts, word=_key_string(), occurrences=js.as_integer(F.col("value"))
         )
         return records, F.col("word").isNotNull() & (F.col("occurrences") >= 0)
 
@@ -149,9 +143,7 @@ def parse_keyed(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the layout's columns and a ``reason`` to each line. Any deviation makes it malformed."""
     line, json = F.col("line"), F.col("json")
     seal = js.seal(line)
-    key = F.substring_index(line, "\t", 1)
-    value = F.substr(line, F.length(key) + 2)
-    enclosed = _array_text(key, seal.cast("string"), value, seal.cast("string"))
+    enclosed = _array_text(_key_text(), seal.cast("string"), _value_text(), seal.cast("string"))
     sealed = (F.try_variant_get(json, "$[1]", "bigint") == seal) & (
         F.try_variant_get(json, "$[3]", "bigint") == seal
     )
@@ -199,6 +191,23 @@ def read_keyed(
     return accepted(parse_keyed(lines, layout), strict)
 
 
+def _key_text() -> Column:
+    return F.substring_index("line", "\t", 1)
+
+
+def _value_text() -> Column:
+    return F.substr("line", F.length(_key_text()) + 2)
+
+
+def _key_string() -> Column:
+    decoded = js.decode_beyond_ascii(_array_text(_key_text()), "array<string>")
+    return js.as_string(F.col("key"), F.get(decoded, 0))
+
+
+def _key_strings() -> Column:
+    return js.as_strings(F.col("key"), js.decode_beyond_ascii(_key_text(), "array<string>"))
+
+
 def _array_text(*items: Column) -> Column:
     """JSON array text of the encoded items, or arrays of them, leaving out SQL nulls."""
     return F.concat(F.lit("["), F.concat_ws(", ", *items), F.lit("]"))

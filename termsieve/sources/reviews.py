@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,36 +16,19 @@ from termsieve.sources.quarantine import BLANK, accepted
 BAD_JSON = "bad_json"
 NO_TEXT = "no_text"
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
-    "columnNameOfCorruptRecord": "corrupt",
-}
-
-
-def _votes(index: int) -> Callable[[Column], Column]:
-    def read(value: Column) -> Column:
-        both = [js.as_integer(js.member(value, f"$[{i}]")) for i in (0, 1)]
-        is_pair = both[1 - index].isNotNull() & js.has_at_most_two(value)
-        return F.when(is_pair, both[index])
-
-    return read
-
-
-# Each table column with the JSON field it comes from and the JSON type that it accepts.
-REVIEW_FIELDS: dict[str, tuple[str, Callable[[Column], Column]]] = {
-    "reviewer_id": ("reviewerID", js.as_string),
-    "product_id": ("asin", js.as_string),
-    "reviewer_name": ("reviewerName", js.as_string),
-    "helpful_votes": ("helpful", _votes(0)),
-    "total_votes": ("helpful", _votes(1)),
-    "review_text": ("reviewText", js.as_string),
-    "overall": ("overall", js.as_number),
-    "summary": ("summary", js.as_string),
-    "unix_review_time": ("unixReviewTime", js.as_integer),
-    "review_time": ("reviewTime", js.as_string),
-    "category": ("category", js.as_string),
+# Each table column with the JSON field it comes from and what that field must hold.
+REVIEW_FIELDS = {
+    "reviewer_id": ("reviewerID", "string"),
+    "product_id": ("asin", "string"),
+    "reviewer_name": ("reviewerName", "string"),
+    "helpful_votes": ("helpful", "first of two integers"),
+    "total_votes": ("helpful", "second of two integers"),
+    "review_text": ("reviewText", "string"),
+    "overall": ("overall", "number"),
+    "summary": ("summary", "string"),
+    "unix_review_time": ("unixReviewTime", "integer"),
+    "review_time": ("reviewTime", "string"),
+    "category": ("category", "string"),
 }
 
 
@@ -57,31 +40,14 @@ def parse_reviews(lines: DataFrame, columns: Sequence[str] = tuple(REVIEW_FIELDS
     declared schema holds only the wanted fields, so the rest of a line is checked but not kept.
     """
     wanted = {name: REVIEW_FIELDS[name] for name in (*columns, "review_text")}
-    fields = dict.fromkeys(field for field, _ in wanted.values())
-    declared = ", ".join(f"{field} variant" for field in (*fields, "seal"))
-    schema = f"items array<struct<{declared}>>, corrupt string"
-
-    line = F.col("line")
-    seal = js.seal(line)
-    guard = F.concat(F.lit('{"seal":'), seal, F.lit("}"))
-    enclosed = F.concat(F.lit('{"items":['), F.concat_ws(",", guard, line, guard), F.lit("]}"))
-    decoded = evaluate_once(spread(lines), json=F.from_json(enclosed, schema, _STANDARD_JSON))
-
-    before, record, after = (F.get("json.items", i) for i in range(3))
-    is_object = (
-        F.col("json.corrupt").isNull()
-        & record.isNotNull()
-        & seal.eqNullSafe(F.try_variant_get(before["seal"], "$", "bigint"))
-        & seal.eqNullSafe(F.try_variant_get(after["seal"], "$", "bigint"))
-    )
-    records = evaluate_once(decoded, record=F.when(is_object, record))
-    typed = evaluate_once(
-        records, **{name: read(F.col("record")[field]) for name, (field, read) in wanted.items()}
-    )
+    strings = ", ".join(f"{field} string" for field, kind in wanted.values() if kind == "string")
+    records = _with_record(spread(lines), dict(wanted.values()))
+    decoded = evaluate_once(records, strings=js.decode_beyond_ascii(F.col("line"), strings))
+    typed = evaluate_once(decoded, **{name: _read(*source) for name, source in wanted.items()})
     reason = (
-        F.when(F.col("review_text").isNotNull(), None)
-        .when(F.col("record").isNotNull(), NO_TEXT)
-        .when(is_blank(line), BLANK)
+        F.when(F.isnotnull("review_text"), None)
+        .when(F.isnotnull("record"), NO_TEXT)
+        .when(is_blank("line"), BLANK)
         .otherwise(BAD_JSON)
     )
     return typed.select(*lines.columns, *wanted, reason.alias("reason"))
@@ -104,3 +70,34 @@ def open_reviews(spark: SparkSession, path: str) -> DataFrame:
         if "review_text" in table.columns:
             return table
     return read_reviews(spark, path, ["category", "review_text"], strict=False)
+
+
+def _with_record(lines: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Add ``record``: the ``fields`` as JSON values, or null unless the line is one object."""
+    declared = ", ".join(f"{field} variant" for field in (*fields, "seal"))
+    schema = f"items array<struct<{declared}>>, corrupt string"
+    seal = js.seal(F.col("line"))
+    guard = F.concat(F.lit('{"seal":'), seal, F.lit("}"))
+    enclosed = F.concat(F.lit('{"items":['), F.concat_ws(",", guard, "line", guard), F.lit("]}"))
+    parsed = evaluate_once(lines, json=F.from_json(enclosed, schema, js.STANDARD_JSON))
+
+    before, record, after = (F.get("json.items", i) for i in range(3))
+    is_alone = (
+        F.isnull("json.corrupt")
+        & (F.try_variant_get(before["seal"], "$", "bigint") == seal)
+        & (F.try_variant_get(after["seal"], "$", "bigint") == seal)
+    )
+    return evaluate_once(parsed, record=F.when(is_alone, record))
+
+
+def _read(field: str, kind: str) -> Column:
+    value = F.col(f"record.{field}")
+    if kind == "string":
+        return js.as_string(value, F.col(f"strings.{field}"))
+    if kind == "number":
+        return js.as_number(value)
+    if kind == "integer":
+        return js.as_integer(value)
+    first, second = (js.as_integer(js.member(value, f"$[{i}]")) for i in (0, 1))
+    is_pair = first.isNotNull() & second.isNotNull() & js.has_at_most_two(value)
+    return F.when(is_pair, first if kind == "first of two integers" else second)

@@ -19,8 +19,9 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Far from UTC, so that any dependence on the session's time zone shows.
+            # Neither UTC nor UTF-8, so that any dependence on the machine's defaults shows.
             "spark.sql.session.timeZone": "Pacific/Pago_Pago",
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -142,7 +142,7 @@ _TOPLISTS = {
 
 _WORD_COUNTS = {
     1: ['""\t2', '"Ba"\t1', '"ba"\t9', '"b\\u0061"\t4000000000', '"ba"\t', '"ba"\t-1', "7\t7"],
-    2: ['"ba"\t4000000000', '["ba"]\t1', '"da"\t0', '"da'],
+    2: ['"ba"\t4000000000', '["ba"]\t1', '"dä"\t0', '"d\\u00e4"\t3', '"da'],
 }
 
 _REPORTS = {
@@ -239,7 +239,7 @@ def _feed_line(chance: random.Random) -> str:
     fields = {
         "reviewerID": chance.choice(["r1", "r2", "new", f"n{chance.randrange(40)}", None, 5]),
         "asin": chance.choice(["007", "7", "q", 7]),
-        "reviewerName": chance.choice([" A  B ", {"first": "A"}]),
+        "reviewerName": chance.choice([" Å  B ", {"first": "Å"}]),
         "helpful": chance.choice([[1, 2], [1], [1, 2, None], [1, None], [1.0, 2], ["1", "2"], "1"]),
         "reviewText": f"{_text(chance, category)} {chance.choice(['', 'fresh', 'novel'])}",
         "overall": chance.choice([5, 4.5, "5", True, None]),

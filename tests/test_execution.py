@@ -47,7 +47,9 @@ def test_selections_cut_the_text_once_in_the_jvm_and_trim_lists_before_shuffling
 
 def test_filters_do_not_parse_json_again(spark, odd_dir):
     reviews = read_reviews(spark, f"{odd_dir}/review_feed.parquet", strict=False)
-    assert final_plan(reviews.where("overall > 1")).count("from_json") == 1
+    parses = re.findall(r"from_json\(StructField\((\w+)", final_plan(reviews.where("overall > 1")))
+    # One parse of every line, and one of the strings in lines that go beyond ASCII.
+    assert sorted(parses) == ["items", "reviewerID"]
     assert final_plan(QUERIES["check_count_files"](spark, odd_dir)).count("parseJson") == 1
 
 

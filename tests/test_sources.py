@@ -52,6 +52,31 @@ def test_only_one_object_in_standard_json_is_a_review(spark):
     assert dict(parsed.select("line", "reason").collect()) == reasons
 
 
+def test_randomly_damaged_reviews_are_judged_like_pythons_parser_does(spark):
+    chance, lines = random.Random(11), set()
+    intact = '{"x": [1.5e3, {"y": null}], "reviewText": "é \\u00e9\\n", "category": "7", "z": true}'
+    for _ in range(4_000):
+        line = intact
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randrange(len(line) + 1)
+            patch = chance.choice(["", *'{}[]",:\\ \t01-.e'])
+            line = line[:place] + patch + line[place + chance.randint(0, 3) :]
+        lines.add(line)
+
+    def expected(line: str) -> tuple:
+        try:
+            record = json.loads(line)
+        except json.JSONDecodeError:
+            return "bad_json", None, None
+        text, category = (record.get(name) for name in ("reviewText", "category"))
+        text, category = (each if isinstance(each, str) else None for each in (text, category))
+        return "no_text" if text is None else None, text, category
+
+    parsed = parse_reviews(spark.createDataFrame([(line,) for line in lines], "line string"))
+    found = rows(parsed, "line", "reason", "review_text", "category")
+    assert found == [(line, *expected(line)) for line in sorted(lines)]
+
+
 def test_strict_reading_names_the_bad_line_and_lenient_reading_skips_it(spark, tmp_path):
     clean = write_reviews(tmp_path / "clean.json", extra_lines=[""])
     dirty = write_reviews(tmp_path / "dirty.json", extra_lines=["{oops"])
