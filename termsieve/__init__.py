@@ -9,11 +9,13 @@ from termsieve.operators.selection import distinctive_terms, merged_dictionary,
 from termsieve.operators.terms import TermRule, as_corpus
 from termsieve.operators.word_lists import WordList
 from termsieve.runtime import build_session
+from termsieve.sources.keyed import LAYOUTS, read_keyed, write_keyed
 from termsieve.sources.lines import read_lines
 from termsieve.sources.reviews import read_reviews
 from termsieve.sources.stopwords import read_stopwords
 
 __all__ = [
+    "LAYOUTS",
     "TermRule",
     "WordList",
     "as_corpus",
@@ -21,11 +23,13 @@ __all__ = [
     "corpus_counts",
     "distinctive_terms",
     "merged_dictionary",
+    "read_keyed",
     "read_lines",
     "read_reviews",
     "read_stopwords",
     "select_terms",
     "word_count",
+    "write_keyed",
 ]
 
 # The few NumPy helpers travel with their tasks, so executors need no copy of this package.

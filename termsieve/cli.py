@@ -8,12 +8,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from termsieve.jobs import archive, audit, intake, maintenance, stages, term_report, word_count
+from termsieve.jobs import (
+    archive,
+    audit,
+    checks,
+    intake,
+    maintenance,
+    stages,
+    term_report,
+    word_count,
+)
 from termsieve.jobs.inputs import load_rule
 from termsieve.operators.terms import as_corpus
 from termsieve.plans.catalog import QUERIES
 from termsieve.runtime import build_session
 from termsieve.sources.files import child
+from termsieve.sources.keyed import LAYOUTS
 from termsieve.sources.lines import stream_lines
 from termsieve.sources.reviews import open_reviews
 from termsieve.sources.stages import materialize
@@ -71,6 +81,10 @@ COMMANDS: dict[str, Callable] = {
     "scores": stages.run_chi_squared,
     "top-terms": stages.run_top_terms,
     "format-report": stages.run_format_report,
+    "check-counts": checks.run_check_counts,
+    "check-reports": checks.run_check_reports,
+    "compare-reports": checks.run_compare_reports,
+    "check-stopwords": checks.run_check_stopwords,
     "validate": intake.run_validation,
     "load": intake.run_load_reviews,
     "import": archive.run_import,
@@ -84,7 +98,7 @@ COMMANDS: dict[str, Callable] = {
     "stream": run_stream,
 }
 
-_CHOICES = {"query": QUERIES, "stream": STREAMS, "layout": archive.LAYOUTS}
+_CHOICES = {"query": QUERIES, "stream": STREAMS, "layout": LAYOUTS}
 
 
 def build_parser() -> argparse.ArgumentParser:

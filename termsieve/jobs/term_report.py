@@ -25,7 +25,7 @@ def run_term_report(
     strict: bool = False,
     resume: bool = False,
 ) -> DataFrame:
-    """Write ``report/report.txt`` and return its lines.
+    """Write each category's most distinctive terms and their dictionary to ``report/report.txt``.
 
     The ``counts``, ``totals``, ``scores`` and ``top_lists`` are saved beside it. A run replaces
     all of them, unless it is told to ``resume`` a run with the same arguments; then it goes on

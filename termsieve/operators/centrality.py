@@ -95,8 +95,8 @@ def _solve_in_task(graph: pa.Table, tolerance: float) -> pa.Table:
             break
     return pa.table(
         {
-            "category": pa.repeat(graph["category"][0], len(value)),
-            "term": encoded.dictionary,
+            "category": pa.repeat(graph["category"][0].as_py(), len(value)),
+            "term": encoded.dictionary.cast(pa.string()),
             "strength": strength.astype(np.int64),
             "centrality": value,
         }

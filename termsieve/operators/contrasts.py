@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from termsieve.operators.counts import category_counts, category_term_counts
@@ -69,8 +69,7 @@ def one_vote_per_author(corpus: DataFrame, rule: TermRule, k: int = LIST_LENGTH)
     texts = corpus.select("category", "author", alone, "text")
     votes = explode_terms(texts, rule).distinct()
     pairs = votes.groupBy("category", "term").agg(F.count("*").alias("a"))
-    voters = checkpoint(category_counts(texts.drop("text").distinct()))
-    sizes = voters.withColumn("n", voters.agg(F.sum("nc")).scalar())
+    sizes = label_sizes(texts.drop("text").distinct())
     return top_terms(score(margins(pairs, sizes)), k)
 
 
@@ -109,6 +108,6 @@ def _first_free_places(used: DataFrame, categories: DataFrame, k: int) -> DataFr
     return first_open.select("category", F.explode(F.array_except(places, "taken")).alias("place"))
 
 
-def _last_period(*keys: str):
+def _last_period(*keys: str) -> WindowSpec:
     """The frame that holds the same term's row of the preceding period, if there is one."""
     return Window.partitionBy(*keys, "term").orderBy("period").rangeBetween(-1, -1)

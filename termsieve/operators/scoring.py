@@ -17,7 +17,6 @@ from termsieve.operators.counts import (
     category_counts,
     category_sizes,
     category_term_counts,
-    document_count,
     select_counts,
 )
 from termsieve.operators.terms import TermRule
@@ -55,9 +54,13 @@ def with_corpus_total(df: DataFrame, total: DataFrame, within: Sequence[str] = (
 def label_sizes(
     corpus: DataFrame, label: str = "category", within: Sequence[str] = ()
 ) -> DataFrame:
-    """``nc`` and ``n`` for each label. Unlabelled documents count in ``n``."""
-    sizes = category_counts(corpus, [*within, label])
-    return with_corpus_total(sizes, document_count(corpus, within), within)
+    """``nc`` and ``n`` for each label. Unlabelled documents count in ``n``.
+
+    Both come from one scan of the labels. The rows pass through ``inline`` so that a later filter
+    on the label is not pushed into that scan, which would split it into two.
+    """
+    sizes = category_counts(corpus, [*within, label]).selectExpr("inline(array(struct(*)))")
+    return with_corpus_total(sizes, sizes.groupBy(*within).agg(F.sum("nc").alias("n")), within)
 
 
 def margins(

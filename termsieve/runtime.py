@@ -68,9 +68,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
+    """Compute ``df`` once into the shared folder, where it outlives any executor.
+
+    The columns are aliased anew, or Spark may fail to tell them from those of ``df`` in a join.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return df.checkpoint().toDF(*df.columns)
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from termsieve.sources.files import child
+from termsieve.sources.files import child, list_names
 from termsieve.sources.incremental import IncrementalTable
 
 
@@ -23,14 +23,18 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str) -> None:
         self._spark = spark
         self._output = output
+        self._tables: list[IncrementalTable] = []
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new files every ``interval``; without one, work off the backlog and end."""
+        progress = child(self._output, "progress")
+        if not list_names(self._spark, progress) and any(each.holds(1) for each in self._tables):
+            raise RuntimeError(f"Without {progress}, new batches would be taken for applied ones.")
         self.prepare()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             lines.writeStream.foreachBatch(lambda batch, number: self.apply(batch, number + 1))
-            .option("checkpointLocation", child(self._output, "progress"))
+            .option("checkpointLocation", progress)
             .trigger(**trigger)
             .start()
         )
@@ -54,4 +58,5 @@ class StreamJob(ABC):
     def _table(
         self, name: str, combine: Callable[[DataFrame], DataFrame] | None = None
     ) -> IncrementalTable:
-        return IncrementalTable(self._spark, child(self._output, name), combine)
+        self._tables.append(IncrementalTable(self._spark, child(self._output, name), combine))
+        return self._tables[-1]

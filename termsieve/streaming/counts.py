@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +77,6 @@ class WeeklyTermCountStream(StreamJob):
         return self.weekly_counts.read()
 
 
-def _summed(amount: str):
+def _summed(amount: str) -> Callable[[DataFrame], DataFrame]:
     """A fold that adds up ``amount`` per value of all other columns."""
     return lambda rows: rows.groupBy(*rows.drop(amount).columns).agg(F.sum(amount).alias(amount))

@@ -40,7 +40,7 @@ def test_selections_cut_the_text_once_in_the_jvm_and_trim_lists_before_shuffling
     spark, odd_dir, name
 ):
     plan = final_plan(QUERIES[name](spark, odd_dir))
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("regexp_extract_all") == 1 and plan.count("FileScan") == 2
     assert re.search(r"WindowGroupLimit .* Partial", plan) and "partial_count" in plan
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoopJoin|reviewer_name", plan)
 

@@ -104,6 +104,30 @@ def test_separately_counted_halves_merge_and_chain_into_the_same_report(
     assert read_parts(out / "reports" / "run_id=0") == REPORT
 
 
+def test_saved_files_are_checked_without_a_corpus(spark, tmp_path):
+    good = write_lines(tmp_path / "good.txt", REPORT.splitlines())
+    cut = write_lines(tmp_path / "cut.txt", REPORT.replace(" twist:2.4", "").splitlines())
+    command("check-reports", good, cut, tmp_path)
+    command("compare-reports", good, cut, tmp_path)
+    command("check-counts", write_lines(tmp_path / "counts.txt", ['["_n_"]\t2']), tmp_path)
+    command("check-stopwords", write_lines(tmp_path / "stop.txt", ["the", "The"]), tmp_path)
+
+    def found(table, *columns):
+        return rows(load_stage(spark, f"{tmp_path}/{table}"), *columns)
+
+    assert found("report_checks", "run_id", "dictionary_ok") == [(0, True), (1, False)]
+    assert found("report_differences", "baseline_term", "problem") == [("twist", "missing")]
+    assert found("count_violations", "rule", "stated", "derived") == [("corpus", 2, 0)]
+    assert found("stopwords", "entry", "can_match") == [("The", False), ("the", True)]
+
+
+def test_an_audit_passes_over_categories_that_cannot_be_read_back(spark, tmp_path, stopword_file):
+    spaced = [("books ", "spine"), ("", "blank"), ("two words", "gap"), ("éclairs", "cream")]
+    reviews = write_reviews(tmp_path / "reviews.json", [*SIX_DOCUMENTS, *spaced])
+    command("term-report", reviews, stopword_file, tmp_path)
+    assert command("audit", tmp_path / "report", reviews, stopword_file, tmp_path) == 0
+
+
 def test_runs_without_a_corpus_total_are_reported(spark, tmp_path, odd_dir):
     totals = run_corpus_totals(spark, f"{odd_dir}/count_lines.parquet", str(tmp_path))
     assert rows(totals, "run_id") == [(1,), (3,), (5,)]

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from termsieve import corpus_counts
 from termsieve.sources.incremental import IncrementalTable
-from termsieve.sources.lines import stream_lines
+from termsieve.sources.lines import read_lines, stream_lines
 from termsieve.streaming.counts import CorpusCountStream, WeeklyTermCountStream, WordCountStream
 from termsieve.streaming.terms import NewTermStream, RankingStream, RoutingStream
 from tests.examples import RANKING, SIX_DOCUMENTS, review_line, write_lines
@@ -56,6 +56,14 @@ def test_word_counts(spark, run_with_a_stop):
     assert rows(job.result()) == [("", 2), ("Hi", 1), ("a", 1), ("hi", 2)]
 
 
+def test_a_stream_does_not_go_on_without_its_progress(spark, tmp_path):
+    write_lines(tmp_path / "inbox" / "a.txt", ["hi"])
+    job = WordCountStream(spark, str(tmp_path / "out"))
+    job.apply(read_lines(spark, str(tmp_path / "inbox")), 1)
+    with pytest.raises(RuntimeError, match="progress"):
+        job.start(stream_lines(spark, str(tmp_path / "inbox")))
+
+
 @pytest.mark.parametrize("stop_after", ["quarantine", "counts"])
 def test_corpus_counts(spark, run_with_a_stop, rule, make_corpus, stop_after):
     files = [feed(SIX_DOCUMENTS[:3]), ["{oops", *feed(SIX_DOCUMENTS[3:])]]
