@@ -73,14 +73,14 @@ def margins(
     """Complete pair counts ``a`` with ``nt``, ``nc`` and ``n``.
 
     Set ``many_labels`` if the labels grow with the corpus, as products do: term totals are then
-    aggregated and joined, so that a common term's pairs never have to meet in one task.
+    aggregated and joined, so that a common term's pairs never have to meet in one task. That join
+    comes last, so a later ranking cannot lean on a partitioning by label and keep a hot one whole.
     """
-    if many_labels:
-        keys = ["term", *within]
-        totalled = join_totals(pairs, pairs.groupBy(*keys).agg(F.sum("a").alias("nt")), keys)
-    else:
-        totalled = with_term_totals(pairs, within=within)
-    return with_category_totals(totalled, sizes, label, within)
+    if not many_labels:
+        return with_category_totals(with_term_totals(pairs, within=within), sizes, label, within)
+    keys = ["term", *within]
+    term_counts = pairs.groupBy(*keys).agg(F.sum("a").alias("nt"))
+    return join_totals(with_category_totals(pairs, sizes, label, within), term_counts, keys)
 
 
 def term_margins(

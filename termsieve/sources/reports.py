@@ -51,10 +51,10 @@ def mark_dictionary(lines: DataFrame, report: Sequence[str]) -> DataFrame:
 
     ``report`` names the columns that tell reports apart. Other blank lines are dropped.
     """
-    last = lines.groupBy(*report).agg(F.max("line_no").alias("last_line_no"))
-    marked = join_totals(lines, last, report).select(
+    last = lines.groupBy(*report).agg(F.max("line_no").alias("line_no"), F.lit(1).alias("is_last"))
+    marked = join_totals(lines, last, [*report, "line_no"], "left").select(
         *lines.columns,
-        (F.col("line_no") == F.col("last_line_no")).alias("is_dictionary"),
+        F.isnotnull("is_last").alias("is_dictionary"),
         F.regexp_substr("line", F.lit(r"\S+")).alias("category"),
     )
     return marked.where(F.col("is_dictionary") | F.col("category").isNotNull())

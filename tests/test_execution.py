@@ -67,6 +67,12 @@ def test_a_hot_key_is_split_when_its_totals_are_too_large_to_broadcast(spark, se
     assert "skew=true" in final_plan(joined.agg(F.sum(F.col("id") * F.col("count"))))
 
 
+def test_a_hot_product_is_trimmed_in_every_task_even_without_broadcasts(spark, odd_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(QUERIES["distinctive_terms_by_product"](spark, odd_dir))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
 def test_a_selection_too_large_to_broadcast_is_shuffled_instead(
     spark, odd_dir, settings, monkeypatch
 ):
