@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsieve.llm.byte_bpe import decode_ids, encode_texts
+from termsieve.llm.co_training import fit_quality_model, score_documents
+from termsieve.llm.jaccard_join import link_documents
 from termsieve.llm.line_frequency import filter_frequent_lines
 from termsieve.llm.main_text import extract_main_text
 from termsieve.llm.packing import pack_documents
 from termsieve.llm.pseudonyms import pseudonymize
+from termsieve.llm.suffix_dedup import remove_repeats
 from termsieve.llm.token_cache import tokenizer_file
 from termsieve.llm.vector_search import quantize, top_inner_products
 from termsieve.sources.tables import table_path
@@ -44,6 +47,17 @@ def pseudonym_key(spark: SparkSession) -> bytes:
     return (key or _PUBLIC_KEY).encode()
 
 
+def fault_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of a data folder as the two faults that the quality classifier learns."""
+    labels = load(spark, data_dir, "labels")
+    return labels.selectExpr("doc_id", "quality = 0 AS low_quality", "toxic = 1 AS toxic")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies and its number of links, on five-word shingles."""
+    return link_documents(load(spark, data_dir, "documents"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth id, the 20 other vectors with the highest inner product, in 64ths."""
     vectors = load(spark, data_dir, "embeddings").withColumn("vector", quantize("embedding", 64))
@@ -75,6 +89,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document loses to repeats of 400 bytes, and a digest of what remains."""
+    cut = remove_repeats(load(spark, data_dir, "documents"))
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
     ranks = tokenizer_file(RANKS)
@@ -92,3 +119,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, and its length."""
     pages = extract_main_text(load(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chances of being of low quality and of being toxic, and whether it stays."""
+    documents = load(spark, data_dir, "documents")
+    model = fit_quality_model(documents, fault_labels(spark, data_dir))
+    return score_documents(documents, model).select("doc_id", "kept", "p_low_quality", "p_toxic")
