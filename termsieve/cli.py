@@ -57,12 +57,12 @@ def run_stream(
 ) -> None:
     """Keep a table current from the files that arrive in a folder.
 
-    All streams but word-counts need --stopwords; ranking, new-terms and routing also need the
+    All streams but word-counts can take --stopwords; ranking, new-terms and routing need the
     --stored reviews. Without an --interval, such as "1 minute", a stream ends once caught up.
     """
     needs = inspect.signature(STREAMS[stream]).parameters
-    if ("rule" in needs and not stopwords) or ("stored" in needs and not stored):
-        raise SystemExit(f"The {stream} stream lacks --stopwords or --stored; see --help.")
+    if "stored" in needs and not stored:
+        raise SystemExit(f"The {stream} stream lacks --stored; see --help.")
     inputs = {}
     if "rule" in needs:
         inputs["rule"] = load_rule(spark, stopwords)
@@ -121,10 +121,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if an audit finds mismatches."""
     arguments = vars(build_parser().parse_args(argv))
     settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
+    inputs = next((value for value in arguments.values() if isinstance(value, list)), [])
+    if "stopwords" in arguments and len(inputs) > 1:
+        # A list of inputs swallows the optional stopword file that follows it.
+        arguments["stopwords"] = inputs.pop()
     spark = build_session(arguments.pop("master"), settings)
     result = COMMANDS[arguments.pop("command")](spark, **arguments)
     if isinstance(result, audit.Audit):
-        print(result.verdict)
+        print(result.verdict, *result.examples(), sep="\n")
         return 1 if result.mismatches else 0
     return 0
 
@@ -132,7 +136,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, default = parameter.name, parameter.default
     option = f"--{name.replace('_', '-')}"
-    if default is inspect.Parameter.empty:
+    if name == "stopwords" and default is inspect.Parameter.empty:
+        about = 'default: none; after several inputs, say so with ""'
+        command.add_argument(name, nargs="?", default="", help=about)
+    elif default is inspect.Parameter.empty:
         several = "+" if parameter.annotation == "Paths" else None
         choices = _CHOICES.get(name)
         listed = f"one of: {', '.join(choices)}" if choices else None

@@ -6,7 +6,7 @@ value of another JSON type gives null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 NUMBER_PATTERN = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
@@ -20,6 +20,14 @@ STANDARD_JSON = {
 }
 
 
+def let_last_key_win(spark: SparkSession) -> None:
+    """Make the session accept a repeated key at any depth of an object, as most parsers do.
+
+    Spark otherwise refuses the whole value, and offers this choice only for a whole session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def member(value: Column, path: str) -> Column:
     """The JSON value at ``path``, such as ``$[0]`` or ``$.name``; null if there is none."""
     return F.try_variant_get(value, path, "variant")

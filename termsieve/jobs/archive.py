@@ -8,7 +8,7 @@ from termsieve.jobs.inputs import parsed_runs
 from termsieve.operators.saved_counts import add_up_runs, merge_counts, runs_without_total
 from termsieve.runtime import broadcast_if_small
 from termsieve.sources.files import child
-from termsieve.sources.keyed import COUNT_LINES, LAYOUTS, WORD_COUNT_LINES, save_keyed
+from termsieve.sources.keyed import COUNT_LINES, LAYOUTS, WORD_COUNT_LINES, save_keyed, write_keyed
 from termsieve.sources.lines import Paths
 from termsieve.sources.quarantine import accepted
 from termsieve.sources.stages import materialize
@@ -19,9 +19,9 @@ def run_import(spark: SparkSession, files: Paths, layout: str, output: str) -> D
 
     The export holds only the valid lines, in their order, so a repeated key keeps its winner.
     """
-    with parsed_runs(spark, files, LAYOUTS[layout], output) as parsed:
+    with parsed_runs(spark, files, LAYOUTS[layout], output, numbered=True) as parsed:
         table = materialize(accepted(parsed), child(output, f"tables/{layout}"))
-    save_keyed(table, child(output, f"export/{layout}"), LAYOUTS[layout])
+    write_keyed(table, child(output, f"export/{layout}"), LAYOUTS[layout])
     return table
 
 

@@ -28,6 +28,15 @@ class Audit:
         """The outcome in one line."""
         return f"Mismatches: {self.mismatches}" if self.mismatches else "All match"
 
+    def examples(self, limit: int = 10) -> list[str]:
+        """The first places that differ, one line for each."""
+        places = self.places.where("NOT matches").orderBy("category", "rank").take(limit)
+        return [
+            f"{place.category} #{place.rank}: saved {_entry(place.saved_term, place.saved_chi2)},"
+            f" expected {_entry(place.expected_term, place.expected_chi2)}"
+            for place in places
+        ]
+
 
 def run_audit(
     spark: SparkSession,
@@ -37,16 +46,21 @@ def run_audit(
     output: str,
     k: int = LIST_LENGTH,
     rtol: float = 0.0,
+    strict: bool = False,
 ) -> Audit:
     """Write the comparison, place by place, to ``audit`` and the verdict to ``verdict.txt``.
 
     ``reviews`` is a table of reviews or JSON Lines. ``rtol`` allows for the last bits of scores
     in the millions that another program computed.
     """
-    corpus = as_corpus(open_reviews(spark, reviews), "category", "review_text")
+    corpus = as_corpus(open_reviews(spark, reviews, strict), "category", "review_text")
     rule = load_rule(spark, stopwords)
     compared = audit_report(read_runs(spark, report), corpus, rule, k, rtol=rtol)
     places = materialize(compared, child(output, "audit"))
     audit = Audit(places, places.where("NOT matches").count())
     write_note(spark, child(output, "verdict.txt"), f"{audit.verdict}\n")
     return audit
+
+
+def _entry(term: str | None, chi2: float | None) -> str:
+    return "nothing" if term is None else f"{term}:{chi2}"

@@ -20,7 +20,7 @@ from termsieve.sources.stopwords import read_stopword_entries
 
 def run_check_counts(spark: SparkSession, counts: Paths, output: str) -> DataFrame:
     """Write the totals that are missing or contradict their details to ``count_violations``."""
-    violations = check_counts(parse_keyed(read_runs(spark, counts), COUNT_LINES))
+    violations = check_counts(parse_keyed(read_runs(spark, counts, numbered=False), COUNT_LINES))
     return materialize(violations, child(output, "count_violations"))
 
 
@@ -46,7 +46,7 @@ def run_compare_reports(
     return materialize(differences, child(output, "report_differences"))
 
 
-def run_check_stopwords(spark: SparkSession, stopwords: str, output: str) -> DataFrame:
+def run_check_stopwords(spark: SparkSession, file: str, output: str) -> DataFrame:
     """Write a stopword file's entries, and whether each can match a term, to ``stopwords``."""
-    entries = describe_entries(read_stopword_entries(spark, stopwords), TermRule())
+    entries = describe_entries(read_stopword_entries(spark, file), TermRule())
     return materialize(entries, child(output, "stopwords"))

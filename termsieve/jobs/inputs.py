@@ -14,8 +14,14 @@ from termsieve.operators.word_lists import WordList
 from termsieve.runtime import cached
 from termsieve.sources.files import child
 from termsieve.sources.keyed import Layout, parse_keyed
-from termsieve.sources.lines import Paths, read_lines, read_runs
-from termsieve.sources.quarantine import fail_on_rejected, rejected, without_usable_text
+from termsieve.sources.lines import Paths, UnusableInputError, numbered_where, read_lines, read_runs
+from termsieve.sources.quarantine import (
+    accepted,
+    fail_on_rejected,
+    is_rejected,
+    rejected,
+    without_usable_text,
+)
 from termsieve.sources.reviews import parse_reviews
 from termsieve.sources.stages import materialize
 from termsieve.sources.stopwords import DEFAULT_LIST, read_stopwords
@@ -27,8 +33,8 @@ def quarantine_path(output: str, source: str) -> str:
 
 
 def load_rule(spark: SparkSession, stopwords: str, list_name: str = DEFAULT_LIST) -> TermRule:
-    """The default term rule with the stopwords of a file or of a list in an archive."""
-    return TermRule(WordList(read_stopwords(spark, stopwords, list_name)))
+    """The default term rule with the stopwords of a file or of a list in an archive, if named."""
+    return TermRule(WordList(read_stopwords(spark, stopwords, list_name) if stopwords else ()))
 
 
 def count_reviews(
@@ -45,9 +51,29 @@ def count_reviews(
 
 @contextmanager
 def parsed_runs(
-    spark: SparkSession, paths: Paths, layout: Layout, output: str
+    spark: SparkSession,
+    paths: Paths,
+    layout: Layout,
+    output: str,
+    strict: bool = False,
+    numbered: bool = False,
 ) -> Iterator[DataFrame]:
-    """Yield the parsed lines of saved runs, cached, after setting the malformed ones aside."""
-    with cached(without_usable_text(parse_keyed(read_runs(spark, paths), layout))) as parsed:
-        materialize(rejected(parsed), quarantine_path(output, layout.name))
+    """Yield the parsed lines of saved runs, cached, after setting the malformed ones aside.
+
+    If ``strict``, a malformed line is an error, and so is input without any record.
+    """
+    lines = read_runs(spark, paths, numbered)
+    with cached(without_usable_text(parse_keyed(lines, layout))) as parsed:
+        bad_lines = rejected(numbered_where(parsed, is_rejected()))
+        saved = materialize(bad_lines, quarantine_path(output, layout.name))
+        if strict:
+            refuse_any(saved, "Unusable line")
+            if accepted(parsed).isEmpty():
+                raise UnusableInputError(f"There are no {layout.name} in {paths}.")
         yield parsed
+
+
+def refuse_any(faults: DataFrame, complaint: str) -> None:
+    """Fail, quoting one of the ``faults``, unless there are none."""
+    if fault := faults.first():
+        raise UnusableInputError(f"{complaint}: {fault.asDict()}")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termsieve.jobs.inputs import quarantine_path
 from termsieve.operators.feed import file_faults
-from termsieve.runtime import lookup_table
+from termsieve.runtime import cached, lookup_table
 from termsieve.sources.files import child
 from termsieve.sources.incremental import IncrementalTable
-from termsieve.sources.lines import Paths, read_lines, with_line_ids
-from termsieve.sources.quarantine import accepted, rejected
+from termsieve.sources.lines import Paths, UnusableInputError, read_lines, with_line_ids
+from termsieve.sources.quarantine import accepted, rejected, without_usable_text
 from termsieve.sources.reviews import parse_reviews
 from termsieve.sources.stages import materialize
 
@@ -32,19 +35,36 @@ def run_validation(spark: SparkSession, reviews: Paths, output: str) -> DataFram
 def run_load_reviews(spark: SparkSession, reviews: Paths, output: str) -> DataFrame:
     """Append review files to the typed table ``reviews`` and return the whole table.
 
-    Unusable lines go to the table ``quarantine``. Each table takes a load whole or not at all and
-    skips the files it has seen, so a load can be repeated or restarted at any point.
+    Unusable lines go to the table ``quarantine``, from the same parse. Lines that either table
+    holds are skipped, so a load can be repeated or restarted at any point, and a file that has
+    grown adds just its new lines. A loaded line that has since changed fails the whole load.
     """
-    lines = with_line_ids(read_lines(spark, reviews))
+    lines = with_line_ids(read_lines(spark, reviews)).withColumn("line_hash", F.xxhash64("line"))
     quarantine = IncrementalTable(spark, child(output, "quarantine"))
     table = IncrementalTable(spark, child(output, "reviews"))
-    bad_lines = rejected(parse_reviews(_unseen(lines, quarantine), []))
-    quarantine.merge(quarantine.next_version(), bad_lines)
-    table.merge(table.next_version(), accepted(parse_reviews(_unseen(lines, table))))
+    with cached(without_usable_text(parse_reviews(_unseen(lines, quarantine, table)))) as parsed:
+        bad_lines = rejected(parsed).withColumn("line_hash", F.xxhash64("line"))
+        quarantine.merge(quarantine.next_version(), bad_lines)
+        table.merge(table.next_version(), accepted(parsed))
     return table.read()
 
 
-def _unseen(lines: DataFrame, table: IncrementalTable) -> DataFrame:
-    if table.next_version() == 0:
+def _unseen(lines: DataFrame, *tables: IncrementalTable) -> DataFrame:
+    """The lines that no table holds yet. Only those of files seen before are shuffled."""
+    file = F.xxhash64("file_id").alias("file")
+    held = [
+        table.read().select(file, "line_id", F.col("line_hash").alias("loaded_hash"))
+        for table in tables
+        if table.next_version()
+    ]
+    if not held:
         return lines
-    return lines.join(lookup_table(table.read().select("file_id").distinct()), "file_id", "anti")
+    keyed, loaded = lines.select("*", file), reduce(DataFrame.union, held)
+    known = lookup_table(keyed.select("file").intersect(loaded.select("file").distinct()))
+    again = keyed.join(known, "file", "semi").join(
+        loaded.join(known, "file", "semi"), ["file", "line_id"], "left"
+    )
+    if changed := again.where("line_hash <> loaded_hash").select("line_id", "file_id").first():
+        raise UnusableInputError("Line {} of {} has changed since it was loaded.".format(*changed))
+    grown = again.where("loaded_hash IS NULL").select(*lines.columns)
+    return keyed.join(known, "file", "anti").select(*lines.columns).union(grown)

@@ -7,25 +7,24 @@ from pyspark.sql import functions as F
 
 from termsieve.jobs.inputs import load_rule, quarantine_path
 from termsieve.operators.changes import (
-    REVIEW_KEY,
     count_changes,
     delivered_versions,
     newer_than,
-    newest_versions,
     parse_changes,
     stored_versions,
     sum_pair_counts,
     with_outcome,
 )
-from termsieve.operators.counts import category_term_counts, corpus_counts
+from termsieve.operators.counts import corpus_counts, roll_up, tally
 from termsieve.operators.saved_counts import rank_counts
 from termsieve.operators.selection import LIST_LENGTH
 from termsieve.operators.terms import as_corpus
 from termsieve.runtime import lookup_table
 from termsieve.sources.files import child
-from termsieve.sources.incremental import IncrementalTable
+from termsieve.sources.incremental import IncrementalTable, is_incremental
 from termsieve.sources.lines import Paths, read_lines, with_line_ids
 from termsieve.sources.quarantine import accepted, rejected
+from termsieve.sources.review_versions import REVIEW_KEY, newest_versions
 from termsieve.sources.reviews import open_reviews
 from termsieve.sources.stages import load_stage, materialize
 from termsieve.sources.stopwords import DEFAULT_LIST
@@ -52,11 +51,11 @@ def run_refresh_counts(
     The first run counts the stored ``reviews``. Changes are logged in ``applied_changes`` before
     the counts follow, so a repeated or restarted run applies none twice. Returns the pairs whose
     count now differs from that of the stored reviews, with ``docs_before`` and ``docs_after``.
+    The table also holds each category's size, under a null term, so that it can be re-ranked.
     """
     stored, rule = read_table(spark, reviews, "reviews"), load_rule(spark, stopwords)
     counts = IncrementalTable(spark, child(output, "pair_counts"), sum_pair_counts)
-    pairs = category_term_counts(as_corpus(stored, "category", "review_text"), rule)
-    counts.merge(0, pairs.withColumnRenamed("a", "docs"))
+    counts.merge(0, tally(as_corpus(stored, "category", "review_text"), rule))
 
     log = IncrementalTable(spark, child(output, "applied_changes"))
     winners = _winning_changes(spark, changes, output)
@@ -67,12 +66,14 @@ def run_refresh_counts(
     for version in range(counts.next_version(), latest + 1):
         added, removed = _effect_of(version, log.read(), stored)
         counts.merge(version, count_changes(added, removed, rule))
-    return _differences(counts.read(0), counts.read())
+    return _differences(counts.read(0), counts.read()).where("term IS NOT NULL")
 
 
-def run_save_counts(spark: SparkSession, reviews: str, stopwords: str, output: str) -> DataFrame:
+def run_save_counts(
+    spark: SparkSession, reviews: str, stopwords: str, output: str, strict: bool = False
+) -> DataFrame:
     """Save the four counts of the reviews as the table ``saved_counts``, for later re-ranking."""
-    corpus = as_corpus(open_reviews(spark, reviews), "category", "review_text")
+    corpus = as_corpus(open_reviews(spark, reviews, strict), "category", "review_text")
     counts = corpus_counts(corpus, load_rule(spark, stopwords))
     return materialize(counts, child(output, "saved_counts"))
 
@@ -86,9 +87,13 @@ def run_rerank(
     min_docs: int = 1,
     list_name: str = DEFAULT_LIST,
 ) -> DataFrame:
-    """Write a new ``ranking`` from a finished table of counts alone, with further stopwords."""
+    """Write a new ``ranking`` from saved or refreshed counts alone, with further stopwords."""
     further = load_rule(spark, stopwords, list_name).stopwords
-    ranking = rank_counts(load_stage(spark, counts), k, further, min_docs)
+    if is_incremental(spark, counts):
+        saved = roll_up(IncrementalTable(spark, counts, sum_pair_counts).read())
+    else:
+        saved = load_stage(spark, counts)
+    ranking = rank_counts(saved, k, further, min_docs)
     listed = ranking.selectExpr("category", "rank", "term", "a AS docs", "chi2")
     return materialize(listed, child(output, "ranking"))
 

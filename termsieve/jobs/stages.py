@@ -1,7 +1,8 @@
 """The steps of the term report as separate jobs that hand keyed text on to each other.
 
 The order is counts, totals, scores, top lists, reports. From the counts on, one job works through
-any number of saved runs at once, each by itself.
+any number of saved runs at once, each by itself. Faulty input is set aside; a ``strict`` job fails on
+it instead, before it replaces its earlier result.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsieve.jobs.inputs import count_reviews, parsed_runs
+from termsieve.jobs.inputs import count_reviews, parsed_runs, refuse_any
 from termsieve.operators.counts import COUNT_KEY, corpus_totals
 from termsieve.operators.report import best_first, build_report, ranked_lists
 from termsieve.operators.saved_counts import last_per_key
@@ -25,7 +26,7 @@ from termsieve.sources.keyed import (
     parse_keyed,
     save_keyed,
 )
-from termsieve.sources.lines import Paths, read_runs
+from termsieve.sources.lines import Paths, UnusableInputError, numbered_where, read_runs
 from termsieve.sources.quarantine import accepted
 from termsieve.sources.reports import write_run_reports
 from termsieve.sources.stages import materialize
@@ -40,27 +41,37 @@ def run_corpus_counts(
     return save_keyed(counts, child(output, "counts"), COUNT_LINES)
 
 
-def run_corpus_totals(spark: SparkSession, counts: Paths, output: str) -> DataFrame:
+def run_corpus_totals(
+    spark: SparkSession, counts: Paths, output: str, strict: bool = False
+) -> DataFrame:
     """Write each run's corpus and category sizes to ``totals``.
 
     Runs that never state their corpus size are listed in ``runs_without_total`` instead. Lines
     that plainly hold a term or pair count, which is nearly all of them, are not even parsed.
     """
-    lines = read_runs(spark, counts)
+    lines = read_runs(spark, counts, numbered=False)
     is_detail = F.col("line").rlike(rf'\A\["(?:{COUNT_TAGS["term"]}|{COUNT_TAGS["pair"]})"')
-    sizes = accepted(parse_keyed(lines.where(~is_detail), COUNT_LINES))
+    sizes = accepted(parse_keyed(numbered_where(lines, ~is_detail), COUNT_LINES), strict)
     totals = corpus_totals(last_per_key(sizes, COUNT_KEY, "docs"), ["run_id"])
-    write_totals(totals.where("n IS NOT NULL"), child(output, "totals"))
-
+    complete, runs = totals.where("n IS NOT NULL"), lines.select("run_id").distinct()
+    if strict:
+        refuse_any(runs.join(complete, "run_id", "anti"), "No corpus size")
+        if runs.isEmpty():
+            raise UnusableInputError(f"There are no {COUNT_LINES.name} in {counts}.")
+    write_totals(complete, child(output, "totals"))
     saved = read_totals(spark, child(output, "totals"))
-    missing = lines.select("run_id").distinct().join(saved, "run_id", "anti")
-    materialize(missing, child(output, "runs_without_total"))
+    materialize(runs.join(saved, "run_id", "anti"), child(output, "runs_without_total"))
     return saved
 
 
-def run_chi_squared(spark: SparkSession, counts: Paths, totals: str, output: str) -> DataFrame:
+def run_chi_squared(
+    spark: SparkSession, counts: Paths, totals: str, output: str, strict: bool = False
+) -> DataFrame:
     """Write the score of every category and term pair of each run to ``scores``."""
-    with parsed_runs(spark, counts, COUNT_LINES, output) as parsed:
+    with parsed_runs(spark, counts, COUNT_LINES, output, strict) as parsed:
+        if strict:
+            runs = parsed.select("run_id").distinct()
+            refuse_any(runs.join(read_totals(spark, totals), "run_id", "anti"), "No totals")
         latest = last_per_key(accepted(parsed), COUNT_KEY, "docs")
         scores = score(saved_margins(latest, read_totals(spark, totals), ["run_id"]))
         records = scores.select("run_id", *SCORE_LINES.columns)
@@ -68,18 +79,20 @@ def run_chi_squared(spark: SparkSession, counts: Paths, totals: str, output: str
 
 
 def run_top_terms(
-    spark: SparkSession, scores: Paths, output: str, k: int = LIST_LENGTH
+    spark: SparkSession, scores: Paths, output: str, k: int = LIST_LENGTH, strict: bool = False
 ) -> DataFrame:
     """Write the ``k`` best terms of each run and category, as ordered lists, to ``top_lists``."""
-    with parsed_runs(spark, scores, SCORE_LINES, output) as parsed:
+    with parsed_runs(spark, scores, SCORE_LINES, output, strict) as parsed:
         ranking = top_terms(accepted(parsed), k, ["run_id", "category"])
         lists = ranked_lists(ranking, ["run_id"])
         return save_keyed(lists, child(output, "top_lists"), TOPLIST_LINES)
 
 
-def run_format_report(spark: SparkSession, top_lists: Paths, output: str) -> DataFrame:
+def run_format_report(
+    spark: SparkSession, top_lists: Paths, output: str, strict: bool = False
+) -> DataFrame:
     """Write one report file per run to ``reports`` and return their lines."""
-    with parsed_runs(spark, top_lists, TOPLIST_LINES, output) as parsed:
+    with parsed_runs(spark, top_lists, TOPLIST_LINES, output, strict) as parsed:
         lists = last_per_key(accepted(parsed), ["category"], "entries")
         ordered = lists.withColumn("entries", best_first("entries"))
         reports = checkpoint(build_report(ordered, parsed.select("run_id").distinct()))

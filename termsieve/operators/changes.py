@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.operators.terms import TermRule, as_corpus, explode_terms
 from termsieve.sources.quarantine import also_reject
+from termsieve.sources.review_versions import CONTENT, REVIEW_KEY, age
 from termsieve.sources.reviews import parse_reviews
 
-REVIEW_KEY = ["reviewer_id", "product_id"]
 NO_KEY = "no_key"
 
-_CONTENT = ["category", "review_text"]
-
 
 def parse_changes(lines: DataFrame) -> DataFrame:
     """Parse numbered feed lines as changes, which must name both an author and a product."""
     has_no_key = F.col("reviewer_id").isNull() | F.col("product_id").isNull()
-    return also_reject(parse_reviews(lines, REVIEW_KEY + _CONTENT), F.when(has_no_key, NO_KEY))
+    return also_reject(parse_reviews(lines, REVIEW_KEY + CONTENT), F.when(has_no_key, NO_KEY))
 
 
 def stored_versions(reviews: DataFrame) -> DataFrame:
@@ -27,7 +25,7 @@ def stored_versions(reviews: DataFrame) -> DataFrame:
         *REVIEW_KEY,
         "CAST(NULL AS TIMESTAMP) AS delivered_at",
         "review_id AS sequence",
-        *_CONTENT,
+        *CONTENT,
         "true AS was_stored",
     )
 
@@ -35,23 +33,15 @@ def stored_versions(reviews: DataFrame) -> DataFrame:
 def delivered_versions(changes: DataFrame) -> DataFrame:
     """Usable changes as *versions*, ordered by their delivery and then by their line."""
     return changes.selectExpr(
-        *REVIEW_KEY, "delivered_at", "line_id AS sequence", *_CONTENT, "false AS was_stored"
-    )
-
-
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """The newest version of each review, and whether any of its versions ``was_stored``."""
-    newest = versions.groupBy(*REVIEW_KEY).agg(
-        F.max(_age()).alias("newest"), F.bool_or("was_stored").alias("was_stored")
+        *REVIEW_KEY, "delivered_at", "line_id AS sequence", *CONTENT, "false AS was_stored"
     )
-    return newest.select(*REVIEW_KEY, "newest.*", "was_stored")
 
 
 def newer_than(versions: DataFrame, applied: DataFrame) -> DataFrame:
     """The ``versions`` whose review is not in ``applied`` in the same or a newer version."""
-    known = applied.select(*REVIEW_KEY, _age().alias("applied"))
+    known = applied.select(*REVIEW_KEY, age().alias("applied"))
     joined = versions.join(known, REVIEW_KEY, "left")
-    return joined.where(F.col("applied").isNull() | (_age() > F.col("applied"))).drop("applied")
+    return joined.where(F.col("applied").isNull() | (age() > F.col("applied"))).drop("applied")
 
 
 def with_outcome(versions: DataFrame) -> DataFrame:
@@ -62,19 +52,14 @@ def with_outcome(versions: DataFrame) -> DataFrame:
 
 
 def count_changes(added: DataFrame, removed: DataFrame, rule: TermRule) -> DataFrame:
-    """By how many ``docs`` each pair count moves when reviews are added and others removed."""
+    """By how many ``docs`` each tally moves when reviews are added and others removed."""
     gained, lost = (
         as_corpus(reviews, "category", "review_text", docs=F.lit(sign))
         for reviews, sign in ((added, 1), (removed, -1))
     )
-    return sum_pair_counts(explode_terms(gained.unionByName(lost), rule))
+    return sum_pair_counts(explode_terms(gained.unionByName(lost), rule, mark_documents=True))
 
 
 def sum_pair_counts(counts: DataFrame) -> DataFrame:
     """Add up signed ``docs`` per category and term, dropping the pairs that come to zero."""
     return counts.groupBy("category", "term").agg(F.sum("docs").alias("docs")).where("docs <> 0")
-
-
-def _age() -> Column:
-    """Orders versions. The content settles a tie, so the order of the rows never matters."""
-    return F.struct("delivered_at", "sequence", *_CONTENT)

@@ -30,10 +30,15 @@ def best_first(entries: Column | str) -> Column:
     return F.sort_array(keyed)["entry"]
 
 
+def on_one_line(text: Column | str) -> Column:
+    """The text as a report writes it: with a space for each character that would end the line."""
+    return F.translate(text, "\r\n", "  ")
+
+
 def format_line(category: Column | str, entries: Column | str) -> Column:
     """``category term:score term:score ...``, with scores that read back as the same doubles."""
     fields = F.transform(entries, lambda e: F.concat_ws(":", e["term"], e["chi2"].cast("string")))
-    return F.concat_ws(" ", category, fields)
+    return on_one_line(F.concat_ws(" ", category, fields))
 
 
 def build_report(lists: DataFrame, reports: DataFrame | None = None) -> DataFrame:
@@ -53,7 +58,7 @@ def build_report(lists: DataFrame, reports: DataFrame | None = None) -> DataFram
         .select(
             *within,
             F.transform("terms", lambda t: F.struct(t.alias("term"), no_score)).alias("entries"),
-            F.array_join("terms", " ").alias("line"),
+            on_one_line(F.array_join("terms", " ")).alias("line"),
         )
     )
     categories = lists.select(

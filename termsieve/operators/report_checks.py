@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsieve.functions.text import successors
-from termsieve.operators.report import SCORE_TOLERANCE, align_rankings
-from termsieve.operators.selection import LIST_LENGTH, select_terms
+from termsieve.operators.counts import category_term_counts
+from termsieve.operators.report import SCORE_TOLERANCE, align_rankings, on_one_line
+from termsieve.operators.scoring import label_sizes, margins, score
+from termsieve.operators.selection import LIST_LENGTH, top_terms
 from termsieve.operators.terms import TermRule
 from termsieve.runtime import checkpoint, evaluate_once, join_totals, spread
 from termsieve.sources.reports import line_fields, mark_dictionary, parse_entry, parse_reports
@@ -54,11 +56,10 @@ def audit_report(
     left out, although its documents still count.
     """
     readable = F.col("category").rlike(r"(?U)\A\S++\z")
-    unreadable = corpus.where(~readable).select("category").distinct()
-    written_name = F.get(F.regexp_extract_all("line", F.lit(r"(?s)\A(.*?) [^\s:]++:[0-9]")), 0)
-    kept = join_totals(lines.withColumn("category", written_name), unreadable, ["category"], "anti")
-    saved = parse_reports(kept.drop("category"))
-    expected = select_terms(corpus, rule, k).where(readable)
+    sizes = checkpoint(label_sizes(corpus))
+    saved = parse_reports(_without_lines_of(lines, sizes.where(~readable)))
+    scores = score(margins(category_term_counts(corpus, rule), sizes))
+    expected = top_terms(scores, k).where(readable)
     aligned = align_rankings(expected, saved, names=("expected", "saved"), atol=atol, rtol=rtol)
     return aligned.select(
         "category",
@@ -71,6 +72,15 @@ def audit_report(
     )
 
 
+def _without_lines_of(lines: DataFrame, categories: DataFrame) -> DataFrame:
+    """Drop each line that goes on with an entry after the written name of one of the categories."""
+    names = categories.select(F.concat(on_one_line("category"), F.lit(" ")).alias("name"))
+    same_start = F.substring_index("line", " ", 1) == F.substring_index("name", " ", 1)
+    rest = F.substr("line", F.length("name") + 1)
+    is_theirs = F.startswith("line", "name") & rest.rlike(r"\A[^\s:]++:")
+    return lines.join(names, same_start & is_theirs, "anti")
+
+
 def _summarise_lines(lines: DataFrame, report: Sequence[str], k: int) -> DataFrame:
     """Everything that can be checked on one line alone, and the terms that it names."""
     marked = evaluate_once(mark_dictionary(spread(lines), report), fields=line_fields("line"))

@@ -21,6 +21,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the folders directly inside ``folder``, but for hidden ones."""
+    file_system, path = _locate(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def read_note(spark: SparkSession, file: str) -> str | None:
     """The content of a small text file, or None if it does not exist."""
     file_system, path = _locate(spark, file)

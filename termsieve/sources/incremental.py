@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from termsieve.sources.files import child, list_names
 from termsieve.sources.stages import UnfinishedStageError, is_finished, load_stage, materialize
 
-_FOLDER_NAME = re.compile(r"(\d{12})-(full|delta)")
+_FOLDER_NAME = re.compile(r"(\d{12})-(full|delta|from-(\d{12}))")
+
+
+def is_incremental(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is the folder of an :class:`IncrementalTable`."""
+    return any(map(_FOLDER_NAME.fullmatch, list_names(spark, path)))
 
 
 class IncrementalTable:
@@ -19,8 +24,11 @@ class IncrementalTable:
     ``combine`` folds stacked rows into one row per key: a sum for counts, the newest row for
     records. Without it, rows are only appended. A merge writes just its own batch, so its cost
     does not grow with the table, until every ``compact_after``-th merge folds the deltas into a
-    new full copy. Finished folders are never changed, so earlier versions stay readable during a
-    write and after a failed one. Nor are they removed: that is left to a retention policy.
+    new full copy. Appended rows are folded in tiers instead, ``compact_after`` folders into one, so
+    that both the folders to read and the rewrites of a row grow only with the logarithm.
+
+    Finished folders are never changed, so earlier versions stay readable during a write and after
+    a failed one. Nor are they removed: that is left to a retention policy.
     """
 
     def __init__(
@@ -30,6 +38,8 @@ class IncrementalTable:
         combine: Callable[[DataFrame], DataFrame] | None = None,
         compact_after: int = 16,
     ) -> None:
+        if compact_after < 2:
+            raise ValueError("Compacting takes at least two folders.")
         self._spark = spark
         self._path = path
         self._combine = combine
@@ -47,7 +57,10 @@ class IncrementalTable:
         """Fold in ``rows``, which hold each key once, unless ``version`` was applied before."""
         if self.holds(version):
             return
-        folders = [folder for _, folder in self._live_folders()] if self._combine else []
+        if self._combine is None:
+            self._append(version, rows)
+            return
+        folders = [folder for _, folder in self._live_folders()]
         if len(folders) < self._compact_after:
             materialize(rows, self._folder(version, "delta"))
         else:
@@ -67,6 +80,18 @@ class IncrementalTable:
         stacked = load_stage(self._spark, *folders)
         return stacked if self._combine is None or len(folders) == 1 else self._combine(stacked)
 
+    def _append(self, version: int, rows: DataFrame) -> None:
+        span = 1
+        while (version + 1) % (span * self._compact_after) == 0:
+            span *= self._compact_after
+        first = version + 1 - span
+        folders = [folder for number, folder in self._live_folders() if number >= first]
+        if folders:
+            stacked = load_stage(self._spark, *folders).unionByName(rows)
+            materialize(stacked, self._folder(version, f"from-{first:012d}"))
+        else:
+            materialize(rows, self._folder(version, "delta"))
+
     def _folder(self, version: int, kind: str) -> str:
         return child(self._path, f"{version:012d}-{kind}")
 
@@ -79,3 +104,4 @@ class IncrementalTable:
                 yield int(match[1]), folder
                 if match[2] == "full":
                     return
+                up_to = int(match[3] or match[1]) - 1

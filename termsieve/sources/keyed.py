@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from termsieve.functions import json_values as js
 from termsieve.functions.text import is_blank
-from termsieve.runtime import checkpoint, evaluate_once, spread
+from termsieve.runtime import evaluate_once, spread
 from termsieve.sources.quarantine import BLANK, accepted
 from termsieve.sources.stages import replacing
 
@@ -141,6 +141,7 @@ LAYOUTS = {each.name: each for each in (COUNT_LINES, SCORE_LINES, TOPLIST_LINES,
 
 def parse_keyed(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the layout's columns and a ``reason`` to each line. Any deviation makes it malformed."""
+    js.let_last_key_win(lines.sparkSession)
     line, json = F.col("line"), F.col("json")
     seal = js.seal(line)
     enclosed = _array_text(_key_text(), seal.cast("string"), _value_text(), seal.cast("string"))
@@ -176,18 +177,19 @@ def write_keyed(records: DataFrame, path: str, layout: Layout) -> None:
 
 
 def save_keyed(records: DataFrame, path: str, layout: Layout) -> DataFrame:
-    """Write keyed text and return the records, which need not be computed or parsed again."""
-    stored = checkpoint(records)
-    write_keyed(stored, path, layout)
-    return stored
+    """Write keyed text, and return the records as read from it, so that they are stored once."""
+    write_keyed(records, path, layout)
+    return read_keyed(records.sparkSession, path, layout, by_run="run_id" in records.columns)
 
 
 def read_keyed(
     spark: SparkSession, path: str, layout: Layout, by_run: bool = False, strict: bool = True
 ) -> DataFrame:
     """The records in keyed text files, with their ``run_id`` if they were written ``by_run``."""
-    schema = "value string, run_id bigint" if by_run else "value string"
-    lines = spark.read.schema(schema).text(path).withColumnRenamed("value", "line")
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    if by_run:
+        run_id = F.col("run_id") if "run_id" in lines.columns else F.lit(None)
+        lines = lines.withColumn("run_id", run_id.cast("bigint"))
     return accepted(parse_keyed(lines, layout), strict)
 
 

@@ -11,8 +11,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termsieve.runtime import checkpoint, lookup_table
+from termsieve.sources.files import list_folders
 from termsieve.sources.tables import FEED_SCHEMA, RUN_SCHEMA
 
 Paths = str | Sequence[str]
@@ -21,11 +23,20 @@ Paths = str | Sequence[str]
 ORIGIN_COLUMNS = ("file_id", "line_id", "delivered_at", "run_id", "line_no")
 
 
+class UnusableInputError(ValueError):
+    """An input is not what the job reads, or lacks what a strict job needs."""
+
+
 def is_archive(path: str) -> bool:
     """Whether ``path`` names a Parquet table of lines rather than text files."""
     return path.rstrip("/").endswith(".parquet")
 
 
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a Parquet table, whatever it is called."""
+    return is_archive(path) or any(map(is_archive, spark.read.text(path).inputFiles()))
+
+
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per line, blank ones too: ``file_id``, ``delivered_at`` and ``line``.
 
@@ -34,7 +45,7 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     paths = _listed(paths)
     if all(is_archive(path) for path in paths):
         return spark.read.schema(FEED_SCHEMA).parquet(*paths)
-    return _with_origin(spark.read.text(paths))
+    return _read_text(spark, paths)
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -55,24 +66,58 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
     return lines if "line_id" in lines.columns else _numbered(lines, "file_id", "line_id")
 
 
-def read_runs(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_runs(spark: SparkSession, paths: Paths, numbered: bool = True) -> DataFrame:
     """The saved output of earlier runs: ``run_id``, ``line_no`` (from 1) and ``line``.
 
     An archive, or a folder of ``run_id=<number>`` folders as the jobs write it, names its own
     runs. Any other file or folder is one run, numbered by its place in ``paths``; its lines are
     counted through its part files in name order.
+
+    Numbering takes a copy of text files. Unless ``numbered``, their ``line_no`` is therefore a
+    struct that only sorts like the numbers; :func:`numbered_where` numbers a few such lines.
     """
-    runs = [_read_run(spark, path, place) for place, path in enumerate(_listed(paths))]
+    paths = _listed(paths)
+    numbered = numbered or any(map(is_archive, paths))
+    runs = [_read_run(spark, path, place, numbered) for place, path in enumerate(paths)]
     return reduce(DataFrame.unionByName, runs)
 
 
-def _read_run(spark: SparkSession, path: str, place: int) -> DataFrame:
+def numbered_where(runs: DataFrame, wanted: Column) -> DataFrame:
+    """The ``wanted`` among all lines of some runs, numbered without a copy of the others."""
+    if not isinstance(runs.schema["line_no"].dataType, StructType):
+        return runs.where(wanted)
+    row = F.when(wanted, F.struct(*runs.columns)).alias("row")
+    places = checkpoint(
+        runs.groupBy("run_id", "line_no.file_id", "line_no.split_start", row).agg(
+            F.count("*").alias("lines"), F.max("line_no.place").alias("place")
+        )
+    )
+    found = _with_numbers(places, "run_id", "line_no", F.col("lines")).where("row IS NOT NULL")
+    return found.select(*[name if name == "line_no" else f"row.{name}" for name in runs.columns])
+
+
+def _read_run(spark: SparkSession, path: str, place: int, numbered: bool) -> DataFrame:
     if is_archive(path):
         return spark.read.schema(RUN_SCHEMA).parquet(path)
-    lines = _with_origin(spark.read.text(path))
+    lines = _read_text(spark, [path])
     run_id = F.col("run_id") if "run_id" in lines.columns else F.lit(place)
-    numbered = _numbered(lines.withColumn("run_id", run_id.cast("bigint")), "run_id", "line_no")
-    return numbered.select("run_id", "line_no", "line")
+    lines = lines.withColumn("run_id", run_id.cast("bigint"))
+    if numbered:
+        return _numbered(lines, "run_id", "line_no").select("run_id", "line_no", "line")
+    order = F.struct("file_id", "split_start", F.monotonically_increasing_id().alias("place"))
+    return lines.select("run_id", order.alias("line_no"), "line")
+
+
+def _read_text(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Spark would take a table for text, and a folder that holds only folders for empty."""
+    text = spark.read.text(paths)
+    files = text.inputFiles()
+    if any(map(is_archive, files)):
+        raise UnusableInputError(f"{', '.join(paths)} holds Parquet files, not lines of text.")
+    for path in paths if not files else ():
+        if folders := list_folders(spark, path):
+            raise UnusableInputError(f"{path} holds no text, but the folder {folders[0]}.")
+    return _with_origin(text)
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -88,16 +133,24 @@ def _with_origin(text: DataFrame) -> DataFrame:
 def _numbered(lines: DataFrame, unit: str, name: str) -> DataFrame:
     """Number the lines of each ``unit`` without shuffling them.
 
-    A task reads its split of a file in order, so a line's number is its place in the split plus
-    the lines of all earlier splits. Only one row per split is sorted. The checkpoint pins the
-    splits, which a second scan could draw differently once executors have come or gone.
+    The checkpoint pins the splits, which a second scan could draw differently once executors have
+    come or gone.
     """
     placed = checkpoint(lines.withColumn("place", F.monotonically_increasing_id()))
+    return _with_numbers(placed, unit, name, F.lit(1))
+
+
+def _with_numbers(placed: DataFrame, unit: str, name: str, lines: Column) -> DataFrame:
+    """Turn ``place`` into a line number, where each row stands for some ``lines``.
+
+    A task reads its split of a file in order, so a line's number is its place in the split plus
+    the lines of all earlier splits. Only one row per split is sorted.
+    """
     split = list(dict.fromkeys([unit, "file_id", "split_start"]))
     so_far = Window.partitionBy(unit).orderBy("file_id", "split_start")
     shifts = (
         placed.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        .agg(F.sum(lines).alias("lines"), F.max("place").alias("last_place"))
         .select(*split, (F.sum("lines").over(so_far) - F.col("last_place")).alias("shift"))
     )
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from termsieve.functions import json_values as js
 from termsieve.functions.text import is_blank
 from termsieve.runtime import evaluate_once, spread
-from termsieve.sources.lines import Paths, is_archive, read_lines
-from termsieve.sources.quarantine import BLANK, accepted
+from termsieve.sources.incremental import IncrementalTable, is_incremental
+from termsieve.sources.lines import Paths, UnusableInputError, is_parquet, read_lines
+from termsieve.sources.quarantine import BLANK, accepted, is_rejected
+from termsieve.sources.review_versions import newest_versions
 
 BAD_JSON = "bad_json"
 NO_TEXT = "no_text"
@@ -36,9 +39,11 @@ def parse_reviews(lines: DataFrame, columns: Sequence[str] = tuple(REVIEW_FIELDS
     """Add ``review_text``, the other wanted ``columns`` and a ``reason`` to each line.
 
     A line is usable if it is exactly one object in standard JSON with a string ``reviewText``.
-    Any other field that is missing or of the wrong type is null and spoils nothing else. The
-    declared schema holds only the wanted fields, so the rest of a line is checked but not kept.
+    Any other field that is missing or of the wrong type is null and spoils nothing else, and of
+    repeated keys the last counts. The declared schema holds only the wanted fields, so the rest of
+    a line is checked but not kept.
     """
+    js.let_last_key_win(lines.sparkSession)
     wanted = {name: REVIEW_FIELDS[name] for name in (*columns, "review_text")}
     strings = ", ".join(f"{field} string" for field, kind in wanted.values() if kind == "string")
     records = _with_record(spread(lines), dict(wanted.values()))
@@ -63,13 +68,36 @@ def read_reviews(
     return accepted(parse_reviews(read_lines(spark, paths), columns), strict).select(*columns)
 
 
-def open_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of reviews as it is, or else the usable reviews among JSON lines."""
-    if is_archive(path):
+def open_reviews(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """At least ``category`` and ``review_text`` of the reviews in a table or in JSON Lines.
+
+    The table may be plain Parquet, or the folder of versions that loading or upserting keeps. Bad
+    lines fail the job if ``strict``; otherwise they are counted, reported and skipped. Input that
+    is not empty but holds no review is an error.
+    """
+    if is_incremental(spark, path):
+        table = IncrementalTable(spark, path).read()
+        table = newest_versions(table) if "was_stored" in table.columns else table
+    elif is_parquet(spark, path):
         table = spark.read.parquet(path)
-        if "review_text" in table.columns:
-            return table
-    return read_reviews(spark, path, ["category", "review_text"], strict=False)
+    else:
+        table = read_lines(spark, path)
+    if "review_text" in table.columns:
+        return table
+    if "line" not in table.columns:
+        raise UnusableInputError(f"{path} is a table with neither review_text nor line.")
+    parsed = parse_reviews(table, ["category"])
+    if not strict:
+        _report_skipped_lines(parsed, path)
+    return accepted(parsed, strict).select("category", "review_text")
+
+
+def _report_skipped_lines(parsed: DataFrame, path: str) -> None:
+    usable, skipped = parsed.agg(F.count("review_text"), F.count_if(is_rejected())).first()
+    if skipped and not usable:
+        raise UnusableInputError(f"None of the {skipped} lines in {path} is a review.")
+    if skipped:
+        warnings.warn(f"Skipping {skipped} unusable lines in {path}.", stacklevel=3)
 
 
 def _with_record(lines: DataFrame, fields: Iterable[str]) -> DataFrame:

@@ -5,19 +5,22 @@ import os
 
 import pytest
 
-from termsieve import TermRule, cli
+from termsieve import TermRule, cli, distinctive_terms
 from termsieve.jobs import maintenance, term_report
 from termsieve.jobs.archive import run_import, run_merge_counts
 from termsieve.jobs.intake import run_load_reviews, run_validation
 from termsieve.jobs.stages import run_corpus_counts, run_corpus_totals, run_format_report
-from termsieve.operators.counts import category_term_counts
+from termsieve.operators.counts import tally
 from termsieve.plans.catalog import QUERIES
+from termsieve.sources import lines as line_sources
 from termsieve.sources.incremental import IncrementalTable
 from termsieve.sources.keyed import LAYOUTS, parse_keyed
-from termsieve.sources.lines import read_runs
+from termsieve.sources.lines import UnusableInputError, read_runs
+from termsieve.sources.reviews import open_reviews
 from termsieve.sources.stages import UnfinishedStageError, load_stage
 from tests import brute_force
 from tests.examples import (
+    RANKING,
     REPORT,
     SIX_DOCUMENTS,
     read_parts,
@@ -56,10 +59,16 @@ def test_the_report_job_sets_bad_lines_aside_and_passes_its_audit(
     set_aside = rows(load_stage(spark, f"{output}/rejected_reviews"), "line", "reason", "copies")
     assert set_aside == [("{oops", "bad_json", 2), ("{}", "no_text", 1)]
 
-    assert command("audit", report, reviews, stopword_file, output) == 0
     forged = write_lines(tmp_path / "forged.txt", REPORT.replace("3.0", "3.1").splitlines()[::3])
-    assert command("audit", forged, reviews, stopword_file, output) == 1
-    assert capsys.readouterr().out == "All match\nMismatches: 6\n"
+    with pytest.warns(UserWarning, match="Skipping 3 unusable lines"):
+        assert command("audit", report, reviews, stopword_file, output) == 0
+        assert command("audit", forged, reviews, stopword_file, output) == 1
+    assert capsys.readouterr().out.splitlines()[:4] == [
+        "All match",
+        "Mismatches: 6",
+        "books #2: saved great:3.1, expected great:3.0",
+        "tools #1: saved nothing, expected drill:6.0",
+    ]
 
     with pytest.raises(Exception, match="Unusable line"):
         command("term-report", reviews, stopword_file, output, "--strict")
@@ -123,6 +132,8 @@ def test_saved_files_are_checked_without_a_corpus(spark, tmp_path):
 
 def test_an_audit_passes_over_categories_that_cannot_be_read_back(spark, tmp_path, stopword_file):
     spaced = [("books ", "spine"), ("", "blank"), ("two words", "gap"), ("éclairs", "cream")]
+    spaced += [("Tools", "saw"), ("Tools v:2", "axe"), ("Books", "page"), ("Books\nUsed", "worn")]
+    spaced += [("Used", "old"), ("a<br>b axe", "axe")]
     reviews = write_reviews(tmp_path / "reviews.json", [*SIX_DOCUMENTS, *spaced])
     command("term-report", reviews, stopword_file, tmp_path)
     assert command("audit", tmp_path / "report", reviews, stopword_file, tmp_path) == 0
@@ -196,6 +207,74 @@ def test_loading_skips_the_files_it_has_seen(spark, tmp_path):
     assert rows(load_stage(spark, f"{output}/rejected_reviews"), "reason") == [("bad_json",)]
 
 
+def test_every_line_is_loaded_set_aside_or_blank_also_when_a_file_grows(spark, tmp_path):
+    first = ['{"reviewText":"ok","category":"x","summary":{"a":1,"a":2}}', "", "{oops"]
+    later = ['{"reviewText":"too","category":{"a":1,"a":2}}', '{"reviewText":{"a":1,"a":2}}', " "]
+    for content in (first, first + later, first + later):
+        table = run_load_reviews(spark, write_lines(tmp_path / "a.json", content), str(tmp_path))
+        held = rows(table, "line_id")
+        held += rows(IncrementalTable(spark, f"{tmp_path}/quarantine").read(), "line_id")
+        assert sorted(held) == [(no,) for no, line in enumerate(content, 1) if line.strip()]
+    assert rows(table, "review_text", "category", "summary") == [("ok", "x", None), ("too", None, None)]
+    faults = run_validation(spark, f"{tmp_path}/a.json", str(tmp_path))
+    assert rows(faults, "blank", "bad_json", "no_text", "no_category", "good") == [(2, 1, 1, 1, 1)]
+
+    with pytest.raises(UnusableInputError, match="Line 3 of .* has changed"):
+        run_load_reviews(spark, write_lines(tmp_path / "a.json", [*first[:2], "{}"]), str(tmp_path))
+
+
+def test_loaded_reviews_chain_into_counts_and_a_ranking(spark, tmp_path, stopword_file):
+    out = tmp_path / "out"
+    command("load", write_reviews(tmp_path / "reviews.json"), out)
+    open_reviews(spark, f"{out}/reviews").write.partitionBy("category").parquet(f"{tmp_path}/copy")
+    for table in (out / "reviews", tmp_path / "copy"):
+        command("save-counts", table, out)
+        command("rerank", out / "saved_counts", stopword_file, out)
+        assert rows(load_stage(spark, f"{out}/ranking").drop("docs")) == RANKING
+    for unreadable in (out, out / "saved_counts", stopword_file):
+        with pytest.raises(UnusableInputError):
+            command("save-counts", unreadable, tmp_path)
+    with pytest.raises(UnusableInputError, match="Parquet"):
+        command("counts", tmp_path / "copy", tmp_path)
+
+
+def test_stopwords_are_optional(tmp_path):
+    command("term-report", write_reviews(tmp_path / "reviews.json"), tmp_path)
+    assert " the:2.4 " in (tmp_path / "report" / "report.txt").read_text()
+
+
+@pytest.mark.parametrize(
+    ("job", "content", "complaint"),
+    [
+        ("totals", ['["_cat_", "books"]\t2'], "No corpus size"),
+        ("totals", ['["_n_"]\t2', "oops"], "Unusable line"),
+        ("totals", [], "no count_lines"),
+        ("scores", ['["_n_"]\t2'], "No totals"),
+        ("top-terms", ["oops"], "Unusable line"),
+        ("format-report", [""], "no toplist_lines"),
+    ],
+)
+def test_strict_stages_fail_on_what_others_pass_over(tmp_path, job, content, complaint):
+    totals = [write_lines(tmp_path / "no.json", [])] if job == "scores" else []
+    arguments = [job, write_lines(tmp_path / "input.txt", content), *totals, tmp_path]
+    assert command(*arguments) == 0
+    with pytest.raises(Exception, match=complaint):
+        command(*arguments, "--strict")
+
+
+def test_top_terms_of_text_files_copy_only_the_rejected_lines(spark, tmp_path, monkeypatch, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4000"})
+    scores = [f'["c", "t{n}"]\t{{"chi2": {n}, "x": 1, "x": 2}}' for n in range(1000)]
+    write_lines(tmp_path / "scores" / "part-0", [*scores[:600], "oops"])
+    write_lines(tmp_path / "scores" / "part-1", [*scores[600:900], "oops", *scores[900:]])
+    copied, checkpoint = [], line_sources.checkpoint
+    monkeypatch.setattr(line_sources, "checkpoint", lambda df: copied.append(df) or checkpoint(df))
+    command("top-terms", tmp_path / "scores", tmp_path, "--k", 1)
+    assert read_parts(tmp_path / "top_lists" / "run_id=0") == '"c"\t[[999.0, "t999"]]\n'
+    assert rows(load_stage(spark, f"{tmp_path}/rejected_score_lines"), "line_no") == [(601,), (902,)]
+    assert sum(df.count() for df in copied) < 20
+
+
 @pytest.fixture
 def stored(spark, tmp_path) -> str:
     reviews = [(1, "ann", "p", "books", "first draft"), (2, "ann", "p", "books", "second draft")]
@@ -222,6 +301,8 @@ def test_upserts_can_be_repeated_and_arrive_out_of_order(spark, tmp_path, stored
         ("cy", "new", "inserted"),
     ]
     assert rows(load_stage(spark, f"{tmp_path}/out/rejected_changes"), "reason") == [("no_key",)]
+    reopened = open_reviews(spark, f"{tmp_path}/out/current_reviews")
+    assert rows(reopened, "review_text") == [("final",), ("kept",), ("new",)]
 
 
 def test_refreshed_counts_equal_a_recount_despite_stops_and_repeats(
@@ -239,9 +320,12 @@ def test_refreshed_counts_equal_a_recount_despite_stops_and_repeats(
 
     current = [("books", "final"), ("books", "new draft")]
     current += [("toys", "kept"), ("toys", "kept anonymous")]
-    recount = category_term_counts(make_corpus(current), TermRule())
+    recount = tally(make_corpus(current), TermRule())
     counts = IncrementalTable(spark, f"{tmp_path}/out/pair_counts", maintenance.sum_pair_counts)
     assert rows(counts.read()) == rows(recount)
+    ranking = maintenance.run_rerank(spark, f"{tmp_path}/out/pair_counts", "", str(tmp_path))
+    expected = distinctive_terms(make_corpus(current), "category", "text")
+    assert rows(ranking, *expected.columns) == rows(expected)
 
 
 def test_reranking_refuses_counts_that_were_not_saved_to_the_end(spark, tmp_path, stopword_file):
@@ -256,5 +340,5 @@ def test_queries_and_streams_run_from_the_command_line(spark, tmp_path, odd_dir)
     write_lines(tmp_path / "inbox" / "a.txt", ["hi hi"])
     command("stream", "word-counts", tmp_path / "inbox", tmp_path)
     assert rows(IncrementalTable(spark, f"{tmp_path}/word_counts").read()) == [("hi", 2)]
-    with pytest.raises(SystemExit, match="--stopwords"):
+    with pytest.raises(SystemExit, match="--stored"):
         command("stream", "ranking", tmp_path / "inbox", tmp_path)

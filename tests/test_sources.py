@@ -191,3 +191,12 @@ def test_an_incremental_table_applies_each_version_once_and_compacts(spark, tmp_
     assert table.next_version() == 4
     assert [rows(table.read(version)) for version in (1, None)] == [[(11,)], [(1_111,)]]
     assert not any("000000000001" in file for file in table.read().inputFiles())
+
+
+def test_an_appended_table_is_compacted_in_tiers(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), compact_after=3)
+    for version in range(1, 13):
+        table.merge(version, spark.range(version, version + 1))
+    for version in (1, 5, 7, 8, 12):
+        assert rows(table.read(version)) == [(number,) for number in range(1, version + 1)]
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
