@@ -216,7 +216,7 @@ FORMATS = (
         _alone(r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"),
         _american_phone,
     ),
-    Format("phone", _alone(r"\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}"), _other_phone),
+    Format("phone", _alone(r"\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}(?![/-]\d)"), _other_phone),
     Format("date", _alone(rf"{_YEAR}([-/]){_MONTH}\2{_DAY}", end=r"(?!\d)"), _date),
     Format("date", _alone(rf"{_MONTH}([-/]){_DAY}\2{_YEAR}"), _date),
     Format("date", _alone(rf"{_DAY}([-/.]){_MONTH}\2{_YEAR}"), _date),

@@ -30,12 +30,15 @@ _MARKER = re.compile(
 _FIRST_NAME = len(ROLES)
 _STRAY, _UNLABELLED, _NEVER_LABELLED = range(_FIRST_NAME + 3, _FIRST_NAME + 6)
 
-_GAPS, _SIZES, _ENDINGS = 3, 13, "?.!:"
+# A line is the first, follows another directly, or follows a blank one.
+GAPS = 3
+
+_SIZES, _ENDINGS = 13, "?.!:"
 _LIST_OR_CODE = re.compile(r"\s|[-*>|] |\d+[.)] |```")
 
 # The number of values of each feature: marker with the gap before it, length of the line, length
 # of the paragraph that it opens, last character, and whether it looks like a list or code.
-FEATURE_SIZES = ((_NEVER_LABELLED + 1) * _GAPS, _SIZES, _SIZES + 1, len(_ENDINGS) + 1, 2)
+FEATURE_SIZES = ((_NEVER_LABELLED + 1) * GAPS, _SIZES, _SIZES + 1, len(_ENDINGS) + 1, 2)
 
 
 class Observed(NamedTuple):
@@ -60,7 +63,7 @@ def observe(transcript: str) -> Observed:
         opens, paragraph = gap != 1 or ends[at] > 0, paragraph + len(body)
         features.append(
             (
-                markers[at] * _GAPS + gap,
+                markers[at] * GAPS + gap,
                 _size(len(body)),
                 _size(paragraph) + 1 if opens else 0,
                 _ENDINGS.find(line.rstrip()[-1]) + 1,

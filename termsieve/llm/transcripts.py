@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from termsieve.llm.arrays import offsets_of, owners, run_offsets
 from termsieve.llm.execution import for_python, text_or_empty, with_fields
-from termsieve.llm.transcript_lines import FEATURE_SIZES, ROLES, observe
+from termsieve.llm.transcript_lines import FEATURE_SIZES, GAPS, ROLES, observe
 
 _STATES = 2 * len(ROLES)
 _FEATURE_STARTS = offsets_of(FEATURE_SIZES)
@@ -24,7 +24,12 @@ _FEATURE_STARTS = offsets_of(FEATURE_SIZES)
 # Counts have a row for each state and one for the start; a column for each next state, then one
 # for each value of each feature.
 _COUNTS_SHAPE = (_STATES + 1, _STATES + _FEATURE_STARTS[-1])
-_SMOOTHING = 0.05
+
+# Prior counts of an event that may well happen, and of one that should not.
+_POSSIBLE, _UNHEARD_OF = 0.05, 1e-9
+
+# The share of lines whose length and form are taken to say nothing about their speaker.
+_ODD_LINES = 0.02
 
 _TURNS = "array<struct<role:string,text:string>>"
 _TURN = pa.struct({"role": pa.string(), "text": pa.string()})
@@ -78,18 +83,17 @@ def fit_speaker_model(annotated: DataFrame, segments_col: str = "segments") -> S
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 
     counted = for_python(annotated).select(segments_col).mapInArrow(count, "cell bigint, n bigint")
-    counts = np.full(_COUNTS_SHAPE, _SMOOTHING)
+    counts = np.zeros(_COUNTS_SHAPE)
     for cell, n in counted.groupBy("cell").sum("n").collect():
-        counts.flat[cell] += n
-    # One imagined turn of each role stands for the prior belief that role words mean what they say.
-    for role in ROLES:
-        _tally([{"role": role, "raw": f"{role}: ...\n...\n\n..."}], counts)
+        counts.flat[cell] = n
+    counts += _prior_counts(is_seen=counts.any(axis=1))
 
     state, following = np.indices((_STATES + 1, _STATES))
     can_follow = (following % 2 == 0) | (following // 2 == state // 2)
     moves = _log_shares(counts[:, :_STATES] * can_follow)
     features = np.split(counts[:_STATES, _STATES:], _FEATURE_STARTS[1:-1], axis=1)
-    return SpeakerModel(moves[-1], moves[:-1], np.hstack([*map(_log_shares, features)]))
+    forms = [each + _ODD_LINES * each.mean(axis=1, keepdims=True) for each in features[1:]]
+    return SpeakerModel(moves[-1], moves[:-1], np.hstack([*map(_log_shares, features[:1] + forms)]))
 
 
 def parse_transcripts(
@@ -120,6 +124,18 @@ def render_chat(turns: Column | str) -> Column:
     return F.array_join(F.transform(turns, render), "")
 
 
+def _prior_counts(is_seen: np.ndarray) -> np.ndarray:
+    """Until counts say otherwise, a role word opens its role, and nothing else an unseen role."""
+    prior = np.full(_COUNTS_SHAPE, _POSSIBLE)
+    markers = prior[:, _STATES : _STATES + FEATURE_SIZES[0]]
+    markers[:, : GAPS * len(ROLES)] = _UNHEARD_OF
+    for role in range(len(ROLES)):
+        if not is_seen[2 * role]:
+            markers[2 * role] = _UNHEARD_OF
+        markers[2 * role, GAPS * role : GAPS * (role + 1)] = 1
+    return prior
+
+
 def _tally(segments: list[dict], counts: np.ndarray) -> None:
     raws = [segment["raw"] or "" for segment in segments]
     seen = observe("\n".join(raws))
