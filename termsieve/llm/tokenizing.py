@@ -6,12 +6,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from termsieve.llm.arrays import offsets_of, pack, unpack
 from termsieve.llm.token_cache import ID_TYPE, TokenCache
 
-_PIECES_AT_ONCE = 4096
+_TEXTS_AT_ONCE = 16
+_WORDS_PER_TEXT = 128
 
 
 class TextEncoder:
@@ -21,18 +23,24 @@ class TextEncoder:
         self._tokenizer = tokenizer = Tokenizer.from_buffer(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
+        model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+        added = tokenizer.get_added_tokens_decoder()
         self._splits_at_spaces = (
             tokenizer.normalizer is None
+            and isinstance(model, models.BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(
-                " " in token.content or token.lstrip or token.rstrip
-                for token in tokenizer.get_added_tokens_decoder().values()
-            )
+            and not any(" " in one.content or one.lstrip or one.rstrip for one in added.values())
         )
-        self._cache = TokenCache(self._encode)
+        if self._splits_at_spaces:
+            # The library would only ever look up words that it has not seen.
+            model._resize_cache(0)
+            self._cache = TokenCache(self._encode_pieces)
+            self._token_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+            for token, number in tokenizer.get_vocab().items():
+                self._token_bytes[number] = len(token.encode() if number in added else token)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, none of them null, and the offsets of the texts among them."""
@@ -40,10 +48,20 @@ class TextEncoder:
             return self._cache.ids(*_cut_before_spaces(texts))
         return unpack(self._encode(texts), ID_TYPE)
 
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Pieces that start with a space and a letter can be strung together, which is faster."""
+        is_word = pc.match_substring_regex(pieces, r"^ \pL").to_numpy(zero_copy_only=False)
+        data, offsets = unpack(pieces.filter(is_word))
+        strung = pack(data, np.append(offsets[:-1:_WORDS_PER_TEXT], len(data)))
+        ids = unpack(self._encode(strung.view(pa.string())), ID_TYPE)[0]
+        words = pack(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+        both = pa.concat_arrays([words, self._encode(pieces.filter(~is_word))])
+        return both.take(np.where(is_word, is_word.cumsum(), len(words) + (~is_word).cumsum()) - 1)
+
     def _encode(self, texts: pa.Array) -> pa.Array:
-        parts = []
-        for start in range(0, len(texts), _PIECES_AT_ONCE):
-            some = texts[start : start + _PIECES_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+        parts = [pa.array([], pa.binary())]
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = texts[start : start + _TEXTS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             ids = [encoding.ids for encoding in encodings]
             flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
