@@ -93,14 +93,15 @@ def with_fields(df: DataFrame, fields: Column) -> DataFrame:
 
 
 def with_lookup(
-    df: DataFrame, key: Column, table: DataFrame, fields: Callable[[Column], Column]
+    df: DataFrame, key: Column, table: DataFrame, columns: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:
-    """Add ``fields(match)``, for the row of ``table`` whose column ``key`` matches, or for null.
+    """Add ``columns(match)``, for the row of ``table`` whose column ``key`` matches, or for null.
 
-    Give a settled table: Spark can then split the join where many rows share one key.
+    Give a settled table: Spark can then split the join where many rows share one key. Columns of
+    ``df`` that nothing reads afterwards are not shuffled.
     """
     own, match = spare_name(df, "key"), spare_name(df, "match")
     values = F.struct(*table.drop("key").columns)
     matches = table.select(F.col("key").alias(own), values.alias(match))
     joined = df.withColumn(own, key).join(matches, own, "left")
-    return with_fields(joined, fields(F.col(match))).drop(own, match)
+    return joined.withColumns(columns(F.col(match))).drop(own, match)

@@ -61,11 +61,11 @@ def filter_frequent_lines(
     verdicts = settle(_judge(profiles, _removals(profiles, limits), limits))
     shown = verdicts.drop("key", "removed").columns
 
-    def fields(verdict: Column) -> Column:
-        clean = _without_lines(text, verdict["removed"]).alias("clean_text")
-        return F.struct(*[verdict[name].alias(name) for name in shown], clean)
+    def columns(verdict: Column) -> dict[str, Column]:
+        clean = _without_lines(text, verdict["removed"])
+        return {**{name: verdict[name] for name in shown}, "clean_text": clean}
 
-    return with_lookup(documents, key, verdicts, fields)
+    return with_lookup(documents, key, verdicts, columns)
 
 
 def _removals(profiles: DataFrame, limits: LineLimits) -> DataFrame:

@@ -66,15 +66,15 @@ def remove_repeats(
     )
     cut = F.arrow_udf(_cut_out, "content binary, text string")
 
-    def fields(match: Column) -> Column:
+    def columns(match: Column) -> dict[str, Column]:
         rest = cut(F.when(match.isNotNull(), text.cast("binary")), match["spans"])
-        return F.struct(
-            F.coalesce(match["spans"], F.array().cast(_SPANS)).alias("removed"),
-            F.coalesce(rest["content"], text.cast("binary")).alias("kept_bytes"),
-            F.coalesce(rest["text"], text).alias("clean_text"),
-        )
+        return {
+            "removed": F.coalesce(match["spans"], F.array().cast(_SPANS)),
+            "kept_bytes": F.coalesce(rest["content"], text.cast("binary")),
+            "clean_text": F.coalesce(rest["text"], text),
+        }
 
-    return with_lookup(documents, digest(text), _covered_spans(windows, min_bytes), fields)
+    return with_lookup(documents, digest(text), _covered_spans(windows, min_bytes), columns)
 
 
 def _suspects(texts: DataFrame, window: int) -> DataFrame:
