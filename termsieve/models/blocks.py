@@ -1,0 +1,102 @@
+"""Repeated passes over a sparse matrix whose columns are terms, each with a vector of its own.
+
+The rows stay where they are, in blocks. The vectors are a table. A pass sends each block just the
+vectors of its own terms and adds up what the blocks send back, so no machine holds the vocabulary.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termsieve.runtime import cached, checkpoint, partition_by
+
+_CELLS_PER_BLOCK = 250_000
+
+
+class Block(NamedTuple):
+    """Some ``rows``, whose column ``terms`` holds places in the block's own ``terms``."""
+
+    rows: pa.RecordBatch
+    terms: pa.Array
+    vectors: np.ndarray
+
+    @property
+    def columns(self) -> np.ndarray:
+        """The place of each cell's term, row by row."""
+        return self.rows["terms"].values.to_numpy().astype(np.intp)
+
+    @property
+    def offsets(self) -> np.ndarray:
+        """Where the cells of each row begin, followed by the end of the last."""
+        return self.rows["terms"].offsets.to_numpy()
+
+
+def in_blocks(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Hold the rows whose array ``terms`` is not empty in blocks, ready for :func:`sweep`."""
+    blocks = rows.mapInArrow(_cut, "terms array<string>, rows binary")
+    numbered = checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return cached(partition_by(numbered, "block"))
+
+
+def sweep(
+    blocks: DataFrame,
+    vectors: DataFrame,
+    work: Callable[[Block], tuple[pa.Array, np.ndarray]],
+    width: int,
+) -> DataFrame:
+    """One pass. ``work`` gives terms and a row of ``width`` numbers for each; these are summed."""
+
+    def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for terms, rows, found in (row for batch in batches for row in zip(*batch.columns)):
+            places, values = found.values.flatten()
+            given = as_matrix(values)[np.argsort(places.to_numpy())]
+            cells = pa.ipc.open_stream(rows.as_buffer()).read_next_batch()
+            names, results = work(Block(cells, terms.values, given))
+            yield pa.record_batch({"term": names, "vector": as_vectors(results)})
+
+    wanted = blocks.select("block", F.posexplode("terms").alias("place", "term"))
+    found = (
+        partition_by(wanted.join(vectors.hint("shuffle_hash"), "term").drop("term"), "block")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("place", "vector")).alias("found"))
+    )
+    inputs = blocks.join(found.hint("merge"), "block").select("terms", "rows", "found")
+    sums = ", ".join(f"float(sum(vector[{place}]))" for place in range(width))
+    results = inputs.mapInArrow(each_block, "term string, vector array<float>")
+    return checkpoint(results.groupBy("term").agg(F.expr(f"array({sums}) AS vector")))
+
+
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """A non-empty column of equally long vectors as the rows of a matrix."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def as_vectors(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of single-precision vectors."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32).ravel())
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        batch = batch.filter(batch["terms"].value_lengths().to_numpy() > 0)
+        blocks = batch["terms"].offsets.to_numpy()[:-1] // _CELLS_PER_BLOCK
+        _, starts, lengths = np.unique(blocks, return_index=True, return_counts=True)
+        yield from map(_block_row, map(batch.slice, starts, lengths))
+
+
+def _block_row(rows: pa.RecordBatch) -> pa.RecordBatch:
+    encoded, offsets = rows["terms"].flatten().dictionary_encode(), rows["terms"].offsets.to_numpy()
+    places = pa.ListArray.from_arrays(offsets - offsets[0], encoded.indices)
+    rows, sink = rows.drop_columns("terms").append_column("terms", places), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_batch(rows)
+    terms = pa.ListArray.from_arrays([0, len(encoded.dictionary)], encoded.dictionary)
+    return pa.record_batch({"terms": terms, "rows": [sink.getvalue().to_pybytes()]})

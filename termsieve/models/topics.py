@@ -1,23 +1,23 @@
-"""Topics by latent Dirichlet allocation."""
+"""Topics by probabilistic latent semantic analysis over a background (Zhai et al., 2004)."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termsieve.models.blocks import Block, in_blocks, sweep
 from termsieve.operators.counts import category_term_counts
 from termsieve.operators.ordering import top_per_group
-from termsieve.operators.terms import TermRule, dictionary_terms
-from termsieve.operators.word_lists import WordList
-from termsieve.runtime import broadcast_if_small, checkpoint
+from termsieve.operators.terms import TermRule, term_sequences
+from termsieve.runtime import checkpoint
 
-_SMALLEST_BATCH = 1_000
+_SMOOTHING = 0.01
+_STEPS_PER_DOCUMENT = 6
 
 
 @dataclass(frozen=True)
@@ -33,54 +33,61 @@ def learn_topics(
     rule: TermRule,
     topics: int = 20,
     leading_terms: int = 10,
-    vocabulary_size: int = 4_096,
-    updates: int = 16,
+    passes: int = 20,
+    background: float = 0.8,
     seed: int = 0,
 ) -> Topics:
-    """Learn topics over the most widely used terms, and each category's mix of them.
+    """Learn topics from every term of every document, and each category's mix of them.
 
-    Online variational Bayes (Hoffman, Blei and Bach, 2010) works through the corpus in ``updates``
-    mini-batches, and through a small corpus several times. The model holds ``topics *
-    vocabulary_size`` numbers, however large the corpus. A term's weight is its probability in the
-    topic. A category's mix divides each use of a term among the topics as the model divides the
-    term, and adds up to 1.
+    A document draws the share ``background`` of its distinct terms as the whole corpus does, which
+    keeps words that are common everywhere out of the topics, and the rest from its own mix of
+    topics. Each of the ``passes`` of expectation-maximisation reads all documents, and the model
+    stays a table with a row for each term. Categories play no part in the fit.
+
+    A term's weight is its probability in the topic. A category's mix divides each use of a term
+    among the topics as the model divides the term, and adds up to 1.
     """
     pairs = checkpoint(category_term_counts(corpus, rule))
     frequencies = pairs.groupBy("term").agg(F.sum("a").alias("nt"))
-    common = frequencies.orderBy(F.desc("nt"), "term").take(vocabulary_size)
-    vocabulary = [row.term for row in common]
-
-    uses = _fit(corpus, rule, vocabulary, topics, updates, seed)
-    term, topic = np.indices(uses.shape, np.int32).reshape(2, -1)
-    model = corpus.sparkSession.createDataFrame(
-        pa.table(
-            {
-                "topic": topic,
-                "term": pa.array(vocabulary, pa.string()).take(term),
-                "weight": (uses / uses.sum(axis=0)).ravel(),
-                "share": (uses / uses.sum(axis=1, keepdims=True)).ravel(),
-            }
-        )
-    )
+    # A term's vector holds its expected uses in each topic, and last all of its uses.
+    noise = [f"nt * exp(1.5 * xxhash64(term, {seed}, {n}) / {2.0**63})" for n in range(topics)]
+    uses = frequencies.selectExpr("term", f"array({', '.join(noise)}, nt)::array<float> AS vector")
+    sequences = term_sequences(corpus.select("text"), rule)
+    with in_blocks(sequences.select(F.array_distinct("terms").alias("terms"))) as documents:
+        for _ in range(passes):
+            work = partial(_expected_uses, totals=_totals(uses, topics), background=background)
+            uses = sweep(documents, uses, work, topics + 1)
+
+    count = F.col("uses") + _SMOOTHING
+    by_topic = f"posexplode(slice(vector, 1, {topics})) AS (topic, uses)"
+    weight = count / F.get(F.lit(_totals(uses, topics)), "topic")
+    model = uses.selectExpr("*", f"vector[{topics}] AS nt", by_topic).withColumn("weight", weight)
     leaders = top_per_group(model, ["topic"], [F.desc("weight"), "term"], leading_terms)
     mixes = (
-        pairs.join(broadcast_if_small(model), "term")
+        pairs.join(model, "term")
         .groupBy("topic", "category")
-        .agg(F.expr("sum(a * share) AS uses"))
+        .agg(F.sum(F.col("a") * count / F.col("nt")).alias("uses"))
         .selectExpr("topic", "category", "uses / sum(uses) OVER (PARTITION BY category) AS weight")
     )
     return Topics(leaders.select("topic", "rank", "term", "weight"), mixes)
 
 
-def _fit(
-    corpus: DataFrame, rule: TermRule, vocabulary: list[str], topics: int, updates: int, seed: int
-) -> np.ndarray:
-    """How often each term, by row, is expected to be drawn from each topic, by column."""
-    if not vocabulary:
-        return np.empty((0, topics))
-    held = dictionary_terms(corpus.select("text"), rule, WordList(vocabulary))
-    documents = checkpoint(held).where("size(terms) > 0")
-    batch_share = min(max(1 / updates, _SMALLEST_BATCH / documents.count()), 1.0)
-    lda = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    return lda.fit(encoder.transform(documents)).topicsMatrix().toArray()
+def _totals(uses: DataFrame, topics: int) -> np.ndarray:
+    sums = (f"zeroifnull(sum(vector[{place}] + {_SMOOTHING}D))" for place in range(topics + 1))
+    return np.array(uses.selectExpr(*sums).first())
+
+
+def _expected_uses(
+    block: Block, totals: np.ndarray, background: float
+) -> tuple[pa.Array, np.ndarray]:
+    """Fit each document's mix of topics, then divide each of its terms among them."""
+    columns, offsets = block.columns, block.offsets
+    chances = ((block.vectors + _SMOOTHING) / totals).astype(np.float32).T.take(columns, axis=1)
+    in_topics, in_background = chances[:-1], chances[-1] * (background / (1 - background))
+    drawn = np.ones((len(in_topics), len(offsets) - 1), np.float32)
+    for _ in range(_STEPS_PER_DOCUMENT):
+        shares = np.repeat(drawn / drawn.sum(axis=0) + 1e-9, np.diff(offsets), axis=1)
+        shares *= in_topics
+        shares /= shares.sum(axis=0) + in_background
+        drawn = np.add.reduceat(shares, offsets[:-1], axis=1)
+    return block.terms, np.stack([np.bincount(columns, each) for each in (*shares, None)], axis=1)

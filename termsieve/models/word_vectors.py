@@ -1,62 +1,56 @@
 """Word vectors from co-occurrence counts, and nearest terms.
 
-A term is described by its positive pointwise mutual information with the words near it, reduced
-by a singular value decomposition (Levy, Goldberg and Dagan, 2015). Unlike a neural model, this
-needs only counts and joins, and no machine ever holds the whole vocabulary.
+A term is described by its positive pointwise mutual information with the words near it (Levy,
+Goldberg and Dagan, 2015). These rows are reduced by a random projection and a few power iterations
+(Halko, Martinsson and Tropp, 2011). Every term and every context takes part, and no machine ever
+holds the whole vocabulary.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.operators.gram import collect_symmetric, gram
-from termsieve.operators.ordering import top_overall, top_per_group
+from termsieve.models.blocks import Block, as_matrix, as_vectors, in_blocks, sweep
+from termsieve.operators.ordering import top_per_group
 from termsieve.operators.terms import TermRule, term_sequences
-from termsieve.runtime import BROADCAST_LIMIT_BYTES, checkpoint, lookup_table
+from termsieve.runtime import BROADCAST_LIMIT_BYTES, checkpoint, lookup_table, partition_by
 
 _CONTEXT_SMOOTHING = 0.75
+_CONTEXTS_PER_ROW = 10_000
 _SIMILARITIES_AT_ONCE = 8_000_000
 
+# Mutual information overrates rare events. It counts half for a term with this many neighbours,
+# and half for a pair seen once (after Pantel and Lin, 2002).
+_HALF_TRUSTED_SUPPORT = 20
+
 
 def learn_word_vectors(
-    corpus: DataFrame,
-    rule: TermRule,
-    dimensions: int = 48,
-    window: int = 2,
-    contexts: int = 1_024,
-    min_support: int = 20,
+    corpus: DataFrame, rule: TermRule, dimensions: int = 48, window: int = 2, passes: int = 4
 ) -> DataFrame:
-    """A ``vector`` of length 1 for each ``term`` seen beside at least ``min_support`` contexts.
+    """A ``vector`` of length 1 for each ``term`` with another term at most ``window`` away."""
+    counts = checkpoint(_neighbour_counts(corpus, rule, window))
+    supports = lookup_table(counts.groupBy("term").agg(F.sum("count").alias("support")))
+    noise = ", ".join(f"float(xxhash64(term, {n}) / {2.0**63})" for n in range(dimensions))
+    vectors = supports.selectExpr("term", f"array({noise}) AS vector")
+    axes, scales = np.eye(dimensions), np.ones(dimensions)
+    with in_blocks(_context_rows(counts, supports)) as rows:
+        for _ in range(passes):
+            vectors = sweep(rows, vectors, partial(_multiply, basis=axes * scales), dimensions)
+            axes, scales = _principal_axes(vectors, dimensions)
 
-    The contexts are the most frequent terms, counted up to ``window`` terms away.
-    """
-    weights = _context_weights(corpus, rule, window, contexts)
-    entries = checkpoint(weights.where(F.col("support") >= min_support).drop("support"))
-    values, axes = np.linalg.eigh(collect_symmetric(gram(entries, ["term"]), contexts))
-    kept = [i for i in np.argsort(-values)[:dimensions] if values[i] > 1e-9]
-    basis = axes[:, kept] / values[kept] ** 0.25
-
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = batch["cells"].flatten()
-            rows = np.zeros((len(batch), contexts), np.float32)
-            owners = batch["cells"].value_parent_indices().to_numpy()
-            rows[owners, cells.field("feature").to_numpy()] = cells.field("weight").to_numpy()
-            vectors = rows @ basis
-            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(kept)
-            column = pa.ListArray.from_arrays(offsets, vectors.ravel())
-            yield batch.drop_columns("cells").append_column("vector", column)
-
-    terms = entries.groupBy("term").agg(F.expr("collect_list(struct(feature, weight)) AS cells"))
-    return terms.mapInArrow(project, "term string, vector array<double>")
+    @F.arrow_udf("array<float>")
+    def unit_vectors(column: pa.Array) -> pa.Array:
+        points = as_matrix(column) @ (axes * np.sqrt(scales))
+        return as_vectors(points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-99))
+
+    return vectors.withColumn("vector", unit_vectors("vector"))
 
 
 def nearest_terms(
@@ -65,15 +59,14 @@ def nearest_terms(
     """For each query ``term``, exactly the ``k`` most similar other terms, as ``neighbour``.
 
     Both inputs are stored tables of unit vectors. The queries are measured and broadcast in as
-    many blocks as it takes; each task multiplies a block with its own candidates and passes on
-    only its ``k`` best per query.
+    many blocks as it takes, one at a time; each task multiplies a block with its own candidates
+    and passes on only its ``k`` best per query.
     """
     size = queries.agg(F.sum(F.octet_length("term") + 8 * F.size("vector"))).first()[0]
     blocks = math.ceil((size or 1) / block_bytes)
     block_of = F.pmod(F.xxhash64("term"), F.lit(blocks))
     found = [_search(queries.where(block_of == block), candidates, k) for block in range(blocks)]
-    others = reduce(DataFrame.unionByName, found).where("term <> neighbour")
-    return top_per_group(others, ["term"], [F.desc("similarity"), "neighbour"], k)
+    return reduce(DataFrame.unionByName, found)
 
 
 def widen_selection(
@@ -100,31 +93,68 @@ def widen_selection(
     )
 
 
-def _context_weights(corpus: DataFrame, rule: TermRule, window: int, contexts: int) -> DataFrame:
-    """The positive mutual information, as ``weight``, of each term and context ``feature``."""
-    sequences = checkpoint(term_sequences(corpus.select("text"), rule))
-    uses = sequences.select(F.explode("terms").alias("context")).groupBy("context").count()
-    common = top_overall(uses, [F.desc("count"), "context"], contexts)
-    smoothed = f"pow(count, {_CONTEXT_SMOOTHING})"
-    features = lookup_table(
-        common.selectExpr(
-            "context", "rank - 1 AS feature", f"{smoothed} / sum({smoothed}) OVER () AS chance"
-        )
-    )
-    counts = (
-        sequences.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(window))))
+def _neighbour_counts(corpus: DataFrame, rule: TermRule, window: int) -> DataFrame:
+    return (
+        term_sequences(corpus.select("text"), rule)
+        .withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(window))))
         .selectExpr("inline(arrays_zip(terms, slice(terms, distance + 1, size(terms)))) AS (x, y)")
         .where("x <> y")
-        .selectExpr("stack(2, x, y, y, x) AS (term, context)")
-        .join(features, "context")
-        .groupBy("term", "feature", "chance")
+        .groupBy(F.least("x", "y").alias("one"), F.greatest("x", "y").alias("two"))
         .count()
+        .selectExpr("stack(2, one, two, two, one) AS (term, context)", "count")
     )
-    return (
-        counts.selectExpr("*", "sum(count) OVER (PARTITION BY term) AS support")
-        .selectExpr("term", "support", "feature", "ln(count / support / chance) AS weight")
+
+
+def _context_rows(counts: DataFrame, supports: DataFrame) -> DataFrame:
+    """Each ``term`` with its contexts, as ``terms``, and their ``weights``; a long row in parts."""
+    smoothed = F.pow("support", _CONTEXT_SMOOTHING)
+    contexts = supports.select(
+        F.col("term").alias("context"),
+        F.col("support").alias("context_support"),
+        (smoothed / supports.agg(F.sum(smoothed)).scalar()).alias("chance"),
+    )
+    count, least = F.col("count"), F.least("support", "context_support")
+    trust = count / (count + 1) * least / (least + _HALF_TRUSTED_SUPPORT)
+    weight = trust * F.log(count / F.col("support") / F.col("chance"))
+    part = F.pmod(F.xxhash64("context"), F.ceil(F.col("support") / _CONTEXTS_PER_ROW))
+    cells = (
+        counts.join(supports, "term")
+        .join(contexts, "context")
+        .select("term", part.alias("part"), "context", weight.cast("float").alias("weight"))
         .where("weight > 0")
     )
+    return (
+        partition_by(cells, "term", "part")
+        .groupBy("term", "part")
+        .agg(F.collect_list(F.struct("context", "weight")).alias("cells"))
+        .selectExpr("term", "cells.context AS terms", "cells.weight AS weights")
+    )
+
+
+def _multiply(block: Block, basis: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Give each term the weighted sum of its contexts' vectors, written in ``basis``."""
+    columns, starts = block.columns, block.offsets[:-1]
+    weights = block.rows["weights"].values.to_numpy()
+    sums = [np.add.reduceat(axis[columns] * weights, starts) for axis in basis.T @ block.vectors.T]
+    return block.rows["term"], np.stack(sums, axis=1)
+
+
+def _principal_axes(vectors: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The axes of all vectors, and the scales that give each the same spread.
+
+    Only the ``width`` by ``width`` matrix of products is collected.
+    """
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        points = (as_matrix(batch["vector"]).astype(np.float64) for batch in batches)
+        total = sum((each.T @ each for each in points), np.zeros((width, width)))
+        yield pa.record_batch({"cell": np.arange(width**2), "product": total.ravel()})
+
+    cells = vectors.select("vector").mapInArrow(products, "cell bigint, product double")
+    cell, product = cells.groupBy("cell").sum("product").toArrow().columns
+    matrix = np.bincount(cell.to_numpy(), product.to_numpy(), width**2).reshape(width, width)
+    squares, axes = np.linalg.eigh(matrix)
+    return axes, np.maximum(squares, 1e-9 * squares.max() or 1) ** -0.5
 
 
 def _search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -134,21 +164,26 @@ def _search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         terms, vectors = (column.combine_chunks() for column in block.value.columns)
         for unsorted in batches:
             batch = unsorted.sort_by("term")
-            options = _matrix(batch["vector"])
+            options = as_matrix(batch["vector"])
             step = max(_SIMILARITIES_AT_ONCE // len(options), 1)
             for start in range(0, len(terms), step):
-                similarity = _matrix(vectors.slice(start, step)) @ options.T
+                similarity = as_matrix(vectors.slice(start, step)) @ options.T
                 query, option = _largest_per_row(similarity, k + 1)
                 yield pa.record_batch(
                     {
                         "term": terms.take(query + start),
                         "neighbour": batch["term"].take(option),
-                        "similarity": similarity[query, option],
+                        "similarity": similarity[query, option].astype(np.float64),
                     }
                 )
 
     schema = "term string, neighbour string, similarity double"
-    return candidates.select("term", "vector").mapInArrow(best_per_query, schema)
+    found = candidates.select("term", "vector").mapInArrow(best_per_query, schema)
+    order = [F.desc("similarity"), "neighbour"]
+    try:
+        return checkpoint(top_per_group(found.where("term <> neighbour"), ["term"], order, k))
+    finally:
+        block.destroy()
 
 
 def _largest_per_row(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +193,3 @@ def _largest_per_row(values: np.ndarray, count: int) -> tuple[np.ndarray, np.nda
     above, tied = values > floor, values == floor
     room = count - above.sum(axis=1, keepdims=True)
     return np.nonzero(above | (tied & (tied.cumsum(axis=1) <= room)))
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
