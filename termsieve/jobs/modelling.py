@@ -14,7 +14,6 @@ from termsieve.models.clusters import (
 from termsieve.operators.dictionary import feature_vectors, numbered_dictionary
 from termsieve.operators.selection import LIST_LENGTH, select_terms
 from termsieve.operators.terms import TermRule
-from termsieve.runtime import broadcast_if_small
 from termsieve.sources.files import child
 from termsieve.sources.stages import materialize
 
@@ -24,7 +23,7 @@ def run_feature_vectors(
 ) -> DataFrame:
     """Write the numbered ``dictionary`` and the documents' tf-idf ``vectors`` over it."""
     numbered = numbered_dictionary(select_terms(corpus, rule, k))
-    dictionary = broadcast_if_small(materialize(numbered, child(output, "dictionary")))
+    dictionary = materialize(numbered, child(output, "dictionary"))
     return materialize(feature_vectors(corpus, dictionary, rule), child(output, "vectors"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
@@ -12,7 +14,10 @@ from termsieve.operators.report import ranked_lists
 from termsieve.operators.scoring import label_sizes, margins, score
 from termsieve.operators.selection import top_terms
 from termsieve.operators.terms import TermRule
-from termsieve.runtime import checkpoint, join_totals, lookup_table
+from termsieve.runtime import checkpoint, join_totals, lookup_table, partition_by
+
+_FIRST_ITERATIONS = 25
+_ROUNDING = 1e-12
 
 
 def cluster_documents(
@@ -20,24 +25,30 @@ def cluster_documents(
     dictionary: DataFrame,
     rule: TermRule,
     clusters: int,
-    iterations: int = 25,
+    settled_share: float = 0.95,
     seed: int = 0,
 ) -> DataFrame:
     """Replace ``text`` with its dictionary ``terms`` and a ``cluster`` found by k-means.
 
     A document's vector has equal weights on its terms and length 1. Documents without a
-    dictionary term are left out.
+    dictionary term are left out. The iterations go on until, for at least ``settled_share`` of the
+    documents, no other cluster's mean is nearer than their own.
     """
     vectorizer = Vectorizer(dictionary, rule)
-    documents = checkpoint(vectorizer.terms(corpus)).where("size(terms) > 0")
-    if documents.isEmpty():
-        return documents.withColumn("cluster", F.lit(0))
+    # The first centres are drawn by position, so the rows get one that depends only on their id.
+    held = partition_by(vectorizer.terms(corpus).where("size(terms) > 0"), "doc_id")
     normalizer = Normalizer(inputCol="features", outputCol="unit")
-    vectors = normalizer.transform(vectorizer.encode(documents))
-    k_means = KMeans(
-        k=clusters, maxIter=iterations, seed=seed, featuresCol="unit", predictionCol="cluster"
-    )
-    return checkpoint(k_means.fit(vectors).transform(vectors).drop("features", "unit"))
+    vectors = normalizer.transform(vectorizer.encode(held.sortWithinPartitions("doc_id")))
+    vectors = checkpoint(vectors.drop("features"))
+    if vectors.isEmpty():
+        return vectors.drop("unit").withColumn("cluster", F.lit(0))
+    k_means = KMeans(k=clusters, tol=0.0, seed=seed, featuresCol="unit", predictionCol="cluster")
+    for attempt in count():
+        model = k_means.setMaxIter(_FIRST_ITERATIONS * 4**attempt).fit(vectors)
+        clustered = checkpoint(model.transform(vectors).drop("unit"))
+        placed = with_distances(clustered, cluster_term_counts(clustered))
+        if placed.agg(F.avg(F.col("is_settled").cast("int"))).first()[0] >= settled_share:
+            return clustered
 
 
 def cluster_term_counts(clustered: DataFrame) -> DataFrame:
@@ -51,17 +62,28 @@ def cluster_term_counts(clustered: DataFrame) -> DataFrame:
 
 
 def with_distances(clustered: DataFrame, term_counts: DataFrame) -> DataFrame:
-    """Replace ``terms`` with each document's Euclidean ``distance`` to its cluster's mean."""
+    """Replace ``terms`` with each document's Euclidean ``distance`` to its cluster's mean.
+
+    It ``is_settled`` if no other cluster's mean is nearer.
+    """
     carried = [name for name in clustered.columns if name != "terms"]
-    lengths = term_counts.groupBy("cluster").agg(F.sum(F.pow("mean", 2)).alias("mean_squared"))
-    products = (
+    lengths = dict(term_counts.groupBy("cluster").agg(F.sum(F.pow("mean", 2))).collect()) or {0: 0}
+    by_cluster = [F.sum(F.expr(f"if(cluster = {n}, mean, 0)")) for n in lengths]
+    means = lookup_table(term_counts.groupBy("term").agg(F.array(*by_cluster).alias("means")))
+    squares = ", ".join(
+        f"{cluster}, 1 - 2 * sum(means[{place}]) / sqrt(count(*)) + {length!r}D"
+        for place, (cluster, length) in enumerate(lengths.items())
+    )
+    return (
         clustered.select(*carried, F.explode("terms").alias("term"))
-        .join(term_counts, ["cluster", "term"])
+        .join(means, "term")
         .groupBy(*carried)
-        .agg((F.sum("mean") / F.sqrt(F.count("*"))).alias("product"))
-    )
-    return products.join(lengths, "cluster").selectExpr(
-        *carried, "sqrt(greatest(1 - 2 * product + mean_squared, 0)) AS distance"
+        .agg(F.expr(f"map({squares}) AS squares"))
+        .selectExpr(
+            *carried,
+            "sqrt(greatest(squares[cluster], 0)) AS distance",
+            f"squares[cluster] <= array_min(map_values(squares)) + {_ROUNDING} AS is_settled",
+        )
     )
 
 

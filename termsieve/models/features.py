@@ -1,47 +1,43 @@
-"""Documents as MLlib vectors over a dictionary."""
+"""Documents as exact MLlib vectors over a dictionary of any size."""
 
 from __future__ import annotations
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from termsieve.operators.terms import TermRule, dictionary_terms
-from termsieve.operators.word_lists import INLINE_WORDS, WordList
-
-_HASHED_FEATURES = 2**16
+from termsieve.operators.term_table import TermTable
+from termsieve.operators.terms import TermRule
+from termsieve.operators.word_lists import INLINE_WORDS
 
 
 class Vectorizer:
-    """Turns text into a vector with one feature per ``term`` of a dictionary.
-
-    A dictionary too long to inline is hashed into a fixed number of features instead, which
-    bounds the size of every model trained on the vectors.
-    """
+    """Turns text into a vector with one feature per ``term`` of a dictionary, in term order."""
 
     def __init__(
         self, dictionary: DataFrame, rule: TermRule, inline_limit: int = INLINE_WORDS
     ) -> None:
-        self._rule = rule
-        self._dictionary = WordList(dictionary, inline_limit)
-        self._encoder = _encoder(self._dictionary)
+        self._dictionary = TermTable(dictionary.select("term").distinct(), rule, inline_limit)
 
-    def terms(self, corpus: DataFrame, repeats: bool = False) -> DataFrame:
-        """Replace ``text`` with the dictionary ``terms`` in it."""
-        return dictionary_terms(corpus, self._rule, self._dictionary, repeats)
+    def terms(self, corpus: DataFrame) -> DataFrame:
+        """Replace ``text`` with the distinct dictionary ``terms`` in it and their ``places``."""
+        columns = {"terms": F.col("entries.term"), "places": F.col("entries.feature")}
+        return self._dictionary.look_up(corpus).withColumns(columns).drop("entries")
 
     def encode(self, documents: DataFrame) -> DataFrame:
-        """Add ``features``, which counts each of the ``terms``."""
-        return self._encoder.transform(documents)
+        """Replace ``places`` with ``features``, which is 1 at each of them."""
+        # JSON is the only way that Spark SQL offers from plain columns to a sparse vector.
+        sparse = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(max(self._dictionary.size, 1)).alias("size"),
+            F.col("places").alias("indices"),
+            F.array_repeat(F.lit(1), F.size("places")).alias("values"),
+        )
+        schema = StructType().add("vector", VectorUDT())
+        vector = F.from_json(F.to_json(F.create_map(F.lit("vector"), sparse)), schema)["vector"]
+        return documents.withColumn("features", vector).drop("places")
 
     def vectors(self, corpus: DataFrame) -> DataFrame:
         """Replace ``text`` with ``features``: 1 for each dictionary term that it holds."""
         return self.encode(self.terms(corpus)).drop("terms")
-
-
-def _encoder(dictionary: WordList) -> Transformer:
-    columns = {"inputCol": "terms", "outputCol": "features"}
-    if dictionary.words is None:
-        return HashingTF(numFeatures=_HASHED_FEATURES, **columns)
-    # MLlib needs at least one feature; the empty word matches nothing.
-    return CountVectorizerModel.from_vocabulary(sorted(dictionary.words) or [""], **columns)

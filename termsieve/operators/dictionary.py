@@ -8,13 +8,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.operators.counts import category_counts
 from termsieve.operators.ordering import top_per_group, with_position
+from termsieve.operators.term_table import TermTable
 from termsieve.operators.terms import TermRule, explode_terms
-from termsieve.runtime import checkpoint, fits_broadcast, partition_by, spread
+from termsieve.runtime import checkpoint, evaluate_once, fits_broadcast, lookup_table, spread
+
+
+def selector_table(selection: DataFrame, rule: TermRule) -> TermTable:
+    """For each selected term, the categories that select it, as ``selectors``."""
+    selectors = F.collect_list("category").alias("selectors")
+    return TermTable(selection.groupBy("term").agg(selectors), rule)
 
 
 def dictionary_coverage(corpus: DataFrame, selection: DataFrame, rule: TermRule) -> DataFrame:
@@ -23,13 +30,11 @@ def dictionary_coverage(corpus: DataFrame, selection: DataFrame, rule: TermRule)
     ``own_docs`` are the category's documents with one of its terms, ``dictionary_docs`` those with
     any category's term, and ``foreign_docs`` the other documents with one of its terms.
     """
-    selectors = selection.select("term", F.col("category").alias("selector"))
+    selectors = F.array_distinct(F.flatten("entries.selectors"))
     reached = (
-        explode_terms(corpus, rule)
-        .join(selectors, "term")
-        .groupBy("doc_id", "category")
-        .agg(F.collect_set("selector").alias("selectors"))
-        .select("category", F.posexplode("selectors").alias("index", "selector"))
+        selector_table(selection, rule)
+        .look_up(corpus.select("category", "text"))
+        .select("category", F.posexplode(selectors).alias("index", "selector"))
         .groupBy("category", "selector")
         .agg(F.count("*").alias("docs"), F.count_if(F.col("index") == 0).alias("once"))
     )
@@ -64,35 +69,37 @@ def numbered_dictionary(selection: DataFrame) -> DataFrame:
 
 
 def feature_vectors(corpus: DataFrame, dictionary: DataFrame, rule: TermRule) -> DataFrame:
-    """Each document's tf-idf vector of length 1, as one row per non-zero ``feature``."""
-    counts = (
-        explode_terms(corpus.select("doc_id", "text"), rule, repeats=True)
-        .join(dictionary.select("term", "feature"), "term")
-        .repartition("doc_id")
-        .groupBy("doc_id", "feature")
-        .agg(F.count("*").alias("occurrences"))
-        .join(dictionary, "feature")
-    )
-    raw = F.col("occurrences") * F.col("idf")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("doc_id")))
-    return counts.select("doc_id", "feature", "term", "occurrences", (raw / length).alias("weight"))
+    """Each document's tf-idf vector of length 1, as one row per non-zero ``feature``.
+
+    Terms are counted and scaled inside the document's row, and only then spread over rows.
+    """
 
+    def raw(entry: Column) -> Column:
+        return entry["occurrences"] * entry["idf"]
 
-def suggest_categories(corpus: DataFrame, selection: DataFrame, rule: TermRule) -> DataFrame:
+    found = TermTable(dictionary, rule).look_up(corpus.select("doc_id", "text"))
+    squares = F.aggregate("entries", F.lit(0.0), lambda total, each: total + raw(each) * raw(each))
+    cells = evaluate_once(found, length=F.sqrt(squares)).withColumn("entry", F.explode("entries"))
+    weight = (raw(F.col("entry")) / F.col("length")).alias("weight")
+    return cells.select("doc_id", "entry.feature", "entry.term", "entry.occurrences", weight)
+
+
+def suggest_categories(corpus: DataFrame, selectors: TermTable) -> DataFrame:
     """For each document, the category that selects most of its terms, and how many it ``hits``.
 
-    The columns beside ``text`` must identify a document. The first category by name wins a tie,
-    and a document without a selected term gets no suggestion.
+    ``selectors`` is a :func:`selector_table`. The first category by name wins a tie, and a
+    document without a selected term gets no suggestion.
     """
-    key = [name for name in corpus.columns if name != "text"]
-    selectors = selection.select("term", F.col("category").alias("suggested"))
-    matches = explode_terms(corpus, rule, mark_documents=True).join(selectors, "term", "left")
-    votes = (
-        partition_by(matches.where("term IS NULL OR suggested IS NOT NULL"), *key)
-        .groupBy(*key, "suggested")
-        .agg(F.count("suggested").alias("hits"))
-    )
-    return top_per_group(votes, key, [F.desc("hits"), "suggested"], 1).drop("rank")
+
+    def standing(category: Column) -> Column:
+        others = F.size(F.array_remove("votes", category))
+        return F.struct(others.alias("others"), category.alias("suggested"))
+
+    voted = evaluate_once(selectors.look_up(corpus), votes=F.flatten("entries.selectors"))
+    standings = F.transform(F.array_distinct("votes"), standing)
+    ranked = evaluate_once(voted, best=F.array_min(standings))
+    hits = F.zeroifnull(F.size("votes") - F.col("best.others")).cast("bigint")
+    return ranked.select(*corpus.drop("text").columns, "best.suggested", hits.alias("hits"))
 
 
 def covering_terms(corpus: DataFrame, selection: DataFrame, rule: TermRule, k: int) -> DataFrame:
@@ -103,10 +110,11 @@ def covering_terms(corpus: DataFrame, selection: DataFrame, rule: TermRule, k: i
     the selection, so they may be broadcast whenever that may.
     """
     lists = selection.groupBy("category").agg(F.collect_list("term").alias("selected"))
-    held = F.sort_array(F.array_intersect(rule.candidates(repeats=True), "selected"))
+    held = F.sort_array(F.array_intersect("words", "selected"))
     profiles = checkpoint(
         spread(corpus)
-        .join(lists, "category")
+        .select("category", rule.candidates().alias("words"))
+        .join(lookup_table(lists), "category")
         .groupBy("category", held.alias("terms"))
         .agg(F.count("*").alias("docs"))
     )

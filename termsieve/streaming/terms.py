@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsieve.operators.counts import corpus_counts
-from termsieve.operators.dictionary import suggest_categories
+from termsieve.operators.dictionary import selector_table, suggest_categories
 from termsieve.operators.saved_counts import rank_counts
 from termsieve.operators.selection import LIST_LENGTH, select_terms
 from termsieve.operators.terms import TermRule, explode_terms
-from termsieve.runtime import broadcast_if_small, cached
+from termsieve.runtime import cached
 from termsieve.sources.lines import with_line_ids
 from termsieve.sources.quarantine import accepted, rejected, without_usable_text
 from termsieve.sources.reviews import parse_reviews
@@ -97,19 +97,20 @@ class RoutingStream(StreamJob):
         super().__init__(spark, output)
         self._rule = rule
         self._selected = select_terms(stored, rule, k).select("category", "term")
+        self._selectors = None
         self.selection = self._table("selection")
         self.suggestions = self._table("suggestions")
         self.quarantine = self._table("quarantine")
 
     def prepare(self) -> None:
         self.selection.merge(0, self._selected)
-        self._selected = broadcast_if_small(self.selection.read())
+        self._selectors = selector_table(self.selection.read(), self._rule)
 
     def apply(self, lines: DataFrame, version: int) -> None:
         with cached(without_usable_text(parse_reviews(with_line_ids(lines), []))) as parsed:
             self.quarantine.merge(version, rejected(parsed))
             reviews = accepted(parsed).selectExpr("file_id", "line_id", "review_text AS text")
-            self.suggestions.merge(version, suggest_categories(reviews, self._selected, self._rule))
+            self.suggestions.merge(version, suggest_categories(reviews, self._selectors))
 
     def result(self) -> DataFrame:
         return self.suggestions.read()

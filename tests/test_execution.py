@@ -7,8 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from termsieve import runtime
+from termsieve.operators.dictionary import (
+    feature_vectors,
+    numbered_dictionary,
+    selector_table,
+    suggest_categories,
+)
 from termsieve.plans import dictionary, dictionary_sql
 from termsieve.plans.catalog import QUERIES
+from termsieve.plans.inputs import reviews_and_selection
 from termsieve.sources.reviews import read_reviews
 from tests.support import assert_matches_sql
 
@@ -102,3 +109,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     assert runtime.scratch_folder(named, "x").startswith("hdfs:///shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster({}))
+
+
+def test_documents_are_matched_with_a_dictionary_inside_their_own_rows(spark, odd_dir):
+    corpus, selection, rule = reviews_and_selection(spark, odd_dir)
+    vectors = feature_vectors(corpus, numbered_dictionary(selection), rule)
+    for result in (vectors, suggest_categories(corpus, selector_table(selection, rule))):
+        plan = final_plan(result)
+        assert plan.count("regexp_extract_all") == 1
+        assert not re.search("hashpartitioning|Join|Python", plan)

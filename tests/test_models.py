@@ -2,19 +2,25 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import batched, islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
 from termsieve.jobs.modelling import run_classifier, run_clustering
+from termsieve.models import clusters
 from termsieve.models.features import Vectorizer
 from termsieve.models.rating import STARS, RatingModel
 from termsieve.models.topics import learn_topics
 from termsieve.models.word_vectors import learn_word_vectors, nearest_terms, widen_selection
+from termsieve.operators import term_table
 from termsieve.plans import models
+from termsieve.plans.catalog import QUERIES
+from termsieve.plans.inputs import reviews_and_selection
 from termsieve.sources.stages import load_stage
 from tests import brute_force
-from tests.support import rows
+from tests.support import assert_same, rows
 
 THEMES = {theme: [theme + letter for letter in "abcdefgh"] for theme in ("sea", "hill", "town")}
 
@@ -88,10 +94,39 @@ def test_models_cope_with_nothing_to_learn(tmp_path, make_corpus, rule, training
     assert rows(model.predict(others), "predicted") == [(stars,)]
 
 
-def test_a_dictionary_too_long_to_inline_is_hashed(spark, make_corpus, rule):
-    dictionary = spark.createDataFrame([("plot",), ("great",)], "term string")
-    vectors = Vectorizer(dictionary, rule, inline_limit=1).vectors(make_corpus())
-    assert [row.features.numNonzeros() for row in sorted(vectors.collect())] == [2, 2, 1, 0, 0, 0]
+def test_a_dictionary_too_long_to_inline_gives_the_same_vectors(spark, make_corpus, rule):
+    dictionary = spark.createDataFrame([("plot",), ("great",), ("plot",), ("bit",)], "term string")
+    expected = [[0, 1, 1], [0, 1, 1], [0, 1, 0], [1, 0, 0], [0, 0, 0], [0, 0, 0]]
+    for limit in (1, 100):
+        vectors = Vectorizer(dictionary, rule, inline_limit=limit).vectors(make_corpus())
+        assert [row.features.toArray().tolist() for row in sorted(vectors.collect())] == expected
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "category_classifier",
+        "rating_from_text",
+        "review_clusters",
+        "dictionary_feature_vectors",
+        "dictionary_coverage",
+    ],
+)
+def test_a_joined_dictionary_changes_no_result(spark, small_dir, monkeypatch, name):
+    inline = QUERIES[name](spark, small_dir).collect()
+    monkeypatch.setattr(term_table, "fits_broadcast", lambda _: False)
+    assert_same(QUERIES[name](spark, small_dir).collect(), inline, rel=1e-7)
+
+
+def test_clustering_goes_on_until_enough_documents_have_settled(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "_FIRST_ITERATIONS", 1)
+    corpus, selection, rule = reviews_and_selection(spark, medium_dir)
+    shares = []
+    for wanted in (0, 0.99):
+        found = clusters.cluster_documents(corpus, selection, rule, 20, settled_share=wanted)
+        placed = clusters.with_distances(found, clusters.cluster_term_counts(found))
+        shares.append(np.mean(rows(placed, "is_settled")))
+    assert shares[0] < 0.99 <= shares[1]
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
@@ -99,17 +134,17 @@ def test_reviews_lie_nearest_to_the_mean_of_their_cluster(spark, request, folder
     data_dir = request.getfixturevalue(folder)
     terms = sorted(brute_force.dictionary(brute_force.reviews(data_dir)))
     held = {each.doc_id: np.isin(terms, each.terms) for each in brute_force.reviews(data_dir)}
-    ids, _, clusters, distances = zip(*rows(models.review_clusters(spark, data_dir)))
+    ids, _, numbers, distances = zip(*rows(models.review_clusters(spark, data_dir)))
     assert list(ids) == sorted(doc_id for doc_id, vector in held.items() if vector.any())
 
     vectors = np.array([held[doc_id] / np.sqrt(held[doc_id].sum()) for doc_id in ids])
-    used, own = np.unique(clusters, return_inverse=True)
+    used, own = np.unique(numbers, return_inverse=True)
     means = [vectors[own == cluster].mean(axis=0) for cluster in range(len(used))]
     to_means = np.array([np.linalg.norm(vectors - mean, axis=1) for mean in means])
     assert len(used) >= 10 and set(used) <= set(range(20))
     assert distances == pytest.approx(to_means[own, np.arange(len(ids))], abs=1e-7)
     assert np.mean(np.array(distances) <= to_means.min(axis=0) + 1e-7) >= 0.95
-    placed = {(vector.tobytes(), cluster) for vector, cluster in zip(vectors, clusters)}
+    placed = {(vector.tobytes(), cluster) for vector, cluster in zip(vectors, numbers)}
     assert len(placed) == len(dict(placed))
 
 
@@ -133,6 +168,41 @@ def test_topics_recover_planted_themes(themed, rule):
         assert sum(mix[topic] for topic in mix if leaders[topic] <= set(THEMES[theme])) > 0.9
 
 
+@pytest.fixture
+def with_a_rare_theme(make_corpus):
+    """Made-up documents: 4,200 words that 12 of them hold each, and 600 words that 8 hold each."""
+    chance, texts = random.Random(6), []
+    for theme, size, uses in (("sea", 2100, 12), ("hill", 2100, 12), ("rare", 600, 8)):
+        words = [theme + "".join(end) for end in islice(product(ascii_lowercase, repeat=3), size)]
+        for _ in range(uses):
+            texts += [(theme, " ".join(some)) for some in batched(chance.sample(words, size), 100)]
+    return make_corpus(texts)
+
+
+def test_topics_find_a_theme_of_words_rarer_than_thousands_of_others(with_a_rare_theme, rule):
+    topics = learn_topics(with_a_rare_theme, rule, topics=6)
+    main = topics.mixes.where("category = 'rare' AND weight > 0.3").select("topic")
+    leaders = rows(topics.terms.join(main, "topic"), "term")
+    assert leaders and all(term.startswith("rare") for (term,) in leaders)
+
+
+def test_the_topics_of_the_reviews_have_leaders_of_their_own(spark, medium_dir):
+    leaders = Counter(rows(models.review_topics(spark, medium_dir).where("kind = 'term'"), "term"))
+    assert len(leaders) >= 170 and max(leaders.values()) <= 4
+
+
+def test_every_term_with_a_neighbour_has_a_vector_and_rare_ones_vote(
+    spark, with_a_rare_theme, make_corpus, rule
+):
+    extra = make_corpus([("rare", "rareaaa once rareaab"), ("rare", "lonely"), (None, "odd pair")])
+    vectors = learn_word_vectors(with_a_rare_theme.union(extra), rule)
+    lengths = {term: np.linalg.norm(vector) for term, vector in vectors.collect()}
+    assert "lonely" not in lengths and list(lengths.values()) == pytest.approx([1] * 4803)
+    selection = spark.createDataFrame([("rare", "once", 1.0)], ["category", "term", "excess"])
+    widened = widen_selection(selection, vectors, k=5).collect()
+    assert [(row.term[:4], row.closest_to) for row in widened] == [("rare", "once")] * 5
+
+
 def test_word_vectors_widen_a_selection_with_its_own_theme(spark, themed, rule):
     chosen = [(theme, word, 1.0) for theme, words in THEMES.items() for word in words[:2]]
     selection = spark.createDataFrame(chosen, "category string, term string, excess double")
