@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.functions.text import successors
 from termsieve.operators.terms import TermRule, term_sequences
-from termsieve.runtime import cached, checkpoint, lookup_table, partition_by
+from termsieve.runtime import cached, checkpoint, partition_by
 
 DAMPING = 0.85
 TOLERANCE = 1e-9
-LINKS_PER_TASK = 5_000_000
 
 _NEIGHBOURS_PER_ROW = 10_000
+_STEPS_PER_CHECKPOINT = 4
 
 
 def neighbour_links(corpus: DataFrame, rule: TermRule) -> DataFrame:
@@ -36,29 +35,36 @@ def neighbour_links(corpus: DataFrame, rule: TermRule) -> DataFrame:
     )
 
 
-def centrality(
-    links: DataFrame, tolerance: float = TOLERANCE, links_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
+def centrality(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each linked term's ``strength`` and weighted PageRank, which averages 1 in its category.
 
-    A category counted to have at most ``links_per_task`` links is solved inside one task, which
-    saves dozens of shuffles. Larger ones run the same iteration as joins. It ends when no value
-    changes by more than the relative ``tolerance``.
+    All categories are iterated together with the links held in place, so that a step shuffles only
+    values. A term with many neighbours is split into ``parts`` that land in different tasks. Every
+    few steps the values are checkpointed, until all changes are within the relative ``tolerance``.
     """
-    links = checkpoint(links)
-    sizes = links.groupBy("category").count()
-    large = lookup_table(sizes.where(F.col("count") > links_per_task).select("category"))
-    solved = (
-        links.join(large, "category", "anti")
-        .groupBy("category")
-        .applyInArrow(
-            lambda graph: _solve_in_task(graph, tolerance),
-            "category string, term string, strength bigint, centrality double",
+    arcs = checkpoint(links).selectExpr(
+        "category", "weight", "stack(2, one, two, two, one) AS (term, other)"
+    )
+    nodes = checkpoint(
+        arcs.groupBy("category", "term")
+        .agg(
+            F.sum("weight").alias("strength"),
+            F.ceil(F.count("*") / _NEIGHBOURS_PER_ROW).alias("parts"),
         )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    state = nodes.selectExpr("node", "parts", "1D AS previous", "1D AS value")
+    unsettled = F.abs(F.col("value") - F.col("previous")) > tolerance * F.col("value")
+    with cached(_adjacency(arcs, nodes)) as adjacency:
+        for step_sizes in batched(_step_sizes(), _STEPS_PER_CHECKPOINT):
+            for step_size in step_sizes:
+                state = _step(state, adjacency, step_size)
+            state = checkpoint(state)
+            if state.where(unsettled).isEmpty():
+                break
+    return nodes.join(state, "node").selectExpr(
+        "category", "term", "strength", "value AS centrality"
     )
-    if large.isEmpty():
-        return solved
-    return solved.unionByName(_solve_by_joins(links.join(large, "category", "semi"), tolerance))
 
 
 def _step_sizes() -> Iterator[float]:
@@ -74,49 +80,8 @@ def _step_sizes() -> Iterator[float]:
         yield factor
 
 
-def _advance(previous, inflow, step_size: float):
-    """The next values, for arrays and columns alike."""
-    return previous + step_size * ((1 - DAMPING) + DAMPING * inflow - previous)
-
-
-def _solve_in_task(graph: pa.Table, tolerance: float) -> pa.Table:
-    ends = pa.chunked_array(graph["one"].chunks + graph["two"].chunks)
-    encoded = ends.dictionary_encode().combine_chunks()
-    source = encoded.indices.to_numpy().astype(np.intp)
-    target = np.roll(source, graph.num_rows)
-    weight = np.tile(graph["weight"].to_numpy(), 2)
-    strength = np.bincount(source, weight)
-
-    previous = value = np.ones(len(strength))
-    for step_size in _step_sizes():
-        inflow = np.bincount(target, (value / strength)[source] * weight)
-        previous, value = value, _advance(previous, inflow, step_size)
-        if (np.abs(value - previous) <= tolerance * value).all():
-            break
-    return pa.table(
-        {
-            "category": pa.repeat(graph["category"][0].as_py(), len(value)),
-            "term": encoded.dictionary.cast(pa.string()),
-            "strength": strength.astype(np.int64),
-            "centrality": value,
-        }
-    )
-
-
-def _solve_by_joins(links: DataFrame, tolerance: float) -> DataFrame:
-    """Iterate with the links held in place, so that each step shuffles only the values.
-
-    A term with many neighbours is split into ``parts`` that land in different tasks.
-    """
-    arcs = links.selectExpr("category", "weight", "stack(2, one, two, two, one) AS (term, other)")
-    nodes = checkpoint(
-        arcs.groupBy("category", "term")
-        .agg(
-            F.sum("weight").alias("strength"),
-            F.ceil(F.count("*") / _NEIGHBOURS_PER_ROW).alias("parts"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+def _adjacency(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each part of each node with its ``neighbours``: a ``target`` and that one's ``share``."""
     targets = nodes.selectExpr("category", "term AS other", "node AS target")
     share = (F.col("weight") / F.col("strength")).alias("share")
     numbered = (
@@ -124,37 +89,24 @@ def _solve_by_joins(links: DataFrame, tolerance: float) -> DataFrame:
         .join(targets, ["category", "other"])
         .select("node", F.pmod(F.xxhash64("target"), "parts").alias("part"), "target", share)
     )
-    adjacency = (
-        partition_by(numbered, "node", "part")
+    # A link of no weight to itself carries a node's own values, so that a step reads them once.
+    loops = nodes.selectExpr("node", "0L AS part", "node AS target", "0D AS share")
+    rows = (
+        partition_by(numbered.union(loops), "node", "part")
         .groupBy("node", "part")
         .agg(F.collect_list(F.struct("target", "share")).alias("neighbours"))
     )
-
-    state = nodes.selectExpr("node", "parts", "1D AS previous", "1D AS value")
-    unsettled = F.abs(F.col("value") - F.col("previous")) > tolerance * F.col("value")
-    with cached(adjacency):
-        for step_size in _step_sizes():
-            state = checkpoint(_step(state, adjacency, step_size))
-            if state.where(unsettled).isEmpty():
-                break
-    return nodes.join(state, "node").selectExpr(
-        "category", "term", "strength", "value AS centrality"
-    )
+    return partition_by(checkpoint(rows), "node", "part")
 
 
 def _step(state: DataFrame, adjacency: DataFrame, step_size: float) -> DataFrame:
-    senders = state.selectExpr("node", "value", "explode(sequence(0, parts - 1)) AS part")
-    flows = (
-        adjacency.join(senders.hint("shuffle_hash"), ["node", "part"])
-        .selectExpr("value", "inline(neighbours)")
-        .selectExpr("target AS node", "value * share AS inflow")
+    senders = state.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+    flows = adjacency.join(senders.hint("shuffle_hash"), ["node", "part"]).selectExpr(
+        "node", "parts", "previous", "value", "inline(neighbours)"
     )
-    return (
-        flows.unionByName(state, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.max("parts").alias("parts"),
-            F.max("value").alias("previous"),
-            _advance(F.max("previous"), F.sum("inflow"), step_size).alias("value"),
-        )
+    parts, previous, value = (
+        F.expr(f"max(if(target = node, {name}, NULL))") for name in ("parts", "previous", "value")
     )
+    plain = (1 - DAMPING) + DAMPING * F.expr("sum(value * share)")
+    stepped = flows.groupBy("target").agg(parts, value, previous + step_size * (plain - previous))
+    return stepped.toDF(*state.columns)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from termsieve.operators.gram import collect_symmetric
 from termsieve.runtime import checkpoint
 
-LOCAL_FEATURES = 4_096
+LOCAL_FEATURES = 512
 
 _SPARE_VECTORS = 10
 _TOLERANCE = 1e-13
-_MAX_ITERATIONS = 1_000
+_RESIDUAL = 1e-10
 
 
 def leading_eigenvectors(
@@ -24,12 +24,20 @@ def leading_eigenvectors(
 
     That one has length and eigenvalue 1, and is given as a ``known`` value for each ``feature``
     from 0 on. The result has the ``eigenvalue`` and ``loading`` for each ``axis``, from 1, and
-    feature. A matrix of up to ``local_features`` rows is decomposed locally, a larger one by joins.
+    feature. A matrix of up to ``local_features`` rows is decomposed locally, a larger one by joins,
+    with the same outcome. A vector's sign is chosen to agree with a fixed, hashed direction.
     """
     loadings = dict(known.select("feature", "known").take(local_features + 1))
     if len(loadings) > local_features:
-        return _by_subspace_iteration(cells, known, count)
+        found = _by_subspace_iteration(cells, known, count)
+    else:
+        found = _locally(cells, loadings, count)
+    leaning = F.expr("if(sum(loading * xxhash64(bigint(feature))) < 0, -1, 1) AS sign")
+    signed = found.join(found.groupBy("axis").agg(leaning), "axis")
+    return signed.selectExpr("feature", "axis", "eigenvalue", "sign * loading AS loading")
+
 
+def _locally(cells: DataFrame, loadings: dict[int, float], count: int) -> DataFrame:
     vector = np.array([loadings[feature] for feature in range(len(loadings))])
     matrix = collect_symmetric(cells, len(vector)) - np.outer(vector, vector)
     values, vectors = np.linalg.eigh(matrix)
@@ -45,26 +53,30 @@ def leading_eigenvectors(
 
 
 def _by_subspace_iteration(cells: DataFrame, known: DataFrame, count: int) -> DataFrame:
-    """Multiply a few vectors by the matrix and straighten them, until their lengths settle."""
+    """Multiply a few vectors by the matrix and straighten them, until it only scales the first."""
     mirrored = cells.where("i < j").selectExpr("j AS i", "i AS j", "product")
     matrix = checkpoint(cells.select("i", "j", "product").unionByName(mirrored))
     width = count + _SPARE_VECTORS
     noise = [F.xxhash64("feature", F.lit(seed)) / 2.0**63 for seed in range(width)]
     basis, values = _orthonormalize(known.withColumn("vector", F.array(*noise)), width)
-    for _ in range(_MAX_ITERATIONS):
-        previous = values
-        product = _multiply(matrix, basis, len(values)).join(known, "feature")
-        basis, values = _orthonormalize(checkpoint(product), len(values))
-        wanted = values[:count]
-        if np.allclose(wanted, previous[: len(wanted)], rtol=_TOLERANCE, atol=0):
+    while len(wanted := values[:count]):
+        product = checkpoint(_multiply(matrix, basis, len(values)).join(known, "feature"))
+        if _residual(basis, product, wanted) <= _RESIDUAL * wanted[0] + _TOLERANCE:
             break
-    else:
-        raise ArithmeticError(f"The eigenvectors did not settle in {_MAX_ITERATIONS} iterations.")
+        basis, values = _orthonormalize(product, len(values))
     eigenvalues = F.lit(wanted.tolist()).cast("array<double>")
     axes = basis.select("feature", "vector", F.posexplode(eigenvalues).alias("i", "eigenvalue"))
     return axes.selectExpr("feature", "i + 1 AS axis", "eigenvalue", "vector[i] AS loading")
 
 
+def _residual(basis: DataFrame, product: DataFrame, values: np.ndarray) -> float:
+    """How far the products of the first vectors lie from those vectors times their ``values``."""
+    scaled = enumerate(values.tolist())
+    errors = [F.pow(F.get("product", i) - value * F.get("vector", i), 2) for i, value in scaled]
+    both = basis.join(product.selectExpr("feature", "vector AS product"), "feature")
+    return both.agg(F.sqrt(F.sum(sum(errors)))).first()[0]
+
+
 def _multiply(matrix: DataFrame, basis: DataFrame, width: int) -> DataFrame:
     sums = ", ".join(f"sum(product * vector[{i}])" for i in range(width))
     joined = matrix.join(basis.selectExpr("feature AS j", "vector"), "j")

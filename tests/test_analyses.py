@@ -112,13 +112,10 @@ def test_term_centrality(spark, data_dir):
     assert_same(found, solved_centralities(data_dir), rel=1e-7)
 
 
-def test_centrality_of_large_categories_is_solved_by_joins(spark, odd_dir, monkeypatch, settings):
-    settings({"spark.sql.shuffle.partitions": "2"})
+def test_centrality_is_the_same_when_terms_are_split_into_parts(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(centrality, "_NEIGHBOURS_PER_ROW", 4)
     links = centrality.neighbour_links(*reviews_and_rule(spark, odd_dir))
-    sizes = [size for _, size in links.groupBy("category").count().collect()]
-    found = centrality.centrality(links, links_per_task=min(sizes)).collect()
-    assert_same(found, solved_centralities(odd_dir), rel=1e-7)
+    assert_same(centrality.centrality(links).collect(), solved_centralities(odd_dir), rel=1e-7)
 
 
 def assert_is_correspondence_map(found: list[tuple], data_dir: str) -> None:
@@ -146,6 +143,7 @@ def test_category_map(spark, data_dir):
 def test_a_map_of_many_categories_is_found_by_joins(spark, odd_dir):
     found = correspondence_map(*reviews_and_rule(spark, odd_dir), local_categories=2)
     assert_is_correspondence_map(rows(found), odd_dir)
+    assert_same(found.collect(), dictionary.category_map(spark, odd_dir).collect(), rel=1e-6)
 
 
 @pytest.mark.parametrize("local_categories", [0, 10])
