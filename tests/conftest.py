@@ -28,14 +28,31 @@ def spark():
     return session
 
 
+def _stored_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _stored_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _stored_tables("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def dirty_dir() -> str | None:
+    """The stored tables with nulls and repeated rows, where the data folder has them."""
+    return folder if os.path.isdir(folder := _stored_tables("odd")) else None
 
 
 @pytest.fixture(scope="session")

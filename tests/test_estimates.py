@@ -93,3 +93,10 @@ def test_the_sample_is_repeatable_and_a_fair_tenth(spark, data_dir):
         assert chi2 == float(brute_force.chi_squared(a, nc, nt, n))
         for sampled, whole in zip((a, nc, nt, n), exact[category, term][3:]):
             assert abs(sampled - whole / 10) <= 6 + 6 * math.sqrt(whole / 10)
+
+
+def test_the_sample_finds_most_of_the_leading_pairs(spark, large_dir):
+    lists = brute_force.selection(brute_force.reviews(large_dir), k=10).values()
+    leading = {score[:2] for ranked in lists for score in ranked if score.a >= 200}
+    found = rows(selection.sampled_distinctive_terms(spark, large_dir), "category", "term")
+    assert leading and len(leading.intersection(found)) >= 0.8 * len(leading)

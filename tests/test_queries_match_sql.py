@@ -23,12 +23,12 @@ STATEMENTS["word_count_job"] = counts_sql.WORD_COUNT
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, small_dir, odd_dir, empty_dir):
+def comparisons(request, spark, small_dir, odd_dir, empty_dir, dirty_dir):
     """Starts the selected comparisons side by side, as each leaves most cores idle."""
-    folders = {"small": small_dir, "odd": odd_dir, "empty": empty_dir}
+    folders = {"small": small_dir, "odd": odd_dir, "empty": empty_dir, "dirty": dirty_dir}
 
     def compare(name: str, tables: str) -> None:
-        data_dir = folders[tables]
+        data_dir = folders[tables] or pytest.skip(f"There are no {tables} tables.")
         assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
 
     pool = ThreadPoolExecutor(6)
@@ -38,6 +38,6 @@ def comparisons(request, spark, small_dir, odd_dir, empty_dir):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+@pytest.mark.parametrize("tables", ["small", "odd", "empty", "dirty"])
 def test_query_matches_sql(request, comparisons, tables, name):
     comparisons[request.node.name].result()
