@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from pathlib import Path
 
 import numpy as np
 
@@ -15,9 +14,9 @@ from tests.support import rows
 LABELS = "doc_id bigint, spam boolean"
 
 
-def test_held_out_accuracy_and_calibration_on_the_stored_documents(spark, medium_dir):
-    data_dir = str(Path(medium_dir).with_name("sf0.1"))
-    docs, labels = queries.load(spark, data_dir, "documents"), queries.fault_labels(spark, data_dir)
+def test_held_out_accuracy_and_calibration_on_the_stored_documents(spark, large_dir):
+    docs = queries.load(spark, large_dir, "documents")
+    labels = queries.fault_labels(spark, large_dir)
     held_out = docs.where("pmod(hash(text), 5) = 0")
     model = fit_quality_model(docs, labels.join(held_out, "doc_id", "left_anti"))
     found = score_documents(held_out, model).join(labels, "doc_id").toPandas()
