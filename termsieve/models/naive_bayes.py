@@ -90,7 +90,7 @@ class NaiveBayes:
             broadcast_if_small(table).withColumnRenamed("category", "predicted")
             for table in (self.term_counts, self.categories)
         )
-        best_seen = (
+        best_seen = checkpoint(
             matched.join(term_counts, ["k", "term"], "left")
             .groupBy(*key, "held", "predicted")
             .agg(F.sum("gain").alias("gain"))
@@ -98,7 +98,7 @@ class NaiveBayes:
             .groupBy(*key, "held")
             .agg(F.min(_standing(F.col("gain"))).alias("seen"))
         )
-        best = join_totals(best_seen, self._best_unseen(), ["k", "held"], "left")
+        best = join_totals(best_seen, self._best_unseen(best_seen), ["k", "held"], "left")
         return best.withColumn("best", F.least("seen", "unseen")).select(
             *key, "best.predicted", "best.log_score"
         )
@@ -116,11 +116,11 @@ class NaiveBayes:
         sums = ("dictionary_size", "tested", "correct")
         return marks.groupBy("k").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in sums])
 
-    def _best_unseen(self) -> DataFrame:
-        """For each number of terms ``held``, the best category if none had seen any of them."""
-        options = self.categories.selectExpr(
-            "*", "category AS predicted", "explode(sequence(0, width)) AS held"
-        )
+    def _best_unseen(self, documents: DataFrame) -> DataFrame:
+        """For each number of terms ``held`` by a document, the best category if none knew them."""
+        lengths = documents.select("k", "held").distinct()
+        named = self.categories.withColumnRenamed("category", "predicted")
+        options = join_totals(named, lengths, ["k"])
         return options.groupBy("k", "held").agg(F.min(_standing(F.lit(0.0))).alias("unseen"))
 
 

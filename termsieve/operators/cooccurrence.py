@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.operators.components import connected_components
-from termsieve.operators.gram import gram
+from termsieve.operators.gram import gram_of_rows
 from termsieve.operators.ordering import with_position
-from termsieve.operators.terms import TermRule, explode_terms
+from termsieve.operators.term_table import TermTable
+from termsieve.operators.terms import TermRule
 from termsieve.runtime import checkpoint, join_totals, lookup_table
 
 
@@ -59,10 +60,15 @@ def _shared_documents(
     corpus: DataFrame, features: DataFrame, key: Sequence[str], rule: TermRule
 ) -> DataFrame:
     """Features ``one`` and ``two`` with the documents that hold both (``shared``) or ``either``."""
-    held = explode_terms(corpus, rule).join(features, list(key)).withColumn("weight", F.lit(1))
+    owners = F.collect_list(F.struct("feature", *key)).alias("owners")
+    found = TermTable(features.groupBy("term").agg(owners), rule).look_up(corpus)
+    own = F.flatten("entries.owners")
+    if "category" in key:
+        own = F.filter(own, lambda owner: owner["category"] == F.col("category"))
+    held = found.select(F.sort_array(own["feature"]).alias("feature"))
     details = F.struct(*key, "docs")
     return (
-        gram(held, ["doc_id"])
+        gram_of_rows(held.withColumn("weight", F.array_repeat(F.lit(1.0), F.size("feature"))))
         .where("i < j")
         .join(features.select(F.col("feature").alias("i"), details.alias("one")), "i")
         .join(features.select(F.col("feature").alias("j"), details.alias("two")), "j")

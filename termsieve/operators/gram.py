@@ -31,7 +31,12 @@ def gram(entries: DataFrame, row: Sequence[str]) -> DataFrame:
     entry = F.struct(F.col("feature").cast("int"), F.col("weight").cast("double"))
     entry = entry.cast("struct<feature: int, weight: double>")
     rows = entries.groupBy(*row).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    partial = rows.select("entries.feature", "entries.weight").mapInArrow(_multiply, _CELL_SCHEMA)
+    return gram_of_rows(rows.select("entries.feature", "entries.weight"))
+
+
+def gram_of_rows(rows: DataFrame) -> DataFrame:
+    """:func:`gram` of whole rows: a rising array ``feature`` and the array ``weight``."""
+    partial = rows.mapInArrow(_multiply, _CELL_SCHEMA)
     return partial.groupBy("i", "j").agg(
         F.sum("shared").alias("shared"), F.sum("product").alias("product")
     )
