@@ -12,13 +12,16 @@ from termsieve.jobs import (
     archive,
     audit,
     checks,
+    finish_runs,
     intake,
     maintenance,
+    refresh_report,
     stages,
     term_report,
     word_count,
 )
 from termsieve.jobs.inputs import load_rule
+from termsieve.jobs.outcome import Outcome
 from termsieve.operators.terms import as_corpus
 from termsieve.plans.catalog import QUERIES
 from termsieve.runtime import build_session
@@ -81,6 +84,7 @@ COMMANDS: dict[str, Callable] = {
     "scores": stages.run_chi_squared,
     "top-terms": stages.run_top_terms,
     "format-report": stages.run_format_report,
+    "report-from-counts": finish_runs.run_report_from_counts,
     "check-counts": checks.run_check_counts,
     "check-reports": checks.run_check_reports,
     "compare-reports": checks.run_compare_reports,
@@ -92,6 +96,7 @@ COMMANDS: dict[str, Callable] = {
     "merge-word-counts": archive.run_merge_word_counts,
     "upsert": maintenance.run_upsert,
     "refresh-counts": maintenance.run_refresh_counts,
+    "refresh-report": refresh_report.run_refresh_report,
     "save-counts": maintenance.run_save_counts,
     "rerank": maintenance.run_rerank,
     "query": run_query,
@@ -118,25 +123,30 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if an audit finds mismatches."""
+    """Run one command. The exit status is 1 if an audit finds mismatches or a run fails."""
     arguments = vars(build_parser().parse_args(argv))
     settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
+    job = COMMANDS[arguments.pop("command")]
     inputs = next((value for value in arguments.values() if isinstance(value, list)), [])
-    if "stopwords" in arguments and len(inputs) > 1:
-        # A list of inputs swallows the optional stopword file that follows it.
+    if len(inputs) > 1 and any(map(_is_optional_file, inspect.signature(job).parameters.values())):
+        # A list of inputs swallows the stopword file that follows it.
         arguments["stopwords"] = inputs.pop()
     spark = build_session(arguments.pop("master"), settings)
-    result = COMMANDS[arguments.pop("command")](spark, **arguments)
-    if isinstance(result, audit.Audit):
-        print(result.verdict, *result.examples(), sep="\n")
-        return 1 if result.mismatches else 0
+    result = job(spark, **arguments)
+    if isinstance(result, Outcome):
+        print(*result.messages(), sep="\n")
+        return int(result.failed)
     return 0
 
 
+def _is_optional_file(parameter: inspect.Parameter) -> bool:
+    return parameter.name == "stopwords" and parameter.default is inspect.Parameter.empty
+
+
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, default = parameter.name, parameter.default
     option = f"--{name.replace('_', '-')}"
-    if name == "stopwords" and default is inspect.Parameter.empty:
+    if _is_optional_file(parameter):
         about = 'default: none; after several inputs, say so with ""'
         command.add_argument(name, nargs="?", default="", help=about)
     elif default is inspect.Parameter.empty:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from termsieve.jobs.inputs import load_rule
+from termsieve.jobs.outcome import SHOWN_FAULTS, Outcome
 from termsieve.operators.report_checks import audit_report
 from termsieve.operators.selection import LIST_LENGTH
 from termsieve.operators.terms import as_corpus
@@ -17,7 +18,7 @@ from termsieve.sources.stages import materialize
 
 
 @dataclass(frozen=True)
-class Audit:
+class Audit(Outcome):
     """Every place of a report beside the recomputed one, and the number that differ."""
 
     places: DataFrame
@@ -28,13 +29,16 @@ class Audit:
         """The outcome in one line."""
         return f"Mismatches: {self.mismatches}" if self.mismatches else "All match"
 
-    def examples(self, limit: int = 10) -> list[str]:
-        """The first places that differ, one line for each."""
-        places = self.places.where("NOT matches").orderBy("category", "rank").take(limit)
-        return [
+    @property
+    def failed(self) -> bool:
+        return self.mismatches > 0
+
+    def messages(self) -> list[str]:
+        shown = self.places.where("NOT matches").orderBy("category", "rank").take(SHOWN_FAULTS)
+        return [self.verdict] + [
             f"{place.category} #{place.rank}: saved {_entry(place.saved_term, place.saved_chi2)},"
             f" expected {_entry(place.expected_term, place.expected_chi2)}"
-            for place in places
+            for place in shown
         ]
 
 
@@ -55,10 +59,14 @@ def run_audit(
     """
     corpus = as_corpus(open_reviews(spark, reviews, strict), "category", "review_text")
     rule = load_rule(spark, stopwords)
-    compared = audit_report(read_runs(spark, report), corpus, rule, k, rtol=rtol)
+    return save_audit(audit_report(read_runs(spark, report), corpus, rule, k, rtol=rtol), output)
+
+
+def save_audit(compared: DataFrame, output: str) -> Audit:
+    """Save compared places as the table ``audit``, and their verdict as ``verdict.txt``."""
     places = materialize(compared, child(output, "audit"))
     audit = Audit(places, places.where("NOT matches").count())
-    write_note(spark, child(output, "verdict.txt"), f"{audit.verdict}\n")
+    write_note(places.sparkSession, child(output, "verdict.txt"), f"{audit.verdict}\n")
     return audit
 
 

@@ -67,13 +67,13 @@ def parsed_runs(
         bad_lines = rejected(numbered_where(parsed, is_rejected()))
         saved = materialize(bad_lines, quarantine_path(output, layout.name))
         if strict:
-            refuse_any(saved, "Unusable line")
+            refuse_any(saved)
             if accepted(parsed).isEmpty():
                 raise UnusableInputError(f"There are no {layout.name} in {paths}.")
         yield parsed
 
 
-def refuse_any(faults: DataFrame, complaint: str) -> None:
+def refuse_any(faults: DataFrame, complaint: str = "Unusable line") -> None:
     """Fail, quoting one of the ``faults``, unless there are none."""
     if fault := faults.first():
         raise UnusableInputError(f"{complaint}: {fault.asDict()}")

@@ -48,10 +48,20 @@ def run_refresh_counts(
 ) -> DataFrame:
     """Apply new and edited reviews to the table ``pair_counts``, tokenising only what changed.
 
-    The first run counts the stored ``reviews``. Changes are logged in ``applied_changes`` before
-    the counts follow, so a repeated or restarted run applies none twice. Returns the pairs whose
-    count now differs from that of the stored reviews, with ``docs_before`` and ``docs_after``.
-    The table also holds each category's size, under a null term, so that it can be re-ranked.
+    Returns the pairs whose count now differs from that of the stored reviews, with ``docs_before``
+    and ``docs_after``. The table also holds the category sizes, so it can be re-ranked.
+    """
+    counts = apply_changes(spark, reviews, changes, stopwords, output)
+    return _differences(counts.read(0), counts.read()).where("term IS NOT NULL")
+
+
+def apply_changes(
+    spark: SparkSession, reviews: str, changes: Paths, stopwords: str, output: str
+) -> IncrementalTable:
+    """Bring the tallies in ``pair_counts`` up to date; version 0 is that of the stored reviews.
+
+    Changes are logged in ``applied_changes`` before the tallies follow, so a repeated or restarted
+    run applies none twice.
     """
     stored, rule = read_table(spark, reviews, "reviews"), load_rule(spark, stopwords)
     counts = IncrementalTable(spark, child(output, "pair_counts"), sum_pair_counts)
@@ -66,7 +76,7 @@ def run_refresh_counts(
     for version in range(counts.next_version(), latest + 1):
         added, removed = _effect_of(version, log.read(), stored)
         counts.merge(version, count_changes(added, removed, rule))
-    return _differences(counts.read(0), counts.read()).where("term IS NOT NULL")
+    return counts
 
 
 def run_save_counts(

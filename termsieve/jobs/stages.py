@@ -1,8 +1,8 @@
 """The steps of the term report as separate jobs that hand keyed text on to each other.
 
 The order is counts, totals, scores, top lists, reports. From the counts on, one job works through
-any number of saved runs at once, each by itself. Faulty input is set aside; a ``strict`` job fails on
-it instead, before it replaces its earlier result.
+any number of saved runs at once, each by itself. Faulty input is set aside; a ``strict`` job fails
+on it instead, before it replaces its earlier result.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from termsieve.sources.keyed import (
     save_keyed,
 )
 from termsieve.sources.lines import Paths, UnusableInputError, numbered_where, read_runs
-from termsieve.sources.quarantine import accepted
+from termsieve.sources.quarantine import accepted, is_rejected, rejected
 from termsieve.sources.reports import write_run_reports
 from termsieve.sources.stages import materialize
 from termsieve.sources.totals import read_totals, write_totals
@@ -47,14 +47,15 @@ def run_corpus_totals(
     """Write each run's corpus and category sizes to ``totals``.
 
     Runs that never state their corpus size are listed in ``runs_without_total`` instead. Lines
-    that plainly hold a term or pair count, which is nearly all of them, are not even parsed.
+    that plainly hold a term or pair count, which is nearly all of them, are only parsed if strict.
     """
     lines = read_runs(spark, counts, numbered=False)
     is_detail = F.col("line").rlike(rf'\A\["(?:{COUNT_TAGS["term"]}|{COUNT_TAGS["pair"]})"')
-    sizes = accepted(parse_keyed(numbered_where(lines, ~is_detail), COUNT_LINES), strict)
+    sizes = accepted(parse_keyed(numbered_where(lines, ~is_detail), COUNT_LINES))
     totals = corpus_totals(last_per_key(sizes, COUNT_KEY, "docs"), ["run_id"])
     complete, runs = totals.where("n IS NOT NULL"), lines.select("run_id").distinct()
     if strict:
+        refuse_any(rejected(numbered_where(parse_keyed(lines, COUNT_LINES), is_rejected())))
         refuse_any(runs.join(complete, "run_id", "anti"), "No corpus size")
         if runs.isEmpty():
             raise UnusableInputError(f"There are no {COUNT_LINES.name} in {counts}.")
@@ -73,9 +74,7 @@ def run_chi_squared(
             runs = parsed.select("run_id").distinct()
             refuse_any(runs.join(read_totals(spark, totals), "run_id", "anti"), "No totals")
         latest = last_per_key(accepted(parsed), COUNT_KEY, "docs")
-        scores = score(saved_margins(latest, read_totals(spark, totals), ["run_id"]))
-        records = scores.select("run_id", *SCORE_LINES.columns)
-        return save_keyed(records, child(output, "scores"), SCORE_LINES)
+        return save_scores(latest, read_totals(spark, totals), output)
 
 
 def run_top_terms(
@@ -83,9 +82,7 @@ def run_top_terms(
 ) -> DataFrame:
     """Write the ``k`` best terms of each run and category, as ordered lists, to ``top_lists``."""
     with parsed_runs(spark, scores, SCORE_LINES, output, strict) as parsed:
-        ranking = top_terms(accepted(parsed), k, ["run_id", "category"])
-        lists = ranked_lists(ranking, ["run_id"])
-        return save_keyed(lists, child(output, "top_lists"), TOPLIST_LINES)
+        return save_top_lists(accepted(parsed), output, k)
 
 
 def run_format_report(
@@ -98,3 +95,15 @@ def run_format_report(
         reports = checkpoint(build_report(ordered, parsed.select("run_id").distinct()))
     write_run_reports(reports, child(output, "reports"))
     return reports
+
+
+def save_scores(counts: DataFrame, totals: DataFrame, output: str) -> DataFrame:
+    """Score the runs' counts, each key given once, into the keyed text ``scores``."""
+    scores = score(saved_margins(counts, totals, ["run_id"])).select("run_id", *SCORE_LINES.columns)
+    return save_keyed(scores, child(output, "scores"), SCORE_LINES)
+
+
+def save_top_lists(scores: DataFrame, output: str, k: int) -> DataFrame:
+    """Cut the runs' scores to the keyed text ``top_lists``."""
+    lists = ranked_lists(top_terms(scores, k, ["run_id", "category"]), ["run_id"])
+    return save_keyed(lists, child(output, "top_lists"), TOPLIST_LINES)

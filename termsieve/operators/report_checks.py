@@ -16,6 +16,8 @@ from termsieve.operators.terms import TermRule
 from termsieve.runtime import checkpoint, evaluate_once, spread
 from termsieve.sources.reports import line_fields, mark_dictionary, parse_entry, parse_reports
 
+ONE_FIELD = r"(?U)\A\S++\z"
+
 _LINES_PER_BLOCK = 4_096
 
 
@@ -49,17 +51,28 @@ def audit_report(
     atol: float = SCORE_TOLERANCE,
     rtol: float = 0.0,
 ) -> DataFrame:
-    """Set the numbered lines of one report beside the selection recomputed from the corpus.
+    """Compare the numbered lines of one report with the selection recomputed from the corpus."""
+    sizes = checkpoint(label_sizes(corpus))
+    selection = top_terms(score(margins(category_term_counts(corpus, rule), sizes)), k)
+    return compare_with_selection(lines, selection, sizes, atol, rtol)
+
+
+def compare_with_selection(
+    lines: DataFrame,
+    selection: DataFrame,
+    categories: DataFrame,
+    atol: float = SCORE_TOLERANCE,
+    rtol: float = 0.0,
+) -> DataFrame:
+    """Set the numbered lines of a report on some ``categories`` beside the expected selection.
 
     A place ``matches`` if both sides fill it with the same score; tied terms may differ. A
-    category that is empty or holds white space cannot be read back from a report, so its line is
-    left out, although its documents still count.
+    category that is empty or holds white space cannot be read back from a report, so it is left
+    out on both sides.
     """
-    readable = F.col("category").rlike(r"(?U)\A\S++\z")
-    sizes = checkpoint(label_sizes(corpus))
-    saved = parse_reports(_without_lines_of(lines, sizes.where(~readable)))
-    scores = score(margins(category_term_counts(corpus, rule), sizes))
-    expected = top_terms(scores, k).where(readable)
+    readable = F.col("category").rlike(ONE_FIELD)
+    saved = parse_reports(_without_lines_of(lines, categories.where(~readable)))
+    expected = selection.where(readable)
     aligned = align_rankings(expected, saved, names=("expected", "saved"), atol=atol, rtol=rtol)
     return aligned.select(
         "category",

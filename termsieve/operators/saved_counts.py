@@ -12,6 +12,8 @@ from termsieve.operators.scoring import margins, score, with_corpus_total
 from termsieve.operators.selection import LIST_LENGTH, top_terms
 from termsieve.operators.word_lists import WordList
 
+DONE = "done"
+
 
 def last_per_key(records: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """One ``value`` per run and key. Where a file repeats a key, its last line wins."""
@@ -31,6 +33,18 @@ def runs_without_total(parsed: DataFrame) -> DataFrame:
     return runs.where(~F.col("has_total")).select("run_id")
 
 
+def run_statuses(parsed: DataFrame, bad_lines: DataFrame) -> DataFrame:
+    """Each run's ``status``, which is malformed, no_total or done, and first ``bad_line_no``."""
+    facts = parsed.selectExpr("run_id", "reason IS NULL AND kind <=> 'corpus' AS is_total")
+    first_bad = F.min("line_no")
+    status = F.when(first_bad.isNotNull(), "malformed").when(~F.bool_or("is_total"), "no_total")
+    return (
+        facts.unionByName(bad_lines.select("run_id", "line_no"), allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(status.otherwise(DONE).alias("status"), first_bad.alias("bad_line_no"))
+    )
+
+
 def merge_counts(records: DataFrame, left_out: DataFrame) -> DataFrame:
     """The counts of the union of separately counted corpora, without the runs ``left_out``."""
     return add_up_runs(records.join(left_out, "run_id", "anti"), COUNT_KEY, "docs")
@@ -56,7 +70,7 @@ def check_counts(parsed: DataFrame) -> DataFrame:
            ) AS (rule, category, term, applies)""",
     )
     is_total, by_category = F.col("kind") == F.col("rule"), F.col("rule") == "category"
-    detail = F.when(~is_total, F.col("docs")).cast("decimal(19, 0)")
+    detail = F.when(~is_total, F.col("docs")).cast("decimal(28, 0)")
     derivation = F.when(by_category, F.max(detail)).otherwise(F.zeroifnull(F.sum(detail)))
     stated, derived = F.col("stated"), F.col("derived")
     return (
@@ -65,7 +79,7 @@ def check_counts(parsed: DataFrame) -> DataFrame:
         .agg(F.max(F.when(is_total, F.col("docs"))).alias("stated"), derivation.alias("derived"))
         .where(derived.isNotNull())
         .where(stated.isNull() | (stated < derived) | (~by_category & (stated > derived)))
-        .withColumn("derived", derived.try_cast("bigint"))
+        .withColumn("derived", derived.cast("decimal(38, 0)"))
     )
 
 

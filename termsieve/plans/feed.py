@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termsieve.jobs.intake import run_load_reviews, run_validation
 from termsieve.jobs.maintenance import run_refresh_counts, run_upsert
+from termsieve.jobs.refresh_report import run_refresh_report
 from termsieve.jobs.stages import run_corpus_counts
 from termsieve.jobs.term_report import run_term_report
 from termsieve.jobs.word_count import run_word_count
@@ -60,5 +61,11 @@ def refresh_counts_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_refresh_counts(spark, reviews, _feed(data_dir), stopword_path(data_dir), output)
 
 
+def refresh_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Republish the report, without stopwords, after the feed; one row per term of either."""
+    reviews, output = table_path(data_dir, "reviews"), scratch_folder(spark, "republish")
+    return run_refresh_report(spark, reviews, _feed(data_dir), output).movements
+
+
 def _feed(data_dir: str) -> str:
     return table_path(data_dir, "review_feed")

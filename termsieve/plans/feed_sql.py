@@ -88,3 +88,15 @@ SELECT t.category, term, count(*) FILTER (was_there) AS docs_before,
        count(*) FILTER (is_there) AS docs_after
 FROM terms t JOIN docs USING (doc_id) GROUP BY ALL HAVING docs_before <> docs_after
 """
+
+
+def _selected_without_stopwords(state: str, documents: str) -> str:
+    selection = selection_of(f"FROM ({_BEFORE_AND_AFTER}) WHERE {documents}", stop="SELECT ''")
+    return f"""{selection}
+SELECT category, term, rank AS rank_{state}, chi2 AS chi2_{state} FROM selection"""
+
+
+REFRESH_REPORT_JOB = f"""
+FROM ({_selected_without_stopwords("before", "was_there")}) b
+FULL JOIN ({_selected_without_stopwords("after", "is_there")}) a USING (category, term)
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsieve.jobs.archive import run_import, run_merge_counts, run_merge_word_counts
+from termsieve.jobs.finish_runs import run_report_from_counts
 from termsieve.jobs.stages import (
     run_chi_squared,
     run_corpus_totals,
@@ -58,6 +59,14 @@ def format_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.select("run_id", "line_no", "category", terms, "line")
 
 
+def report_from_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each sound run from its counts to its report; a row per entry, or else per run."""
+    counts, output = table_path(data_dir, "count_lines"), scratch_folder(spark, "finished")
+    finished = run_report_from_counts(spark, counts, output)
+    entries = unnest_lists(finished.top_lists).join(finished.runs, "run_id", "right")
+    return entries.select(*finished.runs.columns, "category", "rank", "term", "chi2")
+
+
 def import_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert keyed text of all four layouts to tables and back; their records in one relation."""
     output = scratch_folder(spark, "import")

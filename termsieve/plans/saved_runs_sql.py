@@ -73,6 +73,23 @@ JOIN corpora USING (run_id)
 WHERE nc NOT IN (0, n) AND nt NOT IN (0, n)
 """
 
+# Scores are ranked by their first 13 digits, so that rounding does not split a tie.
+REPORT_FROM_COUNTS_JOB = f"""
+WITH runs AS (
+    SELECT run_id, min(line_no) FILTER (line <> '' AND kind IS NULL) AS bad_line_no,
+           CASE WHEN bad_line_no IS NOT NULL THEN 'malformed'
+                WHEN bool_or(kind = 'corpus') THEN 'done' ELSE 'no_total' END AS status
+    FROM count_lines LEFT JOIN ({_COUNT_RECORDS}) USING (run_id, line_no) GROUP BY run_id
+), ranked AS (
+    SELECT *, 'done' AS status, row_number() OVER (
+               PARTITION BY run_id, category ORDER BY printf('%.12e', chi2)::DOUBLE DESC, term
+           ) AS rank
+    FROM ({CHI_SQUARED_JOB}) QUALIFY rank <= 75
+)
+SELECT run_id, status, bad_line_no, category, rank, term, chi2
+FROM runs LEFT JOIN ranked USING (run_id, status)
+"""
+
 TOP_TERMS_JOB = f"""
 SELECT run_id, category, rank, term, chi2 FROM ({best(_SCORE_RECORDS, group="run_id, category")})
 """
@@ -112,7 +129,7 @@ checks AS (
   FROM pairs p
   LEFT JOIN categories c ON c.run_id = p.run_id AND c.category IS NOT DISTINCT FROM p.category
   GROUP BY p.run_id, p.category)
-SELECT run_id, rule, category, term, stated, try_cast(derived AS BIGINT) AS derived FROM checks c
+SELECT run_id, rule, category, term, stated, derived::DECIMAL(38, 0) AS derived FROM checks c
 WHERE stated IS NULL OR if(rule = 'category', stated < c.derived, stated <> c.derived)
 """
 

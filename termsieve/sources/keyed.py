@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsieve.functions import json_values as js
-from termsieve.functions.text import is_blank
 from termsieve.runtime import evaluate_once, spread
 from termsieve.sources.quarantine import BLANK, accepted
 from termsieve.sources.stages import replacing
@@ -154,7 +153,7 @@ def parse_keyed(lines: DataFrame, layout: Layout) -> DataFrame:
         value=js.member(json, "$[2]"),
     )
     records, valid = layout.decode(parts)
-    reason = F.when(valid, None).when(is_blank(line), BLANK).otherwise(MALFORMED)
+    reason = F.when(valid, None).when(line == "", BLANK).otherwise(MALFORMED)
     return records.select(*lines.columns, *layout.columns, reason.alias("reason"))
 
 

@@ -215,7 +215,8 @@ def test_every_line_is_loaded_set_aside_or_blank_also_when_a_file_grows(spark, t
         held = rows(table, "line_id")
         held += rows(IncrementalTable(spark, f"{tmp_path}/quarantine").read(), "line_id")
         assert sorted(held) == [(no,) for no, line in enumerate(content, 1) if line.strip()]
-    assert rows(table, "review_text", "category", "summary") == [("ok", "x", None), ("too", None, None)]
+    loaded = rows(table, "review_text", "category", "summary")
+    assert loaded == [("ok", "x", None), ("too", None, None)]
     faults = run_validation(spark, f"{tmp_path}/a.json", str(tmp_path))
     assert rows(faults, "blank", "bad_json", "no_text", "no_category", "good") == [(2, 1, 1, 1, 1)]
 
@@ -247,7 +248,7 @@ def test_stopwords_are_optional(tmp_path):
     ("job", "content", "complaint"),
     [
         ("totals", ['["_cat_", "books"]\t2'], "No corpus size"),
-        ("totals", ['["_n_"]\t2', "oops"], "Unusable line"),
+        ("totals", ['["_n_"]\t2', '["_w_", "cut'], "Unusable line"),
         ("totals", [], "no count_lines"),
         ("scores", ['["_n_"]\t2'], "No totals"),
         ("top-terms", ["oops"], "Unusable line"),
@@ -262,7 +263,7 @@ def test_strict_stages_fail_on_what_others_pass_over(tmp_path, job, content, com
         command(*arguments, "--strict")
 
 
-def test_top_terms_of_text_files_copy_only_the_rejected_lines(spark, tmp_path, monkeypatch, settings):
+def test_top_terms_of_text_files_copy_only_rejected_lines(spark, tmp_path, monkeypatch, settings):
     settings({"spark.sql.files.maxPartitionBytes": "4000"})
     scores = [f'["c", "t{n}"]\t{{"chi2": {n}, "x": 1, "x": 2}}' for n in range(1000)]
     write_lines(tmp_path / "scores" / "part-0", [*scores[:600], "oops"])
@@ -271,7 +272,8 @@ def test_top_terms_of_text_files_copy_only_the_rejected_lines(spark, tmp_path, m
     monkeypatch.setattr(line_sources, "checkpoint", lambda df: copied.append(df) or checkpoint(df))
     command("top-terms", tmp_path / "scores", tmp_path, "--k", 1)
     assert read_parts(tmp_path / "top_lists" / "run_id=0") == '"c"\t[[999.0, "t999"]]\n'
-    assert rows(load_stage(spark, f"{tmp_path}/rejected_score_lines"), "line_no") == [(601,), (902,)]
+    set_aside = load_stage(spark, f"{tmp_path}/rejected_score_lines")
+    assert rows(set_aside, "line_no") == [(601,), (902,)]
     assert sum(df.count() for df in copied) < 20
 
 
@@ -328,6 +330,35 @@ def test_refreshed_counts_equal_a_recount_despite_stops_and_repeats(
     assert rows(ranking, *expected.columns) == rows(expected)
 
 
+def test_a_failed_run_gets_no_report_and_fails_the_command_but_not_the_others(
+    tmp_path, stopword_file, capsys
+):
+    command("counts", write_reviews(tmp_path / "reviews.json"), stopword_file, tmp_path)
+    good, out = tmp_path / "counts", tmp_path / "out"
+    assert command("report-from-counts", good, good, out) == 0
+    damaged = write_lines(tmp_path / "damaged", ["", " ", *read_parts(good).splitlines(), "x"])
+    bare = write_lines(tmp_path / "bare", ['["_n_"]\t0'])
+    blank = write_lines(tmp_path / "blank", [""])
+    assert command("report-from-counts", good, damaged, blank, bare, out) == 1
+    reports = {folder.name: read_parts(folder) for folder in (out / "reports").glob("run_id=*")}
+    assert reports == {"run_id=0": REPORT, "run_id=3": "\n"}
+    said = ["Failed runs: 2 of 4", "Run 1: malformed at line 2", "Run 2: no_total"]
+    assert capsys.readouterr().out.splitlines() == ["Failed runs: 0 of 2", *said]
+
+
+def test_a_refreshed_report_follows_the_changes_once_and_shows_what_no_longer_holds(
+    tmp_path, stored, capsys
+):
+    changes = delivery(tmp_path, 1, ann="edit", cy="new"), delivery(tmp_path, 2, ann="the end")
+    current = [("books", "the end"), ("books", "new"), ("toys", "kept"), ("toys", "kept anonymous")]
+    command("term-report", write_reviews(tmp_path / "current.json", current), tmp_path)
+    for _ in range(2):
+        assert command("refresh-report", stored, *changes, tmp_path / "out") == 0
+        report = (tmp_path / "out" / "after" / "report" / "report.txt").read_text()
+        assert report == (tmp_path / "report" / "report.txt").read_text()
+        assert "\nbooks #1: saved draft:4.0, expected end:1.33" in capsys.readouterr().out
+
+
 def test_reranking_refuses_counts_that_were_not_saved_to_the_end(spark, tmp_path, stopword_file):
     spark.range(1).write.parquet(f"{tmp_path}/counts")
     with pytest.raises(UnfinishedStageError):
