@@ -19,7 +19,10 @@ from termsieve.llm.sparse_logistic import Scorer, base_log_odds, fit_scorer, sig
 from termsieve.operators.ordering import top_per_group
 
 _OTHER_VIEW = dict(zip(VIEWS, reversed(VIEWS)))
-_CALIBRATE_ON_ONE_IN = 5
+_HELD_OUT_SHARE = 0.2
+
+# Proposals are first cut in this many hashed parts, so that the last cut has a fixed size.
+_SHORTLISTS = 16
 
 # A view that merely repeats the base rate has nothing to teach, however lopsided that rate is.
 _LEAST_EVIDENCE = 1.0
@@ -92,16 +95,13 @@ def fit_quality_model(
         .select("id", "key", "views.*")
     ).where("length(content) > 0")
 
-    examples = _with_features(_labelled_sample(features, labels, faults, settings), features)
-    models = {fault: _fit_views(examples, fault) for fault in faults}
+    examples = _Examples(features)
+    examples.add(_labelled_sample(features, labels, faults, settings))
+    models = {fault: examples.fit(fault) for fault in faults}
     for _ in range(settings.exchanges):
-        known = documents.sparkSession.createDataFrame(examples.select(["key"]))
-        unknown = features.join(F.broadcast(known), "key", "left_anti")
-        taught = _with_features(_confident(unknown, models, settings), features)
-        if not len(taught):
+        if not examples.add(_confident(examples.others(), models, settings)):
             break
-        examples = pa.concat_tables([examples, taught], promote_options="permissive")
-        models = {fault: _fit_views(examples, fault, models[fault]) for fault in faults}
+        models = {fault: examples.fit(fault, models[fault]) for fault in faults}
     return QualityModel(models, settings)
 
 
@@ -179,38 +179,56 @@ def _confident(
         .groupBy("key", "quota", *lists)
         .agg(F.max("odds").alias("odds"))
     )
-    ranked = top_per_group(proposals, lists, [F.desc("odds"), "key"], settings.pseudo_labels)
-    return ranked.where("rank <= quota").select("key", *lists)
-
-
-def _with_features(chosen: DataFrame, features: DataFrame) -> pa.Table:
-    """Fetch the views of a list of texts whose length the settings bound."""
-    order = ["key", "fault", "label", "teacher"]
-    found = features.join(F.broadcast(settle(chosen)), "key")
-    table = found.groupBy(*order).agg(*[F.min(view).alias(view) for view in VIEWS]).toArrow()
-    return table.sort_by([(name, "ascending") for name in order])
-
-
-def _fit_views(examples: pa.Table, fault: str, before: FaultModel | None = None) -> FaultModel:
-    """Fit each view on the labels and on what the other view taught it, if that has grown."""
-
-    def column(rows: np.ndarray, name: str) -> pa.Array:
-        return examples[name].filter(rows).combine_chunks()
-
-    def equals(name: str, value: str) -> np.ndarray:
-        return pc.equal(examples[name], value).to_numpy()
-
-    labels, own = examples["label"].to_numpy(), equals("fault", fault)
-    given = own & equals("teacher", "")
-    held_out = given & (examples["key"].to_numpy() % _CALIBRATE_ON_ONE_IN == 0)
-    views, taught = {}, {}
-    for view in VIEWS:
-        pseudo = own & equals("teacher", _OTHER_VIEW[view])
-        taught[view] = int(pseudo.sum())
-        if before and before.taught[view] == taught[view]:
-            views[view] = before.views[view]
-            continue
-        training = pseudo | (given & ~held_out)
-        scorer = fit_scorer(column(training, view), labels[training])
-        views[view] = scorer.calibrated(column(held_out, view), labels[held_out])
-    return FaultModel(views, taught, base_log_odds(labels[given]))
+    order, part = [F.desc("odds"), "key"], F.pmod("key", F.lit(_SHORTLISTS))
+    for group in ([*lists, part], lists):
+        proposals = top_per_group(proposals, group, order, settings.pseudo_labels)
+    return proposals.where("rank <= quota").select("key", *lists)
+
+
+class _Examples:
+    """The labelled and pseudo-labelled texts, whose number the settings bound, with their views."""
+
+    def __init__(self, features: DataFrame):
+        self._features = features
+        self._labels: list[pa.Table] = []
+        self._views: list[pa.Table] = []
+
+    def add(self, chosen: DataFrame) -> int:
+        """Fetch rows of ``key``, ``fault``, ``label`` and ``teacher``; returns their number."""
+        labels = chosen.toArrow()
+        found = self._features.join(self._keys(labels), "key", "left_semi")
+        views = found.groupBy("key").agg(*[F.min(view).alias(view) for view in VIEWS])
+        self._labels.append(labels.sort_by([(name, "ascending") for name in labels.column_names]))
+        self._views.append(views.toArrow().combine_chunks())
+        return len(labels)
+
+    def others(self) -> DataFrame:
+        """The features of all texts that are no example yet."""
+        return self._features.join(self._keys(*self._views), "key", "left_anti")
+
+    def fit(self, fault: str, before: FaultModel | None = None) -> FaultModel:
+        """Fit each view on the labels and on what the other view taught it, if that has grown."""
+        given = (pc.field("fault") == fault) & (pc.field("teacher") == "")
+        held_out = pc.less(pc.bit_wise_and(pc.field("key"), 0xFFFF), _HELD_OUT_SHARE * 0xFFFF)
+        views, taught = {}, {}
+        for view in VIEWS:
+            pseudo = (pc.field("fault") == fault) & (pc.field("teacher") == _OTHER_VIEW[view])
+            taught[view] = sum(len(labels.filter(pseudo)) for labels in self._labels)
+            if before and before.taught[view] == taught[view]:
+                views[view] = before.views[view]
+                continue
+            scorer = fit_scorer(*self._rows(pseudo | (given & ~held_out), view))
+            views[view] = scorer.calibrated(*self._rows(given & held_out, view))
+        return FaultModel(views, taught, base_log_odds(self._rows(given, "metadata")[1]))
+
+    def _rows(self, wanted: pc.Expression, view: str) -> tuple[pa.Array, np.ndarray]:
+        rows, labels = [], []
+        for listed, views in zip(self._labels, self._views):
+            chosen = listed.filter(wanted)
+            rows += views[view].take(pc.index_in(chosen["key"], views["key"])).chunks
+            labels += chosen["label"].to_pylist()
+        return pa.chunked_array(rows, pa.binary()).combine_chunks(), np.array(labels, bool)
+
+    def _keys(self, *tables: pa.Table) -> DataFrame:
+        keys = np.unique(np.concatenate([table["key"].to_numpy() for table in tables]))
+        return F.broadcast(self._features.sparkSession.createDataFrame(pa.table({"key": keys})))

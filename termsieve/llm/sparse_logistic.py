@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from termsieve.llm.arrays import offsets_of, owners, unpack
+from termsieve.llm.arrays import offsets_of, unpack
 
 # The features with the highest chi-squared are tried, if it is significant at one in a thousand.
 _CANDIDATES = 4096
@@ -27,11 +27,8 @@ class Scorer(NamedTuple):
 
     def log_odds(self, rows: pa.Array) -> np.ndarray:
         """Score a column of feature sets."""
-        values, offsets = unpack(rows, np.int32)
-        found = pc.index_in(values, pa.array(self.features))
-        places = pc.indices_nonzero(found.is_valid()).to_numpy().astype(np.int64)
-        row = np.searchsorted(offsets, places, "right") - 1
-        return self.bias + np.bincount(row, self.weights[found.drop_null().to_numpy()], len(rows))
+        row, feature = _matches(rows, self.features)
+        return self.bias + np.bincount(row, self.weights[feature], len(rows))
 
     def calibrated(self, rows: pa.Array, labels: np.ndarray) -> Scorer:
         """Platt's scaling on held-out rows, with a prior that few rows can hardly move."""
@@ -79,18 +76,22 @@ def fit_scorer(rows: pa.Array, labels: np.ndarray) -> Scorer:
 
 def _telling_features(rows: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The candidate features by falling chi-squared, and the rows that hold each."""
-    values, offsets = unpack(rows, np.int32)
-    encoded, row = pa.array(values).dictionary_encode(), owners(np.diff(offsets))
-    codes, n, positives = encoded.indices.to_numpy(), len(labels), float(labels.sum())
-    holders = np.bincount(codes)
-    both = np.bincount(codes[labels[row]], minlength=len(holders))
+    n, positives = len(labels), float(labels.sum())
+    features, holders = pc.value_counts(unpack(rows, np.int32)[0]).flatten()
+    features, holders = (each.to_numpy()[holders.to_numpy() > 1] for each in (features, holders))
+    both = np.bincount(_matches(rows.filter(labels), features)[1], minlength=len(features))
     spread = holders * (n - holders) * positives * (n - positives)
     chi_squared = n * (both * n - holders * positives) ** 2 / np.maximum(spread, 1)
-    significant = np.flatnonzero((chi_squared > _SIGNIFICANT) & (holders > 1))
-    chosen = significant[np.argsort(-chi_squared[significant], kind="stable")[:_CANDIDATES]]
-    column = np.full(len(holders), -1, np.int32)
-    column[chosen] = np.arange(len(chosen))
-    cells = np.flatnonzero(column[codes] >= 0)
-    cells = cells[np.argsort(column[codes[cells]], kind="stable")]
-    columns = np.split(row[cells], offsets_of(holders[chosen])[1:])[:-1]
-    return encoded.dictionary.to_numpy()[chosen], columns
+    best = np.argsort(-chi_squared, kind="stable")[:_CANDIDATES]
+    chosen = best[chi_squared[best] > _SIGNIFICANT]
+    row, feature = _matches(rows, features[chosen])
+    by_feature = row[np.argsort(feature, kind="stable")]
+    return features[chosen], np.split(by_feature, offsets_of(holders[chosen])[1:])[:-1]
+
+
+def _matches(rows: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Wherever a row holds one of the features: the row's number and the feature's."""
+    values, offsets = unpack(rows, np.int32)
+    found = pc.index_in(values, pa.array(features))
+    places = pc.indices_nonzero(found.is_valid()).to_numpy().astype(np.int64)
+    return np.searchsorted(offsets, places, "right") - 1, found.drop_null().to_numpy()
