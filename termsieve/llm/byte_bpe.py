@@ -20,6 +20,8 @@ from termsieve.llm.token_cache import TokenCache, broadcast_file
 # How the GPT-2 family of vocabularies cuts a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_CACHED_PIECES = 1 << 17
+
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """Read lines of a token in base 64 and its rank, which is also its id."""
@@ -45,7 +47,7 @@ def encode_texts(
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         split = regex.compile(pattern).findall
-        cache = TokenCache(PairMerger(parse_ranks(vocabulary.value)).encode)
+        cache = TokenCache(PairMerger(parse_ranks(vocabulary.value)).encode, _CACHED_PIECES)
         for texts in batches:
             each = [pa.array(split(text), pa.string()) for text in texts.to_pylist()]
             ids, offsets = cache.ids(pa.concat_arrays(each), offsets_of([*map(len, each)]))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termsieve.runtime import checkpoint, evaluate_once, partition_by, spread
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
