@@ -44,7 +44,7 @@ _FURNITURE_WORDS = frozenset(
     "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
-# First words of the classes that describe a layout or a topic, as in "has-sidebar" or "tag-ads".
+# Words in the classes that describe a layout or a topic, as in "has-sidebar" or "tag-ads".
 _DESCRIBING_WORDS = frozenset("has with without no is layout category tag".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -110,10 +110,10 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[at:], False, "", ""
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
-    if name in _FURNITURE or (name == "header" and not in_article):
+def _is_furniture(name: str, attributes: str, outer: _Element) -> bool:
+    if name in _FURNITURE or (name == "header" and not outer.in_article):
         return True
-    if not attributes or name in ("html", "body", "main"):
+    if not attributes or name in ("html", "body"):
         return False
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
@@ -121,10 +121,10 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     # The id of a heading repeats its title, whatever that is about.
     keys = ("class", "role") if name in _HEADINGS else ("class", "role", "id")
     for label in " ".join(values.get(key, "") for key in keys).split():
-        words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)]
-        if words and words[0] not in _DESCRIBING_WORDS:
-            if _FURNITURE_WORDS.intersection(words) or ("header" in words and not in_article):
-                return True
+        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
+        is_page_header = "header" in words and not outer.in_article
+        if (words & _FURNITURE_WORDS or is_page_header) and not words & _DESCRIBING_WORDS:
+            return True
     return False
 
 
@@ -171,7 +171,7 @@ class _Page:
                 name,
                 name if name in _BLOCKS else outer.block,
                 outer.boxes + (name in (_ARTICLES if outer.in_article else _BOXES)),
-                outer.hidden or _is_furniture(name, attributes, outer.in_article),
+                name != "main" and (outer.hidden or _is_furniture(name, attributes, outer)),
                 outer.in_link or (name == "a" and "href" in attributes.lower()),
                 outer.in_article or name in _ARTICLES,
                 name == "form" or (outer.in_form and name not in _ARTICLES),

@@ -123,7 +123,7 @@ def _rank_crowded(pieces: DataFrame, seed: int) -> DataFrame:
 
 
 def _pair_up(runs: DataFrame, offset: int) -> DataFrame:
-    """The runs of positions that have a rank, ``first``, and ``offset`` bytes later a ``second``."""
+    """The runs of positions with a rank, ``first``, and ``offset`` bytes later a ``second``."""
     names = ("region", "weight", "position", *_PAIR)
 
     def pair(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -75,7 +75,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_frequency_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures, and whether it is worth keeping without its source's boilerplate."""
+    """Each document's measures, and whether it is worth keeping without its boilerplate."""
     documents = load(spark, data_dir, "documents").select("doc_id", "text", "source")
     return filter_frequent_lines(documents).drop("text", "source", "clean_text")
 

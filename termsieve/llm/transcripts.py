@@ -115,7 +115,7 @@ def parse_transcripts(
 
 
 def render_chat(turns: Column | str) -> Column:
-    """Turns in ChatML. Its two tags are broken by a space inside a text, which could forge turns."""
+    """Turns in ChatML. Inside a text its tags are broken by a space, lest they forge a turn."""
 
     def render(turn: Column) -> Column:
         text = F.regexp_replace(turn["text"], r"<(?=\|im_(?:start|end)\|>)", "< ")

@@ -24,8 +24,8 @@ ODD_TEXTS = [
     " \t\n\r\x0b\x0c",
     "one",
     "\n\nline\r\nline\r\n\nline\n",
-    "no break space \x1c\x85 　 end  ",
-    "naïve 漢字 🙂🙂 İK é \x00 it's they'LL 12.5%",
+    "no\u00a0break\u2003space \x1c\x85 \u3000 end  ",
+    "naïve 漢字 🙂🙂 İ\u212a e\u0301 \x00 it's they'LL 12.5%",
     "<|endoftext|> #*$%&|<> a<|endoftext|>b",
 ]
 

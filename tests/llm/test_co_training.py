@@ -51,13 +51,15 @@ def test_odd_rows_and_a_bounded_sample(spark):
     odd = [*corpora.ODD_TEXTS[:3] * 2, corpora.prose(rng, 200_000), texts[0], texts[1]]
     ids, hosts = [*range(200), *[None] * 7, 0, 1], [None] * 209
     docs = corpora.with_clashes(corpora.documents(spark, texts + odd, ids, hosts), "kept", "p_spam")
-    given = [(n, n % 2 == 1) for n in range(200)] + [(1, False), (2, None), (None, True), (999, True)]
+    given = [(n, n % 2 == 1) for n in range(200)]
+    given += [(1, False), (2, None), (None, True), (999, True)]
     settings = CoTraining(max_labelled=80, exchanges=1)
     model = fit_quality_model(docs, spark.createDataFrame(given, LABELS), settings)
     found = score_documents(docs, model)
     verdicts = found.select("text", "kept").collect()
     assert len(verdicts) == 209
-    assert all(kept == bool(text and text.strip() and "casino" not in text) for text, kept in verdicts)
+    for text, kept in verdicts:
+        assert kept == bool(text and text.strip() and "casino" not in text)
     corpora.assert_clashes_survive(found)
 
 

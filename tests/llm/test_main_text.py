@@ -30,6 +30,8 @@ NOISE = "Words that are no part of the article, and there are many of them. " *
         f"<div class='cookie-notice'>{NOISE}</div>{BODY}<section id=comments><p>{NOISE}</section>",
         f"<div>{NOISE}</div><article class='tag-ads'>{BODY}</article><div>{NOISE}</div>",
         f"<div class='has-sidebar'>{BODY}<form><label>{NOISE}</label></form></div>",
+        f"<div id=content-with-sidebar>{BODY}</div>",
+        f"<div class=sidebar-left><p>{NOISE}</p><main>{BODY}</main></div>",
         f"<form><div>Log in</div><div>{BODY}</div></form>",
         f"<title>{NOISE}</title><script>a<b;'</p>{NOISE}'</SCRIPT ><!-- <p>{NOISE} -->{BODY}",
         f"<p hidden>{NOISE}<div style='display: none'>{NOISE}</div>{BODY}<style>{NOISE}",
@@ -51,7 +53,7 @@ def test_the_distribution_decides_where_no_markup_helps():
 def test_references_white_space_and_inline_markup():
     page = "<p> a&amp;lt;\n\t<b>b</b>c&nbsp; <a href=x>&#233;</a>&lt;i&gt; 1 < 2<br>d<br> <br>e</p>"
     assert main_text(page) == "a&lt; bc é<i> 1 < 2 d\n\ne"
-    assert main_text(f"<p>a&#{'9' * 5000};b&#{'0' * 5000}99;") == "a�bc"
+    assert main_text(f"<p>a&#{'9' * 5000};b&#{'0' * 5000}99;") == "a\ufffdbc"
 
 
 def test_the_stored_pages_give_exactly_their_articles(spark, medium_dir):

@@ -14,7 +14,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from termsieve.llm import queries
-from termsieve.llm.packing import BestFit, Piece, assemble_sequences, merge_leftovers, pack_documents
+from termsieve.llm.packing import (
+    BestFit,
+    Piece,
+    assemble_sequences,
+    merge_leftovers,
+    pack_documents,
+)
 from termsieve.llm.token_cache import ID_TYPE, tokenizer_file
 from termsieve.llm.tokenizing import TextEncoder
 from tests.llm import corpora
@@ -112,7 +118,8 @@ def test_merged_leftovers_need_the_fewest_windows(lengths):
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
     rng, tokenizer = random.Random(10), Tokenizer.from_file(tokenizer_file(name))
-    parts = [" ", " ", " ", "\n", "\t", " ", " ", "a", "the", "é", "漢", "'s", "'", "7", "."]
+    parts = [" ", " ", " ", "\n", "\t", "\u00a0", "\u2003"]
+    parts += ["a", "the", "é", "漢", "'s", "'", "7", "."]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(5000)]
     texts += corpora.ODD_TEXTS[1:]
     ids, offsets = TextEncoder(tokenizer.to_str().encode()).ids(pa.array(texts))

@@ -22,9 +22,9 @@ from tests.support import in_order, rows
 def brute_force(texts, size):
     """The removed spans and the remaining bytes of each text."""
     contents = [(text or "").encode() for text in texts]
-    seen = Counter(
-        hash(content[at : at + size]) for content in contents for at in range(len(content) - size + 1)
-    )
+    seen = Counter()
+    for content in contents:
+        seen.update(hash(content[at : at + size]) for at in range(len(content) - size + 1))
     for content in contents:
         covered = bytearray(len(content))
         for at in range(len(content) - size + 1):
@@ -44,10 +44,11 @@ def assert_exact(spark, texts, size, **division):
 
 
 def digests(ids, texts):
-    return in_order(
-        (own, n := len((text or "").encode()), n - len(rest), len(spans), hashlib.sha256(rest).hexdigest())
-        for own, text, (spans, rest) in zip(ids, texts, brute_force(texts, 400))
-    )
+    expected = []
+    for own, text, (spans, rest) in zip(ids, texts, brute_force(texts, 400)):
+        size = len((text or "").encode())
+        expected.append((own, size, size - len(rest), len(spans), hashlib.sha256(rest).hexdigest()))
+    return in_order(expected)
 
 
 def test_the_stored_documents_match_brute_force(spark, medium_dir):

@@ -58,7 +58,8 @@ def test_viterbi_finds_the_best_of_all_paths(model):
     seen = model.emissions[:, features + np.cumsum([0, *FEATURE_SIZES[:-1]])].sum(axis=2)
 
     def likelihood(path):
-        return model.first[path[0]] + model.moves[path[:-1], path[1:]].sum() + seen[path, range(4)].sum()
+        moves = model.moves[path[:-1], path[1:]].sum()
+        return model.first[path[0]] + moves + seen[path, range(4)].sum()
 
     best = max(map(list, product(range(len(model.first)), repeat=4)), key=likelihood)
     assert model.likeliest_states(features) == best

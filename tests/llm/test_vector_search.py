@@ -49,7 +49,8 @@ def test_unusable_rows_take_no_part_and_short_lists_are_whole(spark, folder_of):
     good = [(0, [0.5, -0.01]), (20, [-0.26, 1.0]), (3, [0.0, 0.0])]
     bad = [None, [None, 1.0], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 0.0], [1e30, 0.0]]
     table = [*good, (None, [1.0, 1.0]), *((40 + 20 * n, v) for n, v in enumerate(bad))]
-    folder = folder_of(embeddings=spark.createDataFrame(table, "vec_id long, embedding array<float>"))
+    embeddings = spark.createDataFrame(table, "vec_id bigint, embedding array<float>")
+    folder = folder_of(embeddings=embeddings)
     vectors = [(0, [32, -1]), (20, [-17, 64]), (3, [0, 0])]
     assert rows(queries.nearest_embeddings(spark, folder)) == brute_force(vectors, vectors[:2], 20)
 
