@@ -40,7 +40,8 @@ def encode_texts(
     Each match of ``pattern``, which must have no capturing group and never match the empty text,
     is encoded by itself: the adjacent pair of the lowest rank is merged first, and of equal pairs
     the leftmost. A null or empty text has no ids. Every row is returned, repeated rows too, and
-    an input column named ``token_ids`` is overwritten. Nothing is shuffled.
+    an input column named ``token_ids`` is overwritten. Texts and words of any length are encoded
+    whole, and no rows give no rows. Nothing is shuffled.
     """
     vocabulary = broadcast_file(documents.sparkSession, ranks_file)
 

@@ -76,7 +76,8 @@ def fit_quality_model(
     to calibrate each view.
 
     Null labels, and labels without a document, are ignored. Copies of a text count once, and have
-    a fault if any of their labels says so. Without labels a fault's chance is one half.
+    a fault if any of their labels says so. Without labels a fault's chance is one half. Among
+    equally sure pseudo-labels, the texts with the lowest hashes are taken.
     """
     faults = labels.drop(settings.id_col).columns
 
@@ -110,6 +111,7 @@ def score_documents(documents: DataFrame, model: QualityModel, cut: float = 0.5)
 
     A null text, or one without words, is scored but never kept. Null metadata is a value like any
     other. Every row is returned, repeated rows too; input columns with the new names are replaced.
+    Texts of any length are read whole, a tie with ``cut`` is kept, and no rows give no rows.
     """
 
     @F.arrow_udf("".join(f"`p_{fault}` double, " for fault in model.faults) + "kept boolean")

@@ -52,6 +52,7 @@ def link_documents(
     A text with fewer words than a shingle is its own only shingle. A null or empty text is linked
     to nothing. Repeated rows are copies of each other. Rows with a null or repeated id take part
     like any other; a class without any id has a null ``class_id``. Other columns are ignored.
+    Texts of any length are read whole, a tie with the threshold links, and no rows give no rows.
     """
     rows, classes = _classes(documents, join, id_col, text_col)
     return rows.join(classes, "node").select("doc_id", "class_id", "class_size", "n_links")

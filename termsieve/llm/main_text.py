@@ -29,7 +29,8 @@ def extract_main_text(
 
     Character references are decoded, and white space in a block becomes one space. A page that is
     null, empty or without an article gives the empty text, and a cut-off page gives what it has.
-    Every row is returned, repeated rows too; an input column named ``text`` is overwritten.
+    Every row is returned, repeated rows too; an input column named ``text`` is overwritten. Pages
+    of any length are read whole, equal peaks are all kept, and no rows give no rows.
     """
     if window < 1 or not 0 < surge <= 1:
         raise ValueError("The window must be at least 1, and the surge above 0 and at most 1.")

@@ -131,7 +131,9 @@ def pack_documents(
 
     Every id lies in exactly one piece. A null or empty text is just the separator. Repeated rows
     and rows with a null id are packed like any other, and other columns are ignored. Which pieces
-    share a sequence depends on the order of the rows, so the placement is checkpointed.
+    share a sequence depends on the order of the rows, so the placement is checkpointed. A text of
+    any length is packed whole, of equally tight windows the one waiting longest is filled, and no
+    rows give no rows.
     """
     if capacity < 1 or open_windows < 1:
         raise ValueError("The capacity and the number of open windows must be at least 1.")

@@ -30,7 +30,8 @@ def pseudonymize(documents: DataFrame, key: bytes, text_col: str = "text") -> Da
 
     ``replaced`` holds the ``kind``, ``start`` and ``length`` of each, in code points of the new
     text. Every row is returned with its other columns, repeated rows too. A null or empty text
-    stays as it is and lists nothing. An input column named ``replaced`` is overwritten.
+    stays as it is and lists nothing. An input column named ``replaced`` is overwritten. Texts of
+    any length are read whole, and no rows give no rows.
     """
     return _rewrite_texts(documents, key, text_col, places=1)
 

@@ -54,6 +54,7 @@ def remove_repeats(
 
     Every row is returned, and ids play no part. A null text is empty. Repeated rows are copies, so
     they lose their whole text if it is long enough. Input columns with the new names are replaced.
+    Texts of any length are read whole, and no rows give no rows.
     """
     if min(min_bytes, seed_bytes, region_starts) < 1:
         raise ValueError("All lengths must be at least 1.")

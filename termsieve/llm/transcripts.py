@@ -103,7 +103,8 @@ def parse_transcripts(
 
     Every line that is not blank belongs to a turn, so no text is lost. A null, empty or blank
     transcript has no turns and an empty rendering. Every row is returned, repeated rows too, and
-    input columns with the new names are replaced. Nothing is shuffled.
+    input columns with the new names are replaced. Transcripts of any length are read whole, no rows
+    give no rows, and of equally likely roles the first in ``ROLES`` wins. Nothing is shuffled.
     """
 
     @F.arrow_udf(_TURNS)
