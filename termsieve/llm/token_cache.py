@@ -19,6 +19,7 @@ ID_TYPE = np.dtype("<u4")
 
 _CACHED_PIECES = 1 << 19
 _LONGEST_CACHED_PIECE = 64
+_ENTRY = pa.schema({"piece": pa.string(), "ids": pa.binary()})
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,25 +44,24 @@ class TokenCache:
 
     def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = _CACHED_PIECES):
         self._encode, self._capacity = encode, capacity
-        self._known: dict[str, bytes] = {}
+        self._known = pa.record_batch([[], []], _ENTRY)
 
     def ids(self, pieces: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in order, and the ``offsets`` of pieces as offsets of ids."""
         encoded = pieces.dictionary_encode()
         distinct = encoded.dictionary
-        names = distinct.to_numpy(zero_copy_only=False)
-        found = pa.array(list(map(self._known.get, names)), pa.binary())
-        if found.null_count:
-            new = distinct.filter(found.is_null())
-            fresh = self._encode(new)
-            found = pc.replace_with_mask(found, found.is_null(), fresh)
-            self._remember(new, fresh)
-        ids, piece_offsets = unpack(found.take(encoded.indices), ID_TYPE)
+        found = pc.index_in(self._known["piece"], distinct)
+        old = found.drop_null().to_numpy()
+        new = np.flatnonzero(np.bincount(old, minlength=len(distinct)) == 0)
+        fresh = self._encode(distinct.take(new))
+        table = pa.concat_arrays([self._known["ids"].filter(found.is_valid()), fresh])
+        self._remember(pa.record_batch([distinct.take(new), fresh], self._known.schema))
+        places = np.argsort(np.append(old, new))[encoded.indices.to_numpy()]
+        ids, piece_offsets = unpack(table.take(places), ID_TYPE)
         return ids, piece_offsets[offsets]
 
-    def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
+    def _remember(self, fresh: pa.RecordBatch) -> None:
         """Common pieces come early, so a full memory simply takes no more."""
-        short = pc.less_equal(pc.binary_length(pieces), _LONGEST_CACHED_PIECE)
-        room = self._capacity - len(self._known)
-        columns = (column.filter(short)[:room] for column in (pieces, ids))
-        self._known.update(zip(*(column.to_numpy(zero_copy_only=False) for column in columns)))
+        if room := self._capacity - len(self._known):
+            short = pc.less_equal(pc.binary_length(fresh["piece"]), _LONGEST_CACHED_PIECE)
+            self._known = pa.concat_batches([self._known, fresh.filter(short)[:room]])
