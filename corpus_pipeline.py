@@ -16,7 +16,7 @@ from termsieve.llm.pseudonyms import pseudonymize
 from termsieve.llm.queries import TOKENIZER, fault_labels, load, pseudonym_key
 from termsieve.llm.suffix_dedup import remove_repeats
 from termsieve.llm.token_cache import tokenizer_file
-from termsieve.runtime import scratch_folder
+from termsieve.runtime import evaluate_once, scratch_folder
 from termsieve.sources.files import child
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -40,7 +40,8 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that still occurs twice; a document left without words goes."""
     cut = remove_repeats(docs.select(*COLUMNS), PASSAGE_BYTES)
-    return _with_text(cut, F.col("clean_text")).where(F.col("text").rlike(r"\S"))
+    once = evaluate_once(cut, rest=F.col("clean_text"))
+    return _with_text(once.where(F.col("rest").rlike(r"\S")), F.col("rest"))
 
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
