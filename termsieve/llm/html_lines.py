@@ -11,8 +11,7 @@ from typing import NamedTuple
 # Elements by their part in a page, after the HTML standard.
 _RAW_TEXT = frozenset("script style title textarea noscript iframe noembed noframes".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ARTICLES = frozenset({"article", "main"})
-_BOXES = _ARTICLES | {"div", "td", "center"}
+_BOXES = frozenset("article center div main td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = frozenset(
     "address aside blockquote body caption dd details dialog dl dt fieldset figcaption figure "
@@ -24,6 +23,9 @@ _FURNITURE = frozenset(
     "video".split()
 )
 
+# How plainly an element says that it holds the main text.
+_CLAIMS = {"main": 1, "article": 2}
+
 # The open elements that a start tag ends, unless one of the second set was opened after them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -62,13 +64,15 @@ class Line(NamedTuple):
     """A block of text.
 
     ``length`` counts its characters outside links and white space. ``distance`` is the number of
-    layout boxes left and entered since the line before.
+    layout boxes left and entered since the line before. ``claim`` is 2 inside an article element,
+    1 inside a main element and otherwise 0.
     """
 
     text: str
+    block: str
     length: int
     distance: int
-    in_article: bool
+    claim: int
     in_form: bool
 
 
@@ -76,9 +80,10 @@ class _Element(NamedTuple):
     name: str = ""
     block: str = ""
     boxes: int = 0
+    box_attributes: str = ""
     hidden: bool = False
     in_link: bool = False
-    in_article: bool = False
+    claim: int = 0
     in_form: bool = False
 
 
@@ -111,7 +116,7 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
 
 
 def _is_furniture(name: str, attributes: str, outer: _Element) -> bool:
-    if name in _FURNITURE or (name == "header" and not outer.in_article):
+    if name in _FURNITURE or (name == "header" and not outer.claim):
         return True
     if not attributes or name in ("html", "body"):
         return False
@@ -122,7 +127,7 @@ def _is_furniture(name: str, attributes: str, outer: _Element) -> bool:
     keys = ("class", "role") if name in _HEADINGS else ("class", "role", "id")
     for label in " ".join(values.get(key, "") for key in keys).split():
         words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
-        is_page_header = "header" in words and not outer.in_article
+        is_page_header = "header" in words and not outer.claim
         if (words & _FURNITURE_WORDS or is_page_header) and not words & _DESCRIBING_WORDS:
             return True
     return False
@@ -166,15 +171,18 @@ class _Page:
             return
         outer = self._open[-1]
         self._open_names[name] += 1
+        # Inside an article, boxes only arrange its own parts.
+        is_box = name in (_CLAIMS if outer.claim == _CLAIMS["article"] else _BOXES)
         self._open.append(
             _Element(
                 name,
-                name if name in _BLOCKS else outer.block,
-                outer.boxes + (name in (_ARTICLES if outer.in_article else _BOXES)),
-                name != "main" and (outer.hidden or _is_furniture(name, attributes, outer)),
-                outer.in_link or (name == "a" and "href" in attributes.lower()),
-                outer.in_article or name in _ARTICLES,
-                name == "form" or (outer.in_form and name not in _ARTICLES),
+                block=name if name in _BLOCKS else outer.block,
+                boxes=outer.boxes + is_box,
+                box_attributes=attributes.strip() if is_box else outer.box_attributes,
+                hidden=name != "main" and (outer.hidden or _is_furniture(name, attributes, outer)),
+                in_link=outer.in_link or (name == "a" and "href" in attributes.lower()),
+                claim=max(outer.claim, _CLAIMS.get(name, 0)),
+                in_form=name == "form" or (outer.in_form and name not in _CLAIMS),
             )
         )
 
@@ -194,15 +202,20 @@ class _Page:
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            inside, before = self._open[-1], self._previous
-            left, entered = before.boxes - self._fewest_boxes, inside.boxes - self._fewest_boxes
-            # Neighbouring boxes that hold bare text are paragraphs or table cells.
-            alike = left == entered == 1 and before.block == inside.block in ("div", "td")
-            distance = 0 if alike else left + entered
-            self.lines.append(Line(text, self._length, distance, inside.in_article, inside.in_form))
+            inside, distance = self._open[-1], self._distance()
+            line = Line(text, inside.block, self._length, distance, inside.claim, inside.in_form)
+            self.lines.append(line)
             self._previous, self._fewest_boxes = inside, inside.boxes
         self._parts, self._length, self._after_break = [], 0, False
 
+    def _distance(self) -> int:
+        """Neighbouring boxes of one class, or plain ones around bare text, are mere paragraphs."""
+        inside, before = self._open[-1], self._previous
+        left, entered = before.boxes - self._fewest_boxes, inside.boxes - self._fewest_boxes
+        twins = left == entered == 1 and before.box_attributes == inside.box_attributes
+        is_bare = before.block == inside.block in _BOXES
+        return 0 if twins and (inside.box_attributes or is_bare) else left + entered
+
     def _end_sibling(self, siblings: set[str], parents: set[str]) -> None:
         if any(self._open_names[name] for name in siblings):
             names = (element.name for element in reversed(self._open))

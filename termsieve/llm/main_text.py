@@ -15,6 +15,8 @@ from termsieve.llm.html_lines import Line, text_lines
 WINDOW = 3
 SURGE = 0.5
 
+_FAIR_SHARE = 0.2
+
 
 def extract_main_text(
     pages: DataFrame, html_col: str = "html", window: int = WINDOW, surge: float = SURGE
@@ -24,8 +26,9 @@ def extract_main_text(
     The markup is stripped, together with code and whatever the page marks as a menu, advert,
     comment or the like. One line remains for each block, and empty lines for the layout between
     blocks. Text lengths are summed over every ``window`` lines. A surge is where that sum reaches
-    the share ``surge`` of the page's peak, and a dive is where it falls to zero. The text from the
-    foot of each surge to the next dive is kept whole, short paragraphs included.
+    the share ``surge`` of the page's peak, or where text follows the headline; a dive is where it
+    falls to zero. The text from the foot of each surge to the next dive is kept, short paragraphs
+    included, but for list items that are only links.
 
     Character references are decoded, and white space in a block becomes one space. A page that is
     null, empty or without an article gives the empty text, and a cut-off page gives what it has.
@@ -52,10 +55,16 @@ def main_text(html: str, window: int = WINDOW, surge: float = SURGE) -> str:
     rows = np.cumsum([1 + min(line.distance * (window - 1), window) for line in lines])
     lengths = np.zeros(rows[-1] + 1, np.int64)
     lengths[rows] = _weights(lines)
+    openings = [
+        row
+        for row, line, following in zip(rows, lines, lines[1:])
+        if line.block == "h1" and following.length and following.distance < 2
+    ]
     kept = np.zeros(len(lengths), bool)
-    for start, end in _stretches(lengths, window, surge):
+    for start, end in _stretches(lengths, window, surge, openings[:1]):
         kept[start:end] = True
-    return "\n\n".join(line.text for line, keep in zip(lines, kept[rows]) if keep)
+    shown = (line for line, keep in zip(lines, kept[rows]) if keep)
+    return "\n\n".join(line.text for line in shown if line.length or line.block != "li")
 
 
 def _outside_forms(lines: list[Line]) -> list[Line]:
@@ -65,17 +74,27 @@ def _outside_forms(lines: list[Line]) -> list[Line]:
 
 
 def _weights(lines: list[Line]) -> list[int]:
-    """Links weigh nothing, and neither does text beside an article that the page marks."""
-    if any(line.in_article and line.length for line in lines):
-        return [max(line.length, 1) if line.in_article else 0 for line in lines]
+    """Links weigh nothing, and neither does text beside a part that claims to be the main one.
+
+    The claim is believed if that part has the headline or a fair share of the text.
+    """
+    total = sum(line.length for line in lines)
+    for claim in sorted({line.claim for line in lines if line.length} - {0}, reverse=True):
+        own = [line for line in lines if line.claim >= claim]
+        has_headline = any(line.block == "h1" for line in own)
+        if has_headline or sum(line.length for line in own) >= _FAIR_SHARE * total:
+            return [max(line.length, 1) if line.claim >= claim else 0 for line in lines]
     return [line.length for line in lines]
 
 
-def _stretches(lengths: np.ndarray, window: int, surge: float) -> Iterator[tuple[int, int]]:
-    """The lines from the foot of each surge up to its dive."""
+def _stretches(
+    lengths: np.ndarray, window: int, surge: float, openings: list[int]
+) -> Iterator[tuple[int, int]]:
+    """The lines from the foot of each surge up to its dive. An opening line counts as a surge."""
     blocks = np.convolve(lengths, np.ones(window, np.int64))
-    height = surge * blocks.max()
+    is_surge = blocks >= surge * blocks.max()
+    is_surge[openings] = True
     edges = np.flatnonzero(np.diff(blocks > 0, prepend=False, append=False))
     for foot, dive in edges.reshape(-1, 2):
-        if blocks[foot:dive].max() >= height:
+        if is_surge[foot:dive].any():
             yield foot, dive - window + 1

@@ -32,6 +32,10 @@ NOISE = "Words that are no part of the article, and there are many of them. " *
         f"<div class='has-sidebar'>{BODY}<form><label>{NOISE}</label></form></div>",
         f"<div id=content-with-sidebar>{BODY}</div>",
         f"<div class=sidebar-left><p>{NOISE}</p><main>{BODY}</main></div>",
+        f"<main><article>{BODY}<ul>{LINKS}</ul></article><div class=x>{NOISE}</div></main>",
+        f"<div class=x>{BODY}</div><div class=y><article>A teaser</article></div>",
+        "".join(f"<div class=row><p>{block}</div>" for block in TEXT.split("\n\n")),
+        "<div id=x>Hi</div><div>{}</div><div id=y>Bye</div>".format(TEXT.replace("\n", "<br>")),
         f"<form><div>Log in</div><div>{BODY}</div></form>",
         f"<title>{NOISE}</title><script>a<b;'</p>{NOISE}'</SCRIPT ><!-- <p>{NOISE} -->{BODY}",
         f"<p hidden>{NOISE}<div style='display: none'>{NOISE}</div>{BODY}<style>{NOISE}",
@@ -50,6 +54,10 @@ def test_the_distribution_decides_where_no_markup_helps():
     assert main_text(page, surge=0.05) == f"{FIRST}\n\nBuy now\n\n{SECOND}"
 
 
+def test_a_short_article_is_kept_for_its_headline():
+    assert main_text(f"<div><h1>Title</h1><p>So.</div><div><p>{NOISE}").startswith("Title\n\nSo.")
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a&amp;lt;\n\t<b>b</b>c&nbsp; <a href=x>&#233;</a>&lt;i&gt; 1 < 2<br>d<br> <br>e</p>"
     assert main_text(page) == "a&lt; bc é<i> 1 < 2 d\n\ne"
