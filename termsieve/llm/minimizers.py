@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termsieve.llm.arrays import lists, offsets_of, owners, ranges, record, unpack
+from termsieve.llm.arrays import lists, offsets_of, owners, ranges, record, run_offsets, unpack
 
-_FIELDS = {"label": "bigint", "first": "int", "count": "int", "recurs": "boolean"}
+_FIELDS = {"label": "bigint", "first": "int", "count": "int", "repeats": "int"}
 _WINDOWS_AT_ONCE = 1 << 15
 
 
 def minimizer_runs(content: Column, window: int, gram: int) -> Column:
-    """The runs of windows with one label in a non-null string or binary; see :func:`each_run`."""
+    """The runs of windows labelled by one gram, in a string or binary; see :func:`each_run`."""
 
     @F.arrow_udf(", ".join(f"`{name}` array<{kind}>" for name, kind in _FIELDS.items()))
     def runs(column: pa.Array) -> pa.Array:
@@ -30,9 +30,10 @@ def minimizer_runs(content: Column, window: int, gram: int) -> Column:
 
 
 def each_run(runs: str) -> Column:
-    """A row for each run: its ``label``, ``first`` window, ``count`` of windows and ``recurs``.
+    """A row for each run: its ``label``, ``first`` window, ``count`` of windows and ``repeats``.
 
-    Two windows of the same run can only be equal if the labelling gram recurs within it.
+    No two windows of a run are equal. In periodic text the same run follows itself; it is then
+    listed once, with ``repeats`` above 1.
     """
     return F.inline(F.arrays_zip(*[F.col(runs)[name].alias(name) for name in _FIELDS]))
 
@@ -40,36 +41,52 @@ def each_run(runs: str) -> Column:
 def label_windows(column: pa.Array, window: int, gram: int) -> pa.Array:
     """The runs of a batch. Its rows are labelled as one text, which is then cut at their ends."""
     data, offsets = unpack(column)
-    begins, labels, recurrences = _changes(data, window, gram)
+    begins, labels = _changes(data, window, gram)
     low, high = offsets[:-1], offsets[1:] - window + 1
     first_run = np.searchsorted(begins, low, "right") - 1
     n_runs = np.where(low < high, np.searchsorted(begins, high) - first_run, 0)
-    run, row, bounds = ranges(first_run, n_runs), owners(n_runs), offsets_of(n_runs)
+    run, row = ranges(first_run, n_runs), owners(n_runs)
     first = np.maximum(begins[run], low[row])
-    end = np.minimum(np.append(begins, len(data))[run + 1], high[row])
-    recurs = np.searchsorted(recurrences, first, "right") < np.searchsorted(recurrences, end)
+    count = np.minimum(np.append(begins, len(data))[run + 1], high[row]) - first
+    alike = run_offsets(row, labels[run], count)
+    listed = np.flatnonzero(~_echoes(data, first, count, alike, window))
+    bounds = np.searchsorted(listed, offsets_of(n_runs))
     return record(
-        label=lists(labels[run], bounds),
-        first=lists((first - low[row]).astype(np.int32), bounds),
-        count=lists((end - first).astype(np.int32), bounds),
-        recurs=lists(recurs, bounds),
+        label=lists(labels[run[listed]], bounds),
+        first=lists((first - low[row])[listed].astype(np.int32), bounds),
+        count=lists(count[listed].astype(np.int32), bounds),
+        repeats=lists(np.diff(listed, append=len(run)).astype(np.int32), bounds),
     )
 
 
 def _changes(data: np.ndarray, window: int, gram: int) -> list[np.ndarray]:
-    """The windows with a new label, those labels, and the windows that keep one by a new gram."""
-    found = [[np.empty(0, np.int64)] * 3]
+    """The windows whose leftmost lowest gram is not that of the one before, and their labels."""
+    found = [[np.empty(0, np.int64)] * 2]
     for start in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
         part = data[start : start + _WINDOWS_AT_ONCE + window].astype(np.uint64)
         grams = _slide(part, gram, _concatenate_hashes).view(np.int64)
         lowest = _slide(grams, window - gram + 1, np.minimum)
-        same = lowest[1:] == lowest[:-1]
-        changed = np.flatnonzero(np.concatenate([[start == 0], ~same]))
-        renewed = np.flatnonzero(same & (grams[: len(same)] == lowest[:-1])) + 1
-        found.append([start + changed, lowest[changed], start + renewed])
+        moved = (lowest[1:] != lowest[:-1]) | (grams[: len(lowest) - 1] == lowest[:-1])
+        changed = np.flatnonzero(np.append(start == 0, moved))
+        found.append([start + changed, lowest[changed]])
     return [np.concatenate(column) for column in zip(*found)]
 
 
+def _echoes(
+    data: np.ndarray, first: np.ndarray, count: np.ndarray, alike: np.ndarray, window: int
+) -> np.ndarray:
+    """Which runs have exactly the bytes of the run before, within the groups ``alike``."""
+    heads, followers = (each[np.diff(alike) > 1] for each in (alike[:-1], np.diff(alike) - 1))
+    period, extent = count[heads], followers * count[heads] + window - 1
+    at = ranges(first[heads], extent)
+    unequal = offsets_of(data[at] != data[at + np.repeat(period, extent)])
+    group = owners(followers)
+    start = offsets_of(extent)[group] + ranges(0, followers) * period[group]
+    echoes, end = np.zeros(len(first), bool), start + period[group] + window - 1
+    echoes[ranges(heads + 1, followers)] = unequal[start] == unequal[end]
+    return echoes
+
+
 def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """Combine every ``width`` neighbours, by doubling the reach of each value."""
     reach = 1

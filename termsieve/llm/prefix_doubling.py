@@ -7,6 +7,7 @@ A position whose rank has become unique is discarded, and with it every pair tha
 Along a copied passage, ranks rise in step with positions. Every table here therefore stores runs:
 a row with ``position``, ``length`` and ``rank`` says that ``position + i`` has ``rank + i``, for
 each ``i`` below the length. Shuffles then grow with the number of matches, not with their bytes.
+In periodic text the same run comes back every ``stride`` bytes, and one row holds all ``repeats``.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ BUCKET_POSITIONS = 1 << 16
 _CELL = 256
 _POSITIONS_AT_ONCE = 1 << 17
 
-_RUN = ("region", "weight", "position", "length", "rank")
+_PLACE = ("region", "weight", "stride", "repeats")
+_RUN = (*_PLACE, "position", "length", "rank")
 _PAIR = ("first", "second", "length")
 
 
@@ -54,7 +56,8 @@ def repeated_starts(
 
     ``regions`` is a settled table of ``content``, the position ``region`` of its first byte, and a
     ``weight`` of 2 if it stands for several copies or else 1. Between two regions at least one
-    position must be unused. The first ranks compare ``seed_bytes`` bytes directly.
+    position must be unused. The first ranks compare ``seed_bytes`` bytes directly. No stride in
+    the result is longer than ``reach``.
     """
     done = min(seed_bytes, reach)
     runs = settle(_seed_ranks(regions, done, bucket_positions))
@@ -62,7 +65,7 @@ def repeated_starts(
         offset = min(done, reach - done)
         runs = settle(_rerank(settle(_pair_up(runs, offset))))
         done += offset
-    return runs.select("region", "position", "length")
+    return runs.drop("weight", "rank")
 
 
 def _schema(*names: str) -> str:
@@ -79,6 +82,8 @@ def _seed_ranks(regions: DataFrame, seed: int, bucket_positions: int) -> DataFra
             "label",
             "region",
             "weight",
+            F.col("count").cast("bigint").alias("stride"),
+            F.col("repeats").cast("bigint"),
             (F.col("region") + F.col("first")).alias("position"),
             F.col("count").cast("bigint").alias("length"),
             F.substring("content", F.col("first") + 1, F.col("count") + (seed - 1)).alias("piece"),
@@ -87,30 +92,31 @@ def _seed_ranks(regions: DataFrame, seed: int, bucket_positions: int) -> DataFra
 
     def rank(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in _parts(batch, "label"):
-            region, weight, position, length = numbers(part, *_RUN[:4])
+            _, weight, _, repeats, position, length = numbers(part, *_PLACE, "position", "length")
             data, offsets = unpack(part["piece"])
             classes = row_classes(sliding_window_view(data, seed)[ranges(offsets[:-1], length)])
-            row, shift, *ranked = _new_runs(classes, position, length, weight)
-            yield pa.record_batch([region[row], weight[row], position[row] + shift, *ranked], _RUN)
+            row, shift, *ranked = _new_runs(classes, position, length, weight * repeats)
+            places = part.select(_PLACE).take(row).columns
+            yield pa.record_batch([*places, position[row] + shift, *ranked], _RUN)
 
     loads = pieces.groupBy("label").agg(F.sum("length").alias("load"))
     crowded = settle(loads.where(F.col("load") > bucket_positions).select("label"))
     crowded = broadcast_if_small(crowded)
     calm = map_groups(pieces.join(crowded, "label", "left_anti"), "label", [], rank, _schema(*_RUN))
-    return calm.union(_rank_crowded(pieces.join(crowded, "label", "left_semi"), seed))
+    return calm.union(_rank_crowded(settle(pieces.join(crowded, "label", "left_semi")), seed))
 
 
 def _rank_crowded(pieces: DataFrame, seed: int) -> DataFrame:
     """Rank the pieces of oversized buckets: equal pieces once, and spread out seed by seed."""
-    position, weight = F.min("position").alias("position"), F.sum("weight").alias("weight")
     seeds = (
-        pieces.groupBy("piece", "length")
-        .agg(position, weight)
+        _merged(pieces, "piece", "length")
         .withColumn("shift", F.explode(F.expr("sequence(0L, length - 1)")))
         .withColumn("seed", F.expr(f"substring(piece, shift + 1, {seed})"))
     )
-    firsts = seeds.groupBy("seed").agg(F.expr("min(position + shift) AS rank"), weight)
-    ranked = join_totals(seeds, firsts.where("weight > 1").drop("weight"), ["seed"])
+    firsts = seeds.groupBy("seed").agg(
+        F.expr("min(position + shift) AS rank"), F.sum("weight").alias("occurrences")
+    )
+    ranked = join_totals(seeds, firsts.where("occurrences > 1"), ["seed"])
     in_step = Window.partitionBy("piece", "origin").orderBy("shift")
     runs = (
         ranked.selectExpr("piece", "shift", "rank - shift AS origin")
@@ -124,28 +130,52 @@ def _rank_crowded(pieces: DataFrame, seed: int) -> DataFrame:
 
 def _pair_up(runs: DataFrame, offset: int) -> DataFrame:
     """The runs of positions with a rank, ``first``, and ``offset`` bytes later a ``second``."""
-    names = ("region", "weight", "position", *_PAIR)
+    names = (*_PLACE, "position", *_PAIR)
 
     def pair(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        region, weight, position, length, rank = numbers(batch, *_RUN)
-        joined = run_offsets(position + length - np.cumsum(length), rank - position)
-        rows = joined[:-1]
-        starts, ends = position[rows], position[rows] + sums(length, joined)
-        cuts = np.unique(np.concatenate([starts, ends, starts - offset, ends - offset]))
-        at, until = cuts[:-1], cuts[1:]
-        here, there = (np.searchsorted(starts, at + step, "right") - 1 for step in (0, offset))
-        has_both = (here >= 0) & (at < ends[here]) & (at + offset < ends[there])
-        at, until, here, there = (column[has_both] for column in (at, until, here, there))
-        to_rank = (rank - position)[rows]
-        first, second = at + to_rank[here], at + offset + to_rank[there]
-        run, shift, size = _cut_at_cells(first, until - at)
-        row = rows[here[run]]
-        moved = [column[run] + shift for column in (at, first, second)]
-        yield pa.record_batch([region[row], weight[row], *moved, size], names)
+        for part in _parts(batch, "region", "repeats"):
+            source, starts, ends, to_rank = _maximal_runs(part)
+            cuts = np.unique(np.concatenate([starts, ends, starts - offset, ends - offset]))
+            at, until = cuts[:-1], cuts[1:]
+            here, there = (np.searchsorted(starts, at + step, "right") - 1 for step in (0, offset))
+            has_both = (here >= 0) & (at < ends[here]) & (at + offset < ends[there])
+            at, until, here, there = (column[has_both] for column in (at, until, here, there))
+            first, second = at + to_rank[here], at + offset + to_rank[there]
+            run, shift, length = _cut_at_cells(first, until - at)
+            at, first, second = (column[run] + shift for column in (at, first, second))
+            region, weight = (each[source[here[run]]] for each in numbers(part, "region", "weight"))
+            kept, *rhythm = _fold_repeats(at, offset, region, first, second, length)
+            columns = [column[kept] for column in (at, first, second, length)]
+            yield pa.record_batch([region[kept], weight[kept], *rhythm, *columns], names)
 
     return map_groups(runs, "region", ["position"], pair, _schema(*names))
 
 
+def _maximal_runs(runs: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Spell out the repeats and join the runs that continue each other, in order of position.
+
+    Returns for each run a row that it came from, its start, its end, and its rank less its start.
+    """
+    _, _, stride, repeats, position, length, rank = numbers(runs, *_RUN)
+    row = owners(repeats)
+    starts = position[row] + ranges(0, repeats) * stride[row]
+    order = np.argsort(starts)
+    row, starts = row[order], starts[order]
+    ends, to_rank = starts + length[row], rank[row] - starts
+    joined = run_offsets(ends - np.cumsum(length[row]), to_rank)
+    return row[joined[:-1]], starts[joined[:-1]], ends[joined[1:] - 1], to_rank[joined[:-1]]
+
+
+def _fold_repeats(position: np.ndarray, longest: int, *keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The first of each series of equal, evenly spaced runs, with its stride and its repeats."""
+    order = np.lexsort((position, *keys))
+    steps = np.diff(position[order], append=0)
+    steps[run_offsets(*(key[order] for key in keys))[1:] - 1] = 0
+    steps[steps > longest] = 0
+    series = run_offsets(steps, np.cumsum(steps == 0))
+    return order[series[:-1]], steps[series[:-1]], np.diff(series)
+
+
 def _cut_at_cells(first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
     n_cells = (first + length - 1) // _CELL - first // _CELL + 1
     run, cell_start = owners(n_cells), ranges(first // _CELL, n_cells) * _CELL
@@ -166,24 +196,27 @@ def _rerank(pairs: DataFrame) -> DataFrame:
 
     # Runs can only share a pair if their two ranks differ by the same amount.
     names, difference = (*_PAIR, "shift", "size", "rank"), F.col("second") - F.col("first")
-    distinct = (
-        pairs.groupBy(*_PAIR)
-        .agg(F.min("position").alias("position"), F.sum("weight").alias("weight"))
-        .withColumn("cell", F.xxhash64(difference, F.expr(f"first div {_CELL}")))
-    )
+    cell = F.xxhash64(difference, F.expr(f"first div {_CELL}"))
+    distinct = _merged(pairs, *_PAIR).withColumn("cell", cell)
     ranked = map_groups(distinct, "cell", [difference, "first"], rank, _schema(*names))
     return _shifted(pairs.join(ranked, list(_PAIR)))
 
 
+def _merged(runs: DataFrame, *keys: str) -> DataFrame:
+    """Equal runs as one, at the first ``position`` and with the ``weight`` of all."""
+    weight = F.expr("sum(weight * repeats) AS weight")
+    return runs.groupBy(*keys).agg(F.min("position").alias("position"), weight)
+
+
 def _shifted(matched: DataFrame) -> DataFrame:
-    return matched.selectExpr("region", "weight", "position + shift", "size", "rank").toDF(*_RUN)
+    return matched.selectExpr(*_PLACE, "position + shift", "size", "rank").toDF(*_RUN)
 
 
-def _parts(batch: pa.RecordBatch, key: str) -> Iterator[pa.RecordBatch]:
+def _parts(batch: pa.RecordBatch, key: str, size: str = "length") -> Iterator[pa.RecordBatch]:
     """Cut a batch between its groups, so that few positions are spelled out at a time."""
-    keys, length = numbers(batch, key, "length")
+    keys, sizes = numbers(batch, key, size)
     groups = run_offsets(keys)
-    for portion in portions(sums(length, groups), _POSITIONS_AT_ONCE):
+    for portion in portions(sums(sizes, groups), _POSITIONS_AT_ONCE):
         yield batch[groups[portion.start] : groups[portion.stop]]
 
 

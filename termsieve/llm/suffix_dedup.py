@@ -62,8 +62,9 @@ def remove_repeats(
     texts = for_python(documents).select(text.alias("text"))
     regions = _regions(texts, _suspects(texts, min_bytes), min_bytes, region_starts)
     starts = repeated_starts(regions, min_bytes, seed_bytes, bucket_positions)
+    # A stride is no longer than a window, so the repeats of a run cover one unbroken span.
     windows = starts.join(regions.select("region", "key", "start"), "region").selectExpr(
-        "key", "start + position - region AS first", "length AS count"
+        "key", "start + position - region AS first", "(repeats - 1) * stride + length AS count"
     )
     cut = F.arrow_udf(_cut_out, "content binary, text string")
 
@@ -83,13 +84,10 @@ def _suspects(texts: DataFrame, window: int) -> DataFrame:
     runs = minimizer_runs(F.col("text"), window, (window + 1) // 2)
     labelled = settle(texts.select(F.xxhash64("text").alias("key"), runs.alias("runs")))
     labelled = labelled.select("key", each_run("runs"))
-    repeated = (
-        labelled.groupBy("label")
-        .agg(F.expr("count(*) > 1 OR bool_or(recurs)").alias("is_repeated"))
-        .where("is_repeated")
-    )
+    repeated = labelled.groupBy("label").agg(F.sum("repeats").alias("runs")).where("runs > 1")
     found = join_totals(labelled, repeated, ["label"], "left_semi")
-    return _covered_spans(found.select("key", "first", "count").distinct(), window)
+    windows = found.selectExpr("key", "first", "count * repeats AS count")
+    return _covered_spans(windows.distinct(), window)
 
 
 def _covered_spans(windows: DataFrame, window: int) -> DataFrame:

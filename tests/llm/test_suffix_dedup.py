@@ -84,6 +84,17 @@ def test_edges_overlaps_and_a_passage_in_most_documents(spark):
     assert_exact(spark, texts, 400, bucket_positions=1000)
 
 
+def test_periodic_stretches_of_many_periods_and_lengths(spark):
+    rng = random.Random(7)
+    units = ["a", "ab", "aab", "abc", "abacabd", "the of ", "aaaaaaaaaaab", "abcdefghijklmnopqrst"]
+    texts = [
+        "".join((unit * 200)[rng.randint(0, 5) : rng.randint(5, 150)] for unit in chosen)
+        for chosen in (rng.choices(units, k=4) for _ in range(60))
+    ]
+    texts += ["".join(f"{n}xyzxyzxyzxyz" * 3 for n in range(9))]
+    assert_exact(spark, texts, 61, seed_bytes=9, region_starts=100, bucket_positions=150)
+
+
 def test_odd_rows(spark, folder_of):
     rng = random.Random(6)
     long, copied = corpora.prose(rng, 150_000), corpora.prose(rng, 100)
@@ -106,16 +117,14 @@ def test_an_empty_table(spark):
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("ab", max_size=30), max_size=5), st.integers(1, 8), st.integers(1, 8))
-def test_equal_windows_share_a_label_that_shows_the_repeat(texts, window, gram):
-    runs_of = {}
+def test_equal_windows_share_a_label_but_never_a_run(texts, window, gram):
+    labels = {}
     labelled = label_windows(pa.array(texts, pa.string()), window, min(gram, window)).to_pylist()
     for row, (text, runs) in enumerate(zip(texts, labelled)):
         starts = []
-        for label, first, count, recurs in zip(*runs.values()):
-            starts += range(first, first + count)
-            for at in range(first, first + count):
-                runs_of.setdefault(text[at : at + window], []).append((label, row, first, recurs))
+        for label, first, count, repeats in zip(*runs.values()):
+            starts += range(first, first + count * repeats)
+            windows = [text[at : at + window] for at in range(first, first + count * repeats)]
+            assert len(set(windows)) == count and windows == windows[:count] * repeats
+            assert all(labels.setdefault(each, label) == label for each in windows)
         assert starts == list(range(len(text) - window + 1))
-    for runs in runs_of.values():
-        assert len({run[0] for run in runs}) == 1
-        assert len(runs) == 1 or len(set(runs)) > 1 or runs[0][3]
