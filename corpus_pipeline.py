@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before kept. Its result is written as Parquet to the
 shared folder and read back, so a lost executor never costs more than the stage at hand.
+
+Every stage reads whole texts of any length, accepts nulls in any column, ignores columns other
+than ``COLUMNS`` and turns no rows into no rows. Repeated rows are judged alike by the first stage
+and become one in the second; a stage run by itself treats them as its operator says.
 """
 
 from __future__ import annotations
