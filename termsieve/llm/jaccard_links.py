@@ -16,11 +16,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.llm.arrays import lists, numbers, owners, pack, portions, ranges, run_offsets, unpack
+from termsieve.llm.arrays import (
+    lists,
+    numbers,
+    offsets_of,
+    owners,
+    pack,
+    portions,
+    ranges,
+    run_offsets,
+    sums,
+    unpack,
+)
 from termsieve.llm.execution import map_groups, settle
 from termsieve.llm.shingles import agreements, overlaps, shingle_sets
 from termsieve.runtime import join_totals
 
+_FIRST_TRIES = 8
 _PAIRS_AT_ONCE = 1 << 14
 _SHINGLES_PER_BLOCK = 1 << 18
 
@@ -73,30 +85,48 @@ def _tiles(leaves: DataFrame, slice_by: str, tile_size: int) -> DataFrame:
     return copies.withColumns({"tile": tile, "side": F.sign(own - facing), "slices": slices})
 
 
-def _likely_pairs(batch: pa.RecordBatch, least_agreement: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of each tile whose sketches agree enough, with every pair in both directions."""
-    tile, side = numbers(batch, "tile", "side")
-    tiles, sides = run_offsets(tile), run_offsets(tile, side)
-    rows, sketches = np.arange(len(tile), dtype=np.int32), unpack(batch["sketch"])[0]
-    first_partner = np.where(side == 0, rows + 1, sides[1:][owners(np.diff(sides))])
-    partners = tiles[1:][owners(np.diff(tiles))] - first_partner
-    found = []
-    for portion in portions(partners, _PAIRS_AT_ONCE):
-        left = np.repeat(rows[portion], partners[portion])
-        right = ranges(first_partner[portion], partners[portion]).astype(np.int32)
-        likely = agreements(sketches, left, right) >= least_agreement
-        found += [(left[likely], right[likely]), (right[likely], left[likely])]
-    return tuple(np.concatenate(found, axis=1))
+def _likely_partners(
+    batch: pa.RecordBatch, group_by: str, least_agreement: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each row, the first row of each group it faces, and about how many there agree enough.
+
+    A row faces the other side of its tile, or all of a tile with one side. A group without a
+    likely partner is compared in full and left out. Among near copies, the first few rows settle
+    the question, so a crowd costs little more than its size.
+    """
+    tile, side, label = numbers(batch, "tile", "side", group_by)
+    sketches, groups = unpack(batch["sketch"])[0], run_offsets(tile, side, label)
+    tiles, own_tile = run_offsets(tile[groups[:-1]]), owners(np.diff(run_offsets(tile)))
+    n_groups = np.diff(tiles)[own_tile]
+
+    def hits(rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(rows), np.int64)
+        for some in portions(sizes, _PAIRS_AT_ONCE):
+            left, right = np.repeat(rows[some], sizes[some]), ranges(starts[some], sizes[some])
+            likely = (agreements(sketches, left, right) >= least_agreement) & (left != right)
+            found[some] = sums(likely, offsets_of(sizes[some]))
+        return found
+
+    for portion in portions(n_groups, _PAIRS_AT_ONCE):
+        row = portion.start + owners(n_groups[portion])
+        group = ranges(tiles[own_tile[portion]], n_groups[portion])
+        facing = side[row] == -side[groups[group]]
+        row, start, size = row[facing], groups[group[facing]], np.diff(groups)[group[facing]]
+        tried = np.minimum(size, _FIRST_TRIES)
+        partners = hits(row, start, tried) * size // tried
+        rest = partners == 0
+        partners[rest] = hits(row[rest], (start + tried)[rest], (size - tried)[rest])
+        yield tuple(column[partners > 0] for column in (row, start, partners))
 
 
 def _blocks(leaves: DataFrame, sets: DataFrame, least_agreement: int, tile_size: int) -> DataFrame:
     """Put each set with a likely partner in a ``block``: a slice of the leaf where it has most."""
 
     def degrees(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        counts = np.bincount(_likely_pairs(batch, least_agreement)[0], minlength=len(batch))
         node, path, slices = numbers(batch, "node", "path", "slices")
-        found = pa.record_batch({"node": node, "path": path, "degree": counts * slices})
-        yield found.filter(counts > 0)
+        for row, _, partners in _likely_partners(batch, "path", least_agreement):
+            degree = partners * slices[row]
+            yield pa.record_batch({"node": node[row], "path": path[row], "degree": degree})
 
     schema = "node bigint, path bigint, degree bigint"
     homes = settle(
@@ -116,18 +146,16 @@ def _meetings(placed: DataFrame, least_agreement: int, tile_size: int) -> DataFr
 
     def guests(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         node, block = numbers(batch, "node", "block")
-        names, codes = np.unique(block, return_inverse=True)
-        left, right = _likely_pairs(batch, least_agreement)
-        visits = pa.array((codes[left] * len(names) + codes[right]) * len(node) + left).unique()
-        meeting, row = np.divmod(np.sort(visits.to_numpy()), len(node))
-        offsets = run_offsets(meeting)
-        own, other = np.divmod(meeting[offsets[:-1]], len(names))
-        nodes = lists(node[row], offsets)
-        yield pa.record_batch({"block": names[own], "other": names[other], "nodes": nodes})
+        row, faced, _ = np.hstack([*_likely_partners(batch, "block", least_agreement)])
+        order = np.lexsort((block[faced], block[row]))
+        own, other = block[row[order]], block[faced[order]]
+        offsets = run_offsets(own, other)
+        heads, nodes = offsets[:-1], lists(node[row[order]], offsets)
+        yield pa.record_batch({"block": own[heads], "other": other[heads], "nodes": nodes})
 
     schema = "block bigint, other bigint, nodes array<bigint>"
     return (
-        map_groups(_tiles(placed, "block", tile_size), "tile", ["side"], guests, schema)
+        map_groups(_tiles(placed, "block", tile_size), "tile", ["side", "block"], guests, schema)
         .groupBy("block", "other")
         .agg(F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes"))
         .select("block", "other", F.explode("nodes").alias("node"))
@@ -143,11 +171,20 @@ def _verify(tile: pa.RecordBatch, ratio: Fraction) -> pa.RecordBatch:
     shared, sizes = overlaps(hashes, offsets, left, right), np.diff(offsets)
     unions = sizes[left, None] + sizes[right] - shared
     linked = shared * ratio.denominator >= unions * ratio.numerator
-    ends = np.array(np.nonzero(linked if middle else np.triu(linked, 1))) + [[0], [middle]]
-    links, root = np.zeros(len(node), np.int64), np.arange(len(node))
-    np.add.at(links, ends.ravel(), copies[ends[::-1]].ravel())
-    while (ends := ends[:, root[ends[0]] != root[ends[1]]]).size:
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    return pa.record_batch({"node": node, "links": links, "peer": node[root]}).filter(links > 0)
+    links = np.zeros(len(node), np.int64)
+    links[left] = linked @ copies[right]
+    links[right] += copies[left] @ linked if middle else -copies
+    peers = node[_roots(linked, *(np.arange(len(node))[side] for side in (left, right)))]
+    return pa.record_batch({"node": node, "links": links, "peer": peers}).filter(links > 0)
+
+
+def _roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The first row of each row's component; every step follows one outward link of each row."""
+    root = np.arange(right[-1] + 1)
+    while (linked := linked & (root[left, None] != root[right])).any():
+        for own, other, outward in ((left, right, linked), (right, left, linked.T)):
+            ends = root[np.stack([own, other[outward.argmax(axis=1)]])[:, outward.any(axis=1)]]
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+    return root

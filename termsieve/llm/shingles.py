@@ -84,7 +84,7 @@ def agreements(sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
 
 
 def overlaps(hashes: np.ndarray, offsets: np.ndarray, left: slice, right: slice) -> np.ndarray:
-    """The exact number of shingles that each set of ``left`` shares with each other of ``right``."""
+    """The exact number of shingles that each set of ``left`` shares with each set of ``right``."""
     order = np.argsort(hashes)
     repeats = np.diff(run_offsets(hashes[order]))
     rows = owners(np.diff(offsets))[order[np.repeat(repeats > 1, repeats)]]
@@ -96,4 +96,6 @@ def overlaps(hashes: np.ndarray, offsets: np.ndarray, left: slice, right: slice)
         holds = np.zeros((n_sets, columns[end - 1] - columns[start] + 1), np.float32)
         holds[rows[start:end], columns[start:end] - columns[start]] = 1
         shared += (holds[left] @ holds[right].T).astype(np.int64)
+    if left == right:
+        np.fill_diagonal(shared, np.diff(offsets)[left])
     return shared
