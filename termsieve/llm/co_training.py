@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,14 +18,10 @@ from termsieve.llm.arrays import record
 from termsieve.llm.execution import for_python, settle, text_or_empty, with_fields
 from termsieve.llm.quality_views import VIEWS, both_views, metadata_features
 from termsieve.llm.sparse_logistic import Scorer, base_log_odds, fit_scorer, sigmoid
-from termsieve.operators.ordering import top_per_group
 
 _OTHER_VIEW = dict(zip(VIEWS, reversed(VIEWS)))
 _HELD_OUT_SHARE = 0.2
 
-# Proposals are first cut in this many hashed parts, so that the last cut has a fixed size.
-_SHORTLISTS = 16
-
 # A view that merely repeats the base rate has nothing to teach, however lopsided that rate is.
 _LEAST_EVIDENCE = 1.0
 
@@ -153,10 +151,6 @@ def _confident(
 ) -> DataFrame:
     """The texts that each view, their ``teacher``, is surest to have or lack each fault."""
     sure = np.log(settings.confidence / (1 - settings.confidence))
-    quotas = {}
-    for fault, model in models.items():
-        faulty = max(round(settings.pseudo_labels * sigmoid(model.base)), 1)
-        quotas[fault] = np.array([settings.pseudo_labels - faulty, faulty])
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,22 +163,24 @@ def _confident(
                         "fault": pa.repeat(fault, len(odds)),
                         "label": odds > 0,
                         "teacher": pa.repeat(view, len(odds)),
-                        "quota": quotas[fault][(odds > 0).astype(int)],
                         "odds": np.abs(odds),
                     }
                     yield pa.record_batch(columns).filter(telling & (np.abs(odds) >= sure))
 
-    schema = "key bigint, fault string, label boolean, teacher string, quota bigint, odds double"
-    lists = ["fault", "label", "teacher"]
-    proposals = (
+    schema = "key bigint, fault string, label boolean, teacher string, odds double"
+    proposals = settle(
         unknown.mapInArrow(propose, schema)
-        .groupBy("key", "quota", *lists)
+        .groupBy("key", "fault", "label", "teacher")
         .agg(F.max("odds").alias("odds"))
     )
-    order, part = [F.desc("odds"), "key"], F.pmod("key", F.lit(_SHORTLISTS))
-    for group in ([*lists, part], lists):
-        proposals = top_per_group(proposals, group, order, settings.pseudo_labels)
-    return proposals.where("rank <= quota").select("key", *lists)
+    lists = []
+    for fault, model in models.items():
+        faulty = max(round(settings.pseudo_labels * sigmoid(model.base)), 1)
+        for view, label in product(VIEWS, (True, False)):
+            own = (F.col("fault") == fault) & (F.col("teacher") == view) & (F.col("label") == label)
+            quota = faulty if label else max(settings.pseudo_labels - faulty, 1)
+            lists.append(proposals.where(own).orderBy(F.desc("odds"), "key").limit(quota))
+    return reduce(DataFrame.union, lists).drop("odds")
 
 
 class _Examples:
@@ -221,6 +217,7 @@ class _Examples:
                 continue
             scorer = fit_scorer(*self._rows(pseudo | (given & ~held_out), view))
             views[view] = scorer.calibrated(*self._rows(given & held_out, view))
+            pa.default_memory_pool().release_unused()
         return FaultModel(views, taught, base_log_odds(self._rows(given, "metadata")[1]))
 
     def _rows(self, wanted: pc.Expression, view: str) -> tuple[pa.Array, np.ndarray]:

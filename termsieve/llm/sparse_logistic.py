@@ -77,9 +77,10 @@ def fit_scorer(rows: pa.Array, labels: np.ndarray) -> Scorer:
 def _telling_features(rows: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The candidate features by falling chi-squared, and the rows that hold each."""
     n, positives = len(labels), float(labels.sum())
-    features, holders = pc.value_counts(unpack(rows, np.int32)[0]).flatten()
-    features, holders = (each.to_numpy()[holders.to_numpy() > 1] for each in (features, holders))
-    both = np.bincount(_matches(rows.filter(labels), features)[1], minlength=len(features))
+    features, holders = np.unique(unpack(rows, np.int32)[0], return_counts=True)
+    features, holders = features[holders > 1], holders[holders > 1]
+    in_positives = np.sort(unpack(rows.filter(labels), np.int32)[0])
+    both = in_positives.searchsorted(features, "right") - in_positives.searchsorted(features)
     spread = holders * (n - holders) * positives * (n - positives)
     chi_squared = n * (both * n - holders * positives) ** 2 / np.maximum(spread, 1)
     best = np.argsort(-chi_squared, kind="stable")[:_CANDIDATES]
