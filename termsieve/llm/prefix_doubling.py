@@ -60,7 +60,7 @@ def repeated_starts(
     the result is longer than ``reach``.
     """
     done = min(seed_bytes, reach)
-    runs = settle(_seed_ranks(regions, done, bucket_positions))
+    runs = _seed_ranks(regions, done, bucket_positions)
     while done < reach and not runs.isEmpty():
         offset = min(done, reach - done)
         runs = settle(_rerank(settle(_pair_up(runs, offset))))
@@ -103,7 +103,10 @@ def _seed_ranks(regions: DataFrame, seed: int, bucket_positions: int) -> DataFra
     crowded = settle(loads.where(F.col("load") > bucket_positions).select("label"))
     crowded = broadcast_if_small(crowded)
     calm = map_groups(pieces.join(crowded, "label", "left_anti"), "label", [], rank, _schema(*_RUN))
-    return calm.union(_rank_crowded(settle(pieces.join(crowded, "label", "left_semi")), seed))
+    if crowded.isEmpty():
+        return settle(calm)
+    others = _rank_crowded(settle(pieces.join(crowded, "label", "left_semi")), seed)
+    return settle(calm).union(settle(others))
 
 
 def _rank_crowded(pieces: DataFrame, seed: int) -> DataFrame:
