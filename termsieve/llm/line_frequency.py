@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termsieve.llm.execution import digest, for_python, settle, text_or_empty, with_lookup
 from termsieve.llm.text_measures import MEASURES, PROFILE_SCHEMA, profile_texts
-from termsieve.runtime import join_totals
+from termsieve.runtime import join_totals, lookup_table
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ def _removals(profiles: DataFrame, limits: LineLimits) -> DataFrame:
         "key", "host", F.inline(F.arrays_zip("line_no", "line_hash", "line_words"))
     )
     return (
-        lines.join(frequent, ["host", "line_hash"], "left_semi")
+        lines.join(lookup_table(frequent), ["host", "line_hash"], "left_semi")
         .groupBy("key")
         .agg(
             F.sort_array(F.collect_list("line_no")).alias("removed"),
