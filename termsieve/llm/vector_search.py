@@ -17,7 +17,7 @@ from termsieve.llm.kd_tree import NO_ID, NO_SCORE, Queries, Tree, build_tree, se
 from termsieve.operators.ordering import top_per_group
 from termsieve.runtime import evaluate_once, partition_by
 
-SHARD_ROWS = 16_384
+SHARD_ROWS = 65_536
 BLOCK_ROWS = 2_048
 LEAF_SIZE = 256
 
@@ -55,9 +55,9 @@ def top_inner_products(
     are ignored. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. With ``skip_own``,
     a query does not find the rows that have its id.
 
-    The vectors are hashed into shards of about ``shard_rows``, each stored as a tree, and the
-    queries into blocks of about ``block_rows``. A block first searches one shard. Its k-th results
-    then go with it to all other shards, where they rule out boxes from the start.
+    The vectors are hashed into shards of at most about ``shard_rows``, each stored as a tree, and
+    the queries into blocks of about ``block_rows``. A block first searches one shard. Its k-th
+    results then go with it to all other shards, where they rule out boxes from the start.
 
     A row takes no part if its id, its vector or a component is null, or if its inner product with
     itself would pass 64 bits. Shorter vectors count as padded with zeros. Repeated vector rows are
@@ -83,7 +83,8 @@ def top_inner_products(
         cells = partition_by(blocks.select("block", "queries", "shard"), "shard")
         return cells.join(trees.hint("merge"), "shard", "left").mapInArrow(search, _SEARCHED)
 
-    shards = max(math.ceil(vectors.count() / shard_rows), 1)
+    n_rows, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(n_rows / shard_rows), min(math.ceil(n_rows / leaf_size), cores), 1)
     # No list has room for more than k equal rows.
     copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
     rows = _distinct_rows(vectors, id_col, vector_col).withColumn("count", copies)
