@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.runtime import cached, checkpoint, partition_by
+from termsieve.runtime import cached, checkpoint, pinned_by
 
 _CELLS_PER_BLOCK = 250_000
 
@@ -42,7 +42,7 @@ def in_blocks(rows: DataFrame) -> AbstractContextManager[DataFrame]:
     """Hold the rows whose array ``terms`` is not empty in blocks, ready for :func:`sweep`."""
     blocks = rows.mapInArrow(_cut, "terms array<string>, rows binary")
     numbered = checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
-    return cached(partition_by(numbered, "block"))
+    return cached(pinned_by(numbered, "block"))
 
 
 def sweep(
@@ -63,7 +63,9 @@ def sweep(
 
     wanted = blocks.select("block", F.posexplode("terms").alias("place", "term"))
     found = (
-        partition_by(wanted.join(vectors.hint("shuffle_hash"), "term").drop("term"), "block")
+        wanted.join(vectors.hint("shuffle_hash"), "term")
+        .drop("term")
+        .repartition(blocks.rdd.getNumPartitions(), "block")
         .groupBy("block")
         .agg(F.collect_list(F.struct("place", "vector")).alias("found"))
     )

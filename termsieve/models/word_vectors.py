@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from termsieve.models.blocks import Block, as_matrix, as_vectors, in_blocks, sweep
 from termsieve.operators.ordering import top_per_group
 from termsieve.operators.terms import TermRule, term_sequences
-from termsieve.runtime import BROADCAST_LIMIT_BYTES, checkpoint, lookup_table, partition_by
+from termsieve.runtime import BROADCAST_LIMIT_BYTES, checkpoint, lookup_table
 
 _CONTEXT_SMOOTHING = 0.75
 _CONTEXTS_PER_ROW = 10_000
@@ -124,7 +124,7 @@ def _context_rows(counts: DataFrame, supports: DataFrame) -> DataFrame:
         .where("weight > 0")
     )
     return (
-        partition_by(cells, "term", "part")
+        cells.repartition("term", "part")
         .groupBy("term", "part")
         .agg(F.collect_list(F.struct("context", "weight")).alias("cells"))
         .selectExpr("term", "cells.context AS terms", "cells.weight AS weights")

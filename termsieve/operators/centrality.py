@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termsieve.functions.text import successors
 from termsieve.operators.terms import TermRule, term_sequences
-from termsieve.runtime import cached, checkpoint, partition_by
+from termsieve.runtime import cached, checkpoint, pinned_by
 
 DAMPING = 0.85
 TOLERANCE = 1e-9
@@ -92,15 +92,16 @@ def _adjacency(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
     # A link of no weight to itself carries a node's own values, so that a step reads them once.
     loops = nodes.selectExpr("node", "0L AS part", "node AS target", "0D AS share")
     rows = (
-        partition_by(numbered.union(loops), "node", "part")
+        numbered.union(loops)
         .groupBy("node", "part")
         .agg(F.collect_list(F.struct("target", "share")).alias("neighbours"))
     )
-    return partition_by(checkpoint(rows), "node", "part")
+    return pinned_by(checkpoint(rows), "node", "part")
 
 
 def _step(state: DataFrame, adjacency: DataFrame, step_size: float) -> DataFrame:
     senders = state.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+    senders = senders.repartition(adjacency.rdd.getNumPartitions(), "node", "part")
     flows = adjacency.join(senders.hint("shuffle_hash"), ["node", "part"]).selectExpr(
         "node", "parts", "previous", "value", "inline(neighbours)"
     )

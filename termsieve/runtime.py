@@ -122,6 +122,15 @@ def partition_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def pinned_by(stored: DataFrame, *keys: str) -> DataFrame:
+    """Partition a checkpointed table for many joins on ``keys``, in as many parts as it has now.
+
+    Each join then takes tasks in proportion to the table, whatever the session's default.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(max(stored.rdd.getNumPartitions(), cores), *keys)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Share a few small files among the idle cores before costly per-row work.
 

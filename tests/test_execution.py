@@ -118,3 +118,13 @@ def test_documents_are_matched_with_a_dictionary_inside_their_own_rows(spark, od
         plan = final_plan(result)
         assert plan.count("regexp_extract_all") == 1
         assert not re.search("hashpartitioning|Join|Python", plan)
+
+
+def test_a_pinned_table_stays_in_place_when_it_is_joined(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "200"})
+    stored = runtime.checkpoint(spark.range(1000).selectExpr("id AS node", "0L AS part"))
+    with runtime.cached(runtime.pinned_by(stored, "node", "part")) as pinned:
+        other = spark.range(10).selectExpr("id AS node", "id % 1 AS part")
+        other = other.repartition(pinned.rdd.getNumPartitions(), "node", "part")
+        plan = final_plan(pinned.join(other.hint("shuffle_hash"), ["node", "part"]))
+    assert "ShuffledHashJoin" in plan and "ENSURE_REQUIREMENTS" not in plan
