@@ -373,3 +373,11 @@ def test_queries_and_streams_run_from_the_command_line(spark, tmp_path, odd_dir)
     assert rows(IncrementalTable(spark, f"{tmp_path}/word_counts").read()) == [("hi", 2)]
     with pytest.raises(SystemExit, match="--stored"):
         command("stream", "ranking", tmp_path / "inbox", tmp_path)
+
+
+def test_a_stream_counts_a_review_with_repeated_nested_keys(spark, tmp_path, settings):
+    settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+    write_lines(tmp_path / "inbox" / "a.json", ['{"reviewText":"ok","category":{"a":1,"a":2}}'])
+    command("stream", "corpus-counts", tmp_path / "inbox", tmp_path)
+    counts = IncrementalTable(spark, f"{tmp_path}/counts").read()
+    assert rows(counts.where("kind = 'pair'")) == [("pair", None, "ok", 1)]
