@@ -66,9 +66,17 @@ def map_groups(
     return partition_by(df, key).sortWithinPartitions(key, *order).mapInArrow(each_batch, schema)
 
 
+def valid_text(column: str) -> Column:
+    """The text of a column, with U+FFFD for bytes that are not UTF-8.
+
+    Spark and Parquet pass such bytes on unchecked, but one of them would fail a task in Python.
+    """
+    return F.make_valid_utf8(F.col(column).cast("string"))
+
+
 def text_or_empty(column: str) -> Column:
-    """The text of a column, with null as the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """The :func:`valid_text` of a column, with null as the empty text."""
+    return F.coalesce(valid_text(column), F.lit(""))
 
 
 def digest(text: Column) -> Column:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.llm.execution import for_python, with_fields
+from termsieve.llm.execution import for_python, valid_text, with_fields
 from termsieve.llm.feistel import Feistel
 from termsieve.llm.private_formats import FORMATS, HINT, Move
 
@@ -31,7 +31,7 @@ def pseudonymize(documents: DataFrame, key: bytes, text_col: str = "text") -> Da
     ``replaced`` holds the ``kind``, ``start`` and ``length`` of each, in code points of the new
     text. Every row is returned with its other columns, repeated rows too. A null or empty text
     stays as it is and lists nothing. An input column named ``replaced`` is overwritten. Texts of
-    any length are read whole, and no rows give no rows.
+    any length are read whole, bytes that are not UTF-8 become U+FFFD, and no rows give no rows.
     """
     return _rewrite_texts(documents, key, text_col, places=1)
 
@@ -80,7 +80,7 @@ def _rewrite_texts(documents: DataFrame, key: bytes, text_col: str, places: int)
         rows = [text and rewrite(text, key, places) for text in texts.to_pylist()]
         return pa.array(rows, _REWRITTEN)
 
-    text = F.col(text_col).cast("string")
+    text = valid_text(text_col)
     new = rewritten(F.when(text.rlike(HINT), text))
     fields = F.struct(
         F.coalesce(new["text"], text).alias(text_col),

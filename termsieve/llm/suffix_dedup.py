@@ -12,14 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.llm.arrays import lists, numbers, offsets_of, record, run_offsets
-from termsieve.llm.execution import (
-    digest,
-    for_python,
-    map_groups,
-    settle,
-    text_or_empty,
-    with_lookup,
-)
+from termsieve.llm.execution import digest, for_python, map_groups, settle, with_lookup
 from termsieve.llm.minimizers import each_run, minimizer_runs
 from termsieve.llm.prefix_doubling import BUCKET_POSITIONS, SEED_BYTES, repeated_starts
 from termsieve.runtime import join_totals, partition_by
@@ -54,11 +47,12 @@ def remove_repeats(
 
     Every row is returned, and ids play no part. A null text is empty. Repeated rows are copies, so
     they lose their whole text if it is long enough. Input columns with the new names are replaced.
-    Texts of any length are read whole, and no rows give no rows.
+    Texts of any length are read whole, and no rows give no rows. Bytes that are not UTF-8 are
+    compared like any others.
     """
     if min(min_bytes, seed_bytes, region_starts) < 1:
         raise ValueError("All lengths must be at least 1.")
-    text = text_or_empty(text_col)
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = for_python(documents).select(text.alias("text"))
     regions = _regions(texts, _suspects(texts, min_bytes), min_bytes, region_starts)
     starts = repeated_starts(regions, min_bytes, seed_bytes, bucket_positions)

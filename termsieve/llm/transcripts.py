@@ -82,7 +82,12 @@ def fit_speaker_model(annotated: DataFrame, segments_col: str = "segments") -> S
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 
-    counted = for_python(annotated).select(segments_col).mapInArrow(count, "cell bigint, n bigint")
+    def readable(segment: Column) -> Column:
+        fields = [F.make_valid_utf8(segment[name]).alias(name) for name in ("role", "raw")]
+        return F.when(segment.isNotNull(), F.struct(*fields))
+
+    segments = for_python(annotated).select(F.transform(segments_col, readable).alias("segments"))
+    counted = segments.mapInArrow(count, "cell bigint, n bigint")
     counts = np.zeros(_COUNTS_SHAPE)
     for cell, n in counted.groupBy("cell").sum("n").collect():
         counts.flat[cell] = n
