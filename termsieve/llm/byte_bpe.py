@@ -22,6 +22,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CACHED_PIECES = 1 << 17
 
+# Every code point below U+0378 has long been assigned, and U+FFFF never will be.
+_MAYBE_UNASSIGNED = r"[^\x{0}-\x{377}]"
+_NEVER_ASSIGNED = 0xFFFF
+
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """Read lines of a token in base 64 and its rank, which is also its id."""
@@ -32,6 +36,23 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return ranks
 
 
+def split_texts(texts: pa.Array, splitter: regex.Pattern) -> Iterator[list[str]]:
+    """The matches in each text, where only what Arrow's Unicode tables know is a letter or digit.
+
+    The ``regex`` package adopts new characters long before tokenizers do. Those are masked while a
+    text is cut, so that they count as unassigned and the ids do not change with its version.
+    """
+    unusual = texts.filter(pc.match_substring_regex(texts, _MAYBE_UNASSIGNED))
+    characters = pa.array(set().union(*unusual.to_pylist()), pa.string())
+    unknown = "".join(characters.filter(pc.invert(pc.utf8_is_printable(characters))).to_pylist())
+    mask = dict.fromkeys(map(ord, regex.findall(r"[\p{L}\p{M}\p{N}]", unknown)), _NEVER_ASSIGNED)
+    for text in texts.to_pylist():
+        if mask and (masked := text.translate(mask)) != text:
+            yield [text[match.start() : match.end()] for match in splitter.finditer(masked)]
+        else:
+            yield splitter.findall(text)
+
+
 def encode_texts(
     documents: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, text_col: str = "text"
 ) -> DataFrame:
@@ -47,10 +68,10 @@ def encode_texts(
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split = regex.compile(pattern).findall
+        splitter = regex.compile(pattern)
         cache = TokenCache(PairMerger(parse_ranks(vocabulary.value)).encode, _CACHED_PIECES)
         for texts in batches:
-            each = [pa.array(split(text), pa.string()) for text in texts.to_pylist()]
+            each = [pa.array(pieces, pa.string()) for pieces in split_texts(texts, splitter)]
             ids, offsets = cache.ids(pa.concat_arrays(each), offsets_of([*map(len, each)]))
             yield lists(ids.view(np.int32), offsets)
 

@@ -9,20 +9,21 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from termsieve.llm import queries
-from termsieve.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, parse_ranks
+from termsieve.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, parse_ranks, split_texts
 from termsieve.llm.merge_tree import PairMerger
 from termsieve.llm.token_cache import ID_TYPE, TokenCache, tokenizer_file
 from tests.llm import corpora
 from tests.support import rows
 
 
-def library(ranks):
-    return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def library(ranks, pattern=SPLIT_PATTERN):
+    return tiktoken.Encoding("t", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def ranks_of(name):
@@ -54,6 +55,22 @@ def test_odd_and_very_long_texts(spark, name):
     corpora.assert_clashes_survive(found)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_code_point_is_of_the_kind_that_tiktoken_takes_it_for(kind):
+    text = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    matched = library({bytes([byte]): byte for byte in range(256)}, kind).encode_ordinary(text)
+    (pieces,) = split_texts(pa.array([text]), regex.compile(kind))
+    assert set("".join(pieces)) == set(bytes(matched).decode())
+
+
+def test_the_newest_characters_get_the_ids_of_tiktoken(spark):
+    codes = [*range(0x800, 0xD800, 7), *range(0x10000, 0x40000, 37)]
+    texts = ["plain", "".join(f"a{chr(code)}'s {chr(code)}1." for code in codes), "漢字's"]
+    found = encode_texts(corpora.documents(spark, texts), tokenizer_file(queries.RANKS))
+    encode = library(ranks_of(queries.RANKS)).encode_ordinary
+    assert [row.token_ids for row in found.orderBy("doc_id").collect()] == [*map(encode, texts)]
+
+
 @settings(deadline=None, database=None)
 @given(
     st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=25),
