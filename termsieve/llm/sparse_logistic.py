@@ -14,21 +14,32 @@ from termsieve.llm.arrays import offsets_of, unpack
 _CANDIDATES = 4096
 _SIGNIFICANT = 10.83
 
+# A marker comes with the label at least this often, and is this unlikely to do so by chance.
+_MARKER_PRECISION, _MARKER_CHANCE = 0.75, 1e-3
+_MARKER_COUNTS = np.array([1, 2])
+
 _LASSO, _RIDGE = 0.3, 0.03
 _SWEEPS, _FULL_SWEEP_EVERY = 24, 6
 
 
 class Scorer(NamedTuple):
-    """Log-odds as ``bias`` plus the weights of the features that a document has."""
+    """Log-odds as ``bias`` plus the weights of the features that a document has.
+
+    The ``pooled`` weights are added for having one and for having two of the markers among them.
+    """
 
     features: np.ndarray
+    is_marker: np.ndarray
     weights: np.ndarray
+    pooled: np.ndarray
     bias: float
 
     def log_odds(self, rows: pa.Array) -> np.ndarray:
         """Score a column of feature sets."""
         row, feature = _matches(rows, self.features)
-        return self.bias + np.bincount(row, self.weights[feature], len(rows))
+        markers = np.bincount(row, self.is_marker[feature], len(rows))
+        pooled = (markers[:, None] >= _MARKER_COUNTS) @ self.pooled
+        return self.bias + pooled + np.bincount(row, self.weights[feature], len(rows))
 
     def calibrated(self, rows: pa.Array, labels: np.ndarray) -> Scorer:
         """Platt's scaling on held-out rows, with a prior that few rows can hardly move."""
@@ -42,7 +53,8 @@ class Scorer(NamedTuple):
             step = np.linalg.solve(curvature, slope)
             scaling -= step / max(1, 4 * np.abs(step).max())
         factor, shift = scaling
-        return Scorer(self.features, factor * self.weights, factor * self.bias + shift)
+        weights, pooled = factor * self.weights, factor * self.pooled
+        return self._replace(weights=weights, pooled=pooled, bias=factor * self.bias + shift)
 
 
 def sigmoid(log_odds: np.ndarray | float) -> np.ndarray:
@@ -56,13 +68,55 @@ def base_log_odds(labels: np.ndarray) -> float:
 
 
 def fit_scorer(rows: pa.Array, labels: np.ndarray) -> Scorer:
-    """An elastic-net fit by coordinate descent, which takes the most telling features first."""
+    """Fit a weight for each telling feature, and the weights that all markers share.
+
+    Insults mostly come several at a time, so a plain fit gives each a part of the weight that it
+    deserves alone. Pooled, a rare marker also gains from all that the common ones have shown.
+    """
     features, holders = _telling_features(rows, labels)
-    columns, penalties = [*holders, np.arange(len(rows))], [_LASSO] * len(holders) + [0]
-    weights = np.append(np.zeros(len(features)), base_log_odds(labels))
-    scores = np.full(len(rows), weights[-1])
+    is_marker, markers = _markers(holders, labels)
+    pools = [np.flatnonzero(markers >= count) for count in _MARKER_COUNTS]
+    fitted, bias = _elastic_net([*pools, *holders], labels)
+    pooled, weights = np.split(fitted, [len(pools)])
+    used = is_marker | (weights != 0)
+    return Scorer(features[used], is_marker[used], weights[used], pooled, bias)
+
+
+def _markers(holders: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which features nearly always mean a true label, and how many of them each row has.
+
+    A feature is judged without the rows of the stronger marker that it meets most often. So the
+    harmless words of a much-copied text do not become markers beside its insults.
+    """
+    is_marker = np.zeros(len(holders), bool)
+    precise = np.flatnonzero([labels[rows].mean() >= _MARKER_PRECISION for rows in holders])
+    holds = np.zeros((len(precise), len(labels)), bool)
+    base, found = sigmoid(base_log_odds(labels)), 0
+    for feature in precise:
+        rows = holders[feature]
+        met = holds[: found + 1, rows]
+        if _is_decisive(labels[rows[~met[met.sum(axis=1).argmax()]]], base):
+            is_marker[feature] = holds[found, rows] = True
+            found += 1
+    return is_marker, holds[:found].sum(axis=0)
+
+
+def _is_decisive(labels: np.ndarray, base: float) -> bool:
+    """Whether most labels are true, and by Chernoff's bound too many for the ``base`` rate."""
+    counts = np.array([labels.sum(), (~labels).sum()])
+    if counts[0] <= base * len(labels) or counts[0] < _MARKER_PRECISION * len(labels):
+        return False
+    expected = len(labels) * np.array([base, 1 - base])
+    return counts @ np.log(np.maximum(counts, 1) / expected) >= -np.log(_MARKER_CHANCE)
+
+
+def _elastic_net(holders: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weights of the features with these rows, and the bias, by coordinate descent in order."""
+    columns, penalties = [*holders, np.arange(len(labels))], [_LASSO] * len(holders) + [0]
+    weights = np.append(np.zeros(len(holders)), base_log_odds(labels))
+    scores = np.full(len(labels), weights[-1])
     positives = [labels[column].sum() for column in columns]
-    for sweep in range(_SWEEPS if len(features) else 0):
+    for sweep in range(_SWEEPS if any(map(len, holders)) else 0):
         for each in np.flatnonzero((weights != 0) | (sweep % _FULL_SWEEP_EVERY == 0)):
             chances, old = sigmoid(scores[columns[each]]), weights[each]
             curvature = chances @ (1 - chances)
@@ -70,8 +124,7 @@ def fit_scorer(rows: pa.Array, labels: np.ndarray) -> Scorer:
             best = np.sign(pull) * max(abs(pull) - penalties[each], 0) / (curvature + _RIDGE)
             weights[each] = min(max(best, old - 1), old + 1)
             scores[columns[each]] += weights[each] - old
-    used = np.flatnonzero(weights[:-1])
-    return Scorer(features[used], weights[used], weights[-1])
+    return weights[:-1], weights[-1]
 
 
 def _telling_features(rows: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from termsieve.llm import queries
 from termsieve.llm.co_training import CoTraining, fit_quality_model, score_documents
+from termsieve.llm.sparse_logistic import fit_scorer
 from tests.llm import corpora
 from tests.support import rows
 
@@ -45,6 +47,23 @@ def test_each_view_teaches_the_other_what_the_labels_do_not_show(spark):
     assert pills > max(pills_alone, 0.9) and mill > max(mill_alone, 0.9) and news < 0.5
 
 
+def test_a_few_markers_suffice_but_the_words_of_a_copied_text_are_none():
+    def feature_sets(sets):
+        return pa.array([np.array(each, np.int32).tobytes() for each in sets])
+
+    rng = random.Random(22)
+    insults, copied, plain = range(40), range(40, 60), range(60, 500)
+    toxic = [rng.sample(insults, 10) + rng.sample(plain, 20) for _ in range(200)]
+    copies = [[*insults[:10], *copied, *rng.sample(plain, 1)] for _ in range(20)]
+    clean = [rng.sample(plain, 30) for _ in range(1800)]
+    scorer = fit_scorer(feature_sets(toxic + copies + clean), np.arange(2020) < 220)
+    assert sorted(scorer.features[scorer.is_marker]) == list(insults)
+    milder = [rng.sample(insults, 2) + rng.sample(plain, 28) for _ in range(200)]
+    harmless = [rng.sample(copied, 5) + rng.sample(plain, 25) for _ in range(200)]
+    assert scorer.log_odds(feature_sets(milder)).min() > 0
+    assert scorer.log_odds(feature_sets(harmless)).max() < 0
+
+
 def test_odd_rows_and_a_bounded_sample(spark):
     rng = random.Random(18)
     texts = [corpora.prose(rng, 30) + " casino" * (n % 2) for n in range(200)]
