@@ -12,6 +12,7 @@ import string
 import unicodedata
 from collections.abc import Callable, Sequence
 from datetime import date
+from ipaddress import IPv6Address
 from typing import NamedTuple
 
 Move = Callable[[int, int, str], int]
@@ -139,6 +140,28 @@ def _address(match: re.Match, move: Move) -> str | None:
     return ".".join(map(str, _permute(octets, choices, move, f"ip {[*map(len, parts)]}")))
 
 
+def _long_address(match: re.Match, move: Move) -> str | None:
+    """The first group and leading zeros stay, so that every way to shorten the address fits."""
+    try:
+        first, *groups = (each.lstrip("0") for each in IPv6Address(match[0]).exploded.split(":"))
+    except ValueError:
+        return None
+    alphabets = [
+        _hex_alphabet(digit) if place else _hex_alphabet(digit).lstrip("0")
+        for group in groups
+        for place, digit in enumerate(group)
+    ]
+    if not alphabets:
+        return None
+    moved = _permute("".join(groups), alphabets, move, f"ip {first} {[*map(len, groups)]}")
+    digits = map(str.upper if match[0].isupper() else str.lower, moved)
+
+    def written(group: re.Match) -> str:
+        return group[1] + "".join(next(digits) for _ in group[2])
+
+    return re.sub(r"(:0*)(\w*)", written, match[0])
+
+
 def _date(match: re.Match, move: Move) -> str | None:
     written = match["month"]
     names = _MONTHS if written in _MONTHS else [name[:3] for name in _MONTHS]
@@ -210,6 +233,7 @@ FORMATS = (
     Format("card", _alone(r"[2-6]\d{3}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _ssn),
     Format("ip", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _address),
+    Format("ip", _alone(r"(?i:(?:[23][\da-f]{3}|fe80)(?:::?[\da-f]{1,4}){1,7})"), _long_address),
     Format("phone", _alone(r"\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}"), _american_phone),
     Format(
         "phone",

@@ -21,7 +21,7 @@ _REWRITTEN = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 def pseudonymize(documents: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
     """Rewrite the personal values in ``text_col``, and list their places in ``replaced``.
 
-    Card numbers, IBANs, social security numbers, phone numbers, IPv4 addresses and dates are
+    Card numbers, IBANs, social security numbers, phone numbers, IP addresses and dates are
     validated and then permuted among the valid values of their format, with fresh check digits.
     The names in e-mail addresses and the values of credentials are permuted among the strings of
     the same shape. A pseudonym depends only on the value and the secret ``key``, not on its
