@@ -47,7 +47,8 @@ def filter_frequent_lines(
     ``n_words_removed`` and ``depleted``. They replace input columns of the same names.
 
     Every row is returned, repeated rows too, and ids play no part. A null text is empty and fails.
-    All null hosts are one host.
+    All null hosts are one host. Texts of any length are read whole, a line or document that only
+    ties with a limit stays, and no rows give no rows.
     """
     text, host = text_or_empty(text_col), F.xxhash64(host_col)
     key = F.concat(host.cast("string").cast("binary"), digest(text))

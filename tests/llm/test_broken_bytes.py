@@ -23,7 +23,7 @@ from tests.support import rows
 PROSE = corpora.prose(random.Random(21), 100).encode()
 
 # Latin-1, a cut-off character, a surrogate and an overlong form.
-BROKEN = [PROSE + b" caf\xe9", PROSE + b" \xf0\x9f\x99", b"\xed\xa0\x80 jo@example.org", b"\xc0\xaf"]
+BROKEN = [PROSE + b" caf\xe9", PROSE + b" \xf0\x9f\x99", b"\xed\xa0\x80 jo@x.example", b"\xc0\xaf"]
 
 
 def broken_documents(spark):
