@@ -6,19 +6,21 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.models.blocks import Block, in_blocks, sweep
 from termsieve.operators.counts import category_term_counts
 from termsieve.operators.ordering import top_per_group
+from termsieve.operators.shards import Shard, in_shards, total, transformed
 from termsieve.operators.terms import TermRule, term_sequences
 from termsieve.runtime import checkpoint
 
 _SMOOTHING = 0.01
 _STEPS_PER_DOCUMENT = 6
 
+# The working arrays of so few cells stay in the processor's cache.
+_CELLS_PER_BLOCK = 20_000
+
 
 @dataclass(frozen=True)
 class Topics:
@@ -42,7 +44,7 @@ def learn_topics(
     A document draws the share ``background`` of its distinct terms as the whole corpus does, which
     keeps words that are common everywhere out of the topics, and the rest from its own mix of
     topics. Each of the ``passes`` of expectation-maximisation reads all documents, and the model
-    stays a table with a row for each term. Categories play no part in the fit.
+    stays spread over the cluster. Categories play no part in the fit.
 
     A term's weight is its probability in the topic. A category's mix divides each use of a term
     among the topics as the model divides the term, and adds up to 1.
@@ -51,16 +53,24 @@ def learn_topics(
     frequencies = pairs.groupBy("term").agg(F.sum("a").alias("nt"))
     # A term's vector holds its expected uses in each topic, and last all of its uses.
     noise = [f"nt * exp(1.5 * xxhash64(term, {seed}, {n}) / {2.0**63})" for n in range(topics)]
-    uses = frequencies.selectExpr("term", f"array({', '.join(noise)}, nt)::array<float> AS vector")
+    first_uses = F.expr(f"array({', '.join(noise)}, nt)::array<float>")
     sequences = term_sequences(corpus.select("text"), rule)
-    with in_blocks(sequences.select(F.array_distinct("terms").alias("terms"))) as documents:
+    # Every shard is sent its terms' vectors in every pass, so there are no more than needed.
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    distinct = sequences.select(F.array_distinct("terms").alias("terms")).coalesce(cores)
+    with in_shards(distinct, topics + 1, _CELLS_PER_BLOCK) as documents:
+        slots = documents.slots().join(frequencies, "term")
+        vectors = documents.hold(slots.withColumn("vector", first_uses))
         for _ in range(passes):
-            work = partial(_expected_uses, totals=_totals(uses, topics), background=background)
-            uses = sweep(documents, uses, work, topics + 1)
+            work = partial(_expected_uses, totals=_totals(vectors, topics), background=background)
+            # Smoothing absorbs the digits of the many tiny values, which then compress well.
+            smoothed = transformed(lambda own: own + _SMOOTHING, vectors)
+            vectors = documents.sweep(work, smoothed, finish=np.float32)
+        uses = documents.table("vector array<float>", vectors)
 
     count = F.col("uses") + _SMOOTHING
     by_topic = f"posexplode(slice(vector, 1, {topics})) AS (topic, uses)"
-    weight = count / F.get(F.lit(_totals(uses, topics)), "topic")
+    weight = count / F.get(F.lit(_totals(vectors, topics)), "topic")
     model = uses.selectExpr("*", f"vector[{topics}] AS nt", by_topic).withColumn("weight", weight)
     leaders = top_per_group(model, ["topic"], [F.desc("weight"), "term"], leading_terms)
     mixes = (
@@ -72,22 +82,26 @@ def learn_topics(
     return Topics(leaders.select("topic", "rank", "term", "weight"), mixes)
 
 
-def _totals(uses: DataFrame, topics: int) -> np.ndarray:
-    sums = (f"zeroifnull(sum(vector[{place}] + {_SMOOTHING}D))" for place in range(topics + 1))
-    return np.array(uses.selectExpr(*sums).first())
+def _totals(vectors: DataFrame, topics: int) -> np.ndarray:
+    sums = total(lambda own: (own.astype(np.float64) + _SMOOTHING).sum(axis=0), vectors)
+    return np.zeros(topics + 1) + sums
 
 
 def _expected_uses(
-    block: Block, totals: np.ndarray, background: float
-) -> tuple[pa.Array, np.ndarray]:
+    shard: Shard, smoothed: np.ndarray, totals: np.ndarray, background: float
+) -> np.ndarray:
     """Fit each document's mix of topics, then divide each of its terms among them."""
-    columns, offsets = block.columns, block.offsets
-    chances = ((block.vectors + _SMOOTHING) / totals).astype(np.float32).T.take(columns, axis=1)
-    in_topics, in_background = chances[:-1], chances[-1] * (background / (1 - background))
-    drawn = np.ones((len(in_topics), len(offsets) - 1), np.float32)
-    for _ in range(_STEPS_PER_DOCUMENT):
-        shares = np.repeat(drawn / drawn.sum(axis=0) + 1e-9, np.diff(offsets), axis=1)
-        shares *= in_topics
-        shares /= shares.sum(axis=0) + in_background
-        drawn = np.add.reduceat(shares, offsets[:-1], axis=1)
-    return block.terms, np.stack([np.bincount(columns, each) for each in (*shares, None)], axis=1)
+    by_term = (smoothed / totals).astype(np.float32, order="C")
+    uses = np.zeros((len(totals), shard.size))
+    for places, lengths in shard.blocks():
+        chances, starts = by_term.take(places, axis=0).T.copy(), lengths.cumsum() - lengths
+        in_topics, in_background = chances[:-1], chances[-1] * (background / (1 - background))
+        drawn = np.ones((len(in_topics), len(lengths)), np.float32)
+        for _ in range(_STEPS_PER_DOCUMENT):
+            shares = np.repeat(drawn / drawn.sum(axis=0) + 1e-9, lengths, axis=1)
+            shares *= in_topics
+            shares /= shares.sum(axis=0) + in_background
+            drawn = np.add.reduceat(shares, starts, axis=1)
+        for sums, each in zip(uses, (*shares.astype(np.float64), 1.0)):
+            np.add.at(sums, places, each)
+    return uses.T.astype(np.float32, order="C")

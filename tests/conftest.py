@@ -88,6 +88,14 @@ def make_corpus(spark):
     return make
 
 
+@pytest.fixture
+def wordy(spark):
+    """5,000 made-up documents in two partitions, each with ten of a thousand words."""
+    word = "translate(string(1000 + pmod(xxhash64(id, n), 1000)), '0123456789', 'abcdefghij')"
+    text = f"array_join(transform(sequence(1, 10), n -> {word}), ' ') AS text"
+    return spark.range(5000).repartition(2).selectExpr("'any' AS category", text)
+
+
 @pytest.fixture
 def stopword_file(tmp_path) -> str:
     path = tmp_path / "stop.txt"

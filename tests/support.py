@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from termsieve.sources.tables import SCHEMAS
 
@@ -60,6 +61,22 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     assert_same(df.collect(), expected)
 
 
+@contextmanager
+def shuffling_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Require that the jobs of a local session inside the block write few shuffle bytes."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disk.localDirs()]
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    before = files()
+    yield
+    # Java gives the length 0 for a file that Spark has released in the meantime.
+    written = sum(spark._jvm.java.io.File(str(file)).length() for file in files() - before)
+    assert 0 < written <= limit, f"shuffled {written} bytes, allowed {limit}"
+
+
 def _close(x, y, rel: float) -> bool:
     if isinstance(x, float) and isinstance(y, float):
         return math.isclose(x, y, rel_tol=rel, abs_tol=rel * 1e-2)
