@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial, reduce
 
 import numpy as np
@@ -17,13 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.models.blocks import Block, as_matrix, as_vectors, in_blocks, sweep
 from termsieve.operators.ordering import top_per_group
+from termsieve.operators.shards import (
+    Shard,
+    as_matrix,
+    as_vectors,
+    in_shards,
+    shards_for_links,
+    terms_per_shard,
+    total,
+)
 from termsieve.operators.terms import TermRule, term_sequences
-from termsieve.runtime import BROADCAST_LIMIT_BYTES, checkpoint, lookup_table
+from termsieve.runtime import BROADCAST_LIMIT_BYTES, cached, checkpoint
 
 _CONTEXT_SMOOTHING = 0.75
-_CONTEXTS_PER_ROW = 10_000
 _SIMILARITIES_AT_ONCE = 8_000_000
 
 # Mutual information overrates rare events. It counts half for a term with this many neighbours,
@@ -35,22 +43,26 @@ def learn_word_vectors(
     corpus: DataFrame, rule: TermRule, dimensions: int = 48, window: int = 2, passes: int = 4
 ) -> DataFrame:
     """A ``vector`` of length 1 for each ``term`` with another term at most ``window`` away."""
-    counts = checkpoint(_neighbour_counts(corpus, rule, window))
-    supports = lookup_table(counts.groupBy("term").agg(F.sum("count").alias("support")))
     noise = ", ".join(f"float(xxhash64(term, {n}) / {2.0**63})" for n in range(dimensions))
-    vectors = supports.selectExpr("term", f"array({noise}) AS vector")
     axes, scales = np.eye(dimensions), np.ones(dimensions)
-    with in_blocks(_context_rows(counts, supports)) as rows:
+    with ExitStack() as held:
+        with cached(_neighbour_counts(corpus, rule, window)) as counts:
+            pairs = held.enter_context(in_shards(_in_tiles(counts, dimensions), dimensions))
+        supports = pairs.sweep(_supports)
+        mass = total(lambda own: (own**_CONTEXT_SMOOTHING).sum(), supports)
+        vectors = pairs.hold(pairs.slots().withColumn("vector", F.expr(f"array({noise})")))
         for _ in range(passes):
-            vectors = sweep(rows, vectors, partial(_multiply, basis=axes * scales), dimensions)
+            work = partial(_multiply, basis=axes * scales, mass=mass)
+            vectors = pairs.sweep(work, vectors, supports, finish=np.float32)
             axes, scales = _principal_axes(vectors, dimensions)
+        table = pairs.table("vector array<float>", vectors)
 
     @F.arrow_udf("array<float>")
     def unit_vectors(column: pa.Array) -> pa.Array:
         points = as_matrix(column) @ (axes * np.sqrt(scales))
         return as_vectors(points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-99))
 
-    return vectors.withColumn("vector", unit_vectors("vector"))
+    return table.withColumn("vector", unit_vectors("vector"))
 
 
 def nearest_terms(
@@ -101,58 +113,70 @@ def _neighbour_counts(corpus: DataFrame, rule: TermRule, window: int) -> DataFra
         .where("x <> y")
         .groupBy(F.least("x", "y").alias("one"), F.greatest("x", "y").alias("two"))
         .count()
-        .selectExpr("stack(2, one, two, two, one) AS (term, context)", "count")
     )
 
 
-def _context_rows(counts: DataFrame, supports: DataFrame) -> DataFrame:
-    """Each ``term`` with its contexts, as ``terms``, and their ``weights``; a long row in parts."""
-    smoothed = F.pow("support", _CONTEXT_SMOOTHING)
-    contexts = supports.select(
-        F.col("term").alias("context"),
-        F.col("support").alias("context_support"),
-        (smoothed / supports.agg(F.sum(smoothed)).scalar()).alias("chance"),
-    )
-    count, least = F.col("count"), F.least("support", "context_support")
-    trust = count / (count + 1) * least / (least + _HALF_TRUSTED_SUPPORT)
-    weight = trust * F.log(count / F.col("support") / F.col("chance"))
-    part = F.pmod(F.xxhash64("context"), F.ceil(F.col("support") / _CONTEXTS_PER_ROW))
-    cells = (
-        counts.join(supports, "term")
-        .join(contexts, "context")
-        .select("term", part.alias("part"), "context", weight.cast("float").alias("weight"))
-        .where("weight > 0")
-    )
-    return (
-        cells.repartition("term", "part")
-        .groupBy("term", "part")
-        .agg(F.collect_list(F.struct("context", "weight")).alias("cells"))
-        .selectExpr("term", "cells.context AS terms", "cells.weight AS weights")
-    )
-
+def _in_tiles(counts: DataFrame, width: int) -> DataFrame:
+    """Deal the terms into groups, and give the pairs between each two groups a partition.
 
-def _multiply(block: Block, basis: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    A term's vector then goes to one shard for each group at most, however many neighbours it has.
+    """
+    sizes = counts.select(F.explode(F.array("one", "two")).alias("term"))
+    ends, terms = sizes.agg(F.count("*"), F.approx_count_distinct("term")).first()
+    by_pairs = math.isqrt(2 * shards_for_links(counts.sparkSession, ends // 2))
+    groups = max(by_pairs, math.ceil(2 * terms / terms_per_shard(width)))
+    sides = [F.pmod(F.xxhash64(side), F.lit(groups)) for side in ("one", "two")]
+    high, low = F.greatest(*sides), F.least(*sides)
+    tile = (high * (high + 1) / 2 + low).cast("int")
+    tiled = counts.repartitionById(groups * (groups + 1) // 2, tile)
+    return tiled.select(F.array("one", "two").alias("terms"), "count")
+
+
+def _supports(shard: Shard) -> np.ndarray:
+    """How many neighbours each term has, repeats included."""
+    sums = np.zeros(shard.size)
+    for places, _, counts in shard.blocks():
+        np.add.at(sums, places, counts.repeat(2).astype(np.float64))
+    return sums
+
+
+def _weighted_contexts(
+    shard: Shard, supports: np.ndarray, mass: float
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Terms, contexts and the positive weights between them, from both ends of each pair."""
+    chances = supports**_CONTEXT_SMOOTHING / mass
+    for places, _, counts in shard.blocks():
+        one, two = places[::2], places[1::2]
+        least = np.minimum(supports[one], supports[two])
+        trust = counts / (counts + 1) * least / (least + _HALF_TRUSTED_SUPPORT)
+        for terms, contexts in ((one, two), (two, one)):
+            weights = np.float32(trust * np.log(counts / supports[terms] / chances[contexts]))
+            positive = weights > 0
+            yield terms[positive], contexts[positive], weights[positive]
+
+
+def _multiply(
+    shard: Shard, vectors: np.ndarray, supports: np.ndarray, basis: np.ndarray, mass: float
+) -> np.ndarray:
     """Give each term the weighted sum of its contexts' vectors, written in ``basis``."""
-    columns, starts = block.columns, block.offsets[:-1]
-    weights = block.rows["weights"].values.to_numpy()
-    sums = [np.add.reduceat(axis[columns] * weights, starts) for axis in basis.T @ block.vectors.T]
-    return block.rows["term"], np.stack(sums, axis=1)
+    cells, sums = list(_weighted_contexts(shard, supports, mass)), np.zeros(vectors.T.shape)
+    for axis, along in zip(map(np.float64, vectors.T), sums):
+        for terms, contexts, weights in cells:
+            np.add.at(along, terms, axis.take(contexts) * weights)
+    return np.concatenate([np.float32(part @ basis) for part in np.array_split(sums.T, len(basis))])
 
 
 def _principal_axes(vectors: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The axes of all vectors, and the scales that give each the same spread.
 
-    Only the ``width`` by ``width`` matrix of products is collected.
+    Only ``width`` by ``width`` matrices of products are collected.
     """
 
-    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        points = (as_matrix(batch["vector"]).astype(np.float64) for batch in batches)
-        total = sum((each.T @ each for each in points), np.zeros((width, width)))
-        yield pa.record_batch({"cell": np.arange(width**2), "product": total.ravel()})
+    def products(own: np.ndarray) -> np.ndarray:
+        points = own.astype(np.float64)
+        return points.T @ points
 
-    cells = vectors.select("vector").mapInArrow(products, "cell bigint, product double")
-    cell, product = cells.groupBy("cell").sum("product").toArrow().columns
-    matrix = np.bincount(cell.to_numpy(), product.to_numpy(), width**2).reshape(width, width)
+    matrix = np.zeros((width, width)) + total(products, vectors)
     squares, axes = np.linalg.eigh(matrix)
     return axes, np.maximum(squares, 1e-9 * squares.max() or 1) ** -0.5
 
@@ -167,7 +191,9 @@ def _search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
             options = as_matrix(batch["vector"])
             step = max(_SIMILARITIES_AT_ONCE // len(options), 1)
             for start in range(0, len(terms), step):
-                similarity = as_matrix(vectors.slice(start, step)) @ options.T
+                # The last digits of a product depend on its place; without them equal vectors tie.
+                precise = as_matrix(vectors.slice(start, step)).astype(np.float64) @ options.T
+                similarity = precise.astype(options.dtype)
                 query, option = _largest_per_row(similarity, k + 1)
                 yield pa.record_batch(
                     {
