@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from contextlib import ExitStack
+from functools import partial
 from itertools import batched
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.functions.text import successors
+from termsieve.operators.ordering import with_running_totals
+from termsieve.operators.shards import Shard, in_shards, shards_for_links, total, transformed
 from termsieve.operators.terms import TermRule, term_sequences
-from termsieve.runtime import cached, checkpoint, pinned_by
+from termsieve.runtime import cached, lookup_table
 
 DAMPING = 0.85
 TOLERANCE = 1e-9
 
 _NEIGHBOURS_PER_ROW = 10_000
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_TEST = 4
 
 
 def neighbour_links(corpus: DataFrame, rule: TermRule) -> DataFrame:
@@ -39,31 +45,38 @@ def centrality(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each linked term's ``strength`` and weighted PageRank, which averages 1 in its category.
 
     All categories are iterated together with the links held in place, so that a step shuffles only
-    values. A term with many neighbours is split into ``parts`` that land in different tasks. Every
-    few steps the values are checkpointed, until all changes are within the relative ``tolerance``.
+    values. A large category, and with it a term with many neighbours, is split over several tasks.
+    The steps go on until all changes are within the relative ``tolerance``.
     """
-    arcs = checkpoint(links).selectExpr(
-        "category", "weight", "stack(2, one, two, two, one) AS (term, other)"
-    )
-    nodes = checkpoint(
-        arcs.groupBy("category", "term")
-        .agg(
-            F.sum("weight").alias("strength"),
-            F.ceil(F.count("*") / _NEIGHBOURS_PER_ROW).alias("parts"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    state = nodes.selectExpr("node", "parts", "1D AS previous", "1D AS value")
-    unsettled = F.abs(F.col("value") - F.col("previous")) > tolerance * F.col("value")
-    with cached(_adjacency(arcs, nodes)) as adjacency:
-        for step_sizes in batched(_step_sizes(), _STEPS_PER_CHECKPOINT):
+
+    def unsettled(rates: np.ndarray, previous: np.ndarray) -> int:
+        return np.count_nonzero(np.abs(rates - previous) > tolerance * rates)
+
+    with ExitStack() as held:
+        with cached(links.select("category", "one", "two", "weight")) as stored:
+            sizes = stored.groupBy("category").agg(F.count("*").alias("size"))
+            spans = lookup_table(with_running_totals(sizes, ["category"], end=F.col("size")))
+            rows = _by_category(stored, spans)
+            graph = held.enter_context(in_shards(rows, 1, cells_per_block=2 * _NEIGHBOURS_PER_ROW))
+        strengths = graph.sweep(lambda shard: _inflows(shard, np.ones(shard.size)))
+        # A term's rate is its centrality over its strength: what it passes on per unit of weight.
+        previous = rates = transformed(np.reciprocal, strengths)
+        for step_sizes in batched(_step_sizes(), _STEPS_PER_TEST):
             for step_size in step_sizes:
-                state = _step(state, adjacency, step_size)
-            state = checkpoint(state)
-            if state.where(unsettled).isEmpty():
+                step = partial(_step, step_size=step_size)
+                stepped = graph.sweep(_inflows, rates, finish=step, beside=[strengths, previous])
+                previous, rates = rates, stepped
+            if not total(unsettled, rates, previous):
                 break
-    return nodes.join(state, "node").selectExpr(
-        "category", "term", "strength", "value AS centrality"
+        nodes = graph.table("strength double, rate double", strengths, rates)
+
+    strength_type = links.agg(F.sum("weight")).schema[0].dataType
+    end, term = (F.split("term", " ", 2)[part] for part in (0, 1))
+    return nodes.join(spans, end.cast("bigint") == F.col("end")).select(
+        "category",
+        term.alias("term"),
+        F.col("strength").cast(strength_type),
+        (F.col("rate") * F.col("strength")).alias("centrality"),
     )
 
 
@@ -80,34 +93,33 @@ def _step_sizes() -> Iterator[float]:
         yield factor
 
 
-def _adjacency(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each part of each node with its ``neighbours``: a ``target`` and that one's ``share``."""
-    targets = nodes.selectExpr("category", "term AS other", "node AS target")
-    share = (F.col("weight") / F.col("strength")).alias("share")
-    numbered = (
-        arcs.join(nodes, ["category", "term"])
-        .join(targets, ["category", "other"])
-        .select("node", F.pmod(F.xxhash64("target"), "parts").alias("part"), "target", share)
-    )
-    # A link of no weight to itself carries a node's own values, so that a step reads them once.
-    loops = nodes.selectExpr("node", "0L AS part", "node AS target", "0D AS share")
-    rows = (
-        numbered.union(loops)
-        .groupBy("node", "part")
-        .agg(F.collect_list(F.struct("target", "share")).alias("neighbours"))
-    )
-    return pinned_by(checkpoint(rows), "node", "part")
-
+def _by_category(links: DataFrame, spans: DataFrame) -> DataFrame:
+    """Lay the categories end to end and cut them into partitions with equally many links.
 
-def _step(state: DataFrame, adjacency: DataFrame, step_size: float) -> DataFrame:
-    senders = state.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-    senders = senders.repartition(adjacency.rdd.getNumPartitions(), "node", "part")
-    flows = adjacency.join(senders.hint("shuffle_hash"), ["node", "part"]).selectExpr(
-        "node", "parts", "previous", "value", "inline(neighbours)"
-    )
-    parts, previous, value = (
-        F.expr(f"max(if(target = node, {name}, NULL))") for name in ("parts", "previous", "value")
-    )
-    plain = (1 - DAMPING) + DAMPING * F.expr("sum(value * share)")
-    stepped = flows.groupBy("target").agg(parts, value, previous + step_size * (plain - previous))
-    return stepped.toDF(*state.columns)
+    No link leaves its category, so few partitions share a term. The ``end`` of a category's span
+    goes in front of its terms, to tell them from those of other categories.
+    """
+    length = spans.agg(F.max("end")).first()[0] or 1
+    count = shards_for_links(links.sparkSession, length)
+    position = "end - 1 - pmod(xxhash64(one, two), size)"
+    partition = F.expr(f"int(({position}) div {math.ceil(length / count)})")
+    placed = links.join(spans, "category").drop("category").repartitionById(count, partition)
+    ends = [F.concat_ws(" ", "end", side) for side in ("one", "two")]
+    return placed.select(F.array(*ends).alias("terms"), F.col("weight").cast("double"))
+
+
+def _inflows(shard: Shard, rates: np.ndarray) -> np.ndarray:
+    """For each term, the weighted sum of its neighbours' rates."""
+    sums = np.zeros(shard.size)
+    for places, _, weights in shard.blocks():
+        one, two = places[::2], places[1::2]
+        np.add.at(sums, one, weights * rates.take(two))
+        np.add.at(sums, two, weights * rates.take(one))
+    return sums
+
+
+def _step(
+    inflows: np.ndarray, strengths: np.ndarray, previous: np.ndarray, step_size: float
+) -> np.ndarray:
+    plain = (1 - DAMPING + DAMPING * inflows) / strengths
+    return previous + step_size * (plain - previous)
