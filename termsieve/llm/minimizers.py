@@ -19,12 +19,15 @@ _FIELDS = {"label": "bigint", "first": "int", "count": "int", "repeats": "int"}
 _WINDOWS_AT_ONCE = 1 << 15
 
 
-def minimizer_runs(content: Column, window: int, gram: int) -> Column:
-    """The runs of windows labelled by one gram, in a string or binary; see :func:`each_run`."""
+def minimizer_runs(content: Column, window: int, gram: int, width: int = 1) -> Column:
+    """The runs of windows labelled by one gram, in a string or binary; see :func:`each_run`.
+
+    Lengths and places count symbols of ``width`` bytes.
+    """
 
     @F.arrow_udf(", ".join(f"`{name}` array<{kind}>" for name, kind in _FIELDS.items()))
     def runs(column: pa.Array) -> pa.Array:
-        return label_windows(column, window, gram)
+        return label_windows(column, window, gram, width)
 
     return runs(content)
 
@@ -38,9 +41,9 @@ def each_run(runs: str) -> Column:
     return F.inline(F.arrays_zip(*[F.col(runs)[name].alias(name) for name in _FIELDS]))
 
 
-def label_windows(column: pa.Array, window: int, gram: int) -> pa.Array:
+def label_windows(column: pa.Array, window: int, gram: int, width: int = 1) -> pa.Array:
     """The runs of a batch. Its rows are labelled as one text, which is then cut at their ends."""
-    data, offsets = unpack(column)
+    data, offsets = unpack(column, f"u{width}")
     begins, labels = _changes(data, window, gram)
     low, high = offsets[:-1], offsets[1:] - window + 1
     first_run = np.searchsorted(begins, low, "right") - 1

@@ -51,16 +51,18 @@ def repeated_starts(
     reach: int,
     seed_bytes: int = SEED_BYTES,
     bucket_positions: int = BUCKET_POSITIONS,
+    width: int = 1,
 ) -> DataFrame:
     """The runs of positions where a string of ``reach`` bytes starts that also starts elsewhere.
 
     ``regions`` is a settled table of ``content``, the position ``region`` of its first byte, and a
     ``weight`` of 2 if it stands for several copies or else 1. Between two regions at least one
     position must be unused. The first ranks compare ``seed_bytes`` bytes directly. No stride in
-    the result is longer than ``reach``.
+    the result is longer than ``reach``. Where the content is made of symbols of ``width`` bytes,
+    positions and ``reach`` count those.
     """
-    done = min(seed_bytes, reach)
-    runs = _seed_ranks(regions, done, bucket_positions)
+    done = min(seed_bytes // width, reach)
+    runs = _seed_ranks(regions, done, bucket_positions, width)
     while done < reach and not runs.isEmpty():
         offset = min(done, reach - done)
         runs = settle(_rerank(settle(_pair_up(runs, offset))))
@@ -72,9 +74,10 @@ def _schema(*names: str) -> str:
     return ", ".join(f"`{name}` bigint" for name in names)
 
 
-def _seed_ranks(regions: DataFrame, seed: int, bucket_positions: int) -> DataFrame:
-    """Rank by the first ``seed`` bytes. Equal seeds share a minimizer, and so meet in a bucket."""
-    runs = minimizer_runs(F.col("content"), seed, max(seed // 3, 1))
+def _seed_ranks(regions: DataFrame, seed: int, bucket_positions: int, width: int) -> DataFrame:
+    """Rank by the first ``seed`` symbols. Equal seeds share a minimizer, and so a bucket."""
+    runs = minimizer_runs(F.col("content"), seed, max(seed // 3, 1), width)
+    piece_bytes = (F.col("count") + (seed - 1)) * width
     pieces = (
         settle(regions.select("region", "weight", "content", runs.alias("runs")))
         .select("region", "weight", "content", each_run("runs"))
@@ -86,14 +89,14 @@ def _seed_ranks(regions: DataFrame, seed: int, bucket_positions: int) -> DataFra
             F.col("repeats").cast("bigint"),
             (F.col("region") + F.col("first")).alias("position"),
             F.col("count").cast("bigint").alias("length"),
-            F.substring("content", F.col("first") + 1, F.col("count") + (seed - 1)).alias("piece"),
+            F.substring("content", F.col("first") * width + 1, piece_bytes).alias("piece"),
         )
     )
 
     def rank(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in _parts(batch, "label"):
             _, weight, _, repeats, position, length = numbers(part, *_PLACE, "position", "length")
-            data, offsets = unpack(part["piece"])
+            data, offsets = unpack(part["piece"], f"u{width}")
             classes = row_classes(sliding_window_view(data, seed)[ranges(offsets[:-1], length)])
             row, shift, *ranked = _new_runs(classes, position, length, weight * repeats)
             places = part.select(_PLACE).take(row).columns
@@ -105,16 +108,16 @@ def _seed_ranks(regions: DataFrame, seed: int, bucket_positions: int) -> DataFra
     calm = map_groups(pieces.join(crowded, "label", "left_anti"), "label", [], rank, _schema(*_RUN))
     if crowded.isEmpty():
         return settle(calm)
-    others = _rank_crowded(settle(pieces.join(crowded, "label", "left_semi")), seed)
+    others = _rank_crowded(settle(pieces.join(crowded, "label", "left_semi")), seed, width)
     return settle(calm).union(settle(others))
 
 
-def _rank_crowded(pieces: DataFrame, seed: int) -> DataFrame:
+def _rank_crowded(pieces: DataFrame, seed: int, width: int) -> DataFrame:
     """Rank the pieces of oversized buckets: equal pieces once, and spread out seed by seed."""
     seeds = (
         _merged(pieces, "piece", "length")
         .withColumn("shift", F.explode(F.expr("sequence(0L, length - 1)")))
-        .withColumn("seed", F.expr(f"substring(piece, shift + 1, {seed})"))
+        .withColumn("seed", F.expr(f"substring(piece, shift * {width} + 1, {seed * width})"))
     )
     firsts = seeds.groupBy("seed").agg(
         F.expr("min(position + shift) AS rank"), F.sum("weight").alias("occurrences")

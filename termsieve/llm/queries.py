@@ -90,8 +90,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each document loses to repeats of 400 bytes, and a digest of what remains."""
-    cut = remove_repeats(load(spark, data_dir, "documents"))
+    """How much each document loses to repeats of 400 bytes, and a digest of what remains.
+
+    ``n_repeated_words`` counts its words in repeated passages of over 50 words, removed or not.
+    """
+    cut = remove_repeats(load(spark, data_dir, "documents"), min_words=51)
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
     return cut.select(
         "doc_id",
@@ -99,6 +102,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.expr("aggregate(repeated_words, 0L, (n, s) -> n + s.end - s.start) AS n_repeated_words"),
     )
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.llm.arrays import lists, numbers, offsets_of, record, run_offsets
+from termsieve.llm.arrays import lists, numbers, offsets_of, pack, record, run_offsets
 from termsieve.llm.execution import digest, for_python, map_groups, settle, with_lookup
 from termsieve.llm.minimizers import each_run, minimizer_runs
 from termsieve.llm.prefix_doubling import BUCKET_POSITIONS, SEED_BYTES, repeated_starts
+from termsieve.llm.words import hash_strings, split_words
 from termsieve.runtime import join_totals, partition_by
 
 MIN_BYTES = 400
@@ -24,6 +26,17 @@ _POSITIONS_PER_PARTITION = 1 << 40
 _SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
+class _Alphabet(NamedTuple):
+    """How to ``spell`` a text as a binary in which each symbol takes ``width`` bytes."""
+
+    spell: Callable[[Column], Column]
+    width: int
+
+
+_BYTES = _Alphabet(lambda text: text.cast("binary"), 1)
+_WORDS = _Alphabet(lambda text: F.arrow_udf(_word_hashes, "binary")(text), 8)
+
+
 def remove_repeats(
     documents: DataFrame,
     min_bytes: int = MIN_BYTES,
@@ -31,6 +44,7 @@ def remove_repeats(
     seed_bytes: int = SEED_BYTES,
     region_starts: int = REGION_STARTS,
     bucket_positions: int = BUCKET_POSITIONS,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
@@ -41,41 +55,61 @@ def remove_repeats(
     - ``kept_bytes``: exactly the other bytes;
     - ``clean_text``: the same as text, without the characters that a span cuts in two.
 
+    A passage of many short words, or one that was wrapped anew, escapes a rule on bytes. With
+    ``min_words``, ``repeated_words`` is added too: the maximal spans, as ``start`` and ``end`` in
+    words, covered by that many words in a row that also occur anywhere else. These are reported,
+    not removed. Words lie between ASCII white space and are compared by their 64-bit hashes.
+
     A window whose minimizer occurs only once is unique and is discarded unranked. The suffixes of
-    all other windows are ranked by prefix doubling, which alone decides what is repeated. The last
-    three arguments only divide that work; the result is exact for any of their values.
+    all other windows are ranked by prefix doubling, which alone decides what is repeated.
+    ``seed_bytes``, ``region_starts`` and ``bucket_positions`` only divide that work; the result is
+    exact for any of their values.
 
     Every row is returned, and ids play no part. A null text is empty. Repeated rows are copies, so
     they lose their whole text if it is long enough. Input columns with the new names are replaced.
     Texts of any length are read whole, and no rows give no rows. Bytes that are not UTF-8 are
     compared like any others.
     """
-    if min(min_bytes, seed_bytes, region_starts) < 1:
+    if min(min_bytes, seed_bytes, region_starts, 1 if min_words is None else min_words) < 1:
         raise ValueError("All lengths must be at least 1.")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = for_python(documents).select(text.alias("text"))
-    regions = _regions(texts, _suspects(texts, min_bytes), min_bytes, region_starts)
-    starts = repeated_starts(regions, min_bytes, seed_bytes, bucket_positions)
-    # A stride is no longer than a window, so the repeats of a run cover one unbroken span.
-    windows = starts.join(regions.select("region", "key", "start"), "region").selectExpr(
-        "key", "start + position - region AS first", "(repeats - 1) * stride + length AS count"
-    )
+
+    def repeats(alphabet: _Alphabet, window: int, seed: int) -> DataFrame:
+        width, suspects = alphabet.width, _suspects(texts, alphabet, window)
+        regions = _regions(texts, alphabet, suspects, window, region_starts)
+        starts = repeated_starts(regions, window, seed * width, bucket_positions, width)
+        # A stride is no longer than a window, so the repeats of a run cover one unbroken span.
+        windows = starts.join(regions.select("region", "key", "start"), "region").selectExpr(
+            "key", "start + position - region AS first", "(repeats - 1) * stride + length AS count"
+        )
+        return _covered_spans(windows, window)
+
+    found = repeats(_BYTES, min_bytes, seed_bytes).toDF("key", "removed")
+    if min_words is not None:
+        passages = repeats(_WORDS, min_words, (min_words + 1) // 2).toDF("key", "repeated_words")
+        found = settle(found.join(passages, "key", "full"))
     cut = F.arrow_udf(_cut_out, "content binary, text string")
 
     def columns(match: Column) -> dict[str, Column]:
-        rest = cut(F.when(match.isNotNull(), text.cast("binary")), match["spans"])
+        rest = cut(F.when(match["removed"].isNotNull(), text.cast("binary")), match["removed"])
         return {
-            "removed": F.coalesce(match["spans"], F.array().cast(_SPANS)),
+            **{name: F.coalesce(match[name], F.array().cast(_SPANS)) for name in found.columns[1:]},
             "kept_bytes": F.coalesce(rest["content"], text.cast("binary")),
             "clean_text": F.coalesce(rest["text"], text),
         }
 
-    return with_lookup(documents, digest(text), _covered_spans(windows, min_bytes), columns)
+    return with_lookup(documents, digest(text), found, columns)
+
 
+def _word_hashes(texts: pa.Array) -> pa.Array:
+    words = split_words(texts)
+    return pack(hash_strings(words.vocabulary)[words.codes], words.offsets)
 
-def _suspects(texts: DataFrame, window: int) -> DataFrame:
+
+def _suspects(texts: DataFrame, alphabet: _Alphabet, window: int) -> DataFrame:
     """By the hash of a text, spans that hold all of its repeated windows, and some others."""
-    runs = minimizer_runs(F.col("text"), window, (window + 1) // 2)
+    runs = minimizer_runs(alphabet.spell(F.col("text")), window, (window + 1) // 2, alphabet.width)
     labelled = settle(texts.select(F.xxhash64("text").alias("key"), runs.alias("runs")))
     labelled = labelled.select("key", each_run("runs"))
     repeated = labelled.groupBy("label").agg(F.sum("repeats").alias("runs")).where("runs > 1")
@@ -101,10 +135,12 @@ def _covered_spans(windows: DataFrame, window: int) -> DataFrame:
     return settle(map_groups(windows, "key", ["first"], merge, schema))
 
 
-def _regions(texts: DataFrame, suspects: DataFrame, window: int, region_starts: int) -> DataFrame:
+def _regions(
+    texts: DataFrame, alphabet: _Alphabet, suspects: DataFrame, window: int, region_starts: int
+) -> DataFrame:
     """The suspect spans of each distinct text, in bounded regions that get positions of their own.
 
-    Regions of a long span overlap by one byte less than a window, so each window is in just one.
+    Regions of a long span overlap by one symbol less than a window, so each window is in just one.
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,12 +152,13 @@ def _regions(texts: DataFrame, suspects: DataFrame, window: int, region_starts:
 
     starts = F.expr(f"sequence(span.start, span.end - {window}, {region_starts})")
     length = F.least(F.col("span.end") - F.col("start"), F.lit(region_starts + window - 1))
+    content = F.substring("text", F.col("start") * alphabet.width + 1, length * alphabet.width)
     regions = (
         texts.join(suspects, F.xxhash64("text") == F.col("key"))
-        .select(digest(F.col("text")).alias("key"), F.col("text").cast("binary"), "spans")
+        .withColumns({"key": digest(F.col("text")), "text": alphabet.spell(F.col("text"))})
         .select("key", "text", F.explode("spans").alias("span"))
         .withColumn("start", F.explode(starts))
-        .groupBy("key", "start", F.substring("text", F.col("start") + 1, length).alias("content"))
+        .groupBy("key", "start", content.alias("content"))
         .agg(F.least(F.count("*"), F.lit(2)).alias("weight"))
     )
     schema = "key binary, start bigint, content binary, weight bigint, region bigint"

@@ -69,3 +69,9 @@ def test_broken_bytes_are_read_as_the_replacement_character(spark, name):
 def test_repeats_are_cut_from_the_bytes_as_they_are(spark):
     kept = rows(remove_repeats(broken_documents(spark)), "doc_id", "kept_bytes")
     assert kept == list(enumerate(text.removeprefix(PROSE + b" ") for text in BROKEN))
+
+
+def test_words_are_compared_as_the_bytes_they_are(spark):
+    found = remove_repeats(broken_documents(spark), min_words=1)
+    spans = [[tuple(span) for span in own] for _, own in rows(found, "doc_id", "repeated_words")]
+    assert spans == [[(0, 100)], [(0, 100)], [], []]

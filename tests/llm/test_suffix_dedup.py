@@ -34,6 +34,19 @@ def brute_force(texts, size):
         yield spans, bytes(byte for byte, gone in zip(content, covered) if not gone)
 
 
+def repeated_words(texts, size):
+    """For each text, the spans of words that lie in a window which occurs twice."""
+    split = [tuple((text or "").encode().split()) for text in texts]
+    windows = [[hash(own[at : at + size]) for at in range(len(own) - size + 1)] for own in split]
+    seen = Counter(window for own in windows for window in own)
+    for own in windows:
+        covered = bytearray(len(own) + size)
+        for at, window in enumerate(own):
+            if seen[window] > 1:
+                covered[at : at + size] = b"\1" * size
+        yield [match.span() for match in re.finditer(b"\1+", covered)]
+
+
 def assert_exact(spark, texts, size, **division):
     found = remove_repeats(corpora.documents(spark, texts), size, **division)
     actual = [
@@ -45,9 +58,10 @@ def assert_exact(spark, texts, size, **division):
 
 def digests(ids, texts):
     expected = []
-    for own, text, (spans, rest) in zip(ids, texts, brute_force(texts, 400)):
-        size = len((text or "").encode())
-        expected.append((own, size, size - len(rest), len(spans), hashlib.sha256(rest).hexdigest()))
+    counts = [sum(end - start for start, end in spans) for spans in repeated_words(texts, 51)]
+    for own, text, (spans, rest), n_words in zip(ids, texts, brute_force(texts, 400), counts):
+        size, digest = len((text or "").encode()), hashlib.sha256(rest).hexdigest()
+        expected.append((own, size, size - len(rest), len(spans), digest, n_words))
     return in_order(expected)
 
 
@@ -104,6 +118,27 @@ def test_odd_rows(spark, folder_of):
     assert rows(queries.repeated_passages(spark, folder)) == digests(ids, texts)
 
 
+def test_passages_of_over_fifty_words_are_reported_however_few_their_bytes(spark, folder_of):
+    rng = random.Random(8)
+    enough, too_few = (" ".join(rng.choices("abcdefghij", k=n)) for n in (51, 50))
+    texts = [f"one {enough} two", enough.replace(" ", "\n "), f"X {too_few} X", f"Y {too_few} Y"]
+    texts += [f"{enough}s", corpora.prose(rng, 300)]
+    found = queries.repeated_passages(spark, folder_of(documents=corpora.documents(spark, texts)))
+    expected = [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0), (5, 0, 0)]
+    assert rows(found, "doc_id", "n_removed", "n_repeated_words") == expected
+
+
+@pytest.mark.parametrize("size, region_starts, bucket_positions", [(11, 9, 10**6), (12, 1000, 5)])
+def test_random_texts_of_two_words(spark, tiny_batches, size, region_starts, bucket_positions):
+    rng = random.Random(size)
+    texts = [" ".join(rng.choices(["a", "bé"], k=rng.randint(0, 90))) for _ in range(30)]
+    texts += ["c d e " * 40, texts[0], None]
+    division = {"region_starts": region_starts, "bucket_positions": bucket_positions}
+    found = remove_repeats(corpora.documents(spark, texts), min_words=size, **division)
+    actual = [[tuple(span) for span in row.repeated_words] for row in sorted(found.collect())]
+    assert actual == list(repeated_words(texts, size))
+
+
 def test_clean_text_drops_halved_characters_and_other_columns_stay(spark):
     docs = corpora.documents(spark, ["aé0123456789éb", "c©0123456789èd", None])
     found = remove_repeats(corpora.with_clashes(docs, "removed"), 10)
@@ -115,6 +150,10 @@ def test_an_empty_table(spark):
     assert remove_repeats(corpora.documents(spark, [])).collect() == []
 
 
+def test_an_empty_table_has_no_repeated_words(spark):
+    assert remove_repeats(corpora.documents(spark, []), min_words=3).collect() == []
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("ab", max_size=30), max_size=5), st.integers(1, 8), st.integers(1, 8))
 def test_equal_windows_share_a_label_but_never_a_run(texts, window, gram):
