distinctive_terms_by_product: hold one small batch of pairs per task

Symptom: Tasks held every product and term pair of their file split or shuffle partition, so large inputs spilled.
Evidence: On 400,000 reviews the first aggregation kept 7.1 million rows at 134 MB a task; the last join and the ranking sorted 5.6 million pairs at 153 MB a task.
Fix: Count and rank in batches whose number follows the input size, and stream the pairs past hashed totals in between. Very large products are still counted where they lie and are ranked in slices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1183 -> 966 s, shuffle 7.00 -> 5.88 GB, spill 0.10 -> 0.00 GB, read 0.62 -> 1.23 GB, longest task 45 -> 7 s, peak JVM execution memory of a task 885 -> 160 MB; at 6 GB of input CPU 6752 -> 3760 s, shuffle 41.11 -> 34.91 GB, spill 6.53 -> 0.00 GB, read 3.69 -> 7.39 GB, longest task 66 -> 8 s, peak JVM execution memory of a task 885 -> 302 MB; with hot keys, at 1 GB of input CPU 1183 -> 779 s, shuffle 6.20 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.23 GB, longest task 38 -> 8 s, peak JVM execution memory of a task 839 -> 160 MB.

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from termsieve.operators.batches import batch_count
 from termsieve.operators.counts import category_counts, category_term_counts
 from termsieve.operators.ordering import top_per_group, with_position
 from termsieve.operators.scoring import (
@@ -20,6 +21,8 @@ from termsieve.operators.selection import LIST_LENGTH, select_terms, top_terms
 from termsieve.operators.terms import TermRule, explode_terms
 from termsieve.runtime import checkpoint
 
+_DOCUMENTS_PER_SLICE = 100
+
 
 def overused_terms(
     corpus: DataFrame,
@@ -29,9 +32,17 @@ def overused_terms(
     k: int,
     many_labels: bool = False,
 ) -> DataFrame:
-    """The ``k`` terms that each label uses most clearly above the rate of its own corpus."""
-    scores = score(term_margins(corpus, rule, label, within, many_labels))
-    return top_terms(scores.where("excess > 0"), k, [label, *within])
+    """The ``k`` terms that each label uses most clearly above the rate of its own corpus.
+
+    With ``many_labels`` the lists are first cut in small batches, so that no task sorts many
+    pairs. A label's terms are dealt into slices in proportion to its number of documents.
+    """
+    pairs = term_margins(corpus, rule, label, within, many_labels)
+    if many_labels:
+        term_slice = F.pmod(F.xxhash64("term"), F.ceil(F.col("nc") / _DOCUMENTS_PER_SLICE))
+        # Sorting a pair takes about a third of the memory that counting it does.
+        pairs = pairs.repartition(batch_count(corpus, scale=3), label, *within, term_slice)
+    return top_terms(score(pairs).where("excess > 0"), k, [label, *within])
 
 
 def selection_per_period(corpus: DataFrame, rule: TermRule, k: int = LIST_LENGTH) -> DataFrame:

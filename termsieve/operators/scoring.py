@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsieve.functions.statistics import chi_squared
+from termsieve.operators.batches import aggregate_in_batches
 from termsieve.operators.counts import (
     category_counts,
     category_sizes,
@@ -75,11 +76,16 @@ def margins(
     Set ``many_labels`` if the labels grow with the corpus, as products do: term totals are then
     aggregated and joined, so that a common term's pairs never have to meet in one task. That join
     comes last, so a later ranking cannot lean on a partitioning by label and keep a hot one whole.
+    In both joins a task holds only its share of the totals, and the pairs stream past unsorted.
     """
     if not many_labels:
         return with_category_totals(with_term_totals(pairs, within=within), sizes, label, within)
     keys = ["term", *within]
-    term_counts = pairs.groupBy(*keys).agg(F.sum("a").alias("nt"))
+    sizes = sizes.hint("shuffle_hash")
+    # Summing behind the join shares its shuffle of the pairs, so they are computed only once.
+    # The join is outer here because unlabelled pairs count in ``nt``.
+    all_pairs = join_totals(pairs, sizes, [label, *within], "left")
+    term_counts = all_pairs.groupBy(*keys).agg(F.sum("a").alias("nt")).hint("shuffle_hash")
     return join_totals(with_category_totals(pairs, sizes, label, within), term_counts, keys)
 
 
@@ -91,7 +97,13 @@ def term_margins(
     many_labels: bool = False,
 ) -> DataFrame:
     """``a``, ``nt``, ``nc`` and ``n`` of every label and term that occur together."""
-    pairs = category_term_counts(corpus, rule, [*within, label])
+    by = [*within, label]
+    if many_labels:
+        pairs = aggregate_in_batches(
+            corpus, by, lambda part: category_term_counts(part, rule, ["group_hash", *by])
+        )
+    else:
+        pairs = category_term_counts(corpus, rule, by)
     return margins(pairs, label_sizes(corpus, label, within), label, within, many_labels)
 
 
