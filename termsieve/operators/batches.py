@@ -7,6 +7,7 @@ small batches of whole groups first is cheaper, and the aggregation then ends in
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -20,35 +21,41 @@ _SMALL_GROUP_DOCUMENTS = 1_000
 _UNKNOWN_SIZE = 2**63 - 1
 
 
-def batch_count(corpus: DataFrame, scale: int = 1) -> int:
+def batch_count(corpus: DataFrame, scale: float = 1) -> int:
     """A number of partitions in proportion to the corpus's files, and at least the session's.
 
-    A step that holds less than an aggregation of terms can take batches ``scale`` times as large.
+    ``scale`` multiplies the size of a batch, for steps that hold less or more of each document.
     """
     found = corpus._jdf.queryExecution().analyzed().collectLeaves()
     leaves = [found.apply(i) for i in range(found.size())]
     tables = [leaf for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
     sizes = [int(table.stats().sizeInBytes()) for table in tables]
-    batches = sum(size for size in sizes if size < _UNKNOWN_SIZE) // (scale * _BATCH_FILE_BYTES) + 1
+    file_bytes = sum(size for size in sizes if size < _UNKNOWN_SIZE)
+    batches = math.ceil(file_bytes / (scale * _BATCH_FILE_BYTES))
     return max(batches, int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def aggregate_in_batches(
-    corpus: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+    corpus: DataFrame,
+    keys: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+    scale: float = 1,
+    sort: bool = True,
 ) -> DataFrame:
     """The rows of ``aggregate`` over the whole corpus, computed in batches of whole groups.
 
     The documents get the column ``group_hash``, and ``aggregate`` must group by it and by ``keys``.
     A group too large for a batch is not moved. Its terms do repeat, so it is aggregated in the
     usual way, by all tasks that read it. Finding such groups runs a job over the key columns.
+
+    ``sort`` keeps each group's rows together, so that they compress better if they are shuffled.
     """
-    batches = batch_count(corpus)
+    batches = batch_count(corpus, scale)
     documents = corpus.withColumn("group_hash", F.xxhash64(*keys))
     large = F.col("group_hash").isin(_large_groups(documents, batches))
     # Spreading later would undo the batches; here Spark merges the two shuffles into one.
     small = spread(documents.where(~large)).repartition(batches, "group_hash")
-    # Sorting keeps each group's results together, so that later shuffles compress better.
-    batched = aggregate(small.sortWithinPartitions(*keys))
+    batched = aggregate(small.sortWithinPartitions(*keys) if sort else small)
     return batched.unionByName(aggregate(documents.where(large))).drop("group_hash")
 
 

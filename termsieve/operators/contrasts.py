distinctive_terms_one_vote_per_reviewer: settle votes in small batches

Symptom: Tasks held one entry for nearly every term of every review they read, on both sides of a shuffle, so large inputs spilled.
Evidence: On 400,000 reviews the distinct over author and term shuffled 8.9 million rows (211 MB), with 185 MB in a task before the shuffle and 138 MB after it.
Fix: Move the texts into batches of whole authors, whose number follows the input size, and make the votes distinct there. Authors too large for a batch are still spread by term.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 819 -> 504 s, shuffle 2.51 -> 1.83 GB, spill 1.25 -> 0.00 GB, read 0.66 -> 0.69 GB, longest task 49 -> 4 s, peak JVM execution memory of a task 885 -> 176 MB; at 6 GB of input CPU 3544 -> 2065 s, shuffle 14.41 -> 10.78 GB, spill 7.95 -> 0.00 GB, read 3.93 -> 7.85 GB, longest task 66 -> 5 s, peak JVM execution memory of a task 885 -> 235 MB; with hot keys, at 1 GB of input CPU 759 -> 572 s, shuffle 2.51 -> 1.83 GB, spill 1.25 -> 0.00 GB, read 0.66 -> 0.69 GB, longest task 37 -> 5 s, peak JVM execution memory of a task 885 -> 176 MB.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from termsieve.operators.batches import batch_count
+from termsieve.operators.batches import aggregate_in_batches, batch_count
 from termsieve.operators.counts import category_counts, category_term_counts
 from termsieve.operators.ordering import top_per_group, with_position
 from termsieve.operators.scoring import (
@@ -73,12 +73,16 @@ def emerging_terms(corpus: DataFrame, rule: TermRule, k: int) -> DataFrame:
 def one_vote_per_author(corpus: DataFrame, rule: TermRule, k: int = LIST_LENGTH) -> DataFrame:
     """Select terms with all texts of an ``author`` in a category counted as one document.
 
-    A text without an author stands alone. An author's texts are never brought together: votes
-    are made distinct per term, which spreads even the most prolific author over all tasks.
+    A text without an author stands alone. Votes are made distinct inside small batches of whole
+    authors. Only those of the most prolific are shuffled, by term, and so spread over all tasks.
     """
     alone = F.when(F.col("author").isNull(), F.col("doc_id")).alias("alone")
     texts = corpus.select("category", "author", alone, "text")
-    votes = explode_terms(texts, rule).distinct()
+    voter = ["category", "author", "alone"]
+    # A task holds its pair counts as well as its votes, so the batches are half the usual size.
+    votes = aggregate_in_batches(
+        texts, voter, lambda part: explode_terms(part, rule).distinct(), scale=0.5, sort=False
+    )
     pairs = votes.groupBy("category", "term").agg(F.count("*").alias("a"))
     sizes = label_sizes(texts.drop("text").distinct())
     return top_terms(score(margins(pairs, sizes)), k)

@@ -2,11 +2,12 @@
 
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
 from termsieve.operators import batches
-from termsieve.operators.contrasts import overused_terms
+from termsieve.operators.contrasts import one_vote_per_author, overused_terms
 from tests import brute_force
 from tests.support import rows
 from tests.test_execution import final_plan
@@ -97,3 +98,27 @@ def test_product_lists_are_exact_with_nulls_repeats_and_a_large_product(reviews,
     for corpus, wanted in ((reviews, expected), (reviews.where("doc_id < 0"), [])):
         found = overused_terms(corpus, rule, "product", ["category"], 3, many_labels=True)
         assert rows(found, "category", "product", "rank", "term", "a", "chi2") == sorted(wanted)
+
+
+def test_the_votes_of_ordinary_authors_never_leave_their_batch(reviews, rule, small_batches):
+    plan = final_plan(one_vote_per_author(reviews.where("NOT author <=> 'prolific'"), rule))
+    half_batches = batches.batch_count(reviews, scale=0.5)
+    assert half_batches > small_batches
+    assert re.search(rf"hashpartitioning\(group_hash#\w+, {half_batches}\)", plan)
+    assert not re.search(r"hashpartitioning\(.*author#.*term#", plan)
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_votes_are_exact_with_nulls_repeats_and_a_prolific_author(reviews, rule):
+    voters = defaultdict(list)
+    for doc_id, category, _, author, text in REVIEWS:
+        voters[category, doc_id if author is None else author] += brute_force.terms(text, ["the"])
+    documents = [brute_force.Document(0, voter[0], terms) for voter, terms in voters.items()]
+    expected = [
+        (category, rank, each.term, each.a, float(each.chi2))
+        for category, ranked in brute_force.selection(documents).items()
+        for rank, each in enumerate(ranked, 1)
+    ]
+    for corpus, wanted in ((reviews, expected), (reviews.where("doc_id < 0"), [])):
+        found = one_vote_per_author(corpus, rule)
+        assert rows(found, "category", "rank", "term", "a", "chi2") == sorted(wanted)
