@@ -10,7 +10,7 @@ from termsieve.operators.ordering import top_overall
 from termsieve.operators.scoring import label_sizes, margins, score, with_corpus_total
 from termsieve.operators.selection import LIST_LENGTH, top_terms
 from termsieve.operators.terms import TermRule, term_slots
-from termsieve.runtime import checkpoint, join_totals
+from termsieve.runtime import checkpoint, join_totals, lookup_table
 
 
 def explode_phrases(corpus: DataFrame, rule: TermRule, repeats: bool = False) -> DataFrame:
@@ -22,9 +22,18 @@ def explode_phrases(corpus: DataFrame, rule: TermRule, repeats: bool = False) ->
 
 
 def select_phrases(corpus: DataFrame, rule: TermRule, k: int = LIST_LENGTH) -> DataFrame:
-    """The ``k`` phrases that best distinguish each category."""
-    pairs = explode_phrases(corpus, rule).groupBy("category", "term").agg(F.count("*").alias("a"))
-    return top_terms(score(margins(pairs, label_sizes(corpus))), k)
+    """The ``k`` phrases that best distinguish each category.
+
+    Most phrases are rare, so counting hardly lessens the rows that are shuffled. These rows carry
+    a number for their category, and only the selected ones get its name back.
+    """
+    names = corpus.select("category").distinct()
+    numbers = lookup_table(names.withColumn("category_id", F.monotonically_increasing_id()))
+    numbered = corpus.select("category", "text").join(numbers, "category", "left")
+    phrases = explode_phrases(numbered.drop("category"), rule)
+    pairs = phrases.groupBy("category_id", "term").agg(F.count("*").alias("a"))
+    scores = score(margins(pairs, label_sizes(numbered, "category_id"), "category_id"))
+    return numbers.join(top_terms(scores, k, ["category_id"]), "category_id").drop("category_id")
 
 
 def collocations(corpus: DataFrame, rule: TermRule, k: int, min_occurrences: int) -> DataFrame:
